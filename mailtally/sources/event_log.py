@@ -1,0 +1,24 @@
+"""The cleaned event log: every event once, laid out by day and ordered by metric."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from mailtally.errors import StorageError
+from mailtally.schemas import DATE, EVENTS, LONG, TEXT, record
+from mailtally.storage.table import Table
+
+_LEADING = record(event_id=LONG, event_date=DATE, metric_id=TEXT, metric_name=TEXT)
+EVENT_LOG = StructType([*_LEADING, *(f for f in EVENTS if f.name not in _LEADING.names)])
+
+
+def event_log_table(spark: SparkSession, path: str) -> Table:
+    """The log's table. A report on it skips other days' folders and other metrics' row groups."""
+    return Table(spark, path, EVENT_LOG, "event_date", sort_by=["metric_id", "event_id"])
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log's events. A missing log is an error, since it would make every figure 0."""
+    log = event_log_table(spark, path)
+    if not log.exists():
+        raise StorageError(f"there is no event log at {path}")
+    return log.read()
