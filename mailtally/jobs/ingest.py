@@ -30,7 +30,7 @@ def refuse_any(faulty: DataFrame) -> None:
 def screened(
     checked: Mapping[str, DataFrame], quarantine: Table, strict: bool
 ) -> Iterator[tuple[dict[str, DataFrame], Days]]:
-    """Quarantine the faulty rows of each source; lend out the good rows and the runs they cover.
+    """Lend out each source's good rows and the runs they cover, then quarantine the faulty rows.
 
     The rows are cached meanwhile, so a body is parsed once however often they are used. In strict
     mode any fault ends the job before something is written.
@@ -41,8 +41,8 @@ def screened(
         if strict:
             refuse_any(faulty)
         runs = quarantine.days_of(stack(rows.to(QUARANTINE) for rows in parsed.values()))
-        quarantine.replace(faulty, runs)
         yield {source: accepted(rows) for source, rows in parsed.items()}, runs
+        quarantine.replace(faulty, runs)
 
 
 def ingest(

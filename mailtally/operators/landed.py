@@ -21,8 +21,14 @@ def listing_order() -> Column:
     return F.struct("run_date", "response_id", "item_no")
 
 
+def metric_names(items: DataFrame) -> DataFrame:
+    """Each run's metrics, with the ``name`` of an id's first listing."""
+    first_name = F.min_by("name", listing_order()).alias("name")
+    return items.groupBy("run_date", F.col("id").alias("metric_id")).agg(first_name)
+
+
 def metric_catalogs(items: DataFrame) -> DataFrame:
-    """Each run's metrics, with the ``name`` and ``position`` of an id's first listing."""
+    """``metric_names`` with the ``position`` of that listing among all items of the run."""
     # One row per page goes through the running count, and a page is no larger than its body was.
     pages = items.groupBy("run_date", "response_id").agg(
         F.sort_array(F.collect_list(F.struct("item_no", "id", "name"))).alias("items")

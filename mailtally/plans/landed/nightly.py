@@ -42,14 +42,14 @@ def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
 
 
 def _event_counters(runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
-    metrics = landed.metric_catalogs(items["metric_pages"])
+    metrics = landed.metric_names(items["metric_pages"])
     return landed.event_counters(runs, metrics, items["aggregate_responses"], settings)
 
 
 def _audience_counters(
     runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings
 ) -> DataFrame:
-    metrics = landed.metric_catalogs(items["metric_pages"])
+    metrics = landed.metric_names(items["metric_pages"])
     segments = landed.segment_catalogs(items["segment_pages"])
     return landed.audience_counters(runs, metrics, segments, items["profile_pages"], settings)
 

@@ -39,21 +39,21 @@ def report_schema_reconcile(spark: SparkSession, target: str) -> DataFrame:
     return table.read()
 
 
-def _stored_rows(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
-    """The rows of the report table at ``target``, or else the account's past reports."""
-    if target is None:
+def _stored_rows(spark: SparkSession, data_dir: str, report: str | None) -> DataFrame:
+    """The rows of the report table at the path ``report``, or else the account's past reports."""
+    if report is None:
         return Account(spark, data_dir).read("report_history")
-    table = report_table(spark, target)
+    table = report_table(spark, report)
     if not table.exists():
-        raise StorageError(f"there is no report table at {target}")
+        raise StorageError(f"there is no report table at {report}")
     return table.read()
 
 
-def report_history_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def report_history_audit(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Missed runs, repeated loads, conflicting rows and broken keys in the stored reports."""
-    return report_history.audit(_stored_rows(spark, data_dir, target))
+    return report_history.audit(_stored_rows(spark, data_dir, report))
 
 
-def report_trend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def report_trend(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """How the stored reports' main figures move from run to run, in calendar order."""
-    return report_history.trend(_stored_rows(spark, data_dir, target))
+    return report_history.trend(_stored_rows(spark, data_dir, report))

@@ -15,7 +15,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -31,7 +31,8 @@ class Location:
         """A folder's entries in order, without the hidden ones that Spark also ignores."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
+        entries = self.file_system.listStatus(self.hadoop_path)
+        found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:

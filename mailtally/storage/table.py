@@ -18,7 +18,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtally.errors import StorageError
@@ -53,7 +52,8 @@ class Table:
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = declared.toNullable()
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._rebalance = rebalance
@@ -79,10 +79,9 @@ class Table:
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        folders = self._current["folders"] if days is None else self._folders_of(days)
+        folders = self._within(self._folders, days)
         if not folders:
-            blanks = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            return self.spark.range(0).select(*blanks).where(F.lit(False))
+            return self.spark.range(0).drop("id").to(self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         paths = (f"{self.folder.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*self.schema.names)
@@ -93,12 +92,14 @@ class Table:
 
     def replace(self, rows: DataFrame, days: Days | None = None, **notes: Any) -> None:
         """Put ``rows`` in the place of the whole table, or of the partitions ``days``."""
-        live = self._current["folders"]
-        replaced = set(live if days is None else self._folders_of(days))
-        self._commit([f for f in live if f not in replaced] + self._write(rows), notes)
+        written = self._write(rows)
+        if days is not None and self._within(written, days) != written:
+            raise StorageError(f"rows for {self.folder.path} lie outside the partitions to replace")
+        replaced = set(self._within(self._folders, days))
+        self._commit([f for f in self._folders if f not in replaced] + written, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self._current["folders"] + self._write(rows), notes)
+        self._commit(self._folders + self._write(rows), notes)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Update or insert ``rows`` by key, rewriting only the partitions that they touch."""
@@ -114,7 +115,7 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need: replaced rows, and those of stopped runs."""
         written = (folder for write in self.folder.names() for folder in self._folders_in(write))
-        live = set(self._current["folders"])
+        live = set(self._folders)
         return [f"{self.folder.path}/{folder}" for folder in written if folder not in live]
 
     def _latest_version(self) -> dict[str, Any]:
@@ -127,9 +128,15 @@ class Table:
     def _days_to_compare(self, rows: DataFrame) -> Days | None:
         return self.days_of(rows) if self.partition_by and self.exists() else None
 
-    def _folders_of(self, days: Days) -> list[str]:
+    @property
+    def _folders(self) -> list[str]:
+        return self._current["folders"]
+
+    def _within(self, folders: list[str], days: Days | None) -> list[str]:
+        if days is None:
+            return folders
         wanted = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
-        return [f for f in self._current["folders"] if f.rpartition("/")[2] in wanted]
+        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
     def _folders_in(self, write: str) -> list[str]:
         if self.partition_by:
@@ -138,7 +145,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         layout = [self.partition_by] if self.partition_by else []
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        casts = (f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
+        rows = rows.selectExpr(*casts)
         if layout and self._rebalance:
             rows = rows.hint("rebalance", *layout)
         if self._sort_by:
