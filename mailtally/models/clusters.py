@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ def _coordinates() -> list[Column]:
 
 
 def _centres(people: DataFrame, clusters: int) -> list[list[float]]:
-    """The best centres of several starts.
+    """The best centres of several starts, which run side by side.
 
     People with equal counts are one weighted point, so the passes of k-means read a table that is
     far smaller than the audience.
@@ -39,11 +42,13 @@ def _centres(people: DataFrame, clusters: int) -> list[list[float]]:
     if len(some) <= clusters:
         return [row.point for row in some] or [[0.0] * len(BEHAVIOURS)]
     examples = points.withColumn("features", array_to_vector("point"))
-    fits = (
-        KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(examples)
-        for seed in range(RESTARTS)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+
+    @inheritable_thread_target(people.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(examples)
+
+    with ThreadPoolExecutor(RESTARTS) as threads:
+        best = min(threads.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

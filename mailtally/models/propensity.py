@@ -7,8 +7,6 @@ label. Events of the forecast period itself only fill the columns that show what
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,11 +19,11 @@ from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.engagement import order_value
 from mailtally.operators.events import has_person, is_metric, once
 from mailtally.settings import Period
-from mailtally.storage.scratch import checkpointed
+from mailtally.storage.scratch import cached, checkpointed
 
 TRAINING_CUTS = 2
-# The ridge penalty weighs as much as this many examples, so it matters only for small accounts.
-RIDGE_EXAMPLES = 10.0
+# The ridge penalty weighs as much as this many outcomes, so it matters only for small accounts.
+RIDGE_OUTCOMES = 5.0
 # A person's usual order value starts out as if they had placed this many average orders.
 PRIOR_ORDERS = 3
 # Weights are cut to this many decimals, so that the order of additions cannot show in a score.
@@ -104,13 +102,19 @@ def _split(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     return snapshots.where(F.col("cut") > 0), snapshots.where(F.col("cut") == 0)
 
 
-def _linear_predictor(estimator: Estimator, training: DataFrame, label: Column) -> Column:
-    """Fit a linear model, and return its weighted sum as a plain column expression."""
+def _linear_predictor(family: str, training: DataFrame, label: Column, evidence: int) -> Column:
+    """Fit a generalised linear model, and return its weighted sum as a plain column expression.
+
+    With so few features, Newton's method needs only a handful of passes over the examples.
+    ``evidence`` is the number of times that the outcome was seen, which the penalty is set against.
+    """
     features = _features()
-    examples = training.select(
+    labelled = training.select(
         label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
     )
-    model = estimator.fit(examples)
+    penalty = RIDGE_OUTCOMES / evidence
+    with cached(labelled):
+        model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3).fit(labelled)
     weights = model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
     intercept = F.lit(round(model.intercept, WEIGHT_DECIMALS))
     return sum((feature * weight for feature, weight in zip(features, weights)), intercept)
@@ -119,10 +123,10 @@ def _linear_predictor(estimator: Estimator, training: DataFrame, label: Column)
 def _learn_chance(training: DataFrame, happens: Column) -> Column:
     """The chance of an outcome. Without examples of both kinds, everyone gets the base rate."""
     examples, positives = training.agg(F.count("*"), F.count_if(happens)).first()
-    if positives in (0, examples):
+    rarer = min(positives, examples - positives)
+    if not rarer:
         return F.lit((positives + 1) / (examples + 2))
-    estimator = LogisticRegression(regParam=RIDGE_EXAMPLES / examples, tol=1e-4)
-    return 1 / (1 + F.exp(-_linear_predictor(estimator, training, happens)))
+    return 1 / (1 + F.exp(-_linear_predictor("binomial", training, happens, rarer)))
 
 
 def _scored(snapshots: DataFrame, happens: Column, outcome: str) -> DataFrame:
@@ -146,18 +150,16 @@ def value_forecast(snapshots: DataFrame) -> DataFrame:
     """Each person's expected spend: a Poisson model's number of orders times their usual order."""
     training, current = _split(snapshots)
     learns, scores = F.col("cut") > 0, F.col("cut") == 0
-    examples, most_orders, average_order = snapshots.agg(
-        F.count_if(learns),
-        F.max(F.when(learns, F.col("next_orders"))),
+    ordered = F.when(learns, F.col("next_orders"))
+    all_orders, most_orders, average_order = snapshots.agg(
+        F.sum(ordered),
+        F.max(ordered),
         F.try_divide(*(F.sum(F.when(scores, F.col(c))) for c in ("paid", "paid_orders"))),
     ).first()
     orders = F.lit(0.0)
-    if most_orders:
-        estimator = GeneralizedLinearRegression(
-            family="poisson", regParam=RIDGE_EXAMPLES / examples, tol=1e-3
-        )
+    if all_orders:
+        rate = F.exp(_linear_predictor("poisson", training, F.col("next_orders"), all_orders))
         # An exponential must not be trusted beyond what it has seen.
-        rate = F.exp(_linear_predictor(estimator, training, F.col("next_orders")))
         orders = F.least(rate, F.lit(most_orders))
     usual_order = (F.col("paid").cast("double") + PRIOR_ORDERS * float(average_order or 0)) / (
         F.col("paid_orders") + PRIOR_ORDERS

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailtally.operators.skew import salted_join
@@ -19,7 +19,7 @@ def walk_chains(pages: DataFrame) -> DataFrame:
     no number. Chains are followed by pointer doubling: the walk so far is extended by its own
     length in every pass, so n pages take log2(n) passes and no task ever holds a whole crawl.
     """
-    chain = checkpointed(
+    chain = (
         pages.groupBy(*_PAGE)
         .agg(F.max(F.struct("response_id", "next_link")).alias("kept"))
         .select(
@@ -31,9 +31,14 @@ def walk_chains(pages: DataFrame) -> DataFrame:
         )
     )
     stride = 1
-    # A walk goes on only if it has numbered as many pages as the stride is long.
-    while not chain.where((F.col("page_no") == stride) & ~F.col("is_last")).isEmpty():
-        chain = checkpointed(_double(chain, stride))
+    while True:
+        # A walk that has numbered fewer pages than the stride is long has ended or broken.
+        walks = Observation()
+        going_on = F.count_if((F.col("page_no") == stride) & ~F.col("is_last")).alias("going_on")
+        chain = checkpointed(chain.observe(walks, going_on))
+        if not walks.get["going_on"]:
+            break
+        chain = _double(chain, stride)
         stride *= 2
 
     ended = chain.where(F.col("is_last") & F.col("page_no").isNotNull())

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
 from mailtally.functions.dates import bucket_range, local_month
-from mailtally.functions.numbers import money_total, percentage, ratio, total
+from mailtally.functions.numbers import money_total, percentage, ratio
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import has_person, is_attributed, is_metric, named_events, once
-from mailtally.operators.shaping import fill_gaps, stack
-from mailtally.operators.skew import salted_join
+from mailtally.operators.shaping import fill_gaps
+from mailtally.operators.skew import with_salt
 from mailtally.settings import Period
 
 EMAIL_METRICS = (v.RECEIVED, v.OPENED, v.CLICKED)
@@ -126,37 +126,26 @@ def profile_engagement(
             _count(v.OPENED).alias("opens"),
             _count(v.CLICKED).alias("clicks"),
             _count(v.PLACED_ORDER).alias("orders"),
-            F.sum("value").alias("revenue"),
+            money_total("value").alias("revenue"),
             F.max("engaged_at").alias("last_engaged"),
         )
     )
+    people = profiles.select("profile_id").join(responded, "profile_id", "left").fillna(0)
 
-    deliveries = named_events(lifetime, catalog, [v.RECEIVED])
-    ignored = F.col("last_engaged").isNull() | (F.col("event_time") > F.col("last_engaged"))
-    mailed = (
-        salted_join(
-            once(deliveries, "profile_id", "event_time"),
-            responded.select("profile_id", "last_engaged"),
-            ["profile_id"],
-            "left",
-            census=deliveries,
-        )
-        .groupBy("profile_id")
-        .agg(F.count("*").alias("deliveries"), F.count_if(ignored).alias("ignored"))
+    # The repeats that salting makes of a busy person's row fall together again in the group.
+    received = named_events(lifetime, catalog, [v.RECEIVED])
+    deliveries, repeated, on = with_salt(
+        once(received, "profile_id", "event_time"), people, ["profile_id"], census=received
     )
-
+    ignored = F.col("last_engaged").isNull() | (F.col("event_time") > F.col("last_engaged"))
     return (
-        stack([profiles.select("profile_id", F.lit(True).alias("known")), responded, mailed])
-        .groupBy("profile_id")
+        deliveries.join(repeated, on, "right")
+        .groupBy(*people.columns)
         .agg(
-            F.bool_or("known").alias("known"),
-            *(total(name).alias(name) for name in ("deliveries", "opens", "clicks", "orders")),
-            money_total("revenue").alias("revenue"),
-            F.max("last_engaged").alias("last_engaged"),
-            total("ignored").alias("deliveries_since_engaged"),
+            F.count("event_id").alias("deliveries"),
+            F.count(F.when(ignored, F.col("event_id"))).alias("deliveries_since_engaged"),
         )
-        .where("known")
-        .drop("known")
+        .select("profile_id", "deliveries", *people.columns[1:], "deliveries_since_engaged")
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,9 @@ from mailtally.functions.dates import micros_between, whole_seconds
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.engagement import own_message
 from mailtally.operators.events import has_person, is_metric, named_events
-from mailtally.operators.skew import salted_join
+from mailtally.operators.skew import with_salt
 from mailtally.settings import Period
 
-STEPS = (v.RECEIVED, v.OPENED, v.CLICKED, v.PLACED_ORDER)
 _RECIPIENT = ["profile_id", "message"]
 
 
@@ -24,62 +21,49 @@ def _time_of(step: str, condition: Column | bool = True) -> Column:
 
 
 def recipient_progress(
-    events: DataFrame, catalog: MetricCatalog, period: Period, steps: Sequence[str] = STEPS
+    events: DataFrame, catalog: MetricCatalog, period: Period, opens_only: bool = False
 ) -> DataFrame:
     """Per person and delivered message: ``received_at``, ``opened_at``, ``clicked``, ``ordered``.
 
-    A step counts only at or after the one before it. Nobody's events are gathered or sorted: the
-    first time of each step settles nearly everyone. Only where an open precedes the delivery, or a
-    click the open, are the opens and clicks looked at a second time.
+    A step counts only at or after the one before it. Nobody's events are gathered, and one join
+    does for all four steps: with the first delivery and the last order known, a recipient gets
+    through exactly if the last click before that order follows the first open after the delivery.
     """
 
-    def step_events(names: Sequence[str]) -> DataFrame:
+    def steps(early: str, late: str) -> DataFrame:
         return (
-            named_events(events, catalog, names, period)
+            named_events(events, catalog, [early] if opens_only else [early, late], period)
             .select("profile_id", own_message().alias("message"), "metric_name", "event_time")
             .where(has_person() & (F.col("message") != ""))
         )
 
-    received_at, opened_at, last_order = map(F.col, ("received_at", "opened_at", "last_order"))
-    time, first_click = F.col("event_time"), F.col("first_click")
-    firsts = (
-        step_events(steps)
+    time, received_at, opened_at = map(F.col, ("event_time", "received_at", "opened_at"))
+    bounds = (
+        steps(v.RECEIVED, v.PLACED_ORDER)
         .groupBy(*_RECIPIENT)
         .agg(
             F.min(_time_of(v.RECEIVED)).alias("received_at"),
-            F.min(_time_of(v.OPENED)).alias("opened_at"),
-            F.min(_time_of(v.CLICKED)).alias("first_click"),
             F.max(_time_of(v.PLACED_ORDER)).alias("last_order"),
         )
         .where(received_at.isNotNull())
     )
-    out_of_order = ((opened_at < received_at) | (first_click < opened_at)).eqNullSafe(True)
-    settled = firsts.where(~out_of_order).select(
-        *_RECIPIENT,
-        received_at,
-        opened_at,
-        first_click.alias("click"),
-        F.when(first_click <= last_order, first_click).alias("click_before_order"),
-    )
-    revisited = (
-        salted_join(
-            step_events([step for step in steps if step in (v.OPENED, v.CLICKED)]),
-            firsts.where(out_of_order).select(*_RECIPIENT, received_at, last_order),
-            _RECIPIENT,
-        )
+    # The repeats that salting makes of a busy recipient's bounds fall together again in the group.
+    reactions, bounds, on = with_salt(steps(v.OPENED, v.CLICKED), bounds, _RECIPIENT)
+    return (
+        reactions.join(bounds, on, "right")
         .groupBy(*_RECIPIENT, received_at)
         .agg(
             F.min(_time_of(v.OPENED, time >= received_at)).alias("opened_at"),
-            F.max(_time_of(v.CLICKED)).alias("click"),
-            F.max(_time_of(v.CLICKED, time <= last_order)).alias("click_before_order"),
+            F.max(_time_of(v.CLICKED)).alias("last_click"),
+            F.max(_time_of(v.CLICKED, time <= F.col("last_order"))).alias("click_before_order"),
+        )
+        .select(
+            *_RECIPIENT,
+            received_at,
+            opened_at,
+            (F.col("last_click") >= opened_at).eqNullSafe(True).alias("clicked"),
+            (F.col("click_before_order") >= opened_at).eqNullSafe(True).alias("ordered"),
         )
-    )
-    return settled.unionByName(revisited).select(
-        *_RECIPIENT,
-        received_at,
-        opened_at,
-        (F.col("click") >= opened_at).eqNullSafe(True).alias("clicked"),
-        (F.col("click_before_order") >= opened_at).eqNullSafe(True).alias("ordered"),
     )
 
 
@@ -101,7 +85,7 @@ def open_delays(events: DataFrame, catalog: MetricCatalog, period: Period) -> Da
     """The whole ``seconds`` from a person's first delivery of a message until they opened it."""
     delay = whole_seconds(micros_between("received_at", "opened_at"))
     return (
-        recipient_progress(events, catalog, period, (v.RECEIVED, v.OPENED))
+        recipient_progress(events, catalog, period, opens_only=True)
         .where(F.col("opened_at").isNotNull())
         .select(*_RECIPIENT, delay.alias("seconds"))
     )

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.dates import time_slot
 
-HOT_SHARE = 0.01
 FEW_KEYS = 1_000
+# Keys are counted in this many hash buckets per shuffle task.
+BUCKETS_PER_TASK = 16
+# Rows that fit a task with ease are not worth splitting.
+MIN_ROWS_PER_SALT = 20_000
 SLICE = timedelta(minutes=5)
 
 
@@ -23,30 +29,48 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, few: int = FEW_KEYS)
     return rows.where(F.col(key).isin([value for (value,) in found]))
 
 
+def with_salt(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the columns to join on, salted wherever ``rows`` has a hot key.
+
+    A narrow pass counts the keys in hash buckets. A bucket with more than half a task's fair share
+    is cut into pieces of that size, and its ``lookup`` rows are repeated for each piece. There can
+    be at most two such buckets per task. Without any, the join is left as it is. The pass reads
+    ``census`` if given: something cheaper than ``rows`` in which the same keys are hot.
+    """
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), BUCKETS_PER_TASK * tasks).alias("key_bucket")
+    sizes = dict((rows if census is None else census).groupBy(bucket).count().collect())
+    piece = max(sum(sizes.values()) / (2 * tasks), MIN_ROWS_PER_SALT)
+    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece}
+    if not hot:
+        return rows, lookup, list(keys)
+
+    pieces = spark.createDataFrame(pa.table({"key_bucket": list(hot), "salts": list(hot.values())}))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", bucket).join(F.broadcast(pieces), "key_bucket", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    # The partition number parts even identical rows, and it is the same when a task runs again.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, F.pmod(scatter, salts)), salted(lookup, every_salt), [*keys, "salt"]
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: Literal["inner", "left"] = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that spreads the rows of hot keys over all tasks.
-
-    One pass over the keys finds every key with at least ``HOT_SHARE`` of the rows. Only those keys'
-    ``lookup`` rows are repeated; adaptive execution splits what milder skew is left. The pass reads
-    ``census`` if given: something cheaper than ``rows`` in which the same keys are hot.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, got {how!r}")
-    key_hash = F.xxhash64(*keys)
-    hashes = (rows if census is None else census).select(key_hash.alias("hash"))
-    (hot,) = hashes.freqItems(["hash"], HOT_SHARE).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot), 4 * tasks).otherwise(1).cast("long")
-    # The partition number parts even identical rows, and it is the same when a task runs again.
-    spread = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "salt"], how).drop("salt")
+    """Join through ``with_salt``; the result is that of the plain join."""
+    rows, lookup, on = with_salt(rows, lookup, keys, census)
+    return rows.join(lookup, on, how).drop("salt")
 
 
 def with_latest_before(
