@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month")
 SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
 
 # Epoch seconds of the first and the last moment that a four-digit year can show.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -19,8 +18,6 @@ _ISO_SHAPE = (
     r"^(?!0000)\d{4}-\d{2}-\d{2}"
     rf"(?:[T ]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})?)?\z"
 )
-_BARE_DATE_LENGTH = len("yyyy-MM-dd")
-_OFFSET_LENGTH = len("+HH:mm")
 
 
 def _wall_seconds(instant: Column | str, zone: str) -> Column:
@@ -36,6 +33,11 @@ def local_day(instant: Column | str, zone: str = "UTC", shift: timedelta = timed
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def local_hour(instant: Column | str, zone: str) -> Column:
+    """The hour of the day of an instant in ``zone``."""
+    return (F.pmod(_wall_seconds(instant, zone), SECONDS_PER_DAY) / 3600).cast("int")
+
+
 def bucket_start(day: Column, grain: str) -> Column:
     """The first day of the day, week (from Monday) or month that holds ``day``."""
     if grain not in GRAINS:
@@ -105,27 +107,28 @@ def clock_text(instant: Column | str, zone: str = "UTC") -> Column:
     return epoch_text(_wall_seconds(instant, zone))
 
 
-def parse_instant(text: Column, zone: str) -> Column:
-    """Read ISO text as an instant; null unless it is a whole, real date or time.
+def parse_instant(column: str, zone: str) -> Column:
+    """Read a column of ISO text as instants; null unless it is a whole, real date or time.
 
     A bare date means midnight, and text without an offset is local to ``zone``. The shape is
-    checked first, because Spark's own cast would also accept padding or a lone year.
+    checked first, because Spark's own cast would also accept padding or a lone year. The offset is
+    applied by hand, because that cast refuses one of more than 18 hours.
     """
-    sign = F.substring(text, -_OFFSET_LENGTH, 1)
-    has_offset = (F.length(text) > _BARE_DATE_LENGTH) & sign.isin("+", "-")
-    offset_minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
-    offset = F.when(sign == "-", -60).otherwise(60) * offset_minutes * MICROS_PER_SECOND
-    local_part = (
-        F.when(has_offset, F.left(text, F.length(text) - _OFFSET_LENGTH))
-        .when(F.length(text) == _BARE_DATE_LENGTH, F.concat(text, F.lit("T00:00:00")))
-        .otherwise(F.rtrim(text, F.lit("Z")))
-    )
-    wall_clock = F.concat(local_part, F.lit("Z")).try_cast("timestamp")
+    is_date = f"length({column}) = length('yyyy-MM-dd')"
+    sign, hours, minutes = (f"substr({column}, {part})" for part in ("-6, 1", "-5, 2", "-2, 2"))
+    has_offset = f"not {is_date} and {sign} in ('+', '-')"
+    local_part = f"""case
+        when {is_date} then {column} || 'T00:00:00'
+        when {has_offset} then left({column}, length({column}) - length('+HH:mm'))
+        else replace({column}, 'Z')
+    end"""
+    offset = f"if({has_offset}, int({sign} || '1') * (int({hours}) * 60 + int({minutes})), 0)"
+    wall_clock = f"unix_micros(try_cast({local_part} || 'Z' as timestamp))"
+    as_if_utc = F.expr(f"timestamp_micros({wall_clock} - {offset} * 60000000L)")
     return (
-        F.when(~text.rlike(_ISO_SHAPE), None)
-        .when(has_offset, F.timestamp_micros(F.unix_micros(wall_clock) - offset))
-        .when(text.endswith("Z"), wall_clock)
-        .otherwise(F.to_utc_timestamp(wall_clock, zone))
+        F.when(~F.col(column).rlike(_ISO_SHAPE), None)
+        .when(F.expr(f"{has_offset} or endswith({column}, 'Z')"), as_if_utc)
+        .otherwise(F.to_utc_timestamp(as_if_utc, zone))
     )
 
 

@@ -1,76 +1,75 @@
-"""Ratios, sums and the ways in which the reports print numbers."""
+"""Ratios, sums and the ways in which the reports print numbers.
+
+Every argument is a column name or an expression in Spark SQL.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mailtally.schemas import TOTAL_AMOUNT
-
 # Multiplying by this splits a double into two halves whose products are exact (Veltkamp).
 _SPLITTER = float(2**27 + 1)
 
 
-def _double(number: Column | str) -> Column:
-    return (F.col(number) if isinstance(number, str) else number).cast("double")
+def _quotient(numerator: str, denominator: str) -> str:
+    return f"if(({denominator}) = 0, 0d, double({numerator}) / double({denominator}))"
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """A quotient of doubles that is 0 when the denominator is 0."""
-    divisor = _double(denominator)
-    return F.when(divisor == 0, 0.0).otherwise(_double(numerator) / divisor)
+    return F.expr(_quotient(numerator, denominator))
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """``ratio`` times 100, never clamped. Dividing first decides the last digit."""
-    return ratio(part, whole) * 100
+    return F.expr(f"{_quotient(part, whole)} * 100")
+
 
+def _sum(terms: str, where: str | None) -> str:
+    return f"coalesce(sum({terms}) {f'filter (where {where})' if where else ''}, 0)"
 
-def total(counts: Column | str) -> Column:
-    """Aggregate: the sum of whole numbers, 0 when there are none."""
-    return F.coalesce(F.sum(counts), F.lit(0))
 
+def total(counts: str, where: str | None = None) -> Column:
+    """Aggregate: a sum, over the rows that meet ``where``, that is 0 when there are none."""
+    return F.expr(_sum(counts, where))
 
-def money_total(amounts: Column | str) -> Column:
-    """Aggregate: the exact sum of money, 0 when there is none."""
-    return F.coalesce(F.sum(amounts), F.lit(0)).cast(TOTAL_AMOUNT)
 
+def money_total(amounts: str, where: str | None = None) -> Column:
+    """Aggregate: the exact ``total`` of money."""
+    return F.expr(f"cast({_sum(amounts, where)} as decimal(28,2))")
 
-def stable_total(figures: Column) -> Column:
+
+def stable_total(figures: str) -> Column:
     """Aggregate: a sum of doubles that does not depend on the order of the rows.
 
     The figures are added as decimals. Only what a decimal cannot hold of them, which is nothing
     for counts and money, is added in floating point.
     """
-    exact = F.coalesce(figures.try_cast("decimal(18,4)"), F.lit(0))
-    rest = figures - exact.cast("double")
-    return F.coalesce(F.sum(exact).cast("double") + F.sum(rest), F.lit(0.0))
+    exact = f"coalesce(try_cast({figures} as decimal(18,4)), 0)"
+    return F.expr(f"coalesce(double(sum({exact})) + sum(({figures}) - double({exact})), 0d)")
 
 
-def decimal_text(number: Column) -> Column:
+def decimal_text(number: str) -> Column:
     """The shortest decimal that reads back as the same double, without an exponent."""
-    size = F.abs(number)
-    attempts = F.array(*(F.format_string(f"%.{digits - 1}e", size) for digits in (15, 16, 17)))
-    faithful = F.filter(attempts, lambda text: text.cast("double") == size)
-    sign = F.when(number < 0, "-").otherwise("")
-    return F.concat(sign, F.get(F.transform(faithful, _without_exponent), 0))
-
+    attempts = ", ".join(f"format_string('%.{places}e', abs({number}))" for places in (14, 15, 16))
+    faithful = f"filter(array({attempts}), text -> double(text) = abs({number}))"
 
-def _without_exponent(scientific: Column) -> Column:
-    exponent = F.substring_index(scientific, "e", -1).cast("int")
-    digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
-    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
-    pointed = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
-    return F.regexp_replace(pointed, r"(?<!\.)0+$", "")
+    exponent = "int(substring_index(text, 'e', -1))"
+    digits = "replace(substring_index(text, 'e', 1), '.')"
+    padded = f"repeat('0', -{exponent}) || {digits} || repeat('0', {exponent})"
+    pointed = f"overlay({padded} placing '.' from greatest({exponent}, 0) + 2 for 0)"
+    plain = f"regexp_replace({pointed}, '(?<![.])0+$', '')"
+    return F.expr(f"if(({number}) < 0, '-', '') || get(transform({faithful}, text -> {plain}), 0)")
 
 
-def two_decimals_text(number: Column) -> Column:
+def two_decimals_text(number: str) -> Column:
     """A double with two decimals; only an exact tie goes to the even digit.
 
     ``bround`` would take 0.025 for a tie, although that double lies a little above one. The error
     made in scaling by 100 tells on which side of a seeming tie the number really lies.
     """
-    size = F.abs(number)
+    size = F.abs(F.expr(number))
     fraction = size % 1
     scaled = fraction * 100
     high = fraction * _SPLITTER - (fraction * _SPLITTER - fraction)
@@ -78,4 +77,4 @@ def two_decimals_text(number: Column) -> Column:
     nudge = F.when(scaled % 1 == 0.5, F.signum(error) / 4).otherwise(0.0)
     hundredths = F.rint(scaled + nudge).cast("decimal(3,0)")
     digits = ((size - fraction).cast("decimal(28,0)") + hundredths / 100).cast("decimal(31,2)")
-    return F.concat(F.when(number < 0, "-").otherwise(""), digits.cast("string"))
+    return F.concat(F.when(F.expr(number) < 0, "-").otherwise(""), digits.cast("string"))

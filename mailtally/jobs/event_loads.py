@@ -12,7 +12,7 @@ from mailtally.functions.numbers import money_total
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.event_quality import split_for_log
 from mailtally.operators.events import once, select_events
-from mailtally.schemas import EVENTS, TEXT, extended
+from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
 from mailtally.settings import Period
 from mailtally.storage.table import Table
 
@@ -20,6 +20,13 @@ _GROUP = ["metric_id", "flow", "month"]
 _GROUP_SCHEMA = "metric_id string, flow string, month date"
 
 
+def event_log_table(spark: SparkSession, path: str) -> Table:
+    """The cleaned log. A report on it skips other days' folders and other metrics' row groups."""
+    leading = record(event_id=LONG, event_date=DATE, metric_id=TEXT, metric_name=TEXT)
+    others = {f.name: f.dataType for f in EVENTS if f.name not in leading.names}
+    return Table(spark, path, extended(leading, **others), "event_date", ["metric_id", "event_id"])
+
+
 def rejected_events_of(event_log: Table) -> Table:
     """The events that were kept out of the log, each with its reason."""
     return event_log.side_table("quarantine", extended(EVENTS, reason=TEXT))
@@ -60,7 +67,8 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
     recording = Period(load, (load + timedelta(days=31)).replace(day=1))
     recorded_at = F.col("recorded_at")
     arrived = events.where((recorded_at >= recording.starts_at) & (recorded_at < recording.ends_at))
-    dated = select_events(arrived, period).withColumn("month", local_month("event_time", period.zone))
+    month = local_month("event_time", period.zone)
+    dated = select_events(arrived, period).withColumn("month", month)
     touched = Observation()
     parts.replace(
         once(dated, *_GROUP, "profile_id", "value")

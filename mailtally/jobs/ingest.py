@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,21 @@ from mailtally.sources.responses import QUARANTINE, accepted, rejected
 from mailtally.storage.scratch import cached
 from mailtally.storage.table import Days, Table
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Responses from the table ``source``, with the reader that turns them into checked rows."""
+
+    source: str
+    responses: DataFrame
+    reader: Step
+
+    @cached_property
+    def checked(self) -> DataFrame:
+        return self.reader(self.responses)
+
 
 def quarantine_of(table: Table) -> Table:
     """The responses and items that were kept out of ``table``, by run."""
@@ -28,30 +45,28 @@ def refuse_any(faulty: DataFrame) -> None:
 
 @contextmanager
 def screened(
-    checked: Mapping[str, DataFrame], quarantine: Table, strict: bool
+    landings: Sequence[Landing], quarantine: Table, strict: bool
 ) -> Iterator[tuple[dict[str, DataFrame], Days]]:
     """Lend out each source's good rows and the runs they cover, then quarantine the faulty rows.
 
     The rows are cached meanwhile, so a body is parsed once however often they are used. In strict
     mode any fault ends the job before something is written.
     """
+    runs = quarantine.days_of(stack(each.responses.to(QUARANTINE) for each in landings))
     with ExitStack() as caches:
-        parsed = {source: caches.enter_context(cached(rows)) for source, rows in checked.items()}
+        parsed = {each.source: caches.enter_context(cached(each.checked)) for each in landings}
         faulty = stack(rejected(rows, source) for source, rows in parsed.items())
         if strict:
             refuse_any(faulty)
-        runs = quarantine.days_of(stack(rows.to(QUARANTINE) for rows in parsed.values()))
         yield {source: accepted(rows) for source, rows in parsed.items()}, runs
         quarantine.replace(faulty, runs)
 
 
-def ingest(
-    path: str, source: str, checked: DataFrame, shape: Callable[[DataFrame], DataFrame], strict: bool
-) -> Table:
+def ingest(landing: Landing, shape: Step, path: str, strict: bool) -> Table:
     """Store ``shape`` of the good rows. Runs that are loaded again are replaced; others stay."""
-    schema = shape(accepted(checked)).schema
+    schema = shape(accepted(landing.checked)).schema
     by_run = "run_date" if "run_date" in schema.names else None
-    table = Table(checked.sparkSession, path, schema, by_run, rebalance=False)
-    with screened({source: checked}, quarantine_of(table), strict) as (good, runs):
-        table.replace(shape(good[source]), runs if by_run else None)
+    table = Table(landing.responses.sparkSession, path, schema, by_run, rebalance=False)
+    with screened([landing], quarantine_of(table), strict) as (good, runs):
+        table.replace(shape(good[landing.source]), runs if by_run else None)
     return table

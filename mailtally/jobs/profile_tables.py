@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailtally.errors import DataQualityError
 from mailtally.operators.profiles import advance_consent, merge_profiles
 from mailtally.schemas import PROFILES, TEXT, extended
-from mailtally.sources.responses import accepted, listing_pages, profile_items
+from mailtally.sources.responses import accepted, consent_items, listing_pages, profile_items
 from mailtally.storage.table import Table
 
 
@@ -43,6 +43,6 @@ def extend_consent_history(history: Table, pages: DataFrame) -> None:
                 f"the run of {run} is older than the history, which ends on {applied[-1]}; "
                 "build a new history from all runs"
             )
-        items = accepted(profile_items(listings.where(F.col("run_date") == run)))
+        items = accepted(consent_items(listings.where(F.col("run_date") == run)))
         versions = advance_consent(history.read([None]), items)
         history.replace(versions, [None, run], runs=[*applied, str(run)])

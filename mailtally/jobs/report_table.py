@@ -34,8 +34,7 @@ def report_table(spark: SparkSession, path: str) -> Table:
 
 def refusals_of(report: Table) -> Table:
     """The record of refused batches, with the keys on which they contradict themselves."""
-    schema = "batch_id bigint, date string, title string, version_count bigint"
-    return report.side_table("refused", schema)
+    return report.side_table("refused", "batch_id bigint, date string, title string")
 
 
 def ensure_schema(report: Table, first_rows: DataFrame | None = None) -> SchemaState:
@@ -52,7 +51,7 @@ def ensure_schema(report: Table, first_rows: DataFrame | None = None) -> SchemaS
     elif undeclared := sorted(set(report.stored_schema.names) - set(report.schema.names)):
         raise StorageError(f"{report.folder.path} has the undeclared columns {undeclared}")
     else:
-        as_stored = Table(report.spark, report.folder.path, report.stored_schema)
+        as_stored = Table.open(report.spark, report.folder.path)
         report.replace(as_stored.read().to(report.schema))
         state = SchemaState.CHANGED
     log.info("report table %s: %s", report.folder.path, state.value)
@@ -70,7 +69,7 @@ def merge_batch(report: Table, batch: DataFrame) -> None:
     """Stage a batch, make sure that it does not contradict itself, and merge it by its key."""
     with staged(batch) as rows:
         if conflict := conflicting_keys(rows).orderBy(*REPORT_KEY).first():
-            raise DataQualityError(f"the batch has differing rows for {conflict.date}, {conflict.title}")
+            raise DataQualityError(f"the batch has differing rows for the key {tuple(conflict)}")
         report.replace(upsert(report.read(), rows))
 
 

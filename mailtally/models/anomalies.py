@@ -8,6 +8,8 @@ restless flows need a larger jump, and the unusual days themselves do not shift
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,14 +37,21 @@ COUNTS = {
 }
 FIGURES = (*COUNTS, "revenue")
 
-# Each watched KPI's amount and, for a rate, the base that it is a percentage of.
+
+class Kpi(NamedTuple):
+    """A watched figure and, for a rate, the figure that it is a percentage of."""
+
+    amount: str
+    base: str | None = None
+
+
 KPIS = {
-    "deliveries": ("delivered", None),
-    "bounce_rate": ("bounced", "sends"),
-    "spam_rate": ("spam", "sends"),
-    "open_rate": ("opened", "delivered"),
-    "click_to_open_rate": ("clicked", "opened"),
-    "revenue": ("revenue", None),
+    "deliveries": Kpi("delivered"),
+    "bounce_rate": Kpi("bounced", "sends"),
+    "spam_rate": Kpi("spam", "sends"),
+    "open_rate": Kpi("opened", "delivered"),
+    "click_to_open_rate": Kpi("clicked", "opened"),
+    "revenue": Kpi("revenue"),
 }
 
 THRESHOLD = 4.0
@@ -57,9 +66,8 @@ def _breakdown(
     metrics = sorted({metric for names in COUNTS.values() for metric in names})
     relevant = named_events(events, catalog, metrics, period)
     day = local_day("event_time", period.zone).alias("day")
-    distinct = once(
-        relevant, "profile_id", "flow", day, own_message().alias("message"), "metric_name", order_value()
-    )
+    message = own_message().alias("message")
+    distinct = once(relevant, "profile_id", "flow", day, message, "metric_name", order_value())
     domains = profiles.select("profile_id", mailbox_domain("email").alias("domain"))
     return (
         salted_join(distinct, domains, ["profile_id"], "left", census=relevant)
@@ -73,14 +81,11 @@ def _breakdown(
     )
 
 
-def _kpi_terms(figures: Column) -> Column:
-    """A map from each KPI to its ``amount`` and ``base`` in a struct of figures."""
-
-    def term(name: str | None) -> Column:
-        return (F.zeroifnull(figures[name]) if name else F.lit(None)).cast("double")
-
-    terms = (F.struct(term(a).alias("amount"), term(b).alias("base")) for a, b in KPIS.values())
-    return F.map_from_arrays(F.lit(list(KPIS)), F.array(*terms))
+def _of_kpi(term: str, figures: str) -> str:
+    """The ``amount`` or the ``base`` of the row's ``kpi``, taken from a struct of figures."""
+    names = {kpi: getattr(terms, term) for kpi, terms in KPIS.items() if getattr(terms, term)}
+    cases = (f"when '{kpi}' then coalesce({figures}.{name}, 0d)" for kpi, name in names.items())
+    return f"case kpi {' '.join(cases)} end"
 
 
 def _scored_days(breakdown: DataFrame, period: Period) -> DataFrame:
@@ -93,9 +98,9 @@ def _scored_days(breakdown: DataFrame, period: Period) -> DataFrame:
     amount, base = F.col("amount"), F.col("base")
     series = Window.partitionBy("flow", "kpi")
     weekday = Window.partitionBy("flow", "kpi", F.weekday("day"))
-    usual_rate = F.percentile(ratio(amount, base), 0.5, base.cast("long")).over(series)
+    usual_rate = F.percentile(ratio("amount", "base"), 0.5, base.cast("long")).over(series)
     # Revenue is scored in average orders, which makes it comparable to a count.
-    average_order = ratio(F.sum(F.abs(amount)).over(series), F.sum("orders").over(series))
+    average_order = F.try_divide(F.sum(F.abs(amount)).over(series), F.sum("orders").over(series))
 
     def root(column: str) -> Column:
         count = ratio(column, "unit")
@@ -104,8 +109,8 @@ def _scored_days(breakdown: DataFrame, period: Period) -> DataFrame:
     spread = F.median(F.abs("distance")).over(series) / _MAD
     return (
         fill_gaps(daily, ["flow"], "day", calendar(period))
-        .select("flow", "day", "orders", F.explode(_kpi_terms(F.struct(*FIGURES))).alias("kpi", "terms"))
-        .select("flow", "day", "orders", "kpi", "terms.*")
+        .withColumns({"figures": F.struct(*FIGURES), "kpi": F.explode(F.lit(list(KPIS)))})
+        .withColumns({term: F.expr(_of_kpi(term, "figures")) for term in ("amount", "base")})
         .where(base.isNull() | (base > 0))
         .withColumns(
             {
@@ -126,14 +131,12 @@ def _with_causes(unusual: DataFrame, breakdown: DataFrame) -> DataFrame:
     A part is due its share of the normal amount: of the day's base for a rate, and of the other
     days' amounts for a volume. So a message that stopped going out is named although it has no row.
     """
-    figures = F.struct(*FIGURES)
     parts = breakdown.groupBy("flow", "by", "part").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", figures))).alias("days"),
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct(*FIGURES)))).alias("days"),
         F.struct(*(F.sum(name).alias(name) for name in FIGURES)).alias("overall"),
     )
-    today, overall = (_kpi_terms(f)[F.col("kpi")] for f in (F.col("today"), F.col("overall")))
-    share = F.coalesce(ratio(today.base, "base"), ratio(overall.amount - today.amount, "other_days"))
-    explains = ratio(today.amount - share * F.col("normal"), F.col("amount") - F.col("normal"))
+    own_amount, own_base = _of_kpi("amount", "today"), _of_kpi("base", "today")
+    on_other_days = f"{_of_kpi('amount', 'overall')} - {own_amount}"
 
     def cause(by: str) -> list[Column]:
         top = F.max(F.when(F.col("by") == by, F.struct("explains", "part")))
@@ -142,7 +145,8 @@ def _with_causes(unusual: DataFrame, breakdown: DataFrame) -> DataFrame:
     return (
         salted_join(parts, unusual, ["flow"], census=breakdown)
         .withColumn("today", F.try_element_at("days", F.col("day")))
-        .withColumn("explains", explains)
+        .withColumn("due", F.coalesce(ratio(own_base, "base"), ratio(on_other_days, "other_days")))
+        .withColumn("explains", ratio(f"{own_amount} - due * normal", "amount - normal"))
         .groupBy("flow", "day", "kpi", "amount", "base", "normal", "score")
         .agg(*cause("message"), *cause("domain"))
     )

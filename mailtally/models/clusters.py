@@ -45,7 +45,8 @@ def _centres(people: DataFrame, clusters: int) -> list[list[float]]:
 
     @inheritable_thread_target(people.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(examples)
+        means = KMeans(k=clusters, initSteps=clusters, weightCol="count", maxIter=100, tol=1e-3)
+        return means.setSeed(seed).fit(examples)
 
     with ThreadPoolExecutor(RESTARTS) as threads:
         best = min(threads.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)

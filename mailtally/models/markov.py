@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.functions.numbers import ratio
+from mailtally.functions.numbers import ratio, total
 from mailtally.storage.scratch import checkpointed
 
 # Up to this many distinct steps, and so at most this many states, the matrix is inverted directly.
@@ -28,7 +28,8 @@ def removal_effects(steps: DataFrame, small_steps: int = SMALL_CHAIN_STEPS) -> D
     ``steps`` counts the moves from ``source`` to ``target``. A null source is the start and a null
     target a win; whoever enters a state and does not move on is lost.
     """
-    found = steps.select("source", "target", "steps").orderBy("source", "target").take(small_steps + 1)
+    steps = steps.select("source", "target", "steps")
+    found = steps.orderBy("source", "target").take(small_steps + 1)
     if len(found) > small_steps:
         return _by_squaring(steps)
     return steps.sparkSession.createDataFrame(_by_inversion(found))
@@ -65,18 +66,15 @@ def _by_squaring(steps: DataFrame) -> DataFrame:
         visits = checkpointed(_add_cells(visits.unionByName(_products(visits, power))))
         power = checkpointed(_add_cells(_products(power, power)))
 
-    returns = visits.where(F.col("source") == F.col("target")).select("source", F.col("weight").alias("returns"))
+    returns = visits.where("source = target").select("source", F.col("weight").alias("returns"))
     winning = _add_cells(_products(visits, chances.where(F.col("target").isNull())))
-    all_wins = steps.where(F.col("target").isNull()).agg(F.sum("steps")).scalar()
-    lost_wins = F.col("entries") / F.col("returns") * F.zeroifnull("weight")
+    all_wins = steps.where(F.col("target").isNull()).agg(total("steps")).scalar()
+    effect = ratio("entries / returns * coalesce(weight, 0)", "all_wins")
     return (
         states.join(returns, "source")
         .join(winning, "source", "left")
-        .select(
-            F.col("source").alias("state"),
-            "entries",
-            ratio(lost_wins, F.zeroifnull(all_wins)).alias("removal_effect"),
-        )
+        .withColumn("all_wins", all_wins)
+        .select(F.col("source").alias("state"), "entries", effect.alias("removal_effect"))
     )
 
 

@@ -26,6 +26,7 @@ TRAINING_CUTS = 2
 RIDGE_OUTCOMES = 5.0
 # A person's usual order value starts out as if they had placed this many average orders.
 PRIOR_ORDERS = 3
+FREAK_MULTIPLE = 20
 # Weights are cut to this many decimals, so that the order of additions cannot show in a score.
 WEIGHT_DECIMALS = 6
 
@@ -46,7 +47,7 @@ RECENT = ("deliveries", "opens", "visits", "orders")
 
 
 def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -> DataFrame:
-    """One row per person and ``cut`` before which they have events; cut 0 is where ``ahead`` starts.
+    """One row per person and ``cut`` before which they have events; ``ahead`` starts at cut 0.
 
     It holds their activity up to the cut, that of the last horizon before it (``recent_``) and that
     of the horizon after it (``next_``).
@@ -71,18 +72,17 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
         )
     )
 
-    age, cut = F.col("age"), F.col("cut")
-    before, recent, following = age >= cut, age == cut, age == cut - 1
+    before, recent, following = "age >= cut", "age = cut", "age = cut - 1"
 
-    def summed(when: Column, column: str) -> Column:
-        return (money_total if column in ("spend", "paid") else total)(F.when(when, F.col(column)))
+    def summed(when: str, column: str) -> Column:
+        return (money_total if column in ("spend", "paid") else total)(column, when)
 
     return checkpointed(
         per_horizon.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
-        .where(before | following)
+        .where(f"{before} or {following}")
         .groupBy("profile_id", "cut")
         .agg(
-            F.bool_or(before).alias("has_history"),
+            F.bool_or(F.expr(before)).alias("has_history"),
             *(summed(before, c).alias(c) for c in (*kinds, "spend", "paid", "paid_orders")),
             *(summed(recent, c).alias(f"recent_{c}") for c in RECENT),
             *(summed(following, c).alias(f"next_{c}") for c in ("orders", "departures", "spend")),
@@ -146,27 +146,39 @@ def unsubscribe_risk(snapshots: DataFrame) -> DataFrame:
     return _scored(at_risk, F.col("next_departures") > 0, "unsubscribed")
 
 
+def _learn_orders(training: DataFrame) -> Column:
+    """The expected number of orders, from a Poisson model."""
+    all_orders, most_orders = training.agg(F.sum("next_orders"), F.max("next_orders")).first()
+    if not all_orders:
+        return F.lit(0.0)
+    rate = F.exp(_linear_predictor("poisson", training, F.col("next_orders"), all_orders))
+    # An exponential must not be trusted beyond what it has seen.
+    return F.least(rate, F.lit(most_orders))
+
+
+def _learn_order_value(people: DataFrame) -> Column:
+    """A person's own mean order, drawn towards the shop's.
+
+    Nobody's mean counts for more than a fixed multiple of the geometric mean of all buyers, so one
+    freak amount cannot lift everyone's forecast.
+    """
+    own = F.try_divide(F.col("paid").cast("double"), F.col("paid_orders"))
+    (typical,) = people.agg(F.exp(F.avg(F.log(own)))).first()
+    if typical is None:
+        return F.lit(0.0)
+    ceiling = F.lit(round(typical, 2) * FREAK_MULTIPLE)
+    credible_spend = F.least(own, ceiling) * F.col("paid_orders")
+    (average,) = people.agg(F.sum(credible_spend) / F.sum("paid_orders")).first()
+    prior_spend = PRIOR_ORDERS * round(average, 2)
+    return (credible_spend + prior_spend) / (F.col("paid_orders") + PRIOR_ORDERS)
+
+
 def value_forecast(snapshots: DataFrame) -> DataFrame:
-    """Each person's expected spend: a Poisson model's number of orders times their usual order."""
+    """Each person's expected spend in the forecast period, beside their past and actual spend."""
     training, current = _split(snapshots)
-    learns, scores = F.col("cut") > 0, F.col("cut") == 0
-    ordered = F.when(learns, F.col("next_orders"))
-    all_orders, most_orders, average_order = snapshots.agg(
-        F.sum(ordered),
-        F.max(ordered),
-        F.try_divide(*(F.sum(F.when(scores, F.col(c))) for c in ("paid", "paid_orders"))),
-    ).first()
-    orders = F.lit(0.0)
-    if all_orders:
-        rate = F.exp(_linear_predictor("poisson", training, F.col("next_orders"), all_orders))
-        # An exponential must not be trusted beyond what it has seen.
-        orders = F.least(rate, F.lit(most_orders))
-    usual_order = (F.col("paid").cast("double") + PRIOR_ORDERS * float(average_order or 0)) / (
-        F.col("paid_orders") + PRIOR_ORDERS
-    )
     return current.select(
         "profile_id",
         F.col("spend").alias("past_value"),
-        (orders * usual_order).alias("predicted_value"),
+        (_learn_orders(training) * _learn_order_value(current)).alias("predicted_value"),
         F.col("next_spend").alias("actual_value"),
     )

@@ -34,10 +34,12 @@ def daily_forecast(events: DataFrame, ahead: Period, look_back: timedelta = LOOK
 
     # From here on there is one row per metric and day.
     metric = Window.partitionBy("metric_id")
-    with_history = daily.withColumn("since", F.min(day).over(metric)).where(F.col("since") < ahead.start)
+    since = F.min(day).over(metric).alias("since")
+    with_history = daily.select("*", since).where(F.col("since") < ahead.start)
     days = F.sequence(F.greatest("since", F.lit(ahead.start - look_back)), F.lit(ahead.last_day))
     past = F.when(day < ahead.start, F.col("actual"))
-    quartiles = F.percentile(past, [0.25, 0.5, 0.75]).over(Window.partitionBy("metric_id", F.weekday(day)))
+    same_weekday = Window.partitionBy("metric_id", F.weekday(day))
+    quartiles = F.percentile(past, [0.25, 0.5, 0.75]).over(same_weekday)
     trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     return (
         fill_gaps(with_history, ["metric_id", "since"], "day", days)

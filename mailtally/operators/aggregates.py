@@ -91,7 +91,8 @@ def as_series(aggregate: DataFrame, period: Period, grain: str = "month") -> Dat
 
     def series_total(measure: str) -> Column:
         kind = aggregate.schema[measure].dataType
-        return F.aggregate(f"series.{measure}", F.lit(0).cast(kind), lambda a, b: (a + b).cast(kind))
+        zero = F.lit(0).cast(kind)
+        return F.aggregate(f"series.{measure}", zero, lambda a, b: (a + b).cast(kind))
 
     return to_series(aggregate, keys, grain, calendar(period, grain)).select(
         *keys,
@@ -109,7 +110,7 @@ def unique_overcount(events: DataFrame, period: Period) -> DataFrame:
     day = local_day("event_time", period.zone)
     month_no = (F.year(day) - period.start.year) * 12 + F.month(day) - period.start.month
     words = {
-        f"months_{word}": F.when(F.shiftright("month_no", 6) == word, F.expr("shiftleft(1L, month_no % 64)")).otherwise(0)
+        f"months_{word}": F.expr(f"if(month_no div 64 = {word}, shiftleft(1L, month_no % 64), 0)")
         for word in range((period.month_count + 63) // 64)
     }
     merged = [F.bit_or(word).alias(word) for word in words]

@@ -27,7 +27,8 @@ def last_click_audit(
     """Each order's credited message beside that of the buyer's last click within ``window``."""
     time, is_order = F.col("event_time"), F.col("is_order")
     in_reach = (time >= shifted(F.lit(period.starts_at), -window)) & (time < period.ends_at)
-    usable = F.when(is_order, time >= period.starts_at).otherwise(has_person() & (F.col("message") != ""))
+    is_credible_click = has_person() & (F.col("message") != "")
+    usable = F.when(is_order, time >= period.starts_at).otherwise(is_credible_click)
     touches = once(
         named_events(events.where(in_reach), catalog, [v.CLICKED, v.PLACED_ORDER])
         .withColumns({"is_order": is_metric(v.PLACED_ORDER), "message": own_message()})
@@ -90,9 +91,9 @@ def removal_attribution(events: DataFrame, catalog: MetricCatalog, period: Perio
     flows = removal_effects(steps)
     won = steps.where(F.col("target").isNull()).agg(F.sum("steps")).scalar()
     all_effects = flows.agg(F.sum("removal_effect")).scalar()
-    return flows.select(
+    return flows.withColumn("all_effects", all_effects).select(
         F.col("state").alias("flow"),
         F.col("entries").alias("touches"),
         "removal_effect",
-        (ratio("removal_effect", all_effects) * F.zeroifnull(won)).alias("credited_orders"),
+        (ratio("removal_effect", "all_effects") * F.zeroifnull(won)).alias("credited_orders"),
     )

@@ -22,7 +22,7 @@ AUDIENCE_COUNTERS = ("unsubscribed_count", "subscriber_count", "new_subscriber_c
 
 def consent_time(zone: str) -> Column:
     """When a person's present consent began; null if that is missing or unreadable."""
-    return parse_instant(F.col("consent_timestamp"), zone)
+    return parse_instant("consent_timestamp", zone)
 
 
 def subscribed_before(day: Column, zone: str) -> Column:

@@ -8,19 +8,20 @@ event and a person's repeated actions, and a busy message is spread over all tas
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
 from mailtally.functions.dates import local_day, local_month
 from mailtally.functions.numbers import money_total, total
 from mailtally.operators.catalog import MetricCatalog
-from mailtally.operators.events import has_person, is_attributed, is_metric, named_events
+from mailtally.operators.events import named_events
 from mailtally.operators.shaping import calendar, fill_gaps
 from mailtally.settings import Period, Settings
 
@@ -43,6 +44,14 @@ class Counter:
     scope: Scope = Scope.ALL
     by: tuple[str, ...] = ()
 
+    @property
+    def is_money(self) -> bool:
+        return self.measurement == v.SUM_VALUE
+
+    def add_up(self, parts: str, where: str | None = None) -> Column:
+        """Aggregate: the sum of ``parts`` under this counter's name and in its type."""
+        return (money_total if self.is_money else total)(parts, where).alias(self.name)
+
 
 _MESSAGE = ("message",)
 _CREDIT = ("attributed_message",)
@@ -56,8 +65,12 @@ COUNTERS = (
     Counter("dropped_email_count", v.DROPPED, v.COUNT),
     Counter("opened_email_count", v.OPENED, v.UNIQUE, Scope.FOCUS, _MESSAGE),
     Counter("clicked_email_count", v.CLICKED, v.UNIQUE, by=_MESSAGE),
-    Counter("conversion_active_on_site_count", v.ACTIVE_ON_SITE, v.UNIQUE, Scope.ATTRIBUTED, _CREDIT),
-    Counter("conversion_viewed_product_count", v.VIEWED_PRODUCT, v.UNIQUE, Scope.ATTRIBUTED, _CREDIT),
+    Counter(
+        "conversion_active_on_site_count", v.ACTIVE_ON_SITE, v.UNIQUE, Scope.ATTRIBUTED, _CREDIT
+    ),
+    Counter(
+        "conversion_viewed_product_count", v.VIEWED_PRODUCT, v.UNIQUE, Scope.ATTRIBUTED, _CREDIT
+    ),
     Counter("revenue_unique_count", v.PLACED_ORDER, v.UNIQUE, Scope.ATTRIBUTED, _CREDIT_AND_FLOW),
     Counter("total_revenue_count", v.PLACED_ORDER, v.SUM_VALUE),
     Counter("total_order_count", v.PLACED_ORDER, v.COUNT),
@@ -66,80 +79,69 @@ COUNTERS = (
 )
 
 
-def _counter_has(**wanted: object) -> Column:
-    """Whether a fact's counter has these attribute values."""
-    numbers = [
-        number
+def _counter_has(**wanted: object) -> str:
+    """The condition that a fact's counter has these attribute values."""
+    numbers = (
+        str(number)
         for number, counter in enumerate(COUNTERS)
         if all(getattr(counter, attribute) == value for attribute, value in wanted.items())
-    ]
-    return F.col("counter").isin(numbers)
+    )
+    return f"counter in ({', '.join(numbers)})"
 
 
-def _group_columns() -> list[Column]:
-    """The dimensions that each fact's counter groups by, as ``group_0``, ``group_1``, ..."""
-    groupings = sorted({counter.by for counter in COUNTERS})
-    return [
-        F.coalesce(
-            *(F.when(_counter_has(by=by), F.col(by[place])) for by in groupings if len(by) > place)
-        ).alias(f"group_{place}")
-        for place in range(max(map(len, groupings)))
-    ]
+def _group_column(place: int) -> str:
+    """The dimension that each fact's counter has at this place of its ``by``."""
+    cases = (f"when {n} then {c.by[place]}" for n, c in enumerate(COUNTERS) if len(c.by) > place)
+    return f"case counter {' '.join(cases)} end as group_{place}"
 
 
 def counter_facts(
-    events: DataFrame, catalog: MetricCatalog, settings: Settings, *extra: Column
+    events: DataFrame, catalog: MetricCatalog, settings: Settings, *extra: str
 ) -> DataFrame:
-    """The facts that a table or a stream of events states, repeats included."""
-    counters_of: dict[str, list[int]] = {}
+    """The facts that a table or a stream of events states, with repeats and ``extra`` columns."""
+    counters_of = defaultdict(list)
     for number, counter in enumerate(COUNTERS):
-        counters_of.setdefault(counter.metric, []).append(number)
-    fed = F.coalesce(*(F.when(is_metric(name), F.lit(fed)) for name, fed in counters_of.items()))
-
-    counts_people = _counter_has(measurement=v.UNIQUE)
-    relevant = (has_person() | ~counts_people) & (
-        is_attributed() | ~_counter_has(scope=Scope.ATTRIBUTED)
+        counters_of[counter.metric].append(str(number))
+    cases = (f"when '{name}' then array({', '.join(own)})" for name, own in counters_of.items())
+    facts = named_events(events, catalog, counters_of, settings.period).withColumns(
+        {
+            "month": local_month("event_time", settings.period.zone),
+            "counter": F.expr(f"explode(case metric_name {' '.join(cases)} end)"),
+        }
     )
-    if settings.focus_message is not None:
-        relevant &= (F.col("message") == settings.focus_message) | ~_counter_has(scope=Scope.FOCUS)
 
+    if settings.focus_message is not None:
+        in_focus = F.col("message") == settings.focus_message
+        facts = facts.where(in_focus | ~F.expr(_counter_has(scope=Scope.FOCUS)))
+    counts_people = _counter_has(measurement=v.UNIQUE)
     return (
-        named_events(events, catalog, counters_of, settings.period)
-        .withColumn("counter", F.explode(fed))
-        .where(relevant)
-        .select(
+        facts.where(f"attributed_message != '' or not {_counter_has(scope=Scope.ATTRIBUTED)}")
+        .where(f"profile_id is not null or not {counts_people}")
+        .selectExpr(
             "counter",
             "metric_id",
-            local_month("event_time", settings.period.zone).alias("month"),
-            *_group_columns(),
-            F.when(counts_people, F.col("profile_id")).alias("profile_id"),
-            F.when(~counts_people, F.col("event_id")).alias("event_id"),
-            F.when(_counter_has(measurement=v.SUM_VALUE), F.col("value")).alias("value"),
+            "month",
+            *map(_group_column, range(max(len(counter.by) for counter in COUNTERS))),
+            f"if({counts_people}, profile_id, null) as profile_id",
+            f"if({counts_people}, null, event_id) as event_id",
+            f"if({_counter_has(measurement=v.SUM_VALUE)}, value, null) as value",
             *extra,
         )
     )
 
 
-def _add_up(counter: Counter, parts: Column) -> Column:
-    return (money_total if counter.measurement == v.SUM_VALUE else total)(parts).alias(counter.name)
-
-
 def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The counters of each key, from facts that are already distinct."""
-    by_counter = facts.groupBy(*keys, "counter").agg(
-        F.count("*").alias("facts"), F.sum("value").alias("value")
+    sums = (
+        counter.add_up("value" if counter.is_money else "1", where=f"counter = {number}")
+        for number, counter in enumerate(COUNTERS)
     )
-
-    def own_part(number: int, counter: Counter) -> Column:
-        part = "value" if counter.measurement == v.SUM_VALUE else "facts"
-        return F.when(F.col("counter") == number, F.col(part))
-
-    return by_counter.groupBy(*keys).agg(*(_add_up(c, own_part(n, c)) for n, c in enumerate(COUNTERS)))
+    return facts.groupBy(*keys).agg(*sums)
 
 
 def add_counters(tallies: DataFrame) -> DataFrame:
     """One row of counters from the tallies of disjoint sets of facts; zeros if there are none."""
-    return tallies.agg(*(_add_up(counter, F.col(counter.name)) for counter in COUNTERS))
+    return tallies.agg(*(counter.add_up(counter.name) for counter in COUNTERS))
 
 
 def event_counters(events: DataFrame, catalog: MetricCatalog, settings: Settings) -> DataFrame:
@@ -161,12 +163,14 @@ def counters_as_recorded(
     A fact counts from the first run that could see it. So any number of nights takes one pass over
     the events, and then a running sum over one row per night.
     """
-    until_midnight = timedelta(days=1) - (datetime.combine(datetime.min, settings.run_time) - datetime.min)
-    first_run = F.greatest(local_day("recorded_at", runs.zone, until_midnight), F.lit(runs.start))
-    recorded = events.where(F.col("recorded_at") < runs.ends_at)
-    facts = counter_facts(recorded, catalog, settings, first_run.alias("run_date"))
+    time_of_day = datetime.combine(datetime.min, settings.run_time) - datetime.min
+    next_run = local_day("recorded_at", runs.zone, shift=timedelta(days=1) - time_of_day)
+    recorded = events.where(F.col("recorded_at") < runs.ends_at).withColumn(
+        "run_date", F.greatest(next_run, F.lit(runs.start))
+    )
+    facts = counter_facts(recorded, catalog, settings, "run_date")
     fact_columns = [column for column in facts.columns if column != "run_date"]
     first_seen = facts.groupBy(*fact_columns).agg(F.min("run_date").alias("run_date"))
     gains = fill_gaps(tally(first_seen, ["run_date"]), [], "run_date", calendar(runs))
-    so_far = Window.orderBy("run_date")
-    return gains.select("run_date", *(F.sum(c.name).over(so_far).alias(c.name) for c in COUNTERS))
+    so_far = (f"sum({c.name}) over (order by run_date) as {c.name}" for c in COUNTERS)
+    return gains.selectExpr("run_date", *so_far)

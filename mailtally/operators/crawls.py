@@ -53,7 +53,7 @@ def walk_chains(pages: DataFrame) -> DataFrame:
 
 def _double(chain: DataFrame, stride: int) -> DataFrame:
     """Number the pages ``stride`` links after the numbered ones, and look twice as far ahead."""
-    onward = chain.select("crawl_id", F.col("page_link").alias("ahead"), F.col("ahead").alias("twice"))
+    onward = chain.selectExpr("crawl_id", "page_link as ahead", "ahead as twice")
     reached = (
         chain.where(F.col("page_no").isNotNull())
         .groupBy("crawl_id", F.col("ahead").alias("page_link"))

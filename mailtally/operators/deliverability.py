@@ -22,28 +22,29 @@ OUTCOMES = {
     "spam": v.MARKED_SPAM,
     "dropped": v.DROPPED,
 }
+_SENDS = " + ".join(OUTCOMES)
 
 # An hour is unhealthy if it has enough sends to tell, and more than one in twenty bounced.
 ALERT_MIN_SENDS = 20
 ALERT_ONE_IN = 20
 
 
-def _sends() -> Column:
-    return sum(map(F.col, OUTCOMES))
-
-
 def _rate(outcome: str) -> Column:
-    return percentage(outcome, _sends())
+    return percentage(outcome, _SENDS)
 
 
 def bounces_by_type(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """Bounces and bounced people per type and month, with the type's share of the month."""
     bounces = named_events(events, catalog, [v.BOUNCED])
     by_type = metric_aggregate(bounces, ["bounce_type"], [v.COUNT, v.UNIQUE], period=period)
-    # The window sees one row per bounce type.
-    month_total = F.sum("event_count").over(Window.partitionBy("metric_id", "month"))
-    return by_type.withColumn("share", percentage("event_count", month_total)).withColumnsRenamed(
-        {"event_count": "bounces", "unique_count": "people"}
+    totals = by_type.groupBy("metric_id", "month").agg(F.sum("event_count").alias("all_bounces"))
+    return by_type.join(totals, ["metric_id", "month"]).select(
+        "metric_id",
+        "bounce_type",
+        "month",
+        F.col("event_count").alias("bounces"),
+        F.col("unique_count").alias("people"),
+        percentage("event_count", "all_bounces").alias("share"),
     )
 
 
@@ -91,5 +92,5 @@ def rolling_by_flow(
 
 def with_bounce_alert(outcomes: DataFrame) -> DataFrame:
     """Add ``bounce_rate`` and ``alert`` to counted outcomes."""
-    alert = (_sends() >= ALERT_MIN_SENDS) & (F.col("bounced") * ALERT_ONE_IN > _sends())
+    alert = F.expr(f"{_SENDS} >= {ALERT_MIN_SENDS} and bounced * {ALERT_ONE_IN} > {_SENDS}")
     return outcomes.withColumns({"bounce_rate": _rate("bounced"), "alert": alert})

@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
-from mailtally.functions.dates import bucket_range, local_month
+from mailtally.functions.dates import bucket_range, local_month, local_week
 from mailtally.functions.numbers import money_total, percentage, ratio
 from mailtally.operators.catalog import MetricCatalog
-from mailtally.operators.events import has_person, is_attributed, is_metric, named_events, once
+from mailtally.operators.events import (
+    count_by_metric,
+    has_person,
+    is_attributed,
+    is_metric,
+    named_events,
+    once,
+)
 from mailtally.operators.shaping import fill_gaps
 from mailtally.operators.skew import with_salt
 from mailtally.settings import Period
@@ -48,7 +55,12 @@ def _scorecard_facts(events: DataFrame, period: Period) -> DataFrame:
 
 def message_scorecard(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """The engagement and revenue KPIs of every message, each over its own deliveries."""
-    rates = {"open_rate": "opened", "click_rate": "clicked", "active_rate": "active", "viewed_rate": "viewed"}
+    rates = {
+        "open_rate": "opened",
+        "click_rate": "clicked",
+        "active_rate": "active",
+        "viewed_rate": "viewed",
+    }
     relevant = named_events(events, catalog, EMAIL_METRICS + SITE_METRICS, period)
     return (
         _scorecard_facts(relevant.where(own_message() != ""), period)
@@ -84,7 +96,10 @@ def segment_scorecard(
     people = (
         _scorecard_facts(relevant, period)
         .groupBy("profile_id")
-        .agg(*(_count(m).alias(name) for name, m in counts.items()), F.sum("value").alias("revenue"))
+        .agg(
+            *(_count(metric).alias(name) for name, metric in counts.items()),
+            F.sum("value").alias("revenue"),
+        )
     )
     scored = (
         members.select("segment_id", "profile_id")
@@ -149,6 +164,28 @@ def profile_engagement(
     )
 
 
+def frequency_fatigue(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
+    """How people react in the weeks in which they get one email, two emails, and so on."""
+    metrics = {"emails": v.RECEIVED, "opens": v.OPENED, "left": v.LEFT_LIST, "spam": v.MARKED_SPAM}
+    dated = (
+        named_events(events, catalog, metrics.values(), period)
+        .where(has_person())
+        .withColumn("week", local_week("event_time", period.zone))
+    )
+    return (
+        count_by_metric(dated, ["profile_id", "week"], metrics)
+        .where(F.col("emails") > 0)
+        .groupBy(F.col("emails").alias("emails_per_week"))
+        .agg(
+            F.count("*").alias("person_weeks"),
+            F.sum("opens").alias("opens"),
+            F.count_if(F.col("left") + F.col("spam") > 0).alias("opt_outs"),
+        )
+        .withColumn("opens_per_email", ratio("opens", "emails_per_week * person_weeks"))
+        .withColumn("opt_out_rate", percentage("opt_outs", "person_weeks"))
+    )
+
+
 def cohort_retention(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """How each month's new subscribers engage and buy in that month and in every later one."""
     metrics = [v.JOINED_LIST, v.OPENED, v.CLICKED, v.PLACED_ORDER]

@@ -8,12 +8,13 @@ from datetime import timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.functions.numbers import total
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.settings import Period
 
 DIMENSIONS = ["message", "attributed_message", "attributed_flow", "flow", "bounce_type"]
 
+_NO_COPIES = "mailtally.no_copies"
+
 
 def is_metric(*names: str) -> Column:
     return F.col("metric_name").isin(*names)
@@ -50,13 +51,19 @@ def named_events(
     return catalog.select(select_events(events, period), names)
 
 
+def free_of_copies(events: DataFrame) -> DataFrame:
+    """Mark events that are known to hold no copies, which spares ``once`` its shuffle."""
+    return events.withMetadata("event_id", {_NO_COPIES: True})
+
+
 def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per event, with ``event_id`` and ``columns``.
 
     Copies of an event are equal in every column, so they can be dropped after narrowing the rows,
     and each task drops its own before the shuffle.
     """
-    return events.select("event_id", *columns).distinct()
+    narrow = events.select("event_id", *columns)
+    return narrow if narrow.schema["event_id"].metadata.get(_NO_COPIES) else narrow.distinct()
 
 
 def with_id_bit(events: DataFrame) -> DataFrame:
@@ -81,10 +88,12 @@ def merge_id_words(rows: DataFrame, keys: Sequence[Column | str], *others: Colum
 def id_count(condition: Column | None = None) -> Column:
     """Aggregate over merged words: their events, or those in groups that meet ``condition``."""
     size = F.bit_count("id_bits")
-    return total(size if condition is None else F.when(condition, size))
+    return F.zeroifnull(F.sum(size if condition is None else F.when(condition, size)))
 
 
-def count_by_metric(events: DataFrame, keys: Sequence[str], metrics: Mapping[str, str]) -> DataFrame:
+def count_by_metric(
+    events: DataFrame, keys: Sequence[str], metrics: Mapping[str, str]
+) -> DataFrame:
     """Count each group's events once; ``metrics`` maps output columns to metric names."""
     words = merge_id_words(with_id_bit(events), [*keys, "metric_name"])
     counts = (id_count(is_metric(name)).alias(column) for column, name in metrics.items())

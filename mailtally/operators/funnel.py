@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
-from mailtally.functions.dates import micros_between, whole_seconds
+from mailtally.functions.dates import local_day, local_hour, micros_between, whole_seconds
+from mailtally.functions.numbers import percentage
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.engagement import own_message
 from mailtally.operators.events import has_person, is_metric, named_events
@@ -67,17 +68,30 @@ def recipient_progress(
     )
 
 
+def _step_counts() -> list[Column]:
+    return [
+        F.count("*").alias("received"),
+        F.count("opened_at").alias("opened"),
+        F.count_if("clicked").alias("clicked"),
+        F.count_if("ordered").alias("ordered"),
+    ]
+
+
 def message_funnel(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """How many of each message's recipients reach each of the four steps."""
+    return recipient_progress(events, catalog, period).groupBy("message").agg(*_step_counts())
+
+
+def send_time_funnel(
+    events: DataFrame, catalog: MetricCatalog, period: Period, zone: str
+) -> DataFrame:
+    """The same by the ``weekday`` (1 is Monday) and ``hour`` in ``zone`` when the mail arrived."""
+    weekday = (F.weekday(local_day("received_at", zone)) + 1).alias("weekday")
     return (
         recipient_progress(events, catalog, period)
-        .groupBy("message")
-        .agg(
-            F.count("*").alias("received"),
-            F.count("opened_at").alias("opened"),
-            F.count_if("clicked").alias("clicked"),
-            F.count_if("ordered").alias("ordered"),
-        )
+        .groupBy(weekday, local_hour("received_at", zone).alias("hour"))
+        .agg(*_step_counts())
+        .withColumn("open_rate", percentage("opened", "received"))
     )
 
 

@@ -20,7 +20,9 @@ def suppression_list(events: DataFrame, catalog: MetricCatalog, profiles: DataFr
         named_events(events, catalog, [v.BOUNCED, v.MARKED_SPAM])
         .where(has_person() & (complained | (F.col("bounce_type") == v.HARD_BOUNCE)))
         .groupBy("profile_id")
-        .agg(F.bool_or(~complained).alias("hard_bounced"), F.bool_or(complained).alias("complained"))
+        .agg(
+            F.bool_or(~complained).alias("hard_bounced"), F.bool_or(complained).alias("complained")
+        )
     )
     unsubscribed = (F.col("consent") == v.UNSUBSCRIBED).alias("unsubscribed")
     return (

@@ -11,7 +11,7 @@ from mailtally import vocabulary as v
 from mailtally.errors import DataQualityError
 from mailtally.functions.numbers import stable_total, total
 from mailtally.operators.audience import subscribed_before
-from mailtally.operators.counters import COUNTERS, Counter, Scope
+from mailtally.operators.counters import COUNTERS, Scope
 from mailtally.operators.shaping import side_by_side, stack
 from mailtally.settings import Settings
 
@@ -53,7 +53,7 @@ def segment_catalogs(items: DataFrame) -> DataFrame:
             F.bool_or(is_listing).alias("is_listed"),
             F.min_by("name", F.when(is_listing, listing_order())).alias("name"),
             F.bool_or(~is_listing).alias("has_detail"),
-            F.max_by("profile_count", F.when(~is_listing, F.col("response_id"))).alias("profile_count"),
+            F.max_by("profile_count", F.when(~is_listing, listing_order())).alias("profile_count"),
         )
         .where("is_listed")
         .drop("is_listed")
@@ -63,24 +63,28 @@ def segment_catalogs(items: DataFrame) -> DataFrame:
 
 def monthly_figures(aggregates: DataFrame, first_month: date) -> DataFrame:
     """One row per ``value`` of each series, with its ``month``."""
+    # An inner generator would make Spark infer filters that decode every series twice more.
     return (
-        aggregates.select("*", F.posexplode("figures").alias("index", "value"))
+        aggregates.select("*", F.posexplode_outer("figures").alias("index", "value"))
+        .where(F.col("index").isNotNull())
         .withColumn("month", F.add_months(F.lit(first_month), F.col("index")))
         .drop("figures", "index")
     )
 
 
-def _feeds(counter: Counter, focus_message: str | None) -> Column:
-    """Whether an aggregate row counts towards ``counter``.
+def _in_scope(focus_message: str | None) -> Column:
+    """Whether an aggregate row counts towards the counter that it was requested for.
 
     Orders are narrowed to attributed ones by the request itself, so all their rows count.
     """
-    requested = F.col("request") == counter.name
-    if counter.scope is Scope.FOCUS and focus_message is not None:
-        return requested & (F.col("dimensions") == F.lit([focus_message]))
-    if counter.scope is Scope.ATTRIBUTED and counter.metric != v.PLACED_ORDER:
-        return requested & (F.col("dimensions") != F.lit([""]))
-    return requested
+    request, dimensions = F.col("request"), F.col("dimensions")
+    focused = [c.name for c in COUNTERS if c.scope is Scope.FOCUS and focus_message is not None]
+    conversions = [c.name for c in COUNTERS if c.metric in (v.ACTIVE_ON_SITE, v.VIEWED_PRODUCT)]
+    return (
+        F.when(request.isin(focused), dimensions == F.lit([focus_message]))
+        .when(request.isin(conversions), dimensions != F.lit([""]))
+        .otherwise(True)
+    )
 
 
 def event_counters(
@@ -90,24 +94,20 @@ def event_counters(
 
     A response counts only if its metric has, in that run's catalog, the name its counter needs.
     """
-    relevant = F.lit(False)
-    for counter in COUNTERS:
-        relevant |= _feeds(counter, settings.focus_message)
+    counted = aggregates.where(_in_scope(settings.focus_message))
     subtotals = (
-        aggregates.where(relevant)
-        .select("run_date", "metric_id", "request", F.explode("figures").alias("value"))
+        monthly_figures(counted, settings.period.first_month)
         .groupBy("run_date", "metric_id", "request")
-        .agg(stable_total(F.col("value")).alias("value"))
+        .agg(stable_total("value").alias("value"))
+        .join(metrics, ["run_date", "metric_id"])
+        .groupBy("run_date", "request", "name")
+        .agg(stable_total("value").alias("value"))
     )
-    needed_name = F.create_map(*(F.lit(text) for c in COUNTERS for text in (c.name, c.metric)))
     totals = (
-        subtotals.join(metrics, ["run_date", "metric_id"])
-        .where(F.col("name") == needed_name[F.col("request")])
-        .groupBy("run_date", "request")
-        .agg(stable_total(F.col("value")).alias("value"))
+        total("value", where=f"request = '{c.name}' and name = '{c.metric}'").alias(c.name)
+        for c in COUNTERS
     )
-    own_total = (total(F.when(F.col("request") == c.name, F.col("value"))).alias(c.name) for c in COUNTERS)
-    return runs.join(totals, "run_date", "left").groupBy("run_date").agg(*own_total)
+    return stack([runs, subtotals]).groupBy("run_date").agg(*totals)
 
 
 def audience_counters(
@@ -122,27 +122,29 @@ def audience_counters(
     if settings.strict:
         _require_one_list(runs, named, settings.segment_name)
     in_listing = F.col("segment_id").isNull()
+    is_existing = subscribed_before(F.col("run_date"), settings.zone)
     counted = people.groupBy("run_date", "segment_id").agg(
         F.count_if(in_listing & (F.col("consent") == v.UNSUBSCRIBED)).alias("unsubscribed"),
         F.count("*").alias("members"),
-        F.count_if(~in_listing & subscribed_before(F.col("run_date"), settings.zone)).alias("existing"),
+        F.count_if(~in_listing & is_existing).alias("existing"),
     )
     lists = named.select("run_date", "segment_id", "profile_count", F.lit(True).alias("is_list"))
     per_segment = side_by_side([counted, lists], ["run_date", "segment_id"])
-    size = F.when(F.col("is_list"), F.coalesce("profile_count", "members", F.lit(0)))
+    size = "coalesce(profile_count, members, 0)"
+    subscribers = total(size, where="is_list")
+    new_subscribers = total(f"{size} - coalesce(existing, 0)", where="is_list")
 
     def if_tracked(metric: str, figure: Column) -> Column:
-        return F.when(F.bool_or(F.col("name") == metric), total(figure)).otherwise(0)
+        return F.when(F.bool_or(F.col("name") == metric), figure).otherwise(0)
 
-    parts = [runs.withColumn("is_run", F.lit(True)), metrics.select("run_date", "name"), per_segment]
     return (
-        stack(parts)
+        stack([runs.withColumn("is_run", F.lit(True)), metrics, per_segment])
         .groupBy("run_date")
         .agg(
             F.bool_or("is_run").alias("is_run"),
-            if_tracked(v.LEFT_LIST, F.col("unsubscribed")).alias("unsubscribed_count"),
-            if_tracked(v.JOINED_LIST, size).alias("subscriber_count"),
-            if_tracked(v.JOINED_LIST, size - F.zeroifnull("existing")).alias("new_subscriber_count"),
+            if_tracked(v.LEFT_LIST, total("unsubscribed")).alias("unsubscribed_count"),
+            if_tracked(v.JOINED_LIST, subscribers).alias("subscriber_count"),
+            if_tracked(v.JOINED_LIST, new_subscribers).alias("new_subscriber_count"),
         )
         .where("is_run")
         .drop("is_run")
@@ -152,4 +154,4 @@ def audience_counters(
 def _require_one_list(runs: DataFrame, named: DataFrame, name: str) -> None:
     found = runs.join(named, "run_date", "left").groupBy("run_date").agg(F.count("name").alias("n"))
     if wrong := found.where(F.col("n") != 1).orderBy("run_date").first():
-        raise DataQualityError(f"{wrong.n} segments are named {name!r} on {wrong.run_date}, not one")
+        raise DataQualityError(f"{wrong.run_date}: {wrong.n} segments are named {name!r}, not one")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,3 +62,9 @@ def advance_consent(current: DataFrame, items: DataFrame) -> DataFrame:
         .select("profile_id", F.inline(versions))
         .where(F.col("valid_from").isNotNull())
     )
+
+
+def consent_on(history: DataFrame, day: date) -> DataFrame:
+    """Each person's consent version that was in force on ``day``."""
+    not_over = F.col("valid_to").isNull() | (F.col("valid_to") > day)
+    return history.where((F.col("valid_from") <= day) & not_over).drop("valid_to")

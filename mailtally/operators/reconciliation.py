@@ -27,7 +27,7 @@ def restatements(figures: DataFrame) -> DataFrame:
     return (
         figures.withColumns({"dimension_1": _dimension(0), "dimension_2": _dimension(1)})
         .groupBy("run_date", *cell)
-        .agg(stable_total(F.col("value")).alias("new_value"))
+        .agg(stable_total("value").alias("new_value"))
         .select(
             "run_date",
             *cell,
@@ -58,17 +58,18 @@ def against_events(
     """
     request = F.concat_ws(":", "measurement", "metric_id")
     asked = responses.select("metric_id", request.alias("asked_for")).distinct()
+    asked_events = keep_keys(events, asked, "metric_id")
     recounted = (
-        metric_aggregate(keep_keys(events, asked, "metric_id"), ["message"], COMPARABLE, period=period)
+        metric_aggregate(asked_events, ["message"], COMPARABLE, period=period)
         .withColumnsRenamed({MEASUREMENT_COLUMNS[name]: name for name in COMPARABLE})
         .unpivot(["metric_id", "message", "month"], list(COMPARABLE), "measurement", "counted")
         .withColumn("asked_for", request)
     )
-    landed = figures.select("metric_id", "measurement", _dimension(0).alias("message"), "month", "value")
+    landed = figures.withColumn("message", _dimension(0))
     return (
         stack([landed, keep_keys(recounted, asked, "asked_for")])
         .groupBy("metric_id", "measurement", "message", "month")
-        .agg(stable_total(F.col("value")).alias("landed_value"), total("counted").alias("event_value"))
+        .agg(stable_total("value").alias("landed_value"), total("counted").alias("event_value"))
         .where((F.col("landed_value") != 0) | (F.col("event_value") != 0))
         .withColumn("agrees", F.col("landed_value") == F.col("event_value"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from mailtally import vocabulary as v
 from mailtally.functions.dates import report_date
@@ -53,10 +52,12 @@ SUBSCRIBER_FIGURES = ("subscriber_count", "new_subscriber_count")
 
 def with_kpis(counters: DataFrame) -> DataFrame:
     """Add ``total_recipients`` and every KPI whose counters are there."""
-    available = set(counters.columns)
-    return counters.withColumn("total_recipients", sum(map(F.col, RECIPIENTS))).withColumns(
-        {name: kind(part, whole) for name, (kind, part, whole) in KPIS.items() if part in available}
-    )
+    kpis = {
+        name: kind(part, whole)
+        for name, (kind, part, whole) in KPIS.items()
+        if part in counters.columns
+    }
+    return counters.withColumn("total_recipients", F.expr(" + ".join(RECIPIENTS))).withColumns(kpis)
 
 
 def report_rows(counters: DataFrame, day: Column) -> DataFrame:
@@ -77,17 +78,18 @@ def report_rows(counters: DataFrame, day: Column) -> DataFrame:
 
 def as_text(figures: DataFrame) -> DataFrame:
     """Every column as text, numbers unrounded."""
-
-    def text(name: str, is_double: bool) -> Column:
-        return (decimal_text(F.col(name)) if is_double else F.col(name).cast("string")).alias(name)
-
-    return figures.select(*(text(f.name, f.dataType == DoubleType()) for f in figures.schema))
+    return figures.withColumns(
+        {
+            name: decimal_text(name) if kind == "double" else F.expr(f"string({name})")
+            for name, kind in figures.dtypes
+        }
+    )
 
 
 def for_display(report: DataFrame) -> DataFrame:
     """The report as text, with a percent sign on every rate."""
     rates = (name for name in report.columns if name.endswith("_rate"))
-    return as_text(report).withColumns({name: F.concat(name, F.lit("%")) for name in rates})
+    return as_text(report).withColumns({name: F.expr(f"{name} || '%'") for name in rates})
 
 
 def with_title_headers(rows: DataFrame) -> DataFrame:

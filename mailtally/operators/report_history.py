@@ -23,13 +23,13 @@ def _keyed_day() -> Column:
 
 def conflicting_keys(rows: DataFrame, *within: str) -> DataFrame:
     """The keys that have differing rows, for each value of the columns ``within``."""
+    measures = F.struct(*REPORT_MEASURES)
     return (
         rows.where(_has_key())
-        .select(*within, *REPORT.names)
-        .distinct()
         .groupBy(*within, *REPORT_KEY)
-        .agg(F.count("*").alias("version_count"))
-        .where(F.col("version_count") > 1)
+        .agg((F.min(measures) != F.max(measures)).alias("differ"))
+        .where("differ")
+        .drop("differ")
     )
 
 
@@ -53,7 +53,7 @@ def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def audit(history: DataFrame) -> DataFrame:
-    """The keys that are broken, in conflict, repeated, or missing between the first and last day."""
+    """Keys that are broken, in conflict, repeated, or missing between the first and last day."""
     keys = (
         history.fillna("", REPORT_KEY)
         .groupBy(*REPORT.names)

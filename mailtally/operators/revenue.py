@@ -25,7 +25,9 @@ def conversions_by_message(events: DataFrame, catalog: MetricCatalog, period: Pe
     """The site visits and product views credited to each message, and their people, by month."""
     visits = named_events(events, catalog, [v.ACTIVE_ON_SITE, v.VIEWED_PRODUCT])
     by = ["attributed_message", "metric_name"]
-    counted = metric_aggregate(visits, by, [v.COUNT, v.UNIQUE], where=is_attributed(), period=period)
+    counted = metric_aggregate(
+        visits, by, [v.COUNT, v.UNIQUE], where=is_attributed(), period=period
+    )
     return counted.select(
         "metric_id",
         "attributed_message",
@@ -73,7 +75,7 @@ def orders_by_flow(events: DataFrame, catalog: MetricCatalog, period: Period) ->
         .agg(
             F.count("*").alias("orders"),
             money_total("value").alias("revenue"),
-            money_total(F.when(F.col("attributed"), F.col("value"))).alias("attributed_revenue"),
+            money_total("value", where="attributed").alias("attributed_revenue"),
         )
         .withColumn("average_order_value", ratio("revenue", "orders"))
     )

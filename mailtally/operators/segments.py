@@ -47,7 +47,8 @@ def _shared_members(members: DataFrame, block_size: int) -> DataFrame:
         tiles.select("*", F.posexplode("lower").alias("index", "one"))
         .select("people", "one", F.explode(partners).alias("other"))
         .groupBy(
-            F.least("one", "other").alias("segment_a"), F.greatest("one", "other").alias("segment_b")
+            F.least("one", "other").alias("segment_a"),
+            F.greatest("one", "other").alias("segment_b"),
         )
         .agg(F.sum("people").alias("shared"))
     )

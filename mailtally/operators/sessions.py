@@ -28,7 +28,7 @@ def _combined() -> list[Column]:
 
 
 def session_parts(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Sum up distinct events per person and time slot; no pause within a slot can exceed ``gap``."""
+    """Sum up distinct events per person and time slot; no pause in a slot can exceed ``gap``."""
     is_order = is_metric(v.PLACED_ORDER)
     return (
         events.select(

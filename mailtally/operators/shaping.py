@@ -26,18 +26,19 @@ def to_series(figures: DataFrame, keys: Sequence[str], bucket: str, buckets: Col
     measures = [f for f in figures.schema if f.name not in (*keys, bucket)]
     entry = F.struct(bucket, F.struct(*(f.name for f in measures)))
     known = figures.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+    zeros = ", ".join(f"cast(0 as {f.dataType.simpleString()}) as {f.name}" for f in measures)
 
     def point(start: Column) -> Column:
-        found = F.try_element_at("known", start)
-        filled = (F.coalesce(found[f.name], F.lit(0).cast(f.dataType)).alias(f.name) for f in measures)
-        return F.struct(start.alias(bucket), *filled)
+        found = F.coalesce(F.try_element_at("known", start), F.expr(f"struct({zeros})"))
+        return found.withField(bucket, start)
 
     return known.select(*keys, F.transform(buckets, point).alias("series"))
 
 
 def fill_gaps(figures: DataFrame, keys: Sequence[str], bucket: str, buckets: Column) -> DataFrame:
     """``to_series`` with one row per key and bucket."""
-    return to_series(figures, keys, bucket, buckets).select(*keys, F.inline_outer("series"))
+    series = to_series(figures, keys, bucket, buckets)
+    return series.select(*keys, F.inline_outer("series")).selectExpr(*figures.columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -48,4 +49,5 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(frames: Iterable[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Put the columns of frames that have one row per key next to each other."""
     rows = stack(frames)
-    return rows.groupBy(*keys).agg(*(F.max(c).alias(c) for c in rows.columns if c not in keys))
+    only_values = (F.expr(f"max({name}) as {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*only_values)

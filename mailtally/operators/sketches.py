@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ QUANTILE_SKETCH_SIZE = 2_000
 # The tasks' frequent-item sketches are merged in this many groups before the final merge.
 MERGE_GROUPS = 64
 
+CENT = Decimal("0.01")
+
 
 def people_sketches(
     events: DataFrame, period: Period, by: Sequence[str] = (), grain: str = "day"
@@ -85,7 +88,7 @@ def order_value_quantiles(events: DataFrame, catalog: MetricCatalog, period: Per
     cents = once(priced, "flow", (F.col("value") * 100).cast("long").alias("cents"))
     return (
         quantiles(cents, "flow", "cents", levels)
-        .withColumns({name: (F.col(name).cast("decimal(20,0)") / 100).cast(AMOUNT) for name in levels})
+        .withColumns({name: (F.col(name) * CENT).cast(AMOUNT) for name in levels})
         .withColumnRenamed("size", "orders")
     )
 
@@ -111,15 +114,15 @@ def heavy_profiles(events: DataFrame, one_in: int = 1_000) -> DataFrame:
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("events"),
-            F.call_function("approx_top_k_accumulate", F.col("profile_id"), tracked).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", "profile_id", tracked).alias("sketch"),
         )
         .groupBy(F.lit(True))
         .agg(
             F.sum("events").alias("events"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         )
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
+    top = F.call_function("approx_top_k_estimate", "sketch", listed)
     return (
         merged.select("events", F.inline(top).alias("profile_id", "event_estimate"))
         .where(F.col("event_estimate") * one_in >= F.col("events"))

@@ -87,7 +87,8 @@ def with_latest_before(
     last_of_slice = sliced.groupBy(key, "slice").agg(F.max_by("offered", place).alias("offered"))
 
     def latest(*partition: str, by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("offered", ignorenulls=True).over(earlier)
 
     handed_on = last_of_slice.select(key, "slice", latest(key, by=["slice"]).alias("handed_on"))

@@ -31,7 +31,8 @@ def _busy_slots(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     That gives a lower bound on a page's times from a narrow scan, with a shuffle no larger than the
     calendar. Only the events since that bound are then read in full and freed of their copies.
     """
-    return events.where(has_time()).select(*keys, time_slot("event_time", _SLOT).alias("slot")).distinct()
+    slot = time_slot("event_time", _SLOT).alias("slot")
+    return events.where(has_time()).select(*keys, slot).distinct()
 
 
 def _first_page(events: DataFrame, size: int, *columns: str) -> DataFrame:
@@ -82,7 +83,8 @@ def fanout(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 def heads(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Each metric's newest event, and that event's conversions as a share of the first page."""
-    entry = F.struct("event_time", "event_id", F.zeroifnull("conversion_count").alias("conversions"))
+    conversions = F.zeroifnull("conversion_count").alias("conversions")
+    entry = F.struct("event_time", "event_id", conversions)
     words = merge_id_words(
         with_id_bit(events.where(has_time())), ["metric_id"], F.max(entry).alias("head")
     )
@@ -124,6 +126,6 @@ def landed_conversions(page_heads: DataFrame) -> DataFrame:
         )
         .withColumn("conversion_rate", percentage("conversion_count", "subscriber_count"))
         .withColumn(
-            "conversion_text", F.concat(two_decimals_text(F.col("conversion_rate")), F.lit("%"))
+            "conversion_text", F.concat(two_decimals_text("conversion_rate"), F.lit("%"))
         )
     )

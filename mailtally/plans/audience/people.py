@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs import profile_tables
 from mailtally.operators import engagement, hygiene
+from mailtally.operators.profiles import LISTED_FIELDS, consent_on
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
@@ -23,7 +24,7 @@ def profile_snapshot_merge(
     table = profile_tables.profile_table(spark, target or scratch_path(spark, "profiles"))
     pages = account.read("profile_pages")
     profile_tables.merge_listings(table, account.profiles, pages, after=settings.run_day)
-    return table.read().select("profile_id", "email", "title", "consent", "consent_timestamp", "action")
+    return table.read().select("profile_id", "email", *LISTED_FIELDS, "action")
 
 
 def consent_history(
@@ -39,6 +40,13 @@ def consent_history(
     return table.read()
 
 
+def audience_on_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """Everyone's consent as it stood on the run day, from the consent history at ``target``."""
+    return consent_on(consent_history(spark, data_dir, target), settings.run_day)
+
+
 def suppression_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the stored list of people who must not be mailed.
 
@@ -51,7 +59,9 @@ def suppression_list(spark: SparkSession, data_dir: str, target: str | None = No
     return table.read()
 
 
-def sends_after_unsubscribe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sends_after_unsubscribe(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The people who were still mailed after they had unsubscribed."""
     account = Account(spark, data_dir, settings)
     return hygiene.sends_after_unsubscribe(
@@ -64,7 +74,9 @@ def duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hygiene.duplicate_profiles(Account(spark, data_dir).profiles)
 
 
-def profile_engagement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def profile_engagement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each person's deliveries, opens, clicks, orders and lifetime revenue."""
     account = Account(spark, data_dir, settings)
     return engagement.profile_engagement(

@@ -5,27 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.operators import audience, segments
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
-from mailtally.sources.responses import accepted, per_segment_pages, profile_items
+from mailtally.sources.responses import accepted, consent_items, per_segment_pages
 
 
-def consent_times_local(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def consent_times_local(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every profile's consent time on the shop's clock, and whether it precedes the run day."""
     return audience.consent_times(Account(spark, data_dir).profiles, settings)
 
 
-def subscriber_roster(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subscriber_roster(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The mailing list's members, and why each does or does not count as an existing subscriber."""
     account = Account(spark, data_dir)
     return audience.roster(account.profiles, account.segments, account.members, settings)
 
 
-def segment_subscriber_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_subscriber_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every segment's subscribers and new subscribers, and the gap to its stated size."""
     account = Account(spark, data_dir)
     return audience.subscriber_counts(account.profiles, account.segments, account.members, settings)
 
 
-def subscriber_growth_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def subscriber_growth_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sign-ups, unsubscribes and the list's net growth, day by day."""
     account = Account(spark, data_dir, settings)
     return audience.daily_growth(account.events, account.catalog, settings)
@@ -39,4 +47,4 @@ def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who appeared in or vanished from each fetched segment between nightly runs."""
     pages = per_segment_pages(Account(spark, data_dir).read("profile_pages"))
-    return segments.membership_changes(accepted(profile_items(pages)))
+    return segments.membership_changes(accepted(consent_items(pages)))

@@ -7,13 +7,17 @@ from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
 
-def bounces_by_type_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounces_by_type_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bounces by type and month, with each type's share."""
     account = Account(spark, data_dir, settings)
     return deliverability.bounces_by_type(account.events, account.catalog, settings.period)
 
 
-def mailbox_domain_deliverability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mailbox_domain_deliverability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The mailbox providers at which mail bounces, is dropped or draws complaints."""
     account = Account(spark, data_dir, settings)
     return deliverability.by_mailbox_domain(
@@ -21,7 +25,9 @@ def mailbox_domain_deliverability(spark: SparkSession, data_dir: str, settings:
     )
 
 
-def rolling_deliverability(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_deliverability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each flow's delivery and bounce rates over a trailing week."""
     account = Account(spark, data_dir, settings)
     return deliverability.rolling_by_flow(account.events, account.catalog, settings.period)

@@ -7,37 +7,49 @@ from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
 
-def attributed_conversions_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attributed_conversions_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The people whom each message brought to the site or to a product page, by month."""
     account = Account(spark, data_dir, settings)
     return revenue.conversions_by_message(account.events, account.catalog, settings.period)
 
 
-def attributed_revenue_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attributed_revenue_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Attributed orders, buyers and revenue by flow, message and month, with subtotals."""
     account = Account(spark, data_dir, settings)
     return revenue.attributed_rollup(account.events, account.catalog, settings.period)
 
 
-def flow_orders_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def flow_orders_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Orders, revenue, its attributed part and the average order value per flow and month."""
     account = Account(spark, data_dir, settings)
     return revenue.orders_by_flow(account.events, account.catalog, settings.period)
 
 
-def top_messages_by_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_messages_by_revenue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ten messages that earned the most attributed revenue in each month."""
     account = Account(spark, data_dir, settings)
     return revenue.top_messages(account.events, account.catalog, settings.period)
 
 
-def last_click_attribution_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def last_click_attribution_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The platform's credit for each order, checked against the buyer's last email click."""
     account = Account(spark, data_dir, settings)
     return attribution.last_click_audit(account.events, account.catalog, settings.period)
 
 
-def flow_removal_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def flow_removal_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Credit for orders, shared among flows by how far the chance of one falls without each."""
     account = Account(spark, data_dir, settings)
     return attribution.removal_attribution(account.events, account.catalog, settings.period)

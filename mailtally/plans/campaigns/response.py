@@ -7,13 +7,17 @@ from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
 
-def message_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def message_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The engagement and revenue KPIs of every message, each over its own deliveries."""
     account = Account(spark, data_dir, settings)
     return engagement.message_scorecard(account.events, account.catalog, settings.period)
 
 
-def segment_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Segments compared by their members' deliveries, open and click rates and email revenue."""
     account = Account(spark, data_dir, settings)
     return engagement.segment_scorecard(
@@ -27,7 +31,25 @@ def message_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return funnel.message_funnel(account.events, account.catalog, settings.period)
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def signup_cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How each month's new subscribers keep engaging and buying in later months."""
     account = Account(spark, data_dir, settings)
     return engagement.cohort_retention(account.events, account.catalog, settings.period)
+
+
+def send_time_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The funnel by the weekday and hour at which mail arrives, to choose when to send."""
+    account = Account(spark, data_dir, settings)
+    return funnel.send_time_funnel(account.events, account.catalog, settings.period, settings.zone)
+
+
+def send_frequency_fatigue(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Opens and opt-outs by the number of emails in a week, to choose how often to send."""
+    account = Account(spark, data_dir, settings)
+    return engagement.frequency_fatigue(account.events, account.catalog, settings.period)

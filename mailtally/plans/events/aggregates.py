@@ -36,13 +36,18 @@ def metric_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def metric_aggregate_local_calendar(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, grains: Sequence[str] = GRAINS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    grains: Sequence[str] = GRAINS,
 ) -> DataFrame:
     """Every metric's events, people and value by day, week and month of the shop's time zone."""
     events = Account(spark, data_dir, settings).events
     return aggregates.calendar_aggregate(events, settings.zone, grains)
 
 
-def unique_overcount(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unique_overcount(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far uniques that are added up over messages and months overstate the number of people."""
     return aggregates.unique_overcount(Account(spark, data_dir, settings).events, settings.period)

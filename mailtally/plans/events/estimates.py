@@ -11,7 +11,9 @@ from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
 
 
-def approx_monthly_uniques(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_monthly_uniques(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated distinct people per metric, message and month."""
     return sketches.monthly_uniques(Account(spark, data_dir, settings).events, settings.period)
 
@@ -35,13 +37,17 @@ def approx_period_reach(
     return sketches.period_reach(table.read(), settings.period)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated median and upper tail of order value per flow, which the average hides."""
     account = Account(spark, data_dir, settings)
     return sketches.order_value_quantiles(account.events, account.catalog, settings.period)
 
 
-def approx_open_delay_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_open_delay_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The estimated time that recipients take to open each message."""
     account = Account(spark, data_dir, settings)
     return sketches.open_delay_quantiles(account.events, account.catalog, settings.period)

@@ -12,12 +12,14 @@ from mailtally.jobs import event_loads
 from mailtally.operators import event_quality
 from mailtally.settings import DEFAULTS, Settings, start_of
 from mailtally.sources.account import Account
-from mailtally.sources.event_log import event_log_table
 from mailtally.storage.scratch import scratch_path
 
 
 def event_log_load(
-    spark: SparkSession, data_dir: str, target: str | None = None, recorded_since: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    recorded_since: date | None = None,
 ) -> DataFrame:
     """Load raw events into the cleaned log by day, which ``Settings.event_log`` can then name.
 
@@ -27,7 +29,7 @@ def event_log_load(
     events = account.events
     if recorded_since:
         events = events.where(F.col("recorded_at") >= start_of(recorded_since, "UTC"))
-    event_log = event_log_table(spark, target or scratch_path(spark, "event-log"))
+    event_log = event_loads.event_log_table(spark, target or scratch_path(spark, "event-log"))
     event_loads.load_event_log(event_log, events, account.catalog)
     return event_log.read()
 

@@ -12,13 +12,17 @@ def _figures(responses: DataFrame, settings: Settings) -> DataFrame:
     return landed.monthly_figures(accepted(aggregate_items(responses)), settings.period.first_month)
 
 
-def aggregate_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def aggregate_restatements(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The monthly figures that the platform changed from one nightly run to the next."""
     responses = Account(spark, data_dir).read("aggregate_responses")
     return reconciliation.restatements(_figures(responses, settings))
 
 
-def aggregate_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def aggregate_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The platform's latest per-message figures beside those counted from the raw events."""
     account = Account(spark, data_dir, settings)
     responses = reconciliation.latest_per_message_responses(account.read("aggregate_responses"))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.jobs.ingest import ingest, quarantine_of
+from mailtally.jobs.ingest import Landing, ingest, quarantine_of
 from mailtally.operators import landed, timeline
 from mailtally.operators.shaping import stack
 from mailtally.settings import DEFAULTS, Settings
@@ -40,9 +40,10 @@ def metric_pages_ingest(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store each run's metric catalog, keeping the first listing of every id."""
-    items = responses.named_items(Account(spark, data_dir).read("metric_pages", run_days))
+    pages = Account(spark, data_dir).read("metric_pages", run_days)
+    landing = Landing("metric_pages", pages, responses.named_items)
     path = target or scratch_path(spark, "metrics")
-    return ingest(path, "metric_pages", items, landed.metric_catalogs, settings.strict).read()
+    return ingest(landing, landed.metric_catalogs, path, settings.strict).read()
 
 
 def segment_pages_ingest(
@@ -53,9 +54,10 @@ def segment_pages_ingest(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store each run's segments, from the segment list and the segments' detail documents."""
-    items = responses.segment_items(Account(spark, data_dir).read("segment_pages", run_days))
+    pages = Account(spark, data_dir).read("segment_pages", run_days)
+    landing = Landing("segment_pages", pages, responses.segment_items)
     path = target or scratch_path(spark, "segments")
-    return ingest(path, "segment_pages", items, landed.segment_catalogs, settings.strict).read()
+    return ingest(landing, landed.segment_catalogs, path, settings.strict).read()
 
 
 def profile_pages_ingest(
@@ -71,8 +73,8 @@ def profile_pages_ingest(
         return people.select(*_ITEM, "profile_id", "title", *_CONSENT)
 
     pages = responses.listing_pages(Account(spark, data_dir).read("profile_pages", run_days))
-    path = target or scratch_path(spark, "profiles")
-    return ingest(path, "profile_pages", responses.profile_items(pages), shape, settings.strict).read()
+    landing = Landing("profile_pages", pages, responses.profile_items)
+    return ingest(landing, shape, target or scratch_path(spark, "profiles"), settings.strict).read()
 
 
 def member_pages_ingest(
@@ -88,8 +90,8 @@ def member_pages_ingest(
         return people.select(*_ITEM, "segment_id", "profile_id", "email", "country", *_CONSENT)
 
     pages = responses.per_segment_pages(Account(spark, data_dir).read("profile_pages", run_days))
-    path = target or scratch_path(spark, "members")
-    return ingest(path, "profile_pages", responses.profile_items(pages), shape, settings.strict).read()
+    landing = Landing("profile_pages", pages, responses.member_items)
+    return ingest(landing, shape, target or scratch_path(spark, "members"), settings.strict).read()
 
 
 def aggregate_responses_ingest(
@@ -103,13 +105,13 @@ def aggregate_responses_ingest(
 
     def shape(rows: DataFrame) -> DataFrame:
         request = ("run_date", "metric_id", "request", "measurement")
-        return landed.monthly_figures(rows, settings.period.first_month).select(
-            "response_id", F.col("item_no").alias("row_no"), "month", *request, "dimensions", "value"
+        return landed.monthly_figures(rows, settings.period.first_month).selectExpr(
+            "response_id", "item_no as row_no", "month", *request, "dimensions", "value"
         )
 
-    items = responses.aggregate_items(Account(spark, data_dir).read("aggregate_responses", run_days))
-    path = target or scratch_path(spark, "figures")
-    return ingest(path, "aggregate_responses", items, shape, settings.strict).read()
+    answers = Account(spark, data_dir).read("aggregate_responses", run_days)
+    landing = Landing("aggregate_responses", answers, responses.aggregate_items)
+    return ingest(landing, shape, target or scratch_path(spark, "figures"), settings.strict).read()
 
 
 def aggregate_rows_validate(
@@ -120,9 +122,10 @@ def aggregate_rows_validate(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store the aggregate rows that hold the requested measurement, and list those that do not."""
-    items = responses.aggregate_items(Account(spark, data_dir).read("aggregate_responses", run_days))
+    answers = Account(spark, data_dir).read("aggregate_responses", run_days)
+    landing = Landing("aggregate_responses", answers, responses.aggregate_items)
     path = target or scratch_path(spark, "aggregate-rows")
-    table = ingest(path, "aggregate_responses", items, lambda rows: rows, settings.strict)
+    table = ingest(landing, lambda rows: rows, path, settings.strict)
     reason = F.when(F.col("item_no") == 0, "not_a_list").otherwise(F.col("reason")).alias("reason")
     row_no = F.col("item_no").alias("row_no")
     return quarantine_of(table).read().select("response_id", row_no, "run_date", "request", reason)
@@ -132,18 +135,20 @@ def timeline_pages_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Store the entries of all landed timeline pages, with readable times."""
-    items = responses.timeline_items(Account(spark, data_dir).read("timeline_pages"))
+    pages = Account(spark, data_dir).read("timeline_pages")
+    landing = Landing("timeline_pages", pages, responses.timeline_items)
     path = target or scratch_path(spark, "timeline")
-    return ingest(path, "timeline_pages", items, timeline.landed_entries, settings.strict).read()
+    return ingest(landing, timeline.landed_entries, path, settings.strict).read()
 
 
 def timeline_conversion_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Store each fetched timeline page's count, first event and conversion rate."""
-    heads = responses.timeline_page_heads(Account(spark, data_dir).read("timeline_pages"))
+    pages = Account(spark, data_dir).read("timeline_pages")
+    landing = Landing("timeline_pages", pages, responses.timeline_page_heads)
     path = target or scratch_path(spark, "timeline-conversions")
-    return ingest(path, "timeline_pages", heads, timeline.landed_conversions, settings.strict).read()
+    return ingest(landing, timeline.landed_conversions, path, settings.strict).read()
 
 
 def landed_response_quarantine(

@@ -1,5 +1,5 @@
-WITH responses AS (
-    SELECT 'metric_pages' AS source, '$.data' AS path, 'ARRAY' AS kind, response_id, fetched_at, body
+WITH responses (source, path, kind, response_id, fetched_at, body) AS (
+    SELECT 'metric_pages', '$.data', 'ARRAY', response_id, fetched_at, body
     FROM metric_pages
     UNION ALL
     SELECT 'aggregate_responses', '$.data.attributes.data', 'ARRAY', response_id, fetched_at, body

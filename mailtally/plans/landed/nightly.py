@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.jobs.ingest import quarantine_of, screened
+from mailtally.jobs.ingest import Landing, quarantine_of, screened
 from mailtally.jobs.report_table import merge_batch, open_report, report_table
 from mailtally.operators import landed
 from mailtally.operators.report import report_rows
@@ -21,19 +21,19 @@ from mailtally.storage.scratch import scratch_path
 _READERS = {
     "metric_pages": responses.named_items,
     "aggregate_responses": responses.aggregate_items,
-    "profile_pages": responses.profile_items,
+    "profile_pages": responses.consent_items,
     "segment_pages": responses.segment_items,
 }
 
 
-def _checked(account: Account, source: str, run_days: Sequence[date] | None) -> DataFrame:
-    return _READERS[source](account.read(source, run_days)).drop("title", "email", "country")
+def _landing(account: Account, source: str, run_days: Sequence[date] | None) -> Landing:
+    return Landing(source, account.read(source, run_days), _READERS[source])
 
 
 def _good_items(
     account: Account, run_days: Sequence[date] | None, *sources: str
 ) -> dict[str, DataFrame]:
-    return {source: responses.accepted(_checked(account, source, run_days)) for source in sources}
+    return {name: responses.accepted(_landing(account, name, run_days).checked) for name in sources}
 
 
 def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
@@ -41,7 +41,9 @@ def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
     return account.read("metric_pages", run_days).select("run_date").distinct()
 
 
-def _event_counters(runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings) -> DataFrame:
+def _event_counters(
+    runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings
+) -> DataFrame:
     metrics = landed.metric_names(items["metric_pages"])
     return landed.event_counters(runs, metrics, items["aggregate_responses"], settings)
 
@@ -89,8 +91,9 @@ def landed_report_load(
     """Validate the landed answers, and merge each run's report into the stored table."""
     account = Account(spark, data_dir)
     path = target or scratch_path(spark, "report")
-    checked = {source: _checked(account, source, run_days) for source in _READERS}
-    with screened(checked, quarantine_of(report_table(spark, path)), settings.strict) as (items, _):
+    landings = [_landing(account, source, run_days) for source in _READERS]
+    quarantine = quarantine_of(report_table(spark, path))
+    with screened(landings, quarantine, settings.strict) as (items, _):
         runs = _runs(account, run_days)
         parts = [_event_counters(runs, items, settings), _audience_counters(runs, items, settings)]
         table = open_report(account, path)

@@ -1,5 +1,5 @@
 WITH RECURSIVE kept AS (
-    SELECT response_id, crawl_id, page_link, nullif({{document}} ->> '$.links.next', '') AS next_link
+    SELECT * EXCLUDE (body), nullif({{document}} ->> '$.links.next', '') AS next_link
     FROM profile_pages
     WHERE json_type({{document}}, '$.data') = 'ARRAY'
     QUALIFY row_number() OVER (PARTITION BY crawl_id, page_link ORDER BY response_id DESC) = 1

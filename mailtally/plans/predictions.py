@@ -12,33 +12,48 @@ def _snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return propensity.person_snapshots(account.events, account.catalog, settings.forecast_period)
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each person's chance of ordering in the forecast period, for targeting."""
     return propensity.purchase_propensity(_snapshots(spark, data_dir, settings))
 
 
-def unsubscribe_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unsubscribe_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each recipient's chance of unsubscribing in the forecast period, to mail them less."""
     return propensity.unsubscribe_risk(_snapshots(spark, data_dir, settings))
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each person's expected spend in the forecast period."""
     return propensity.value_forecast(_snapshots(spark, data_dir, settings))
 
 
-def engagement_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def engagement_clusters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Four behavioural segments, from people's opens, clicks, visits and orders."""
     account = Account(spark, data_dir, settings)
     return clusters.engagement_clusters(account.events, account.catalog, settings.period)
 
 
-def daily_volume_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_volume_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each metric's expected events per day of the forecast period, as a yardstick."""
-    return volume.daily_forecast(Account(spark, data_dir, settings).events, settings.forecast_period)
+    events = Account(spark, data_dir, settings).events
+    return volume.daily_forecast(events, settings.forecast_period)
 
 
-def kpi_anomaly_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_anomaly_detection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each flow's unusual days, with the message and the mailbox domain behind them."""
     account = Account(spark, data_dir, settings)
-    return anomalies.kpi_anomalies(account.events, account.catalog, account.profiles, settings.period)
+    return anomalies.kpi_anomalies(
+        account.events, account.catalog, account.profiles, settings.period
+    )

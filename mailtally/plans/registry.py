@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from mailtally.plans import predictions
+from mailtally.plans import predictions, tables
 from mailtally.plans.audience import people, subscribers
 from mailtally.plans.campaigns import delivery, earnings, response
 from mailtally.plans.events import aggregates, estimates, loads, timelines
@@ -31,6 +31,7 @@ _MODULES = (
     earnings,
     refreshes,
     predictions,
+    tables,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

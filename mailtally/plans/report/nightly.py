@@ -22,18 +22,24 @@ def event_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return counters.event_counters(account.events, account.catalog, settings)
 
 
-def audience_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The report's counts of unsubscribed people, subscribers and new subscribers."""
-    account = Account(spark, data_dir, settings)
+def _audience_of(account: Account) -> DataFrame:
     return audience.audience_counters(
-        account.profiles, account.segments, account.members, account.catalog, settings
+        account.profiles, account.segments, account.members, account.catalog, account.settings
     )
 
 
+def audience_counters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The report's counts of unsubscribed people, subscribers and new subscribers."""
+    return _audience_of(Account(spark, data_dir, settings))
+
+
 def report_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All sixteen counters in one row, to trace a KPI back to what it was made of."""
-    parts = (event_counters, audience_counters)
-    return side_by_side(part(spark, data_dir, settings) for part in parts)
+    account = Account(spark, data_dir, settings)
+    from_events = counters.event_counters(account.events, account.catalog, settings)
+    return side_by_side([from_events, _audience_of(account)])
 
 
 def report_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,4 +104,5 @@ def monthly_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     account = Account(spark, data_dir, settings)
     unfocused = replace(settings, focus_message=None)
     months = report.with_kpis(counters.monthly_counters(account.events, account.catalog, unfocused))
-    return months.select("month", "total_recipients", *(k for k in report.KPIS if k in months.columns))
+    event_kpis = (name for name in report.KPIS if name in months.columns)
+    return months.select("month", "total_recipients", *event_kpis)

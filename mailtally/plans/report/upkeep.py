@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtally.errors import StorageError
 from mailtally.jobs.report_table import (
     deduplicate,
     ensure_schema,
@@ -13,8 +12,10 @@ from mailtally.jobs.report_table import (
     report_table,
 )
 from mailtally.operators import report_history
+from mailtally.schemas import REPORT
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
+from mailtally.storage.table import Table
 
 
 def report_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -43,13 +44,12 @@ def _stored_rows(spark: SparkSession, data_dir: str, report: str | None) -> Data
     """The rows of the report table at the path ``report``, or else the account's past reports."""
     if report is None:
         return Account(spark, data_dir).read("report_history")
-    table = report_table(spark, report)
-    if not table.exists():
-        raise StorageError(f"there is no report table at {report}")
-    return table.read()
+    return Table.open(spark, report).read().to(REPORT)
 
 
-def report_history_audit(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+def report_history_audit(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
     """Missed runs, repeated loads, conflicting rows and broken keys in the stored reports."""
     return report_history.audit(_stored_rows(spark, data_dir, report))
 

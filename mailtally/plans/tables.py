@@ -1,0 +1,17 @@
+"""Looks into the tables that other jobs have stored."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from mailtally.storage.table import Table
+
+
+def stored_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of a stored table, or of a side table such as its ``_quarantine``."""
+    return Table.open(spark, table).read()
+
+
+def unused_folders(spark: SparkSession, table: str) -> DataFrame:
+    """The folders that a stored table no longer needs, for a retention policy to remove."""
+    folders = Table.open(spark, table).unused_folders()
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))

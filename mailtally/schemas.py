@@ -9,7 +9,6 @@ DOUBLE = T.DoubleType()
 DATE = T.DateType()
 INSTANT = T.TimestampType()
 AMOUNT = T.DecimalType(18, 2)
-TOTAL_AMOUNT = T.DecimalType(28, 2)
 
 
 def record(**fields: T.DataType) -> T.StructType:

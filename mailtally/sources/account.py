@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.operators.catalog import MetricCatalog
+from mailtally.operators.events import free_of_copies
 from mailtally.schemas import INPUTS
 from mailtally.settings import DEFAULTS, Settings
-from mailtally.sources.event_log import read_event_log
 from mailtally.storage.files import Location
+from mailtally.storage.table import Table
 
 # Caps a micro-batch, so that a stream with a long backlog saves its progress as it goes.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -58,7 +59,7 @@ class Account:
     def events(self) -> DataFrame:
         """The raw events, or the cleaned log if the settings name one."""
         if self.settings.event_log:
-            return read_event_log(self.spark, self.settings.event_log)
+            return free_of_copies(Table.open(self.spark, self.settings.event_log).read())
         return self.read("email_events")
 
     @cached_property

@@ -23,15 +23,23 @@ _ANY = VariantType()
 _CONSENT = record(email=record(marketing=record(consent=TEXT, consent_timestamp=TEXT)))
 
 NAMED_ITEM = record(id=TEXT, attributes=record(name=TEXT))
-PROFILE_ITEM = record(
-    id=TEXT,
-    attributes=record(title=TEXT, email=TEXT, location=record(country=TEXT), subscriptions=_CONSENT),
+CONSENT_ITEM = record(id=TEXT, attributes=record(subscriptions=_CONSENT))
+PROFILE_ITEM = record(id=TEXT, attributes=record(title=TEXT, subscriptions=_CONSENT))
+MEMBER_ITEM = record(
+    id=TEXT, attributes=record(email=TEXT, location=record(country=TEXT), subscriptions=_CONSENT)
 )
 SEGMENT_DETAIL = record(profile_count=LONG)
 AGGREGATE_ITEM = record(dimensions=ArrayType(TEXT), measurements=MapType(TEXT, _ANY))
 TIMELINE_ITEM = record(statistic_id=TEXT, timestamp=LONG, conversion_count=LONG)
 TIMELINE_HEAD = record(timestamp=_ANY, conversion_count=LONG)
 
+_FAULT = r"""case
+    when items is not null then null
+    when body is null or body not rlike r'[^ \t\r\n]' then 'empty'
+    when document is null then 'malformed'
+    else 'no_data'
+end"""
+
 QUARANTINE = record(
     source=TEXT,
     response_id=LONG,
@@ -69,25 +77,21 @@ def _check(responses: DataFrame, items: Column) -> DataFrame:
         .withColumn("document", unframe(F.col("framed")))
         .withColumn("items", items)
     )
-    is_bad = F.col("items").isNull()
-    reason = (
-        F.when(~is_bad, None)
-        .when(F.col("body").isNull() | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty")
-        .when(F.col("document").isNull(), "malformed")
-        .otherwise("no_data")
-    )
-
-    def row(item: Column, item_no: Column, reason: Column, body: Column) -> Column:
-        parts = {"item": item, "item_no": item_no, "reason": reason, "body": body}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-    # Everything that is known about a body comes out of the generator. A filter on a column made
-    # before it would be pushed below the parsing, and would then parse every body once more.
-    nothing = F.lit(None)
-    rows = F.when(is_bad, F.array(row(nothing, F.lit(0), reason, F.col("body")))).otherwise(
-        F.transform("items", lambda item, index: row(item, index + 1, nothing, nothing))
+    request = [column for column in responses.columns if column != "body"]
+    # The reason is made to depend on the generator. A filter on the fault alone would be pushed
+    # below the parsing, and would then parse every body once more.
+    return (
+        parsed.withColumns({"fault": F.expr(_FAULT), "body": F.expr("nvl2(items, null, body)")})
+        .selectExpr(*request, "fault", "body", "posexplode_outer(items) as (index, item)")
+        .where("index is not null or fault is not null")
+        .selectExpr(
+            *request,
+            "item",
+            "coalesce(index + 1, 0) as item_no",
+            "if(index is null, fault, null) as reason",
+            "body",
+        )
     )
-    return parsed.select(*(c for c in responses.columns if c != "body"), F.inline(rows))
 
 
 def _check_list(responses: DataFrame, path: str, item: StructType) -> DataFrame:
@@ -111,17 +115,29 @@ def named_items(pages: DataFrame) -> DataFrame:
     return _reject(items, no_id=F.col("id").isNull()).drop("item")
 
 
-def profile_items(pages: DataFrame) -> DataFrame:
-    """The people on profile or member pages, with their marketing consent."""
-    items = _check_list(pages, PAGE_LIST, PROFILE_ITEM).select(
+def _people(pages: DataFrame, item: StructType, *attributes: str) -> DataFrame:
+    items = _check_list(pages.drop("crawl_id", "page_link"), PAGE_LIST, item).select(
         "*",
         F.col("item.id").alias("profile_id"),
-        "item.attributes.title",
-        "item.attributes.email",
-        "item.attributes.location.country",
+        *(f"item.attributes.{path}" for path in attributes),
         "item.attributes.subscriptions.email.marketing.*",
     )
-    return _reject(items, no_id=F.col("profile_id").isNull()).drop("item", "crawl_id", "page_link")
+    return _reject(items, no_id=F.col("profile_id").isNull()).drop("item")
+
+
+def consent_items(pages: DataFrame) -> DataFrame:
+    """The people on profile or member pages, with their marketing consent and its time."""
+    return _people(pages, CONSENT_ITEM)
+
+
+def profile_items(pages: DataFrame) -> DataFrame:
+    """``consent_items`` with the ``title`` that the listing of all profiles gives."""
+    return _people(pages, PROFILE_ITEM, "title")
+
+
+def member_items(pages: DataFrame) -> DataFrame:
+    """``consent_items`` with the ``email`` and ``country`` that member lists give."""
+    return _people(pages, MEMBER_ITEM, "email", "location.country")
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
@@ -167,7 +183,8 @@ def timeline_items(pages: DataFrame) -> DataFrame:
 def timeline_page_heads(pages: DataFrame) -> DataFrame:
     """Each timeline page's ``stated_count`` and the entry that it lists first."""
     head = F.struct(
-        _part("$.count", _ANY).alias("stated"), _part(f"{PAGE_LIST}[0]", TIMELINE_HEAD).alias("head")
+        _part("$.count", _ANY).alias("stated"),
+        _part(f"{PAGE_LIST}[0]", TIMELINE_HEAD).alias("head"),
     )
     heads = _check_whole(pages, _has_list(PAGE_LIST), head).select(
         "*",

@@ -3,16 +3,19 @@
 Overwriting plain Parquet deletes the old rows before the new ones are in place. So every write
 here goes to a new folder, and counts only once a small version file names it::
 
-    write=<id>/[<partition column>=<day>/]part-*.parquet
+    _data/write=<id>/[<partition column>=<day>/]part-*.parquet
     _versions/00000007.json
 
+The underscores keep a plain Parquet reader from mixing old and new rows; use ``Table.open``.
 Nothing is deleted. ``Table.unused_folders`` tells a retention policy what may go.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -23,11 +26,33 @@ from pyspark.sql.types import StructType
 from mailtally.errors import StorageError
 from mailtally.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 Days = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The content of a version file."""
+
+    number: int
+    schema: dict[str, Any]
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+def _latest_version(folder: Location) -> _Version | None:
+    versions = folder / "_versions"
+    if names := versions.names():
+        return _Version(**json.loads((versions / names[-1]).read_text()))
+    if folder.names():
+        raise StorageError(f"{folder.path} holds files that are not a stored table")
+    return None
+
+
 class Table:
     """The table at ``path`` as it stood when opened, together with this object's own writes.
 
@@ -57,33 +82,41 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._rebalance = rebalance
-        self._versions = self.folder / "_versions"
-        self._current = self._latest_version()
+        self._data = self.folder / "_data"
+        self._current = _latest_version(self.folder) or _Version(0, self.schema.jsonValue())
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the columns and the layout that it was last written with."""
+        version = _latest_version(Location(spark, path))
+        if version is None:
+            raise StorageError(f"there is no stored table at {path}")
+        return cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
 
     def side_table(self, name: str, schema: StructType | str, **layout: Any) -> Table:
         """A table that belongs with this one, such as its quarantine, kept in ``_<name>``."""
         return Table(self.spark, f"{self.folder.path}/_{name}", schema, **layout)
 
     def exists(self) -> bool:
-        return self._current["number"] > 0
+        return self._current.number > 0
 
     @property
     def stored_schema(self) -> StructType:
         """The columns that the table was last written with."""
-        return StructType.fromJson(self._current["schema"])
+        return StructType.fromJson(self._current.schema)
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writers recorded along with their rows, such as the last batch applied."""
-        return self._current["notes"]
+        return self._current.notes
 
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        folders = self._within(self._folders, days)
+        folders = self._within(self._current.folders, days)
         if not folders:
             return self.spark.range(0).drop("id").to(self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        paths = (f"{self.folder.path}/{folder}" for folder in folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        paths = (f"{self._data.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
@@ -95,11 +128,11 @@ class Table:
         written = self._write(rows)
         if days is not None and self._within(written, days) != written:
             raise StorageError(f"rows for {self.folder.path} lie outside the partitions to replace")
-        replaced = set(self._within(self._folders, days))
-        self._commit([f for f in self._folders if f not in replaced] + written, notes)
+        replaced = set(self._within(self._current.folders, days))
+        self._commit([f for f in self._current.folders if f not in replaced] + written, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self._folders + self._write(rows), notes)
+        self._commit(self._current.folders + self._write(rows), notes)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Update or insert ``rows`` by key, rewriting only the partitions that they touch."""
@@ -114,24 +147,13 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need: replaced rows, and those of stopped runs."""
-        written = (folder for write in self.folder.names() for folder in self._folders_in(write))
-        live = set(self._folders)
-        return [f"{self.folder.path}/{folder}" for folder in written if folder not in live]
-
-    def _latest_version(self) -> dict[str, Any]:
-        if names := self._versions.names():
-            return json.loads((self._versions / names[-1]).read_text())
-        if any(not name.startswith("write=") for name in self.folder.names()):
-            raise StorageError(f"{self.folder.path} holds files that are not a stored table")
-        return {"number": 0, "schema": self.schema.jsonValue(), "folders": [], "notes": {}}
+        written = (folder for write in self._data.names() for folder in self._folders_in(write))
+        live = set(self._current.folders)
+        return [f"{self._data.path}/{folder}" for folder in written if folder not in live]
 
     def _days_to_compare(self, rows: DataFrame) -> Days | None:
         return self.days_of(rows) if self.partition_by and self.exists() else None
 
-    @property
-    def _folders(self) -> list[str]:
-        return self._current["folders"]
-
     def _within(self, folders: list[str], days: Days | None) -> list[str]:
         if days is None:
             return folders
@@ -140,7 +162,7 @@ class Table:
 
     def _folders_in(self, write: str) -> list[str]:
         if self.partition_by:
-            return [f"{write}/{name}" for name in (self.folder / write).names()]
+            return [f"{write}/{name}" for name in (self._data / write).names()]
         return [write]
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -152,15 +174,12 @@ class Table:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*layout, *self._sort_by)
         write = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*layout).parquet(f"{self.folder.path}/{write}")
+        rows.write.partitionBy(*layout).parquet(f"{self._data.path}/{write}")
         return self._folders_in(write)
 
     def _commit(self, folders: list[str], notes: Mapping[str, Any]) -> None:
-        version = {
-            "number": self._current["number"] + 1,
-            "schema": self.schema.jsonValue(),
-            "folders": folders,
-            "notes": {**self.notes, **notes},
-        }
-        self._versions.publish_text(f"{version['number']:08d}.json", json.dumps(version))
+        number, schema = self._current.number + 1, self.schema.jsonValue()
+        version = _Version(number, schema, self.partition_by, folders, {**self.notes, **notes})
+        (self.folder / "_versions").publish_text(f"{number:08d}.json", json.dumps(asdict(version)))
         self._current = version
+        log.info("%s is at version %d", self.folder.path, number)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs.ingest import quarantine_of
 from mailtally.operators.profiles import last_sightings
-from mailtally.sources.responses import accepted, profile_items, rejected
+from mailtally.sources.responses import accepted, consent_items, rejected
 from mailtally.storage.scratch import cached
 from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain
@@ -25,7 +25,7 @@ def track_consent(table: Table, pages: DataFrame) -> None:
     quarantine = quarantine_of(table)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with cached(profile_items(batch).drop("title", "email", "country")) as checked:
+        with cached(consent_items(batch)) as checked:
             quarantine.merge(rejected(checked, "profile_pages"), ["response_id", "item_no"])
             both = table.read().unionByName(accepted(checked).select(*table.schema.names))
             table.replace(last_sightings(both, ["consent", "consent_timestamp"]))

@@ -38,8 +38,10 @@ def track_deliverability(hours: Table, events: DataFrame, catalog: MetricCatalog
     """
     seen = hours.side_table("seen", _SEEN_SCHEMA, partition_by="week")
     keys = ["week", "hour_start", "metric_name"]
-    sends = with_id_bit(named_events(events, catalog, OUTCOMES.values()).where(has_time())).withColumns(
-        {"week": local_week("event_time"), "hour_start": slot_start("event_time", timedelta(hours=1))}
+    sends = (
+        with_id_bit(named_events(events, catalog, OUTCOMES.values()).where(has_time()))
+        .withColumn("week", local_week("event_time"))
+        .withColumn("hour_start", slot_start("event_time", timedelta(hours=1)))
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:

@@ -20,7 +20,11 @@ from mailtally.streaming.runner import drain, first_arrivals, is_pending
 
 
 def refresh_report(
-    report: Table, events: DataFrame, catalog: MetricCatalog, audience: DataFrame, settings: Settings
+    report: Table,
+    events: DataFrame,
+    catalog: MetricCatalog,
+    audience: DataFrame,
+    settings: Settings,
 ) -> None:
     """Merge the run day's two rows into ``report`` after every batch of the ``events`` stream.
 
@@ -46,7 +50,8 @@ def refresh_report(
         # Spark saves its state only if the batch is computed, even one that is applied already.
         with staged(tally(new_facts)) as gains:
             if is_pending(counters, batch_id):
-                counters.replace(add_counters(counters.read().unionByName(gains)), batch_id=batch_id)
+                so_far = add_counters(counters.read().unionByName(gains))
+                counters.replace(so_far, batch_id=batch_id)
         publish()
 
     drain(first_arrivals(facts), apply, counters, parameters)

@@ -35,14 +35,15 @@ def track_unopened(table: Table, events: DataFrame, catalog: MetricCatalog, peri
         named_events(events, catalog, [v.RECEIVED, v.OPENED])
         .withColumns({"is_open": is_metric(v.OPENED), "week": local_week(time)})
         .where(has_person() & (F.col("message") != ""))
-        .where((time >= period.starts_at) & (time < opens_end) & (is_open | (time < period.ends_at)))
+        .where((time >= period.starts_at) & (time < opens_end))
+        .where(is_open | (time < period.ends_at))
         .select(*table.schema.names, is_open)
     )
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             opens.append(batch.where(is_open).select(*opens.schema.names).distinct())
-            reach = F.when(is_open, local_week(shifted(time, -OPEN_WINDOW))).otherwise(F.col("week"))
+            reach = local_week(F.when(is_open, shifted(time, -OPEN_WINDOW)).otherwise(time))
             weeks = table.days_of(batch.select(F.explode(F.array("week", reach)).alias("week")))
             candidates = table.read(weeks).unionByName(batch.where(~is_open).drop("is_open"))
             nearby = opens.read([*weeks, *(week + timedelta(weeks=1) for week in weeks)])

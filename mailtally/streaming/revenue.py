@@ -26,7 +26,7 @@ def revenue_table(spark: SparkSession, path: str) -> Table:
 
 
 def track_revenue(table: Table, events: DataFrame, catalog: MetricCatalog, period: Period) -> None:
-    """Add the new orders and the new buyers of each group, rewriting only the months that change."""
+    """Add each group's new orders and new buyers, rewriting only the months that change."""
     # An order states two facts: that it was placed, and that its person is a buyer of the group.
     is_order = F.col("is_order")
     facts = (

@@ -53,7 +53,9 @@ def track_sessions(sessions: Table, events: DataFrame, catalog: MetricCatalog) -
     activity = (
         named_events(events, catalog, SITE_METRICS)
         .where(has_person() & has_time())
-        .select("event_id", "profile_id", "event_time", "metric_name", "attributed_message", "value")
+        .select(
+            "event_id", "profile_id", "event_time", "metric_name", "attributed_message", "value"
+        )
         .withColumn("week", local_week("event_time"))
     )
 

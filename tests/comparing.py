@@ -46,6 +46,12 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables in ``data_dir``."""
     with duckdb.connect() as database:

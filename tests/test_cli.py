@@ -31,7 +31,11 @@ def test_the_nightly_load_takes_its_settings_from_the_options(spark, account, ta
             event(v.OPENED, "p1", "2025-06-02", message="launch"),
         ],
         profile_snapshot=[
-            {"profile_id": "p1", "consent": v.SUBSCRIBED, "consent_timestamp": "2025-06-02T21:00:00Z"}
+            {
+                "profile_id": "p1",
+                "consent": v.SUBSCRIBED,
+                "consent_timestamp": "2025-06-02T21:00:00Z",
+            }
         ],
         segment_catalog=[{"segment_id": "S7", "name": "Readers", "profile_count": 5}],
         segment_members=[{"segment_id": "S7", "profile_id": "p1"}],

@@ -1,10 +1,12 @@
 """Every job that has a SQL statement returns what the statement says."""
 
+import re
+
 import pytest
 
 from mailtally.plans.definitions import definition, has_definition
 from mailtally.plans.registry import JOBS
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, physical_plan, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -15,7 +17,9 @@ def folders(small_dir, awkward_dir, empty_dir):
 @pytest.fixture(scope="module")
 def results(spark, folders, start_cases):
     def run(job, tables):
-        return JOBS[job](spark, folders[tables]).toArrow()
+        result = JOBS[job](spark, folders[tables])
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+        return result.toArrow()
 
     return start_cases(test_job_matches_its_statement, run)
 
@@ -26,3 +30,10 @@ def test_job_matches_its_statement(request, results, folders, job, tables):
     expected = run_sql(definition(job), folders[tables])
     assert expected.num_rows or tables == "empty"
     assert_same(results[request.node.nodeid].result(), expected)
+
+
+def test_only_estimates_models_and_table_upkeep_lack_a_statement():
+    lacking = {name: job.__module__ for name, job in JOBS.items() if not has_definition(name)}
+    tested_apart = ("estimates", "predictions", "tables")
+    others = {name for name, module in lacking.items() if not module.endswith(tested_apart)}
+    assert others == {"flow_removal_attribution", "report_schema_reconcile"}

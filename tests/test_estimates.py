@@ -28,7 +28,7 @@ def exact(statement: str, data_dir: str) -> list[tuple]:
 def assert_counts_close(estimated: list[tuple], true: list[tuple]) -> None:
     assert [row[:-1] for row in estimated] == [row[:-1] for row in true]
     pairs = [(estimate[-1], truth[-1]) for estimate, truth in zip(estimated, true)]
-    assert all(abs(guess - n) <= max(4, 0.15 * n) and (guess == 0) == (n == 0) for guess, n in pairs)
+    assert all(abs(guess - n) <= (max(4, 0.15 * n) if guess and n else 0) for guess, n in pairs)
     assert sum(abs(guess - n) <= max(2, 0.05 * n) for guess, n in pairs) >= 0.99 * len(pairs)
 
 

@@ -21,7 +21,7 @@ def mapped(spark):
 
     def apply(function, values):
         given = spark.createDataFrame(pa.table({"given": list(values)}))
-        return dict(rows(given.withColumn("result", function(F.col("given")))))
+        return dict(rows(given.withColumn("result", function("given"))))
 
     return apply
 
@@ -60,7 +60,7 @@ def test_report_dates_are_read_strictly(mapped):
         "02-29-2024 ": None,
         "2024-02-29": None,
     }
-    assert mapped(dates.parse_report_date, expected) == expected
+    assert mapped(lambda text: dates.parse_report_date(F.col(text)), expected) == expected
 
 
 def test_days_and_clock_texts_follow_the_named_zone(mapped):
@@ -96,7 +96,7 @@ def test_two_decimals_break_only_exact_ties_to_even(mapped):
 
 def test_a_zero_denominator_gives_zero_and_rates_are_not_clamped(mapped):
     expected = {0: 0.0, 1: 200.0, 6: 33.33333333333333}
-    assert mapped(lambda whole: numbers.percentage(F.lit(2), whole), expected) == expected
+    assert mapped(lambda whole: numbers.percentage("2", whole), expected) == expected
 
 
 def test_totals_are_exact(spark):
@@ -106,8 +106,8 @@ def test_totals_are_exact(spark):
         F.lit(Decimal("9999999999999999.99")).alias("money"),
     )
     totals = figures.agg(
-        numbers.stable_total(F.col("tenth")).alias("tenths"),
-        numbers.stable_total(F.col("vast")).alias("vast"),
+        numbers.stable_total("tenth").alias("tenths"),
+        numbers.stable_total("vast").alias("vast"),
         numbers.money_total("money").alias("money"),
     )
     assert rows(totals) == [(100.0, 1000 * 2.0**80, Decimal("9999999999999999990.00"))]

@@ -55,7 +55,8 @@ def test_loading_a_run_again_replaces_only_that_run(spark, account, target, quar
 def test_responses_can_lie_in_partitioned_json_files(spark, tmp_path):
     folder = tmp_path / "profile_pages.json" / "run_date=2024-04-29" / "segment_id=007"
     folder.mkdir(parents=True)
-    line = {"response_id": 5, "body": json.dumps(page(person("p1", v.SUBSCRIBED, email="a@x.test")))}
+    member = person("p1", v.SUBSCRIBED, email="a@x.test")
+    line = {"response_id": 5, "body": json.dumps(page(member))}
     (folder / "page.json").write_text(json.dumps(line))
     assert rows(ingest.member_pages_ingest(spark, str(tmp_path))) == [
         (5, 1, MONDAY, "007", "p1", "a@x.test", None, v.SUBSCRIBED, None)

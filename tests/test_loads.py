@@ -8,16 +8,15 @@ import pytest
 
 from mailtally import vocabulary as v
 from mailtally.errors import DataQualityError, StorageError
-from mailtally.jobs.event_loads import monthly_aggregate_table, rejected_events_of
+from mailtally.jobs.event_loads import event_log_table, monthly_aggregate_table, rejected_events_of
 from mailtally.jobs.profile_tables import profile_table
 from mailtally.plans.audience import people
 from mailtally.plans.definitions import definition
 from mailtally.plans.events import loads
-from mailtally.plans.report.nightly import event_counters
+from mailtally.plans.registry import JOBS
 from mailtally.settings import DEFAULTS
-from mailtally.sources.event_log import event_log_table
 from tests.accounts import add_file, event, page, person, response, utc
-from tests.comparing import assert_same, rows, run_sql
+from tests.comparing import assert_same, physical_plan, rows, run_sql
 from tests.faults import stop_before_commit
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -37,14 +36,27 @@ def test_the_log_takes_each_event_once_and_quarantines_the_unfit(spark, account,
     assert rows(rejected, "reason") == [("no_event_time",), ("unlisted_metric",)]
 
 
-def test_reports_can_read_the_cleaned_log(spark, awkward_dir, target):
-    from_log = replace(DEFAULTS, event_log=target)
-    with pytest.raises(StorageError, match="no event log"):
-        event_counters(spark, awkward_dir, from_log)
-    loads.event_log_load(spark, awkward_dir, target)
-    counters = event_counters(spark, awkward_dir, from_log)
-    assert_same(counters, run_sql(definition("event_counters"), awkward_dir))
-    assert "PartitionFilters: [isnotnull(event_date" in counters._jdf.queryExecution().toString()
+@pytest.fixture(scope="module")
+def from_log(spark, awkward_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("log"))
+    loads.event_log_load(spark, awkward_dir, path)
+    return replace(DEFAULTS, event_log=path)
+
+
+@pytest.mark.parametrize("job", ["event_counters", "flow_orders_monthly", "profile_engagement"])
+def test_reports_can_read_the_cleaned_log(spark, awkward_dir, from_log, job):
+    assert_same(JOBS[job](spark, awkward_dir, from_log), run_sql(definition(job), awkward_dir))
+
+
+def test_the_cleaned_log_is_pruned_by_day_and_not_searched_for_copies(spark, awkward_dir, from_log):
+    plan = physical_plan(JOBS["flow_orders_monthly"](spark, awkward_dir, from_log))
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_a_missing_log_is_an_error(spark, awkward_dir, target):
+    with pytest.raises(StorageError, match="no stored table"):
+        JOBS["event_counters"](spark, awkward_dir, replace(DEFAULTS, event_log=target))
 
 
 def test_a_late_load_corrects_only_the_months_that_it_touches(spark, account, target):
@@ -61,7 +73,8 @@ def test_a_late_load_corrects_only_the_months_that_it_touches(spark, account, ta
 
     loads.monthly_aggregate_late_merge(spark, data_dir, target=target, loads=[JANUARY, FEBRUARY])
     before = february_files()
-    stored = loads.monthly_aggregate_late_merge(spark, data_dir, target=target, loads=[MARCH, JANUARY])
+    late_and_again = [MARCH, JANUARY]
+    stored = loads.monthly_aggregate_late_merge(spark, data_dir, DEFAULTS, target, late_and_again)
     assert rows(stored) == [
         ("M09", "", JANUARY, 2, 1, Decimal("5.00"), MARCH),
         ("M09", "", FEBRUARY, 1, 1, Decimal("2.00"), FEBRUARY),

@@ -87,7 +87,7 @@ def test_the_volume_forecast_beats_the_recent_mean(spark, large_dir):
 
     assert len(found) == 29 * len({metric for metric, _ in counts})
     assert all(n == counts.get((metric, day), 0) and guess >= 0 for metric, day, guess, n in found)
-    mean = {metric: np.mean([counts.get((metric, day), 0) for day in recent]) for metric, *_ in found}
+    mean = {metric: np.mean([counts.get((metric, d), 0) for d in recent]) for metric, *_ in found}
     error_of_mean = sum(abs(mean[metric] - n) for metric, _, _, n in found)
     assert sum(abs(guess - n) for _, _, guess, n in found) < error_of_mean
 
@@ -103,7 +103,8 @@ def with_and_without_later_events(spark, small_dir, tmp_path_factory, start_case
     history_dir = write_account(folder, email_events=history, metric_catalog=read("metric_catalog"))
 
     def run(job):
-        return [rows(JOBS[job](spark, tables), *PREDICTED[job]) for tables in (small_dir, history_dir)]
+        results = (JOBS[job](spark, data_dir) for data_dir in (small_dir, history_dir))
+        return [rows(result, *PREDICTED[job]) for result in results]
 
     return start_cases(test_later_events_change_no_prediction, run)
 
@@ -211,7 +212,8 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
 
     flagged = predictions.kpi_anomaly_detection(spark, data_dir).collect()
     found = {(row.day, row.kpi, row.direction): row for row in flagged}
-    assert {(row.flow, row.day) for row in flagged} == {("news", d) for d in (blocked, paused, sale)}
+    assert {row.flow for row in flagged} == {"news"}
+    assert {row.day for row in flagged} == {blocked, paused, sale}
     assert found[blocked, "bounce_rate", "high"].top_domain == "strict.test"
     assert found[paused, "deliveries", "low"].top_message == "digest"
     assert found[sale, "revenue", "high"].top_message == "tips"
@@ -219,5 +221,6 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
 
 
 def test_anomalies_on_odd_rows_are_whole(spark, awkward_dir, empty_dir):
-    assert all(None not in row for row in rows(predictions.kpi_anomaly_detection(spark, awkward_dir)))
+    flagged = rows(predictions.kpi_anomaly_detection(spark, awkward_dir))
+    assert flagged and all(None not in row for row in flagged)
     assert rows(predictions.kpi_anomaly_detection(spark, empty_dir)) == []

@@ -96,7 +96,7 @@ def test_corrections_apply_in_order_and_refusals_are_recorded(spark, account, ta
     for _ in range(2):
         report_upsert(spark, data_dir, target)
         assert stored() == [(DAY, ACTIVE, 2.0)]
-        assert rows(refusals_of(report_table(spark, target)).read()) == [(3, DAY, VIEWED, 2)]
+        assert rows(refusals_of(report_table(spark, target)).read()) == [(3, DAY, VIEWED)]
     assert rows(report_history_audit(spark, data_dir, target)) == [(DAY, VIEWED, "missing", 0, 0)]
 
 
@@ -109,7 +109,9 @@ def test_a_stopped_rewrite_loses_no_rows(spark, target, frame, stored):
     assert stored() == [(DAY, ACTIVE, 1.0)]
 
 
-def test_the_nightly_load_ignores_what_a_stopped_run_staged(spark, empty_dir, target, frame, stored):
+def test_the_nightly_load_ignores_what_a_stopped_run_staged(
+    spark, empty_dir, target, frame, stored
+):
     report_table(spark, target).replace(frame((DAY, ACTIVE, 9), ("04-28-2024", ACTIVE, 8)))
     with stop_before_commit():
         merge_batch(report_table(spark, target), frame(("01-01-2000", ACTIVE, 1)))

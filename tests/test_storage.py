@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from mailtally.errors import StorageError
+from mailtally.plans.tables import stored_table, unused_folders
 from mailtally.storage.scratch import scratch_root, staged
 from mailtally.storage.table import Table
 from tests.comparing import rows
@@ -33,16 +34,16 @@ def test_a_missing_table_is_empty(opened):
     assert rows(opened().read(), "key", "day", "text") == []
 
 
-def test_replacing_partitions_leaves_the_others_files_alone(opened, frame):
+def test_replacing_partitions_leaves_the_others_files_alone(spark, target, opened, frame):
     opened().replace(frame((1, MONDAY, "a"), (2, TUESDAY, "b"), (3, None, "c")), note="kept")
     monday_files = opened().read([MONDAY]).inputFiles()
     opened().replace(frame((4, None, "d")), [None, TUESDAY])
 
-    assert rows(opened().read()) == [(1, MONDAY, "a"), (4, None, "d")]
+    assert rows(stored_table(spark, target)) == [(1, MONDAY, "a"), (4, None, "d")]
     assert opened().read([MONDAY]).inputFiles() == monday_files
     assert opened().notes == {"note": "kept"}
-    unused = opened().unused_folders()
-    assert len(unused) == 2 and all(Path(folder).exists() for folder in unused)
+    unused = rows(unused_folders(spark, target))
+    assert len(unused) == 2 and all(Path(folder).exists() for (folder,) in unused)
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(opened, frame):

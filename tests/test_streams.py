@@ -31,7 +31,8 @@ def interrupted_runs(spark, tmp_path_factory, start_cases):
 
     def run(job):
         folder = tmp_path_factory.mktemp(job)
-        data_dir = write_account(folder / "in", **{**tables, **{t: tables[t][::3] for t in STREAMED}})
+        first_third = {table: tables[table][::3] for table in STREAMED}
+        data_dir = write_account(folder / "in", **{**tables, **first_third})
         target = str(folder / "target")
 
         def land_third(third):
