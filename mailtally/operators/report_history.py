@@ -10,6 +10,7 @@ from mailtally.operators.report import TITLES
 from mailtally.schemas import REPORT, REPORT_KEY, REPORT_MEASURES
 
 TREND_DAYS = 7
+AUDIENCE_MEASURES = ("unsubscribed_rate", "new_subscribers", "subscriber_counts")
 
 
 def _has_key() -> Column:
@@ -47,6 +48,17 @@ def net_effect(batches: DataFrame) -> DataFrame:
     return latest.unionByName(batches.where(~_has_key()).select(*REPORT.names))
 
 
+def with_stored_audience(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """A batch with the audience figures of the stored rows that it is about to replace.
+
+    Those figures describe a night that cannot be seen again. Where a key's stored rows disagree
+    about one of them, it stays unknown.
+    """
+    agreed = (F.when(F.min(c) == F.max(c), F.max(c)).alias(c) for c in AUDIENCE_MEASURES)
+    known = stored.groupBy(*REPORT_KEY).agg(*agreed)
+    return batch.drop(*AUDIENCE_MEASURES).join(known, REPORT_KEY, "left").select(*REPORT.names)
+
+
 def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows after merging a batch that is free of conflicts, without exact duplicates."""
     return stored.join(batch, REPORT_KEY, "left_anti").unionByName(batch).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailtally.jobs.report_table import ensure_schema, merge_batch, open_report, report_table
 from mailtally.operators import audience, counters, report
+from mailtally.operators.report_history import with_stored_audience
 from mailtally.operators.shaping import side_by_side
 from mailtally.settings import DEFAULTS, Period, Settings
 from mailtally.sources.account import Account
@@ -87,15 +88,18 @@ def report_backfill(
     """Rebuild past nights' reports from the events recorded by then, and merge them.
 
     The nights run from ``first_day`` to ``last_day``, by default from the period's start to the run
-    day. Past consent is unknown, so the figures that depend on it are null.
+    day. Past consent is unknown, so the figures that depend on it stay as stored, or else null.
     """
     account = Account(spark, data_dir, settings)
     end = (last_day or settings.run_day) + timedelta(days=1)
     runs = Period(first_day or settings.period.start, end, settings.zone)
     nights = counters.counters_as_recorded(account.events, account.catalog, settings, runs)
     table = report_table(spark, target or scratch_path(spark, "report"))
-    ensure_schema(table)
-    merge_batch(table, report.report_rows(nights, F.col("run_date")))
+    batch = report.report_rows(nights, F.col("run_date"))
+    if table.exists():
+        ensure_schema(table)
+        batch = with_stored_audience(batch, table.read())
+    merge_batch(table, batch)
     return table.read()
 
 

@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time that no job names, so any reliance on the session's shows.
             "spark.sql.session.timeZone": "America/New_York",

@@ -198,3 +198,12 @@ def test_a_backfill_sees_what_each_night_saw_and_can_be_repeated(spark, account,
     for _ in range(2):
         stored = nightly.report_backfill(spark, data_dir, **nights)
         assert rows(stored, "date", "average_order_value") == expected
+
+
+def test_a_backfill_keeps_the_audience_figures_that_a_night_stored(spark, shop, target):
+    nightly.daily_report_load(spark, shop, target=target)
+    stored = nightly.report_backfill(spark, shop, target=target, first_day=date(2024, 4, 28))
+    assert set(rows(stored, "date", "open_rate", "subscriber_counts")) == {
+        ("04-28-2024", 50.0, None),
+        ("04-29-2024", 50.0, 6),
+    }
