@@ -38,16 +38,19 @@ def _count(metric: str) -> Column:
     return F.count_if(is_metric(metric))
 
 
+def _count_people(metric: str) -> Column:
+    return F.count_if(is_metric(metric) & has_person())
+
+
 def _scorecard_facts(events: DataFrame, period: Period) -> DataFrame:
     """Deliveries and orders once per event; all else once per metric, message, month and person."""
-    is_counted_singly = is_metric(v.RECEIVED, v.PLACED_ORDER)
-    facts = events.where(is_counted_singly | has_person()).select(
+    facts = events.select(
         "metric_id",
         "metric_name",
         own_message().alias("message"),
         local_month("event_time", period.zone).alias("month"),
         "profile_id",
-        F.when(is_counted_singly, F.col("event_id")).alias("event_id"),
+        F.when(is_metric(v.RECEIVED, v.PLACED_ORDER), F.col("event_id")).alias("event_id"),
         order_value(),
     )
     return facts.distinct()
@@ -67,10 +70,10 @@ def message_scorecard(events: DataFrame, catalog: MetricCatalog, period: Period)
         .groupBy("message")
         .agg(
             _count(v.RECEIVED).alias("delivered"),
-            _count(v.OPENED).alias("opened"),
-            _count(v.CLICKED).alias("clicked"),
-            _count(v.ACTIVE_ON_SITE).alias("active"),
-            _count(v.VIEWED_PRODUCT).alias("viewed"),
+            _count_people(v.OPENED).alias("opened"),
+            _count_people(v.CLICKED).alias("clicked"),
+            _count_people(v.ACTIVE_ON_SITE).alias("active"),
+            _count_people(v.VIEWED_PRODUCT).alias("viewed"),
             money_total("value").alias("revenue"),
         )
         .withColumns({rate: percentage(people, "delivered") for rate, people in rates.items()})

@@ -12,8 +12,9 @@ from random import Random
 
 from mailtally import vocabulary as v
 from mailtally.operators.counters import COUNTERS
+from mailtally.operators.events import DIMENSIONS
 from mailtally.schemas import REPORT_MEASURES
-from tests.accounts import METRIC_IDS, aggregate, catalog, named, page, person, response, utc
+from tests.accounts import METRIC_IDS, aggregate, catalog, event, named, page, person, response, utc
 
 PEOPLE = ["p1", "p1", "p1", "p2", "p3", "P1", "p1 ", "", "ü", "😀", "￮"]
 CROWD = [f"c{number}" for number in range(60)]
@@ -111,6 +112,16 @@ def _events(random: Random) -> list[dict]:
     return events
 
 
+def _lone_events() -> list[dict]:
+    """Events that lack a person, a time or a value, and are all that their groups have."""
+    lone = []
+    for metric_id in [*METRIC_IDS.values(), "M97"]:
+        for who, time in ((None, "2024-02-20"), (f"timeless {metric_id}", None)):
+            groups = dict.fromkeys(DIMENSIONS, f"lone {len(lone)}")
+            lone.append(event(metric_id, who, time, event_id=10_000 + len(lone), **groups))
+    return [*lone, event("M98", "p1", None, event_id=9_999)]
+
+
 def _report_rows(random: Random, size: int) -> list[dict]:
     days = [(date(2023, 12, 20) + timedelta(days=n)).strftime("%m-%d-%Y") for n in range(30)]
     dates = [*days, "1-05-2024", "02-30-2024", "2024-01-05", "01-05-2024 ", "", None]
@@ -210,7 +221,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     pick = random.choice
     everyone = sorted({*PEOPLE, *CROWD})
     return {
-        "email_events": _events(random),
+        "email_events": _events(random) + _lone_events(),
         "metric_catalog": catalog(
             ("M01", v.RECEIVED),
             ("M05", "Renamed"),
