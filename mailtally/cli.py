@@ -29,6 +29,7 @@ _JOB_OPTIONS = {
     "first_day": {**_DAY, "help": "the first night to rebuild (default: the range's start)"},
     "last_day": {**_DAY, "help": "the last night to rebuild (default: the run day)"},
     "recorded_since": {**_DAY, "help": "skip events recorded before this UTC day"},
+    "listed_after": {**_DAY, "required": True, "help": "merge the runs after this day"},
     "loads": {**_DAY, "nargs": "+", "help": "a day of each month to load (default: all)"},
     "title_headers": {"action": "store_true", "help": "use headers such as 'Open Rate'"},
     "metric_ids": {"nargs": "+", "help": "the metrics to measure (default: all)"},

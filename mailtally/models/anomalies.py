@@ -16,26 +16,19 @@ from pyspark.sql import functions as F
 from mailtally import vocabulary as v
 from mailtally.functions.addresses import mailbox_domain
 from mailtally.functions.dates import local_day
-from mailtally.functions.numbers import money_total, percentage, ratio
+from mailtally.functions.numbers import percentage, ratio, total
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.deliverability import OUTCOMES
-from mailtally.operators.engagement import order_value, own_message
-from mailtally.operators.events import is_metric, named_events, once
-from mailtally.operators.shaping import calendar, fill_gaps
+from mailtally.operators.engagement import EMAIL_METRICS, order_value, own_message
+from mailtally.operators.events import has_person, is_metric, named_events, once, select_events
+from mailtally.operators.shaping import calendar, fill_gaps, stack
 from mailtally.operators.skew import salted_join
 from mailtally.settings import Period
 from mailtally.storage.scratch import checkpointed
 
-COUNTS = {
-    "sends": tuple(OUTCOMES.values()),
-    "delivered": (v.RECEIVED,),
-    "bounced": (v.BOUNCED,),
-    "spam": (v.MARKED_SPAM,),
-    "opened": (v.OPENED,),
-    "clicked": (v.CLICKED,),
-    "orders": (v.PLACED_ORDER,),
-}
-FIGURES = (*COUNTS, "revenue")
+_PER_EVENT = ("sends", "delivered", "bounced", "spam", "orders", "revenue")
+_PER_RECIPIENT = ("mailed", "opened", "clicked")
+FIGURES = (*_PER_EVENT, *_PER_RECIPIENT)
 
 
 class Kpi(NamedTuple):
@@ -49,35 +42,81 @@ KPIS = {
     "deliveries": Kpi("delivered"),
     "bounce_rate": Kpi("bounced", "sends"),
     "spam_rate": Kpi("spam", "sends"),
-    "open_rate": Kpi("opened", "delivered"),
-    "click_to_open_rate": Kpi("clicked", "opened"),
+    "open_rate": Kpi("opened", "mailed"),
+    "click_rate": Kpi("clicked", "mailed"),
     "revenue": Kpi("revenue"),
 }
 
 THRESHOLD = 4.0
+RESPONSE_DAYS = 3
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD = 0.6745
 
 
+def _sends_and_orders(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
+    """One row per sent email and per order, with what it adds to its day's figures."""
+    counted = {
+        "sends": OUTCOMES.values(),
+        "delivered": [v.RECEIVED],
+        "bounced": [v.BOUNCED],
+        "spam": [v.MARKED_SPAM],
+        "orders": [v.PLACED_ORDER],
+    }
+    return once(
+        named_events(events, catalog, [*OUTCOMES.values(), v.PLACED_ORDER], period),
+        "profile_id",
+        "flow",
+        own_message().alias("message"),
+        local_day("event_time", period.zone).alias("day"),
+        *(is_metric(*metrics).cast("int").alias(name) for name, metrics in counted.items()),
+        order_value().alias("revenue"),
+    )
+
+
+def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
+    """One row per person, message and day of delivery, with whether they soon opened or clicked.
+
+    Counted on their own day, opens would make the day after every large campaign look unusual.
+    The period's last days are left out, because their responses are still to come.
+    """
+
+    def days_of(metric: str) -> Column:
+        return F.collect_set(F.when(is_metric(metric), local_day("event_time", period.zone)))
+
+    def followed(days: str) -> Column:
+        soon = F.exists(days, lambda later: F.datediff(later, "day").between(0, RESPONSE_DAYS))
+        return soon.cast("int")
+
+    return (
+        named_events(events, catalog, EMAIL_METRICS, period)
+        .where(has_person())
+        .groupBy("profile_id", "flow", "message")
+        .agg(
+            days_of(v.RECEIVED).alias("deliveries"),
+            days_of(v.OPENED).alias("opens"),
+            days_of(v.CLICKED).alias("clicks"),
+        )
+        .withColumn("day", F.explode("deliveries"))
+        .where(F.date_add("day", RESPONSE_DAYS) <= period.last_day)
+        .withColumns(
+            {"mailed": F.lit(1), "opened": followed("opens"), "clicked": followed("clicks")}
+        )
+    )
+
+
 def _breakdown(
     events: DataFrame, catalog: MetricCatalog, profiles: DataFrame, period: Period
 ) -> DataFrame:
     """The figures per flow, day and ``part``: once ``by`` message and once by domain."""
-    metrics = sorted({metric for names in COUNTS.values() for metric in names})
-    relevant = named_events(events, catalog, metrics, period)
-    day = local_day("event_time", period.zone).alias("day")
-    message = own_message().alias("message")
-    distinct = once(relevant, "profile_id", "flow", day, message, "metric_name", order_value())
+    rows = stack(kind(events, catalog, period) for kind in (_sends_and_orders, _responses))
+    figures = rows.select("profile_id", "flow", "day", "message", *FIGURES)
     domains = profiles.select("profile_id", mailbox_domain("email").alias("domain"))
     return (
-        salted_join(distinct, domains, ["profile_id"], "left", census=relevant)
+        salted_join(figures, domains, ["profile_id"], "left", census=select_events(events, period))
         .fillna({"domain": ""})
-        .unpivot(["flow", "day", "metric_name", "value"], ["message", "domain"], "by", "part")
+        .unpivot(["flow", "day", *FIGURES], ["message", "domain"], "by", "part")
         .groupBy("flow", "day", "by", "part")
-        .agg(
-            *(F.count_if(is_metric(*names)).alias(count) for count, names in COUNTS.items()),
-            money_total("value").alias("revenue"),
-        )
+        .agg(*(total(name).cast("double").alias(name) for name in FIGURES))
     )
 
 

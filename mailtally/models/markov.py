@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from mailtally.functions.numbers import ratio, total
 from mailtally.storage.scratch import checkpointed
 
-# Up to this many distinct steps, and so at most this many states, the matrix is inverted directly.
-SMALL_CHAIN_STEPS = 3_000
+# A chain within both bounds is a matrix of at most 32 MB, which is inverted directly.
+SMALL_CHAIN_STATES = 2_000
+SMALL_CHAIN_STEPS = 250_000
 NEGLIGIBLE_CHANCE = 1e-14
 
 
@@ -30,7 +31,7 @@ def removal_effects(steps: DataFrame, small_steps: int = SMALL_CHAIN_STEPS) -> D
     """
     steps = steps.select("source", "target", "steps")
     found = steps.orderBy("source", "target").take(small_steps + 1)
-    if len(found) > small_steps:
+    if len(found) > small_steps or len({step.target for step in found}) > SMALL_CHAIN_STATES:
         return _by_squaring(steps)
     return steps.sparkSession.createDataFrame(_by_inversion(found))
 

@@ -17,13 +17,19 @@ from mailtally.storage.table import Table
 
 
 def profile_snapshot_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    listed_after: date = DEFAULTS.run_day,
 ) -> DataFrame:
-    """Merge the profiles that landed after the run day into the stored profile table."""
+    """Merge newly landed profiles into the stored profile table.
+
+    ``listed_after`` is the last day that the table, or the snapshot that it starts from, reflects.
+    """
     account = Account(spark, data_dir)
     table = profile_tables.profile_table(spark, target or scratch_path(spark, "profiles"))
     pages = account.read("profile_pages")
-    profile_tables.merge_listings(table, account.profiles, pages, after=settings.run_day)
+    profile_tables.merge_listings(table, account.profiles, pages, listed_after)
     return table.read().select("profile_id", "email", *LISTED_FIELDS, "action")
 
 

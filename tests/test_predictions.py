@@ -187,6 +187,7 @@ def test_few_distinct_people_each_get_a_cluster(spark, account, empty_dir):
 
 def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark, account):
     blocked, paused, sale = date(2024, 1, 17), date(2024, 2, 20), date(2024, 3, 8)
+    junked = date(2024, 4, 3)
     domains = {f"p{n}": ("big.test", "big.test", "strict.test")[n % 3] for n in range(150)}
     random, events = Random(5), []
     for day in DEFAULTS.period.days:
@@ -201,8 +202,9 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
                 events.append(event(v.BOUNCED, someone, **about))
                 continue
             events.append(event(v.RECEIVED, someone, **about))
-            if random.random() < 0.4:
-                events.append(event(v.OPENED, someone, **about))
+            if random.random() < (0.0 if day == junked and domain == "big.test" else 0.5):
+                opened = f"{day + timedelta(days=random.randrange(2))} 20:00"
+                events.append(event(v.OPENED, someone, **{**about, "time": opened}))
             if random.random() < (0.7 if day == sale and message == "tips" else 0.03):
                 about.update(value="20.00", attributed_message=message)
                 events.append(event(v.PLACED_ORDER, someone, **about))
@@ -213,7 +215,8 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
     flagged = predictions.kpi_anomaly_detection(spark, data_dir).collect()
     found = {(row.day, row.kpi, row.direction): row for row in flagged}
     assert {row.flow for row in flagged} == {"news"}
-    assert {row.day for row in flagged} == {blocked, paused, sale}
+    assert {row.day for row in flagged} == {blocked, paused, sale, junked}
+    assert found[junked, "open_rate", "low"].top_domain == "big.test"
     assert found[blocked, "bounce_rate", "high"].top_domain == "strict.test"
     assert found[paused, "deliveries", "low"].top_message == "digest"
     assert found[sale, "revenue", "high"].top_message == "tips"
