@@ -76,16 +76,18 @@ def _sends_and_orders(events: DataFrame, catalog: MetricCatalog, period: Period)
 def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """One row per person, message and day of delivery, with whether they soon opened or clicked.
 
-    Counted on their own day, opens would make the day after every large campaign look unusual.
-    The period's last days are left out, because their responses are still to come.
+    Counted on their own day, opens would make the day after every large campaign look unusual. So
+    they count for the message's latest delivery. The period's last days are left out, because
+    their responses are still to come.
     """
+    day = F.col("day")
+    sent_again = F.array_min(F.filter("deliveries", lambda other: other > day))
 
     def days_of(metric: str) -> Column:
         return F.collect_set(F.when(is_metric(metric), local_day("event_time", period.zone)))
 
     def followed(days: str) -> Column:
-        soon = F.exists(days, lambda later: F.datediff(later, "day").between(0, RESPONSE_DAYS))
-        return soon.cast("int")
+        return F.exists(days, lambda seen: seen.between(day, F.col("until"))).cast("int")
 
     return (
         named_events(events, catalog, EMAIL_METRICS, period)
@@ -97,7 +99,8 @@ def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> Dat
             days_of(v.CLICKED).alias("clicks"),
         )
         .withColumn("day", F.explode("deliveries"))
-        .where(F.date_add("day", RESPONSE_DAYS) <= period.last_day)
+        .where(day + RESPONSE_DAYS <= period.last_day)
+        .withColumn("until", F.least(day + RESPONSE_DAYS, sent_again - 1))
         .withColumns(
             {"mailed": F.lit(1), "opened": followed("opens"), "clicked": followed("clicks")}
         )

@@ -203,8 +203,7 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
                 continue
             events.append(event(v.RECEIVED, someone, **about))
             if random.random() < (0.0 if day == junked and domain == "big.test" else 0.5):
-                opened = f"{day + timedelta(days=random.randrange(2))} 20:00"
-                events.append(event(v.OPENED, someone, **{**about, "time": opened}))
+                events.append(event(v.OPENED, someone, **about))
             if random.random() < (0.7 if day == sale and message == "tips" else 0.03):
                 about.update(value="20.00", attributed_message=message)
                 events.append(event(v.PLACED_ORDER, someone, **about))
@@ -223,6 +222,18 @@ def test_planted_anomalies_are_found_with_their_causes_and_nothing_else_is(spark
     assert found[sale, "revenue", "high"].message_share > 0.8
 
 
+def test_opens_on_the_day_after_a_large_campaign_are_no_anomalies(spark, account):
+    launch, events = date(2024, 2, 1), []
+    for day in DEFAULTS.period.days:
+        for number in range(600 if day == launch else 20):
+            about = {"person": f"p{number}", "message": f"issue of {day}"}
+            events.append(event(v.RECEIVED, time=f"{day} 22:00", **about))
+            if number % 2:
+                events.append(event(v.OPENED, time=f"{day + timedelta(days=1)} 07:00", **about))
+    flagged = predictions.kpi_anomaly_detection(spark, account(email_events=events))
+    assert rows(flagged, "day", "kpi", "direction") == [(launch, "deliveries", "high")]
+
+
 def test_anomalies_on_odd_rows_are_whole(spark, awkward_dir, empty_dir):
     flagged = rows(predictions.kpi_anomaly_detection(spark, awkward_dir))
     assert flagged and all(None not in row for row in flagged)
