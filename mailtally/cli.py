@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from mailtally.errors import MailtallyError
 from mailtally.functions.dates import GRAINS
@@ -97,13 +97,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     job = JOBS[options.job]
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters}
     if "settings" in parameters:
         # The clock is read before Spark starts, so a run begun just before midnight keeps its day.
-        given["settings"] = _settings(options)
+        try:
+            given["settings"] = _settings(options)
+        except (ValueError, ZoneInfoNotFoundError) as error:
+            parser.error(error.args[0])
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions.dates import time_slot
+from mailtally.operators.shaping import stack
 
 FEW_KEYS = 1_000
 # Keys are counted in this many hash buckets per shuffle task.
@@ -40,7 +41,8 @@ def with_salt(
     ``census`` if given: something cheaper than ``rows`` in which the same keys are hot.
     """
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    tasks = int(adaptive_tasks or spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), BUCKETS_PER_TASK * tasks).alias("key_bucket")
     sizes = dict((rows if census is None else census).groupBy(bucket).count().collect())
     piece = max(sum(sizes.values()) / (2 * tasks), MIN_ROWS_PER_SALT)
@@ -91,10 +93,11 @@ def with_latest_before(
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("offered", ignorenulls=True).over(earlier)
 
-    handed_on = last_of_slice.select(key, "slice", latest(key, by=["slice"]).alias("handed_on"))
+    # What a slice inherits joins it as a row without a time, which sorts before its events.
+    inherited = last_of_slice.select(key, "slice", latest(key, by=["slice"]).alias("offered"))
     return (
-        sliced.withColumn(name, latest(key, "slice", by=order))
-        .join(handed_on.where(F.col("handed_on").isNotNull()), [key, "slice"], "left")
-        .withColumn(name, F.coalesce(name, "handed_on"))
-        .drop("slice", "offered", "handed_on")
+        stack([sliced, inherited.where(F.col("offered").isNotNull())])
+        .withColumn(name, latest(key, "slice", by=order))
+        .where(F.col("event_time").isNotNull())
+        .drop("slice", "offered")
     )

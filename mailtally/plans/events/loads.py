@@ -1,4 +1,4 @@
-"""Take raw events in, and judge what came."""
+"""Take raw events in, and check what came."""
 
 from __future__ import annotations
 

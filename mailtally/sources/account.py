@@ -17,7 +17,9 @@ from mailtally.storage.files import Location
 from mailtally.storage.table import Table
 
 # Caps a micro-batch, so that a stream with a long backlog saves its progress as it goes.
-MAX_BYTES_PER_BATCH = 256 * 2**30
+MAX_BYTES_PER_BATCH = 2**40
+# By default a file stream skips files that are dated a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 class Account:
@@ -53,7 +55,7 @@ class Account:
         if location.exists() and not location.is_folder():
             # A file stream takes a folder or a pattern, so a single file is named as a pattern.
             location = self._folder / f"{{{name}.{file_format}}}"
-        return reader.load(location.path, mode="FAILFAST")
+        return reader.load(location.path, mode="FAILFAST", maxFileAge=MAX_FILE_AGE)
 
     @cached_property
     def events(self) -> DataFrame:

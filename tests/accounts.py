@@ -90,12 +90,12 @@ def report_row(day: str | None, title: str | None, open_rate: float | None, **co
     return {"date": day, "title": title, "open_rate": open_rate, **columns}
 
 
-def add_file(folder: str | Path, table: str, rows: list[dict]) -> None:
+def add_file(folder: str | Path, table: str, rows: list[dict]) -> Path:
     """Land one more file in an input table."""
-    files = Path(folder, f"{table}.parquet")
-    files.mkdir(parents=True, exist_ok=True)
-    data = pa.Table.from_pylist(rows, to_arrow_schema(INPUTS[table]))
-    pq.write_table(data, files / f"part-{next(_ids):08d}.parquet")
+    path = Path(folder, f"{table}.parquet", f"part-{next(_ids):08d}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(INPUTS[table])), path)
+    return path
 
 
 def write_account(folder: Path, **tables: list[dict]) -> str:

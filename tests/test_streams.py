@@ -1,5 +1,6 @@
 """Streams give what one pass over all rows gives, however the rows arrive and the jobs stop."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -101,6 +102,14 @@ def test_an_older_page_changes_no_consent_and_a_bad_one_is_quarantined(spark, ac
     assert rows(quarantined, "reason", "body") == [("malformed", "<html>")]
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, account, target):
+    data_dir = account(email_events=[event(v.OPENED, "p1", "2024-01-05")])
+    refreshes.stream_event_ingest(spark, data_dir, target)
+    restored = add_file(data_dir, "email_events", [event(v.OPENED, "p2", "2024-01-05")])
+    os.utime(restored, (1e9, 1e9))
+    assert rows(refreshes.stream_event_ingest(spark, data_dir, target), "stored_rows") == [(2,)]
+
+
 def test_state_built_for_another_range_is_refused(spark, empty_dir, target):
     refreshes.stream_attributed_revenue(spark, empty_dir, target=target)
     longer = replace(DEFAULTS, period=Period(date(2023, 1, 1), date(2025, 1, 1)))
