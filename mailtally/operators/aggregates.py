@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
 from mailtally.functions.dates import GRAINS, bucket_start, local_day
-from mailtally.functions.numbers import money_total, ratio
-from mailtally.operators.events import has_person, has_time, once, select_events
+from mailtally.functions.numbers import money_total, ratio, total
+from mailtally.operators.events import (
+    has_person,
+    has_time,
+    may_hold_copies,
+    merge_id_words,
+    select_events,
+    with_id_bit,
+)
 from mailtally.operators.shaping import calendar, to_series
 from mailtally.settings import Period
 
@@ -20,15 +27,61 @@ MEASUREMENTS = tuple(MEASUREMENT_COLUMNS)
 _SERIES_NAMES = {"event_count": "count", "unique_count": "unique", "sum_value": "value"}
 
 
-def _measures(measurements: Sequence[str]) -> list[Column]:
+def _bucket(grains: Sequence[str]) -> Column:
+    """The start of the row's ``day`` at the row's ``grain``; the day itself if that is null."""
+    starts = (F.when(F.col("grain") == g, bucket_start(F.col("day"), g)) for g in grains)
+    return F.coalesce(*starts, "day")
+
+
+def _distinct_parts(
+    events: DataFrame, keys: Sequence[str], grains: Sequence[str], measurements: Sequence[str]
+) -> DataFrame:
+    """Rows of distinct ``events`` of one ``value``, and rows of one person at one ``grain``.
+
+    Each event is turned into both kinds, the first with a null grain. One large shuffle then merges
+    the copies of events, as bitmap words, and the repeats of people. It is keyed by id or person,
+    so a group that holds much of the log is spread over all tasks.
+    """
+    kinds = list(grains) if v.UNIQUE in measurements else []
+    if set(measurements) != {v.UNIQUE}:
+        kinds.append(None)
+    is_event, needs_ids = F.col("grain").isNull(), may_hold_copies(events)
+    kept_if = {
+        "profile_id": ~is_event,
+        "id_word": is_event & needs_ids,
+        "id_bits": is_event & needs_ids,
+        "value": is_event & (v.SUM_VALUE in measurements),
+    }
+    parts = (
+        with_id_bit(events)
+        .withColumn("grain", F.explode(F.lit(kinds).cast("array<string>")))
+        .withColumn("day", _bucket(grains))
+        .withColumns({name: F.when(kept, F.col(name)) for name, kept in kept_if.items()})
+    )
+    group = [*keys, "grain", "day", "profile_id", "value"]
+    if needs_ids:
+        return merge_id_words(parts, group).withColumn("events", F.bit_count("id_bits"))
+    return parts.groupBy(*group).agg(F.count_if(is_event).alias("events"))
+
+
+def _measure(
+    events: DataFrame, keys: Sequence[str], grains: Sequence[str], measurements: Sequence[str]
+) -> DataFrame:
+    """Measure events that have a ``day`` per ``keys``, ``grain`` and ``bucket``."""
     if not measurements or set(measurements) - set(MEASUREMENTS):
         raise ValueError(f"measurements must be some of {MEASUREMENTS}, got {measurements!r}")
     measures = {
-        v.COUNT: F.count("*"),
-        v.UNIQUE: F.count_distinct("profile_id"),
-        v.SUM_VALUE: money_total("value"),
+        v.COUNT: total("events"),
+        v.UNIQUE: F.count("profile_id"),
+        v.SUM_VALUE: money_total("value * events"),
     }
-    return [measures[name].alias(MEASUREMENT_COLUMNS[name]) for name in measurements]
+    own_or_every_grain = F.nvl2("grain", F.array("grain"), F.lit(list(grains)))
+    return (
+        _distinct_parts(events, keys, grains, measurements)
+        .withColumn("grain", F.explode(own_or_every_grain))
+        .groupBy(*keys, "grain", _bucket(grains).alias("bucket"))
+        .agg(*(measures[name].alias(MEASUREMENT_COLUMNS[name]) for name in measurements))
+    )
 
 
 def metric_aggregate(
@@ -44,8 +97,7 @@ def metric_aggregate(
 ) -> DataFrame:
     """Measure events per ``metric_id``, the dimensions ``by`` and time bucket.
 
-    People are counted exactly, and anew in each row. Every large shuffle has the event or the
-    person in its key, so a group that holds much of the log does not end up in one task.
+    Copies of an event count once. People are counted exactly, and anew in each row.
 
     Args:
         measurements: Any of ``count``, ``unique`` and ``sum_value``.
@@ -61,27 +113,14 @@ def metric_aggregate(
     if where is not None:
         rows = rows.where(where)
     day = local_day("event_time", zone or (period.zone if period else "UTC"))
-    rows = rows.withColumn(grain, bucket_start(day, grain))
-    keys = ["metric_id", *by, grain]
-    if set(measurements) != {v.UNIQUE}:
-        inputs = {v.UNIQUE: "profile_id", v.SUM_VALUE: "value"}
-        rows = once(rows, *keys, *(inputs[name] for name in measurements if name in inputs))
-    return rows.groupBy(*keys).agg(*_measures(measurements))
+    measured = _measure(rows.withColumn("day", day), ["metric_id", *by], [grain], measurements)
+    return measured.drop("grain").withColumnRenamed("bucket", grain)
 
 
 def calendar_aggregate(events: DataFrame, zone: str, grains: Sequence[str] = GRAINS) -> DataFrame:
     """All measurements per metric, ``grain`` and ``bucket`` of ``zone``, from one scan."""
-    buckets = (
-        F.struct(F.lit(grain).alias("grain"), bucket_start(F.col("day"), grain).alias("bucket"))
-        for grain in grains
-    )
-    day = local_day("event_time", zone).alias("day")
-    return (
-        once(events.where(has_time()), "metric_id", day, "profile_id", "value")
-        .select("metric_id", F.inline(F.array(*buckets)), "profile_id", "value")
-        .groupBy("metric_id", "grain", "bucket")
-        .agg(*_measures(MEASUREMENTS))
-    )
+    dated = events.where(has_time()).withColumn("day", local_day("event_time", zone))
+    return _measure(dated, ["metric_id"], sorted(set(grains)), MEASUREMENTS)
 
 
 def as_series(aggregate: DataFrame, period: Period, grain: str = "month") -> DataFrame:

@@ -52,10 +52,14 @@ def named_events(
 
 
 def free_of_copies(events: DataFrame) -> DataFrame:
-    """Mark events that are known to hold no copies, which spares ``once`` its shuffle."""
+    """Mark events that are known to hold no copies, which spares shuffling them by id."""
     return events.withMetadata("event_id", {_NO_COPIES: True})
 
 
+def may_hold_copies(events: DataFrame) -> bool:
+    return not events.schema["event_id"].metadata.get(_NO_COPIES)
+
+
 def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per event, with ``event_id`` and ``columns``.
 
@@ -63,7 +67,7 @@ def once(events: DataFrame, *columns: Column | str) -> DataFrame:
     and each task drops its own before the shuffle.
     """
     narrow = events.select("event_id", *columns)
-    return narrow if narrow.schema["event_id"].metadata.get(_NO_COPIES) else narrow.distinct()
+    return narrow.distinct() if may_hold_copies(narrow) else narrow
 
 
 def with_id_bit(events: DataFrame) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.dates import bucket_start, local_day
 from mailtally.operators.catalog import MetricCatalog
-from mailtally.operators.events import has_person, once, select_events
+from mailtally.operators.events import (
+    has_person,
+    id_count,
+    merge_id_words,
+    once,
+    select_events,
+    with_id_bit,
+)
 from mailtally.operators.funnel import open_delays
 from mailtally.operators.revenue import orders
 from mailtally.operators.shaping import calendar, fill_gaps
@@ -21,8 +28,8 @@ from mailtally.settings import Period
 PEOPLE_PRECISION = 14
 # The size of a KLL sketch whose quantiles are off by about 0.15% of the ranks at most.
 QUANTILE_SKETCH_SIZE = 2_000
-# The tasks' frequent-item sketches are merged in this many groups before the final merge.
-MERGE_GROUPS = 64
+PROFILE_BUCKETS = 2**16
+EVENT_COUNT_ERROR = 0.04
 
 CENT = Decimal("0.01")
 
@@ -103,28 +110,21 @@ def open_delay_quantiles(events: DataFrame, catalog: MetricCatalog, period: Peri
 def heavy_profiles(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The profiles that hold at least one in ``one_in`` of the events that have a profile.
 
-    A frequent-items sketch never counts too few, and at this size it counts at most a quarter of
-    that share too many. So no such profile is missed, and none with half the share is listed.
+    Rows are counted in a fixed number of hash buckets of profiles. That can only overstate a
+    profile, so only the few heavy buckets' events are shuffled and counted exactly. The number of
+    all events is estimated to within a few percent, and the bar is set at three quarters of the
+    share: no profile with the whole share is missed, and none with half of it is listed.
     """
-    tracked, listed = F.lit(12 * one_in), F.lit(2 * one_in)
-    # Grouping by a constant gives no row for no events, where a global merge would fail.
-    merged = (
-        once(events.where(has_person()), "profile_id")
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("events"),
-            F.call_function("approx_top_k_accumulate", "profile_id", tracked).alias("sketch"),
-        )
-        .groupBy(F.lit(True))
-        .agg(
-            F.sum("events").alias("events"),
-            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-        )
+    known = events.where(has_person()).withColumn(
+        "bucket", F.pmod(F.xxhash64("profile_id"), PROFILE_BUCKETS)
     )
-    top = F.call_function("approx_top_k_estimate", "sketch", listed)
+    (all_events,) = known.agg(F.approx_count_distinct("event_id", EVENT_COUNT_ERROR)).first()
+    bar = 0.75 * all_events / one_in
+    heavy_buckets = known.groupBy("bucket").count().where(F.col("count") >= bar)
+    candidates = known.join(F.broadcast(heavy_buckets), "bucket", "left_semi")
     return (
-        merged.select("events", F.inline(top).alias("profile_id", "event_estimate"))
-        .where(F.col("event_estimate") * one_in >= F.col("events"))
-        .drop("events")
+        merge_id_words(with_id_bit(candidates), ["profile_id"])
+        .groupBy("profile_id")
+        .agg(id_count().alias("event_estimate"))
+        .where(F.col("event_estimate") >= bar)
     )

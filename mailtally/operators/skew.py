@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from datetime import timedelta
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from mailtally.functions.dates import time_slot
 from mailtally.operators.shaping import stack
 
+log = logging.getLogger(__name__)
+
 FEW_KEYS = 1_000
 # Keys are counted in this many hash buckets per shuffle task.
 BUCKETS_PER_TASK = 16
@@ -50,6 +53,7 @@ def with_salt(
     if not hot:
         return rows, lookup, list(keys)
 
+    log.info("salting %d hot buckets of %s into %d pieces", len(hot), keys, sum(hot.values()))
     pieces = spark.createDataFrame(pa.table({"key_bucket": list(hot), "salts": list(hot.values())}))
     salts = F.coalesce("salts", F.lit(1))
 
@@ -58,7 +62,8 @@ def with_salt(
         return marked.select(*side.columns, salt.alias("salt"))
 
     # The partition number parts even identical rows, and it is the same when a task runs again.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, F.pmod(scatter, salts)), salted(lookup, every_salt), [*keys, "salt"]
 

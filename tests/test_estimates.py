@@ -135,7 +135,7 @@ def test_heavy_profiles(spark, data_dir):
     assert_heavy_profiles_found(spark, data_dir)
 
 
-def test_heavy_profiles_among_more_people_than_the_sketch_holds(spark, account):
+def test_heavy_profiles_at_the_bar_among_more_people_than_buckets(spark, account):
     people = [f"p{n}" for n in range(99_751)] + ["scanner"] * 100 + ["shared"] * 100 + ["keen"] * 49
     events = [event(v.OPENED, people[n * 7919 % len(people)], None) for n in range(len(people))]
     assert_heavy_profiles_found(spark, account(email_events=events + events[:1] * 500))

@@ -48,6 +48,11 @@ def test_reports_can_read_the_cleaned_log(spark, awkward_dir, from_log, job):
     assert_same(JOBS[job](spark, awkward_dir, from_log), run_sql(definition(job), awkward_dir))
 
 
+def test_the_cleaned_log_gives_the_series_of_every_listed_metric(spark, awkward_dir, from_log):
+    listed = f"FROM ({definition('metric_series')}) SEMI JOIN metric_catalog USING (metric_id)"
+    assert_same(JOBS["metric_series"](spark, awkward_dir, from_log), run_sql(listed, awkward_dir))
+
+
 def test_the_cleaned_log_is_pruned_by_day_and_not_searched_for_copies(spark, awkward_dir, from_log):
     plan = physical_plan(JOBS["flow_orders_monthly"](spark, awkward_dir, from_log))
     assert "PartitionFilters: [isnotnull(event_date" in plan

@@ -79,13 +79,19 @@ def test_a_hot_key_is_spread_and_little_else_is_repeated(spark):
         "profile_engagement",
         "sends_after_unsubscribe",
         "segment_membership_changes",
+        "page_chain_walk",
+        "stream_unopened_deliveries",
+        "approx_open_delay_quantiles",
+        "kpi_anomaly_detection",
     ],
 )
-def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, job):
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, caplog, job):
+    unsalted = JOBS[job](spark, awkward_dir).toArrow()
     monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
-    result = JOBS[job](spark, awkward_dir)
-    assert "salt#" in physical_plan(result)
-    assert_same(result, run_sql(definition(job), awkward_dir))
+    monkeypatch.setattr(skew, "BUCKETS_PER_TASK", 1)
+    with caplog.at_level("INFO", skew.log.name):
+        assert_same(JOBS[job](spark, awkward_dir), unsalted)
+    assert "salting" in caplog.text
 
 
 def test_neighbouring_event_ids_share_a_shuffled_row(spark):
