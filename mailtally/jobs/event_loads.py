@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.dates import local_month
 from mailtally.functions.numbers import money_total
+from mailtally.operators.aggregates import MEASUREMENTS, distinct_parts
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.event_quality import split_for_log
-from mailtally.operators.events import once, select_events
+from mailtally.operators.events import select_events
 from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
 from mailtally.settings import Period
 from mailtally.storage.table import Table
@@ -59,7 +60,7 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
     """
     parts = aggregate.side_table(
         "parts",
-        f"{_GROUP_SCHEMA}, profile_id string, events bigint, value decimal(28,2), load date",
+        f"{_GROUP_SCHEMA}, profile_id string, events bigint, value decimal(18,2), load date",
         partition_by="load",
         sort_by=["month"],
         rebalance=False,
@@ -68,12 +69,11 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
     recorded_at = F.col("recorded_at")
     arrived = events.where((recorded_at >= recording.starts_at) & (recorded_at < recording.ends_at))
     month = local_month("event_time", period.zone)
-    dated = select_events(arrived, period).withColumn("month", month)
+    dated = select_events(arrived, period).withColumn("day", month)
     touched = Observation()
     parts.replace(
-        once(dated, *_GROUP, "profile_id", "value")
-        .groupBy(*_GROUP, "profile_id")
-        .agg(F.count("*").alias("events"), F.sum("value").alias("value"), F.lit(load).alias("load"))
+        distinct_parts(dated, ["metric_id", "flow"], ["month"], MEASUREMENTS)
+        .withColumns({"month": F.col("day"), "load": F.lit(load)})
         .observe(touched, F.collect_set("month").alias("months")),
         [load],
     )
@@ -86,7 +86,7 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
         .agg(
             F.sum("events").alias("event_count"),
             F.count_distinct("profile_id").alias("unique_count"),
-            money_total("value").alias("sum_value"),
+            money_total("value * events").alias("sum_value"),
             F.max("load").alias("last_load"),
         )
     )

@@ -77,8 +77,10 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     def summed(when: str, column: str) -> Column:
         return (money_total if column in ("spend", "paid") else total)(column, when)
 
+    # A person has one row per horizon, and these move before the cuts multiply them.
     return checkpointed(
-        per_horizon.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
+        per_horizon.repartition("profile_id")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
         .where(f"{before} or {following}")
         .groupBy("profile_id", "cut")
         .agg(

@@ -33,14 +33,15 @@ def _bucket(grains: Sequence[str]) -> Column:
     return F.coalesce(*starts, "day")
 
 
-def _distinct_parts(
+def distinct_parts(
     events: DataFrame, keys: Sequence[str], grains: Sequence[str], measurements: Sequence[str]
 ) -> DataFrame:
-    """Rows of distinct ``events`` of one ``value``, and rows of one person at one ``grain``.
+    """Reduce events that have a ``day`` to rows that simply add up to the measurements.
 
-    Each event is turned into both kinds, the first with a null grain. One large shuffle then merges
-    the copies of events, as bitmap words, and the repeats of people. It is keyed by id or person,
-    so a group that holds much of the log is spread over all tasks.
+    A row with a null ``grain`` stands for a number of distinct ``events`` of one ``value``. Any
+    other row stands for one person in the bucket of that grain that starts on ``day``. One large
+    shuffle merges both the copies of events, as bitmap words, and the repeats of people. It is
+    keyed by id or person, so a group that holds much of the log is spread over all tasks.
     """
     kinds = list(grains) if v.UNIQUE in measurements else []
     if set(measurements) != {v.UNIQUE}:
@@ -77,7 +78,7 @@ def _measure(
     }
     own_or_every_grain = F.nvl2("grain", F.array("grain"), F.lit(list(grains)))
     return (
-        _distinct_parts(events, keys, grains, measurements)
+        distinct_parts(events, keys, grains, measurements)
         .withColumn("grain", F.explode(own_or_every_grain))
         .groupBy(*keys, "grain", _bucket(grains).alias("bucket"))
         .agg(*(measures[name].alias(MEASUREMENT_COLUMNS[name]) for name in measurements))

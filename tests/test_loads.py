@@ -78,7 +78,7 @@ def test_a_late_load_corrects_only_the_months_that_it_touches(spark, account, ta
 
     loads.monthly_aggregate_late_merge(spark, data_dir, target=target, loads=[JANUARY, FEBRUARY])
     before = february_files()
-    late_and_again = [MARCH, JANUARY]
+    late_and_again = [MARCH, JANUARY, date(2024, 9, 1)]
     stored = loads.monthly_aggregate_late_merge(spark, data_dir, DEFAULTS, target, late_and_again)
     assert rows(stored) == [
         ("M09", "", JANUARY, 2, 1, Decimal("5.00"), MARCH),
