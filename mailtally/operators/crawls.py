@@ -59,8 +59,10 @@ def _double(chain: DataFrame, stride: int) -> DataFrame:
         .groupBy("crawl_id", F.col("ahead").alias("page_link"))
         .agg((F.min("page_no") + stride).alias("reached_as"))
     )
+    # A page with nothing ahead looks itself up, or else all such pages would meet in one task.
     return (
-        chain.join(onward, ["crawl_id", "ahead"], "left")
+        chain.withColumn("ahead", F.coalesce("ahead", "page_link"))
+        .join(onward, ["crawl_id", "ahead"], "left")
         .join(reached, _PAGE, "left")
         .withColumns({"ahead": F.col("twice"), "page_no": F.coalesce("page_no", "reached_as")})
         .select(*chain.columns)

@@ -1,4 +1,4 @@
-"""A Spark session tuned for these jobs. They give the same results in any other session."""
+"""A Spark session tuned for these jobs. They also run in a session of your own."""
 
 from __future__ import annotations
 

@@ -20,9 +20,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="mailtally-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="mailtally-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -31,10 +30,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage, by writing them to the scratch folder.
+
+    Unlike ``DataFrame.checkpoint``, this also tells the planner their true size. In a loop of
+    joins, estimated sizes would otherwise be multiplied until planning takes longer than the work.
+    """
+    return _written(rows, scratch_path(rows.sparkSession, "checkpoint"))
 
 
 @contextmanager
@@ -45,8 +52,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     stage = Location(spark, scratch_path(spark, "stage"))
-    rows.write.parquet(stage.path)
-    yield spark.read.schema(rows.schema).parquet(stage.path)
+    yield _written(rows, stage.path)
     stage.file_system.delete(stage.hadoop_path, True)
 
 

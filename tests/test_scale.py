@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
-from mailtally.operators import counters, segments, skew
+from mailtally.operators import counters, crawls, segments, skew
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import merge_id_words, with_id_bit
 from mailtally.plans.definitions import definition
@@ -94,6 +94,18 @@ def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, caplog, job)
     assert "salting" in caplog.text
 
 
+def test_a_very_long_crawl_is_walked_in_few_passes(spark):
+    length = 70_000
+    pages = spark.range(length).selectExpr(
+        "-id as response_id",
+        "1L as crawl_id",
+        "string(nullif(id, 0)) as page_link",
+        f"string(nullif(id + 1, {length})) as next_link",
+    )
+    in_place = crawls.walk_chains(pages).where("crawl_complete and page_no = 1 - response_id")
+    assert in_place.count() == length
+
+
 def test_neighbouring_event_ids_share_a_shuffled_row(spark):
     events = spark.range(12_800).select((F.col("id") % 6_400).alias("event_id"))
     assert merge_id_words(with_id_bit(events), []).count() == 100
