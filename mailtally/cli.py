@@ -24,6 +24,7 @@ _JOB_OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
     "target": {"required": True, "help": "the folder of the stored table"},
     "table": {"required": True, "help": "the folder of a stored table"},
+    "view": {"required": True, "help": "the view's name, such as marts.daily_report"},
     "report": {"help": "a stored report table to read instead of report_history"},
     "run_days": {**_DAY, "nargs": "+", "help": "the nightly runs to load (default: all)"},
     "first_day": {**_DAY, "help": "the first night to rebuild (default: the range's start)"},

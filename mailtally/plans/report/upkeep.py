@@ -40,6 +40,21 @@ def report_schema_reconcile(spark: SparkSession, target: str) -> DataFrame:
     return table.read()
 
 
+def report_view(spark: SparkSession, target: str, view: str) -> DataFrame:
+    """Point a view in the SQL catalog at the report table's current rows, for dashboards.
+
+    Run it after each load. A view moves in one step, so its readers see the old rows or the new.
+    """
+    (folder,) = Table.open(spark, target).paths()
+    name = ".".join(map(_quoted, view.split(".")))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
+    return spark.table(name)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _stored_rows(spark: SparkSession, data_dir: str, report: str | None) -> DataFrame:
     """The rows of the report table at the path ``report``, or else the account's past reports."""
     if report is None:

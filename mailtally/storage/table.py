@@ -110,13 +110,15 @@ class Table:
         """What the writers recorded along with their rows, such as the last batch applied."""
         return self._current.notes
 
+    def paths(self, days: Days | None = None) -> list[str]:
+        """The Parquet folders that hold all rows, or those of some partitions."""
+        return [f"{self._data.path}/{f}" for f in self._within(self._current.folders, days)]
+
     def read(self, days: Days | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        folders = self._within(self._current.folders, days)
-        if not folders:
+        if not (paths := self.paths(days)):
             return self.spark.range(0).drop("id").to(self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
-        paths = (f"{self._data.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
@@ -131,14 +133,14 @@ class Table:
         replaced = set(self._within(self._current.folders, days))
         self._commit([f for f in self._current.folders if f not in replaced] + written, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(self._current.folders + self._write(rows), notes)
+    def append(self, rows: DataFrame) -> None:
+        self._commit(self._current.folders + self._write(rows), {})
 
-    def merge(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update or insert ``rows`` by key, rewriting only the partitions that they touch."""
         days = self._days_to_compare(rows)
         kept = self.read(days).join(rows, list(keys), "left_anti")
-        self.replace(kept.unionByName(rows), days, **notes)
+        self.replace(kept.unionByName(rows), days)
 
     def lacking(self, rows: DataFrame, key: str) -> DataFrame:
         """One copy of each row whose key is not stored yet. Copies must share a partition."""

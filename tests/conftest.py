@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with summer time that no job names, so any reliance on the session's shows.
             "spark.sql.session.timeZone": "America/New_York",
         },

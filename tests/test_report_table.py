@@ -14,7 +14,7 @@ from mailtally.jobs.report_table import (
     report_table,
 )
 from mailtally.plans.report.nightly import daily_report_load
-from mailtally.plans.report.upkeep import report_history_audit, report_upsert
+from mailtally.plans.report.upkeep import report_history_audit, report_upsert, report_view
 from mailtally.schemas import REPORT
 from mailtally.storage.table import Table
 from tests.accounts import report_row
@@ -100,6 +100,13 @@ def test_corrections_apply_in_order_and_refusals_are_recorded(spark, account, ta
     assert rows(report_history_audit(spark, data_dir, target)) == [(DAY, VIEWED, "missing", 0, 0)]
 
 
+def test_a_view_shows_the_current_rows_to_sql(spark, target, frame):
+    for open_rate in (1.0, 2.0):
+        merge_batch(report_table(spark, target), frame((DAY, ACTIVE, open_rate)))
+        report_view(spark, target, "default.daily_report")
+        assert rows(spark.sql("SELECT open_rate FROM daily_report")) == [(open_rate,)]
+
+
 def test_a_stopped_rewrite_loses_no_rows(spark, target, frame, stored):
     report_table(spark, target).replace(frame((DAY, ACTIVE, 1), (DAY, ACTIVE, 1)))
     with stop_before_commit():
