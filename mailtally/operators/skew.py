@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from datetime import timedelta
 from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtally.functions.dates import time_slot
 from mailtally.operators.shaping import stack
+from mailtally.storage.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +21,6 @@ FEW_KEYS = 1_000
 BUCKETS_PER_TASK = 16
 # Rows that fit a task with ease are not worth splitting.
 MIN_ROWS_PER_SALT = 20_000
-SLICE = timedelta(minutes=5)
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, few: int = FEW_KEYS) -> DataFrame:
@@ -81,15 +79,25 @@ def salted_join(
 
 
 def with_latest_before(
-    events: DataFrame, key: str, ties: Sequence[str], value: Column, name: str
+    events: DataFrame,
+    key: str,
+    ties: Sequence[str],
+    value: Column,
+    name: str,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the last non-null ``value`` among the key's earlier events.
 
-    Events are ordered by ``event_time`` and then by ``ties``. No task sorts a key's whole history:
-    it is cut into slices of a few minutes, and only one row per slice is handed on in time order.
+    Events are ordered by ``event_time`` and then by ``ties``, which must tell them all apart. No
+    task sorts a busy key's whole history. The order of all events is cut into ``slices`` of even
+    size, by default as many as Spark sees fit, and one row per key and slice is handed on.
     """
     order = ["event_time", *ties]
-    sliced = events.withColumns({"slice": time_slot("event_time", SLICE), "offered": value})
+    ranges = [key, *order] if slices is None else [slices, key, *order]
+    # The cuts differ from one evaluation to the next, so they are written down first.
+    sliced = checkpointed(
+        events.repartitionByRange(*ranges).withColumn("slice", F.spark_partition_id())
+    ).withColumn("offered", value)
     place = F.when(F.col("offered").isNotNull(), F.struct(*order))
     last_of_slice = sliced.groupBy(key, "slice").agg(F.max_by("offered", place).alias("offered"))
 

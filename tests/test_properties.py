@@ -84,8 +84,9 @@ def test_the_latest_value_is_handed_on_across_slices(spark, touches):
             latest[who] = index
 
     offered = F.when(F.col("flagged"), F.col("event_id"))
-    found = with_latest_before(events_of(spark, touches), "profile_id", ["event_id"], offered, "it")
-    assert dict(rows(found, "event_id", "it")) == expected
+    events = events_of(spark, touches)
+    found = with_latest_before(events, "profile_id", ["event_id"], offered, "latest", slices=7)
+    assert dict(rows(found, "event_id", "latest")) == expected
 
 
 @few_examples
