@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.errors import StorageError
 from mailtally.functions.dates import local_month
 from mailtally.functions.numbers import money_total
 from mailtally.operators.aggregates import MEASUREMENTS, distinct_parts
@@ -14,7 +15,7 @@ from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.event_quality import split_for_log
 from mailtally.operators.events import select_events
 from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
-from mailtally.settings import Period
+from mailtally.settings import Period, start_of
 from mailtally.storage.table import Table
 
 _GROUP = ["metric_id", "flow", "month"]
@@ -33,11 +34,14 @@ def rejected_events_of(event_log: Table) -> Table:
     return event_log.side_table("quarantine", extended(EVENTS, reason=TEXT))
 
 
-def load_event_log(event_log: Table, events: DataFrame, catalog: MetricCatalog) -> None:
-    """Add the events that the log, or its quarantine, does not hold yet."""
-    tables = (event_log, rejected_events_of(event_log))
-    for table, rows in zip(tables, split_for_log(events, catalog)):
-        table.append(table.lacking(rows, "event_id"))
+def load_event_log(
+    event_log: Table, events: DataFrame, catalog: MetricCatalog, since: date | None = None
+) -> None:
+    """Add the events, recorded ``since`` a UTC day, that the log or its quarantine lacks."""
+    recent = F.col("recorded_at") >= start_of(since, "UTC") if since else F.lit(True)
+    fit, unfit = split_for_log(events, catalog)
+    for table, rows in ((event_log, fit), (rejected_events_of(event_log), unfit)):
+        table.append(table.lacking(rows, "event_id", among=recent))
 
 
 def monthly_aggregate_table(spark: SparkSession, path: str) -> Table:
@@ -65,6 +69,8 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
         sort_by=["month"],
         rebalance=False,
     )
+    if (earlier := parts.notes.get("period", str(period))) != str(period):
+        raise StorageError(f"{aggregate.folder.path} was built for {earlier}, not for {period}")
     recording = Period(load, (load + timedelta(days=31)).replace(day=1))
     recorded_at = F.col("recorded_at")
     arrived = events.where((recorded_at >= recording.starts_at) & (recorded_at < recording.ends_at))
@@ -76,6 +82,7 @@ def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period:
         .withColumns({"month": F.col("day"), "load": F.lit(load)})
         .observe(touched, F.collect_set("month").alias("months")),
         [load],
+        period=str(period),
     )
 
     months = touched.get["months"]

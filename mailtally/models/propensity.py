@@ -26,6 +26,7 @@ TRAINING_CUTS = 2
 RIDGE_OUTCOMES = 5.0
 # A person's usual order value starts out as if they had placed this many average orders.
 PRIOR_ORDERS = 3
+# A mean order beyond this multiple of the typical one is not believed.
 FREAK_MULTIPLE = 20
 # Weights are cut to this many decimals, so that the order of additions cannot show in a score.
 WEIGHT_DECIMALS = 6
@@ -50,7 +51,8 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     """One row per person and ``cut`` before which they have events; ``ahead`` starts at cut 0.
 
     It holds their activity up to the cut, that of the last horizon before it (``recent_``) and that
-    of the horizon after it (``next_``).
+    of the horizon after it (``next_``). An event's ``age`` is the number of whole horizons between
+    it and cut 0, and -1 within ``ahead``.
     """
     kinds = [*ACTIVITIES, OTHER]
     kind = F.coalesce(
@@ -93,8 +95,9 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     )
 
 
-def _features() -> list[Column]:
-    counts = [*ACTIVITIES, OTHER, *(f"recent_{name}" for name in RECENT)]
+def _features(snapshots: DataFrame) -> list[Column]:
+    wanted = [*ACTIVITIES, OTHER, *(f"recent_{name}" for name in RECENT)]
+    counts = [name for name in wanted if name in snapshots.columns]
     opens_per_delivery = (F.col("opens") + 0.5) / (F.col("deliveries") + 1)
     return [*(F.log1p(name) for name in counts), F.log(opens_per_delivery)]
 
@@ -110,7 +113,7 @@ def _linear_predictor(family: str, training: DataFrame, label: Column, evidence:
     With so few features, Newton's method needs only a handful of passes over the examples.
     ``evidence`` is the number of times that the outcome was seen, which the penalty is set against.
     """
-    features = _features()
+    features = _features(training)
     labelled = training.select(
         label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
     )
@@ -145,7 +148,7 @@ def purchase_propensity(snapshots: DataFrame) -> DataFrame:
 def unsubscribe_risk(snapshots: DataFrame) -> DataFrame:
     """The chance that a recipient who has never left the list leaves it, and whether they did."""
     at_risk = snapshots.where((F.col("deliveries") > 0) & (F.col("departures") == 0))
-    return _scored(at_risk, F.col("next_departures") > 0, "unsubscribed")
+    return _scored(at_risk.drop("departures"), F.col("next_departures") > 0, "unsubscribed")
 
 
 def _learn_orders(training: DataFrame) -> Column:

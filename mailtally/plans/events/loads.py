@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailtally.jobs import event_loads
 from mailtally.operators import event_quality
-from mailtally.settings import DEFAULTS, Settings, start_of
+from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
 
@@ -26,11 +25,8 @@ def event_log_load(
     A nightly load passes ``recorded_since``, a UTC day, to skip what earlier loads took in.
     """
     account = Account(spark, data_dir)
-    events = account.events
-    if recorded_since:
-        events = events.where(F.col("recorded_at") >= start_of(recorded_since, "UTC"))
     event_log = event_loads.event_log_table(spark, target or scratch_path(spark, "event-log"))
-    event_loads.load_event_log(event_log, events, account.catalog)
+    event_loads.load_event_log(event_log, account.events, account.catalog, recorded_since)
     return event_log.read()
 
 

@@ -24,6 +24,9 @@ class Period:
         if self.start >= self.end:
             raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start} up to {self.end} ({self.zone})"
+
     @property
     def starts_at(self) -> datetime:
         return start_of(self.start, self.zone)

@@ -20,7 +20,7 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailtally.errors import StorageError
@@ -142,9 +142,13 @@ class Table:
         kept = self.read(days).join(rows, list(keys), "left_anti")
         self.replace(kept.unionByName(rows), days)
 
-    def lacking(self, rows: DataFrame, key: str) -> DataFrame:
-        """One copy of each row whose key is not stored yet. Copies must share a partition."""
-        stored = self.read(self._days_to_compare(rows))
+    def lacking(self, rows: DataFrame, key: str, among: Column | str = "true") -> DataFrame:
+        """One copy of each row that meets ``among`` and whose key is not stored yet.
+
+        Copies are alike, so only stored rows that share their partition and condition are read.
+        """
+        rows = rows.where(among)
+        stored = self.read(self._days_to_compare(rows)).where(among)
         return rows.dropDuplicates([key]).join(stored, key, "left_anti")
 
     def unused_folders(self) -> list[str]:

@@ -48,15 +48,25 @@ def _weeks_to_rewrite(sessions: Table, fresh: DataFrame) -> set[date]:
 
 
 def track_sessions(sessions: Table, events: DataFrame, catalog: MetricCatalog) -> None:
-    """Join each batch's unseen events with the stored sessions around them."""
-    seen = sessions.side_table("seen", "event_id bigint, week date", partition_by="week")
+    """Join each batch's unseen events with the stored sessions around them.
+
+    The ids seen so far are kept by the week of their recording, so a batch checks its own week's
+    ids and not those of all the weeks that its late events belong to.
+    """
+    seen = sessions.side_table("seen", "event_id bigint, recorded date", partition_by="recorded")
     activity = (
         named_events(events, catalog, SITE_METRICS)
         .where(has_person() & has_time())
         .select(
-            "event_id", "profile_id", "event_time", "metric_name", "attributed_message", "value"
+            "event_id",
+            "profile_id",
+            "event_time",
+            "metric_name",
+            "attributed_message",
+            "value",
+            local_week("event_time").alias("week"),
+            local_week("recorded_at").alias("recorded"),
         )
-        .withColumn("week", local_week("event_time"))
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -14,7 +14,7 @@ from mailtally.plans.audience import people
 from mailtally.plans.definitions import definition
 from mailtally.plans.events import loads
 from mailtally.plans.registry import JOBS
-from mailtally.settings import DEFAULTS
+from mailtally.settings import DEFAULTS, Period
 from tests.accounts import add_file, event, page, person, response, utc
 from tests.comparing import assert_same, physical_plan, rows, run_sql
 from tests.faults import stop_before_commit
@@ -86,6 +86,10 @@ def test_a_late_load_corrects_only_the_months_that_it_touches(spark, account, ta
     ]
     assert february_files() == before
 
+    shorter = replace(DEFAULTS, period=Period(JANUARY, FEBRUARY))
+    with pytest.raises(StorageError, match="was built for"):
+        loads.monthly_aggregate_late_merge(spark, data_dir, shorter, target)
+
 
 def test_the_consent_history_grows_run_by_run(spark, account, target):
     states = {1: v.SUBSCRIBED, 2: v.SUBSCRIBED, 3: v.UNSUBSCRIBED, 4: None}
