@@ -45,6 +45,7 @@ def load_event_log(
 
 
 def monthly_aggregate_table(spark: SparkSession, path: str) -> Table:
+    """The aggregate per metric, flow and month, laid out so that months can be replaced singly."""
     measures = "event_count bigint, unique_count bigint, sum_value decimal(28,2), last_load date"
     return Table(spark, path, f"{_GROUP_SCHEMA}, {measures}", "month", rebalance=False)
 

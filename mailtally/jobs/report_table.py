@@ -29,6 +29,7 @@ class SchemaState(Enum):
 
 
 def report_table(spark: SparkSession, path: str) -> Table:
+    """The report table at ``path``, whether or not it exists yet."""
     return Table(spark, path, REPORT)
 
 

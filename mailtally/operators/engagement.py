@@ -31,6 +31,7 @@ def own_message() -> Column:
 
 
 def order_value() -> Column:
+    """The ``value`` of orders only; other events, such as checkouts, have one too."""
     return F.when(is_metric(v.PLACED_ORDER), F.col("value")).alias("value")
 
 

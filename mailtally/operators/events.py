@@ -17,6 +17,7 @@ _NO_COPIES = "mailtally.no_copies"
 
 
 def is_metric(*names: str) -> Column:
+    """Whether the event's metric has one of these names."""
     return F.col("metric_name").isin(*names)
 
 
@@ -26,10 +27,12 @@ def is_attributed() -> Column:
 
 
 def has_person() -> Column:
+    """Whether it is known whose event this is."""
     return F.col("profile_id").isNotNull()
 
 
 def has_time() -> Column:
+    """Whether it is known when the event happened."""
     return F.col("event_time").isNotNull()
 
 
@@ -57,6 +60,7 @@ def free_of_copies(events: DataFrame) -> DataFrame:
 
 
 def may_hold_copies(events: DataFrame) -> bool:
+    """Whether the events lack the mark of ``free_of_copies``."""
     return not events.schema["event_id"].metadata.get(_NO_COPIES)
 
 

@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
     return name in _FILES
 
 

@@ -53,6 +53,7 @@ QUARANTINE = record(
 
 
 def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that are fine."""
     return checked.where(F.col("reason").isNull()).drop("reason", "body")
 
 

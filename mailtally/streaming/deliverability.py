@@ -27,6 +27,7 @@ _SEEN_SCHEMA = "week date, hour_start timestamp, metric_name string, id_word big
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
+    """Each UTC hour's outcomes and alert, laid out by week."""
     return Table(spark, path, _SCHEMA, "week")
 
 

@@ -19,6 +19,7 @@ _OPEN_SCHEMA = "profile_id string, message string, event_time timestamp, week da
 
 
 def unopened_table(spark: SparkSession, path: str) -> Table:
+    """The unopened deliveries, laid out by week."""
     return Table(spark, path, f"event_id bigint, {_OPEN_SCHEMA}", "week")
 
 

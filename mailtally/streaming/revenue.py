@@ -22,6 +22,7 @@ _SCHEMA = (
 
 
 def revenue_table(spark: SparkSession, path: str) -> Table:
+    """Attributed orders, buyers and revenue, laid out by month."""
     return Table(spark, path, _SCHEMA, "month", rebalance=False)
 
 
