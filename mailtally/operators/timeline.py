@@ -44,6 +44,7 @@ def _first_page(events: DataFrame, size: int, *columns: str) -> DataFrame:
 def recent(events: DataFrame, catalog: MetricCatalog, size: int = PAGE_SIZE) -> DataFrame:
     """The ``size`` newest events of all metrics."""
     page = _first_page(events, size, "metric_id", "profile_id")
+    # The window sees only the page.
     numbered = page.withColumn("entry_no", F.row_number().over(Window.orderBy(*_newest_first())))
     return catalog.label(numbered).select(
         "entry_no",

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.jobs.ingest import Landing, quarantine_of, screened
+from mailtally.jobs.ingest import Landing, quarantine_of, refuse_any, screened
 from mailtally.jobs.report_table import merge_batch, open_report, report_table
 from mailtally.operators import landed
 from mailtally.operators.report import report_rows
-from mailtally.operators.shaping import side_by_side
+from mailtally.operators.shaping import side_by_side, stack
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources import responses
 from mailtally.sources.account import Account
@@ -33,7 +33,11 @@ def _landing(account: Account, source: str, run_days: Sequence[date] | None) ->
 def _good_items(
     account: Account, run_days: Sequence[date] | None, *sources: str
 ) -> dict[str, DataFrame]:
-    return {name: responses.accepted(_landing(account, name, run_days).checked) for name in sources}
+    """Each source's accepted rows. Faulty ones are skipped, or refused in strict mode."""
+    checked = {source: _landing(account, source, run_days).checked for source in sources}
+    if account.settings.strict:
+        refuse_any(stack(responses.rejected(rows, source) for source, rows in checked.items()))
+    return {source: responses.accepted(rows) for source, rows in checked.items()}
 
 
 def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
@@ -63,7 +67,7 @@ def landed_event_counters(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Each run's thirteen event counters, added up from the platform's monthly series."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     items = _good_items(account, run_days, "metric_pages", "aggregate_responses")
     counters = _event_counters(_runs(account, run_days), items, settings)
     return counters.unpivot("run_date", None, "counter", "total")
@@ -76,7 +80,7 @@ def landed_audience_counters(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Each run's unsubscribed people, subscribers and new subscribers, from its landed pages."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     items = _good_items(account, run_days, "metric_pages", "segment_pages", "profile_pages")
     return _audience_counters(_runs(account, run_days), items, settings)
 
@@ -89,7 +93,7 @@ def landed_report_load(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Validate the landed answers, and merge each run's report into the stored table."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     path = target or scratch_path(spark, "report")
     landings = [_landing(account, source, run_days) for source in _READERS]
     quarantine = quarantine_of(report_table(spark, path))

@@ -94,6 +94,20 @@ def test_a_strict_report_load_fails_before_writing(spark, awkward_dir, account,
         assert not Path(target).exists()
 
 
+def test_landed_counters_follow_the_focus_and_strict_mode(spark, account, awkward_dir):
+    series = [{"dimensions": [f"msg_{n}"], "measurements": {"count": [n, 10]}} for n in range(3)]
+    request = {"metric_id": "M01", "request": "delivered_email_count", "measurement": v.COUNT}
+    data_dir = account(
+        metric_pages=[response(page(named("M01", v.RECEIVED)))],
+        aggregate_responses=[response(aggregate(*series), **request)],
+    )
+    for focus, delivered in (("msg_2", 12.0), (None, 33.0)):
+        found = nightly.landed_event_counters(spark, data_dir, replace(STRICT, focus_message=focus))
+        assert rows(found.where("total > 0")) == [(MONDAY, "delivered_email_count", delivered)]
+    with pytest.raises(DataQualityError, match="faulty responses"):
+        nightly.landed_event_counters(spark, awkward_dir, STRICT)
+
+
 def test_runs_loaded_apart_or_twice_give_the_same_report(spark, awkward_dir, target):
     nightly.landed_report_load(spark, awkward_dir, target=target, run_days=RUNS[2:])
     stored = nightly.landed_report_load(spark, awkward_dir, target=target, run_days=RUNS[:3])

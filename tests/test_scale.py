@@ -94,6 +94,16 @@ def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, caplog, job)
     assert "salting" in caplog.text
 
 
+@pytest.mark.parametrize("job", ["profile_engagement", "last_click_attribution_audit"])
+def test_lost_shuffle_outputs_are_computed_again_alike(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
+    result = JOBS[job](spark, awkward_dir)
+    before = set(result.collect())
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert set(result.collect()) == before
+
+
 def test_a_very_long_crawl_is_walked_in_few_passes(spark):
     length = 70_000
     pages = spark.range(length).selectExpr(
