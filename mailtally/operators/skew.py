@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.shaping import stack
@@ -31,23 +31,38 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, few: int = FEW_KEYS)
     return rows.where(F.col(key).isin([value for (value,) in found]))
 
 
+def _pieces_of_hot_buckets(buckets: DataFrame, tasks: int) -> dict[int, int]:
+    """Into how many pieces each hot bucket must be cut; at most two per task can be hot."""
+    everything = Observation()
+    largest = (
+        buckets.groupBy("key_bucket")
+        .count()
+        .observe(everything, F.sum("count").alias("rows"))
+        .where(F.col("count") > MIN_ROWS_PER_SALT)
+        .orderBy(F.desc("count"))
+        .take(2 * tasks)
+    )
+    if not largest:
+        return {}
+    piece = max(everything.get["rows"] / (2 * tasks), MIN_ROWS_PER_SALT)
+    return {bucket: math.ceil(size / piece) for bucket, size in largest if size > piece}
+
+
 def with_salt(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and the columns to join on, salted wherever ``rows`` has a hot key.
 
     A narrow pass counts the keys in hash buckets. A bucket with more than half a task's fair share
-    is cut into pieces of that size, and its ``lookup`` rows are repeated for each piece. There can
-    be at most two such buckets per task. Without any, the join is left as it is. The pass reads
-    ``census`` if given: something cheaper than ``rows`` in which the same keys are hot.
+    is cut into pieces of that size, and its ``lookup`` rows are repeated for each piece. Without
+    such a bucket, the join is left as it is. The pass reads ``census`` if given: something cheaper
+    than ``rows`` in which the same keys are hot.
     """
     spark = rows.sparkSession
     adaptive_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     tasks = int(adaptive_tasks or spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), BUCKETS_PER_TASK * tasks).alias("key_bucket")
-    sizes = dict((rows if census is None else census).groupBy(bucket).count().collect())
-    piece = max(sum(sizes.values()) / (2 * tasks), MIN_ROWS_PER_SALT)
-    hot = {number: math.ceil(size / piece) for number, size in sizes.items() if size > piece}
+    hot = _pieces_of_hot_buckets((rows if census is None else census).select(bucket), tasks)
     if not hot:
         return rows, lookup, list(keys)
 

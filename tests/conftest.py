@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,13 +1,25 @@
 """Every job that has a SQL statement returns what the statement says."""
 
 import re
+from datetime import date
+from inspect import signature
+from operator import attrgetter
 
 import pytest
 
 from mailtally.plans.definitions import definition, has_definition
 from mailtally.plans.registry import JOBS
+from mailtally.settings import DEFAULTS, Period, Settings
 from tests.comparing import assert_same, physical_plan, run_sql
 
+STATED = [name for name in JOBS if has_definition(name)]
+ELSEWHERE = Settings(
+    period=Period(date(2024, 1, 1), date(2024, 3, 20)),
+    run_day=date(2024, 3, 19),
+    zone="America/Los_Angeles",
+    focus_message="msg_2",
+)
+
 
 @pytest.fixture(scope="module")
 def folders(small_dir, awkward_dir, empty_dir):
@@ -25,13 +37,30 @@ def results(spark, folders, start_cases):
 
 
 @pytest.mark.parametrize("tables", ["usual", "awkward", "empty"])
-@pytest.mark.parametrize("job", [name for name in JOBS if has_definition(name)])
+@pytest.mark.parametrize("job", STATED)
 def test_job_matches_its_statement(request, results, folders, job, tables):
     expected = run_sql(definition(job), folders[tables])
     assert expected.num_rows or tables == "empty"
     assert_same(results[request.node.nodeid].result(), expected)
 
 
+@pytest.fixture(scope="module")
+def results_elsewhere(spark, small_dir, start_cases):
+    def run(job):
+        return JOBS[job](spark, small_dir, ELSEWHERE).toArrow()
+
+    return start_cases(test_job_follows_other_settings, run)
+
+
+@pytest.mark.parametrize("job", [j for j in STATED if "settings" in signature(JOBS[j]).parameters])
+def test_job_follows_other_settings(request, results_elsewhere, small_dir, job):
+    spelled_out = attrgetter("period.start", "period.end", "run_day", "zone", "focus_message")
+    statement = definition(job)
+    for default, other in zip(spelled_out(DEFAULTS), spelled_out(ELSEWHERE)):
+        statement = statement.replace(str(default), str(other))
+    assert_same(results_elsewhere[request.node.nodeid].result(), run_sql(statement, small_dir))
+
+
 def test_only_estimates_models_and_table_upkeep_lack_a_statement():
     lacking = {name: job.__module__ for name, job in JOBS.items() if not has_definition(name)}
     tested_apart = ("estimates", "predictions", "tables")
