@@ -36,7 +36,7 @@ def _pieces_of_hot_buckets(buckets: DataFrame, tasks: int) -> dict[int, int]:
     everything = Observation()
     largest = (
         buckets.groupBy("key_bucket")
-        .count()
+        .agg(F.sum("key_rows").alias("count"))
         .observe(everything, F.sum("count").alias("rows"))
         .where(F.col("count") > MIN_ROWS_PER_SALT)
         .orderBy(F.desc("count"))
@@ -56,13 +56,16 @@ def with_salt(
     A narrow pass counts the keys in hash buckets. A bucket with more than half a task's fair share
     is cut into pieces of that size, and its ``lookup`` rows are repeated for each piece. Without
     such a bucket, the join is left as it is. The pass reads ``census`` if given: something cheaper
-    than ``rows`` in which the same keys are hot.
+    than ``rows`` in which the same keys are hot. If that has a column ``key_rows``, each of its rows
+    stands for so many.
     """
     spark = rows.sparkSession
     adaptive_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     tasks = int(adaptive_tasks or spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), BUCKETS_PER_TASK * tasks).alias("key_bucket")
-    hot = _pieces_of_hot_buckets((rows if census is None else census).select(bucket), tasks)
+    if census is None or "key_rows" not in census.columns:
+        census = (rows if census is None else census).withColumn("key_rows", F.lit(1))
+    hot = _pieces_of_hot_buckets(census.select(bucket, "key_rows"), tasks)
     if not hot:
         return rows, lookup, list(keys)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,19 @@ TUNING = {
 def build_session(name: str = "mailtally", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; ``extra`` settings win over the tuning above."""
     return SparkSession.builder.appName(name).config(map={**TUNING, **(extra or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            elif value != settings[name]:
+                spark.conf.set(name, value)

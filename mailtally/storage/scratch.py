@@ -10,8 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.errors import StorageError
+from mailtally.session import configured
 from mailtally.storage.files import Location
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,7 +34,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Once the table is written, no retry needs the shuffle files that led to it.
+    with configured(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -44,16 +49,41 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "checkpoint"))
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Write ``rows`` to a folder of their own, lend them out, and remove it after success.
+class Scratch:
+    """Tables that a job needs only for a while. Those left are removed when its block succeeds.
 
-    A run that fails leaves its stage for inspection. No later run looks at it.
+    A run that fails leaves its tables for inspection. No later run looks at them.
     """
-    spark = rows.sparkSession
-    stage = Location(spark, scratch_path(spark, "stage"))
-    yield _written(rows, stage.path)
-    stage.file_system.delete(stage.hadoop_path, True)
+
+    def __init__(self) -> None:
+        self._tables: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
+        if failure is None:
+            self.release(*self._tables)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like ``checkpointed``, but readable only until it is released."""
+        folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, "stage"))
+        table = _written(rows, folder.path)
+        self._tables[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``write`` returned."""
+        for table in tables:
+            folder = self._tables.pop(table)
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to a folder of their own, lend them out, and remove it after success."""
+    with Scratch() as scratch:
+        yield scratch.write(rows)
 
 
 @contextmanager
