@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.errors import StorageError
-from mailtally.functions.dates import local_month
+from mailtally.functions.dates import local_day, local_month
 from mailtally.functions.numbers import money_total
 from mailtally.operators.aggregates import MEASUREMENTS, distinct_parts
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.event_quality import split_for_log
-from mailtally.operators.events import select_events
+from mailtally.operators.events import free_of_copies, select_events
+from mailtally.operators.shaping import stack
 from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
 from mailtally.settings import Period, start_of
 from mailtally.storage.table import Table
@@ -34,14 +35,31 @@ def rejected_events_of(event_log: Table) -> Table:
     return event_log.side_table("quarantine", extended(EVENTS, reason=TEXT))
 
 
+def logged_events(event_log: Table) -> DataFrame:
+    """Every event that was ever loaded, once, whether it went to the log or to its quarantine."""
+    unfit = rejected_events_of(event_log).read().withColumn("event_date", local_day("event_time"))
+    return free_of_copies(stack([event_log.read(), unfit.drop("reason")]))
+
+
 def load_event_log(
     event_log: Table, events: DataFrame, catalog: MetricCatalog, since: date | None = None
 ) -> None:
-    """Add the events, recorded ``since`` a UTC day, that the log or its quarantine lacks."""
+    """Add the events, recorded ``since`` a UTC day, that neither the log nor its quarantine has.
+
+    Quarantined events whose metric the catalog has come to list move to the log.
+    """
+    quarantine = rejected_events_of(event_log)
+    now_fit, still_unfit = split_for_log(quarantine.read().drop("reason"), catalog)
+    if not now_fit.isEmpty():
+        event_log.append(event_log.lacking(now_fit, "event_id"))
+        quarantine.replace(still_unfit)
+
     recent = F.col("recorded_at") >= start_of(since, "UTC") if since else F.lit(True)
     fit, unfit = split_for_log(events, catalog)
-    for table, rows in ((event_log, fit), (rejected_events_of(event_log), unfit)):
-        table.append(table.lacking(rows, "event_id", among=recent))
+    dated = unfit.withColumn("event_date", local_day("event_time"))
+    unlogged = event_log.lacking(dated, "event_id", among=recent)
+    quarantine.append(quarantine.lacking(unlogged, "event_id", among=recent))
+    event_log.append(event_log.lacking(fit, "event_id", among=recent))
 
 
 def monthly_aggregate_table(spark: SparkSession, path: str) -> Table:

@@ -13,7 +13,7 @@ from mailtally.errors import DataQualityError
 from mailtally.operators.shaping import stack
 from mailtally.sources.responses import QUARANTINE, accepted, rejected
 from mailtally.storage.scratch import cached
-from mailtally.storage.table import Days, Table
+from mailtally.storage.table import Partitions, Table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -46,13 +46,13 @@ def refuse_any(faulty: DataFrame) -> None:
 @contextmanager
 def screened(
     landings: Sequence[Landing], quarantine: Table, strict: bool
-) -> Iterator[tuple[dict[str, DataFrame], Days]]:
+) -> Iterator[tuple[dict[str, DataFrame], Partitions]]:
     """Lend out each source's good rows and the runs they cover, then quarantine the faulty rows.
 
     The rows are cached meanwhile, so a body is parsed once however often they are used. In strict
     mode any fault ends the job before something is written.
     """
-    runs = quarantine.days_of(stack(each.responses.to(QUARANTINE) for each in landings))
+    runs = quarantine.partitions_of(stack(each.responses.to(QUARANTINE) for each in landings))
     with ExitStack() as caches:
         parsed = {each.source: caches.enter_context(cached(each.checked)) for each in landings}
         faulty = stack(rejected(rows, source) for source, rows in parsed.items())

@@ -1,6 +1,6 @@
 """Keep the stored report table: its schema, its merges and its freedom from duplicates.
 
-The table gains two rows a day, so each change writes a whole new version of it in one step.
+The table gains two rows a day, so each change swaps in all its rows anew.
 """
 
 from __future__ import annotations
@@ -47,13 +47,12 @@ def ensure_schema(report: Table, first_rows: DataFrame | None = None) -> SchemaS
     if not report.exists():
         report.replace(report.read() if first_rows is None else first_rows)
         state = SchemaState.CREATED
-    elif report.stored_schema == report.schema:
+    elif (stored := report.as_stored()).dtypes == report.read().dtypes:
         state = SchemaState.ALREADY_RIGHT
-    elif undeclared := sorted(set(report.stored_schema.names) - set(report.schema.names)):
+    elif undeclared := sorted(set(stored.columns) - set(report.schema.names)):
         raise StorageError(f"{report.folder.path} has the undeclared columns {undeclared}")
     else:
-        as_stored = Table.open(report.spark, report.folder.path)
-        report.replace(as_stored.read().to(report.schema))
+        report.replace(stored.to(report.schema))
         state = SchemaState.CHANGED
     log.info("report table %s: %s", report.folder.path, state.value)
     return state

@@ -15,7 +15,6 @@ from mailtally.operators import report_history
 from mailtally.schemas import REPORT
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
-from mailtally.storage.table import Table
 
 
 def report_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -41,11 +40,8 @@ def report_schema_reconcile(spark: SparkSession, target: str) -> DataFrame:
 
 
 def report_view(spark: SparkSession, target: str, view: str) -> DataFrame:
-    """Point a view in the SQL catalog at the report table's current rows, for dashboards.
-
-    Run it after each load. A view moves in one step, so its readers see the old rows or the new.
-    """
-    (folder,) = Table.open(spark, target).paths()
+    """Give the report table a name in the SQL catalog, for dashboards. It follows later loads."""
+    folder = report_table(spark, target).required().folder.path
     name = ".".join(map(_quoted, view.split(".")))
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
     return spark.table(name)
@@ -59,7 +55,7 @@ def _stored_rows(spark: SparkSession, data_dir: str, report: str | None) -> Data
     """The rows of the report table at the path ``report``, or else the account's past reports."""
     if report is None:
         return Account(spark, data_dir).read("report_history")
-    return Table.open(spark, report).read().to(REPORT)
+    return report_table(spark, report).required().as_stored().to(REPORT)
 
 
 def report_history_audit(

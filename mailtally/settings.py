@@ -71,7 +71,7 @@ class Settings:
         forecast_period: The days that predictions are made for; what lies before is history.
         strict: Fail on faulty input instead of setting it aside.
         event_log: A table written by ``event_log_load``, to be read in place of the raw events.
-            It lacks the events that the load quarantined: those without a time or a listed metric.
+            Its quarantine is read along with it, so this changes a job's speed but not its result.
     """
 
     period: Period = Period(date(2023, 12, 1), date(2024, 4, 30))

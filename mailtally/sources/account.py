@@ -9,12 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.jobs.event_loads import event_log_table, logged_events
 from mailtally.operators.catalog import MetricCatalog
-from mailtally.operators.events import free_of_copies
 from mailtally.schemas import INPUTS
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.storage.files import Location
-from mailtally.storage.table import Table
 
 # Caps a micro-batch, so that a stream with a long backlog saves its progress as it goes.
 MAX_BYTES_PER_BATCH = 2**40
@@ -59,9 +58,9 @@ class Account:
 
     @cached_property
     def events(self) -> DataFrame:
-        """The raw events, or the cleaned log if the settings name one."""
+        """All events: the raw ones, or those of the event log if the settings name one."""
         if self.settings.event_log:
-            return free_of_copies(Table.open(self.spark, self.settings.event_log).read())
+            return logged_events(event_log_table(self.spark, self.settings.event_log).required())
         return self.read("email_events")
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,13 +14,16 @@ class Location:
     """A file or folder, addressed through Hadoop's file system interface."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.hadoop_path = self._path_class(self.path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        inner = copy(self)
+        inner.path = f"{self.path}/{name}"
+        inner.hadoop_path = self._path_class(inner.path)
+        return inner
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -42,6 +46,15 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, destination: Location) -> None:
+        self.file_system.mkdirs(destination.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, destination.hadoop_path):
+            raise StorageError(f"{self.path} could not be moved to {destination.path}")
+
+    def remove(self) -> None:
+        """Delete this folder, which the running job itself must have made."""
+        self.file_system.delete(self.hadoop_path, True)
+
     def publish_text(self, name: str, text: str) -> None:
         """Add a file to this folder. It appears whole or not at all, and replaces nothing."""
         draft, final = self / f".draft-{uuid4().hex}", self / name

@@ -75,8 +75,7 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``write`` returned."""
         for table in tables:
-            folder = self._tables.pop(table)
-            folder.file_system.delete(folder.hadoop_path, True)
+            self._tables.pop(table).remove()
 
 
 @contextmanager

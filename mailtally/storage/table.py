@@ -1,21 +1,16 @@
-"""Parquet tables that a stopped job cannot damage.
+"""Ordinary Parquet folders, changed by a staged swap that a restart completes.
 
-Overwriting plain Parquet deletes the old rows before the new ones are in place. So every write
-here goes to a new folder, and counts only once a small version file names it::
-
-    _data/write=<id>/[<partition column>=<day>/]part-*.parquet
-    _versions/00000007.json
-
-The underscores keep a plain Parquet reader from mixing old and new rows; use ``Table.open``.
-Nothing is deleted. ``Table.unused_folders`` tells a retention policy what may go.
+Any Parquet reader finds a table's current rows in its folder. Overwriting that folder would delete
+the old rows before the new ones are there, so Spark first writes them to ``_staging``. The renames
+that swap them in are then noted in ``_swap.json`` and carried out. Whoever opens the table after a
+stop finds that note and finishes them. Old files are set aside in ``_replaced``, which nothing
+reads and a retention policy may empty.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -26,41 +21,27 @@ from pyspark.sql.types import StructType
 from mailtally.errors import StorageError
 from mailtally.storage.files import Location
 
-log = logging.getLogger(__name__)
-
-Days = Collection[date | None]
+Partitions = Collection[date | int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NOTES = "_notes.json"
+_SWAP = "_swap.json"
 
 
-@dataclass(frozen=True)
-class _Version:
-    """The content of a version file."""
-
-    number: int
-    schema: dict[str, Any]
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
-def _latest_version(folder: Location) -> _Version | None:
-    versions = folder / "_versions"
-    if names := versions.names():
-        return _Version(**json.loads((versions / names[-1]).read_text()))
-    if folder.names():
-        raise StorageError(f"{folder.path} holds files that are not a stored table")
-    return None
+def _finish_swap(folder: Location) -> None:
+    """Carry out the noted renames, if any. One whose destination exists has been done."""
+    if (note := folder / _SWAP).exists():
+        for source, destination in json.loads(note.read_text()):
+            if not (place := folder / destination).exists():
+                (folder / source).move_to(place)
 
 
 class Table:
-    """The table at ``path`` as it stood when opened, together with this object's own writes.
-
-    A table has one writer at a time; a write that finds itself overtaken fails.
+    """The Parquet folder at ``path``. It has one writer at a time.
 
     Args:
         schema: The declared columns. Rows are read and written by these names.
-        partition_by: A date column by which the rows are laid out and can be replaced.
+        partition_by: A date or integer column by which the rows are laid out and can be replaced.
         sort_by: Columns to order each file by, so that filters on them skip row groups.
         rebalance: Shuffle each partition into files of even size. Without it, every task writes
             its own files, which suits rows that already come partition by partition.
@@ -82,65 +63,67 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._rebalance = rebalance
-        self._data = self.folder / "_data"
-        self._current = _latest_version(self.folder) or _Version(0, self.schema.jsonValue())
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the columns and the layout that it was last written with."""
-        version = _latest_version(Location(spark, path))
-        if version is None:
-            raise StorageError(f"there is no stored table at {path}")
-        return cls(spark, path, StructType.fromJson(version.schema), version.partition_by)
+        _finish_swap(self.folder)
 
     def side_table(self, name: str, schema: StructType | str, **layout: Any) -> Table:
         """A table that belongs with this one, such as its quarantine, kept in ``_<name>``."""
         return Table(self.spark, f"{self.folder.path}/_{name}", schema, **layout)
 
     def exists(self) -> bool:
-        return self._current.number > 0
+        return (self.folder / _NOTES).exists() or bool(self._entries())
 
-    @property
-    def stored_schema(self) -> StructType:
-        """The columns that the table was last written with."""
-        return StructType.fromJson(self._current.schema)
+    def required(self) -> Table:
+        """This table, which must exist."""
+        if not self.exists():
+            raise StorageError(f"there is no stored table at {self.folder.path}")
+        return self
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writers recorded along with their rows, such as the last batch applied."""
-        return self._current.notes
-
-    def paths(self, days: Days | None = None) -> list[str]:
-        """The Parquet folders that hold all rows, or those of some partitions."""
-        return [f"{self._data.path}/{f}" for f in self._within(self._current.folders, days)]
+        file = self.folder / _NOTES
+        return json.loads(file.read_text()) if file.exists() else {}
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that does not exist yet is empty."""
-        if not (paths := self.paths(days)):
+        if not (entries := self._within(self._entries(), partitions)):
             return self.spark.range(0).drop("id").to(self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        root = self.folder.path
+        paths = [root] if partitions is None else [f"{root}/{entry}" for entry in entries]
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The partitions that ``rows`` belong to; the calendar bounds their number."""
-        return [day for (day,) in rows.select(self.partition_by).distinct().collect()]
+    def as_stored(self) -> DataFrame:
+        """All rows with the columns that the files have, declared or not."""
+        return self.spark.read.parquet(self.folder.path)
 
-    def replace(self, rows: DataFrame, days: Days | None = None, **notes: Any) -> None:
-        """Put ``rows`` in the place of the whole table, or of the partitions ``days``."""
-        written = self._write(rows)
-        if days is not None and self._within(written, days) != written:
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that ``rows`` belong to; the calendar or the buckets bound their number."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None, **notes: Any) -> None:
+        """Put ``rows`` in the place of the whole table, or of some of its partitions."""
+        stage = self._stage(rows)
+        written = (self.folder / stage).names()
+        if self._within(written, partitions) != written:
             raise StorageError(f"rows for {self.folder.path} lie outside the partitions to replace")
-        replaced = set(self._within(self._current.folders, days))
-        self._commit([f for f in self._current.folders if f not in replaced] + written, notes)
+        self._swap_in(stage, written, self._within(self._entries(), partitions), notes)
 
     def append(self, rows: DataFrame) -> None:
-        self._commit(self._current.folders + self._write(rows), {})
+        stage, present = self._stage(rows), set(self._entries())
+        written = []
+        for entry in (self.folder / stage).names():
+            if entry in present:
+                written += [f"{entry}/{file}" for file in (self.folder / stage / entry).names()]
+            else:
+                written.append(entry)
+        self._swap_in(stage, written, [], {})
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update or insert ``rows`` by key, rewriting only the partitions that they touch."""
-        days = self._days_to_compare(rows)
-        kept = self.read(days).join(rows, list(keys), "left_anti")
-        self.replace(kept.unionByName(rows), days)
+        touched = self._partitions_to_compare(rows)
+        kept = self.read(touched).join(rows, list(keys), "left_anti")
+        self.replace(kept.unionByName(rows), touched)
 
     def lacking(self, rows: DataFrame, key: str, among: Column | str = "true") -> DataFrame:
         """One copy of each row that meets ``among`` and whose key is not stored yet.
@@ -148,30 +131,28 @@ class Table:
         Copies are alike, so only stored rows that share their partition and condition are read.
         """
         rows = rows.where(among)
-        stored = self.read(self._days_to_compare(rows)).where(among)
+        stored = self.read(self._partitions_to_compare(rows)).where(among)
         return rows.dropDuplicates([key]).join(stored, key, "left_anti")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that this version does not need: replaced rows, and those of stopped runs."""
-        written = (folder for write in self._data.names() for folder in self._folders_in(write))
-        live = set(self._current.folders)
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in live]
-
-    def _days_to_compare(self, rows: DataFrame) -> Days | None:
-        return self.days_of(rows) if self.partition_by and self.exists() else None
-
-    def _within(self, folders: list[str], days: Days | None) -> list[str]:
-        if days is None:
-            return folders
-        wanted = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-
-    def _folders_in(self, write: str) -> list[str]:
-        if self.partition_by:
-            return [f"{write}/{name}" for name in (self._data / write).names()]
-        return [write]
-
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _partitions_to_compare(self, rows: DataFrame) -> Partitions | None:
+        return self.partitions_of(rows) if self.partition_by and self.exists() else None
+
+    def _entries(self) -> list[str]:
+        """The data files, or else the partition folders."""
+        names = self.folder.names()
+        prefix = f"{self.partition_by}=" if self.partition_by else "part-"
+        if not all(name.startswith(prefix) for name in names):
+            raise StorageError(f"{self.folder.path} holds files that do not belong to this table")
+        return names
+
+    def _within(self, entries: list[str], partitions: Partitions | None) -> list[str]:
+        if partitions is None:
+            return entries
+        values = (_NULL_PARTITION if value is None else value for value in partitions)
+        wanted = {f"{self.partition_by}={value}" for value in values}
+        return [entry for entry in entries if entry in wanted]
+
+    def _stage(self, rows: DataFrame) -> str:
         layout = [self.partition_by] if self.partition_by else []
         casts = (f"cast(`{f.name}` as {f.dataType.simpleString()}) `{f.name}`" for f in self.schema)
         rows = rows.selectExpr(*casts)
@@ -179,13 +160,17 @@ class Table:
             rows = rows.hint("rebalance", *layout)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*layout, *self._sort_by)
-        write = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*layout).parquet(f"{self._data.path}/{write}")
-        return self._folders_in(write)
-
-    def _commit(self, folders: list[str], notes: Mapping[str, Any]) -> None:
-        number, schema = self._current.number + 1, self.schema.jsonValue()
-        version = _Version(number, schema, self.partition_by, folders, {**self.notes, **notes})
-        (self.folder / "_versions").publish_text(f"{number:08d}.json", json.dumps(asdict(version)))
-        self._current = version
-        log.info("%s is at version %d", self.folder.path, number)
+        stage = f"_staging/{uuid4().hex}"
+        rows.write.partitionBy(*layout).parquet(f"{self.folder.path}/{stage}")
+        return stage
+
+    def _swap_in(self, stage: str, new: list[str], old: list[str], notes: Mapping[str, Any]) -> None:
+        (self.folder / stage).publish_text(_NOTES, json.dumps({**self.notes, **notes}))
+        if (self.folder / _NOTES).exists():
+            old = [*old, _NOTES]
+        aside = f"_replaced/{uuid4().hex}"
+        renames = [(entry, f"{aside}/{entry}") for entry in old]
+        renames += [(f"{stage}/{entry}", entry) for entry in [*new, _NOTES]]
+        self.folder.publish_text(_SWAP, json.dumps([*renames, (_SWAP, f"{aside}/{_SWAP}")]))
+        _finish_swap(self.folder)
+        (self.folder / stage).remove()

@@ -47,7 +47,7 @@ def track_deliverability(hours: Table, events: DataFrame, catalog: MetricCatalog
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with staged(merge_id_words(batch, keys)) as words:
-            weeks = seen.days_of(words)
+            weeks = seen.partitions_of(words)
             seen.replace(merge_id_words(seen.read(weeks).unionByName(words), keys), weeks)
         outcomes = (id_count(is_metric(metric)).alias(name) for name, metric in OUTCOMES.items())
         counted = seen.read(weeks).groupBy("week", "hour_start").agg(*outcomes)

@@ -51,7 +51,7 @@ def track_revenue(table: Table, events: DataFrame, catalog: MetricCatalog, perio
         # Spark saves its state only if the batch is computed, even one that is applied already.
         with staged(counted) as gains:
             if is_pending(table, batch_id):
-                months = table.days_of(gains)
+                months = table.partitions_of(gains)
                 sums = (F.sum(name).alias(name) for name in ("orders", "buyers", "revenue"))
                 merged = table.read(months).unionByName(gains).groupBy(*_GROUP).agg(*sums)
                 table.replace(merged, months, batch_id=batch_id)

@@ -31,7 +31,7 @@ def session_table(spark: SparkSession, path: str) -> Table:
 
 def _weeks_to_rewrite(sessions: Table, fresh: DataFrame) -> set[date]:
     """The new events' weeks, and those in which sessions end that the events could extend."""
-    weeks = set(sessions.days_of(fresh))
+    weeks = set(sessions.partitions_of(fresh))
     if not weeks or not sessions.exists():
         return weeks
     first = local_day(shifted("session_start", -SESSION_GAP))
@@ -44,7 +44,7 @@ def _weeks_to_rewrite(sessions: Table, fresh: DataFrame) -> set[date]:
         .where(F.col("near").isin(*weeks) & ~F.col("week").isin(*weeks))
         .join(active, ["profile_id", "near"], "left_semi")
     )
-    return weeks.union(sessions.days_of(within_reach))
+    return weeks.union(sessions.partitions_of(within_reach))
 
 
 def track_sessions(sessions: Table, events: DataFrame, catalog: MetricCatalog) -> None:

@@ -1,6 +1,7 @@
-"""Stop jobs at the moments that matter: just before and just after a table takes new rows."""
+"""Stop jobs at the moments that matter: before, during and after a table takes new rows."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
@@ -19,14 +20,29 @@ def stop_before_commit():
         yield
 
 
+@contextmanager
+def stop_after_renames(renames: int):
+    """Expect the enclosed job to be stopped in a swap, when so many renames are done."""
+    move, done = Location.move_to, count()
+
+    def move_or_stop(source, destination):
+        if next(done) == renames:
+            raise Stopped
+        move(source, destination)
+
+    with patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
+        yield
+
+
 @contextmanager
 def stops_after_commits():
-    """Gives a set of folders; every table in one of them stops its job after its next commit."""
+    """Gives a set of folders; every table in one of them stops its job once a swap is noted."""
     publish, armed, spent = Location.publish_text, set(), set()
 
     def publish_and_stop(folder, name, text):
         publish(folder, name, text)
-        if folder.path.startswith(tuple(armed)) and folder.path not in spent:
+        is_armed = folder.path.startswith(tuple(armed)) and folder.path not in spent
+        if name == "_swap.json" and is_armed:
             spent.add(folder.path)
             raise Stopped
 

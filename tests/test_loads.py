@@ -3,19 +3,26 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from inspect import signature
 
+import pyarrow.parquet as pq
 import pytest
 
 from mailtally import vocabulary as v
 from mailtally.errors import DataQualityError, StorageError
-from mailtally.jobs.event_loads import event_log_table, monthly_aggregate_table, rejected_events_of
+from mailtally.jobs.event_loads import (
+    event_log_table,
+    logged_events,
+    monthly_aggregate_table,
+    rejected_events_of,
+)
 from mailtally.jobs.profile_tables import profile_table
 from mailtally.plans.audience import people
-from mailtally.plans.definitions import definition
+from mailtally.plans.definitions import definition, has_definition
 from mailtally.plans.events import loads
 from mailtally.plans.registry import JOBS
 from mailtally.settings import DEFAULTS, Period
-from tests.accounts import add_file, event, page, person, response, utc
+from tests.accounts import add_file, catalog, event, page, person, response, utc
 from tests.comparing import assert_same, physical_plan, rows, run_sql
 from tests.faults import stop_before_commit
 
@@ -43,14 +50,33 @@ def from_log(spark, awkward_dir, tmp_path_factory):
     return replace(DEFAULTS, event_log=path)
 
 
-@pytest.mark.parametrize("job", ["event_counters", "flow_orders_monthly", "profile_engagement"])
-def test_reports_can_read_the_cleaned_log(spark, awkward_dir, from_log, job):
-    assert_same(JOBS[job](spark, awkward_dir, from_log), run_sql(definition(job), awkward_dir))
+def reads_events_by_the_settings(job):
+    takes_settings = "settings" in signature(job).parameters
+    return takes_settings and not job.__module__.endswith(("ingest", "landed.nightly", "refreshes"))
 
 
-def test_the_cleaned_log_gives_the_series_of_every_listed_metric(spark, awkward_dir, from_log):
-    listed = f"FROM ({definition('metric_series')}) SEMI JOIN metric_catalog USING (metric_id)"
-    assert_same(JOBS["metric_series"](spark, awkward_dir, from_log), run_sql(listed, awkward_dir))
+@pytest.fixture(scope="module")
+def from_log_and_raw(spark, awkward_dir, from_log, start_cases):
+    def run(job):
+        logged = JOBS[job](spark, awkward_dir, from_log).toArrow()
+        if has_definition(job):
+            return logged, run_sql(definition(job), awkward_dir)
+        return logged, JOBS[job](spark, awkward_dir).toArrow()
+
+    return start_cases(test_reading_the_cleaned_log_changes_no_result, run)
+
+
+@pytest.mark.parametrize("job", [n for n, job in JOBS.items() if reads_events_by_the_settings(job)])
+def test_reading_the_cleaned_log_changes_no_result(request, from_log_and_raw, job):
+    assert_same(*from_log_and_raw[request.node.nodeid].result())
+
+
+def test_an_event_counts_once_while_the_catalog_changes(spark, account, target):
+    events = [event("M99", "p1", "2024-01-05")]
+    for listing, in_log in ((catalog(), 0), (catalog(("M99", "New")), 1), (catalog(), 1)):
+        data_dir = account(email_events=events, metric_catalog=listing)
+        assert loads.event_log_load(spark, data_dir, target).count() == in_log
+        assert logged_events(event_log_table(spark, target)).count() == 1
 
 
 def test_the_cleaned_log_is_pruned_by_day_and_not_searched_for_copies(spark, awkward_dir, from_log):
@@ -124,4 +150,5 @@ def test_the_suppression_list_replaces_the_previous_one(spark, account, target):
     for complainer in ("p1", "p2"):
         data_dir = account(email_events=[event(v.MARKED_SPAM, complainer, None)])
         stored = people.suppression_list(spark, data_dir, target)
-        assert rows(stored) == [(complainer, None, False, False, True)]
+        for found in (stored, spark.read.parquet(target), pq.read_table(target)):
+            assert rows(found) == [(complainer, None, False, False, True)]

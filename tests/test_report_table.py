@@ -16,7 +16,6 @@ from mailtally.jobs.report_table import (
 from mailtally.plans.report.nightly import daily_report_load
 from mailtally.plans.report.upkeep import report_history_audit, report_upsert, report_view
 from mailtally.schemas import REPORT
-from mailtally.storage.table import Table
 from tests.accounts import report_row
 from tests.comparing import rows
 from tests.faults import stop_before_commit
@@ -35,7 +34,7 @@ def frame(spark):
 
 @pytest.fixture
 def stored(spark, target):
-    return lambda: rows(report_table(spark, target).read(), "date", "title", "open_rate")
+    return lambda: rows(spark.read.parquet(target), "date", "title", "open_rate")
 
 
 def test_a_missing_table_is_created_once(spark, target, stored):
@@ -46,11 +45,11 @@ def test_a_missing_table_is_created_once(spark, target, stored):
 
 def test_an_older_layout_keeps_its_values_under_their_names(spark, target):
     older = spark.sql(f"select '{DAY}' date, 9d delivery_rate, 1d bounce_rate, 7 subscriber_counts")
-    Table(spark, target, older.schema).replace(older)
+    older.write.parquet(target)
 
     assert ensure_schema(report_table(spark, target)) is SchemaState.CHANGED
     table = report_table(spark, target)
-    assert table.stored_schema == REPORT
+    assert spark.read.parquet(target).schema == REPORT
     kept = ("bounce_rate", "delivery_rate", "subscriber_counts", "open_rate")
     assert rows(table.read(), *kept) == [(1.0, 9.0, 7, None)]
     assert ensure_schema(table) is SchemaState.ALREADY_RIGHT
@@ -58,7 +57,7 @@ def test_an_older_layout_keeps_its_values_under_their_names(spark, target):
 
 def test_an_undeclared_column_is_never_dropped(spark, target):
     wider = spark.sql(f"select '{DAY}' date, 'keep me' remark")
-    Table(spark, target, wider.schema).replace(wider)
+    wider.write.parquet(target)
     with pytest.raises(StorageError, match="remark"):
         ensure_schema(report_table(spark, target))
 
@@ -101,9 +100,10 @@ def test_corrections_apply_in_order_and_refusals_are_recorded(spark, account, ta
 
 
 def test_a_view_shows_the_current_rows_to_sql(spark, target, frame):
+    ensure_schema(report_table(spark, target))
+    report_view(spark, target, "default.daily_report")
     for open_rate in (1.0, 2.0):
         merge_batch(report_table(spark, target), frame((DAY, ACTIVE, open_rate)))
-        report_view(spark, target, "default.daily_report")
         assert rows(spark.sql("SELECT open_rate FROM daily_report")) == [(open_rate,)]
 
 

@@ -6,14 +6,14 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mailtally.errors import StorageError
-from mailtally.plans.tables import stored_table, unused_folders
 from mailtally.storage.scratch import scratch_root, staged
 from mailtally.storage.table import Table
 from tests.comparing import rows
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_after_renames, stop_before_commit
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -39,11 +39,30 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, target, opene
     monday_files = opened().read([MONDAY]).inputFiles()
     opened().replace(frame((4, None, "d")), [None, TUESDAY])
 
-    assert rows(stored_table(spark, target)) == [(1, MONDAY, "a"), (4, None, "d")]
+    assert rows(opened().read()) == [(1, MONDAY, "a"), (4, None, "d")]
     assert opened().read([MONDAY]).inputFiles() == monday_files
     assert opened().notes == {"note": "kept"}
-    unused = rows(unused_folders(spark, target))
-    assert len(unused) == 2 and all(Path(folder).exists() for (folder,) in unused)
+    assert len(list(Path(target).glob("_replaced/*/day=*"))) == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_any_parquet_reader_finds_the_current_rows(spark, target, frame, partition_by):
+    table = Table(spark, target, "key bigint, day date, text string", partition_by)
+    table.replace(frame((1, MONDAY, "old")))
+    table.replace(frame((2, MONDAY, "new")))
+    table.append(frame((3, MONDAY, "added"), (4, TUESDAY, "added")))
+    table.side_table("quarantine", "key bigint").replace(frame((5, MONDAY, "unfit")))
+    for found in (spark.read.parquet(target), pq.read_table(target)):
+        assert rows(found, "key") == [(2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_swap_that_was_stopped_is_finished_on_opening(spark, target, opened, frame, renames):
+    opened().replace(frame((1, MONDAY, "old"), (2, TUESDAY, "old")), batch=1)
+    with stop_after_renames(renames):
+        opened().replace(frame((3, MONDAY, "new")), batch=2)
+    assert opened().notes == {"batch": 2}
+    assert rows(spark.read.parquet(target), "key", "day") == [(3, MONDAY)]
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(opened, frame):
@@ -65,18 +84,21 @@ def test_a_stopped_write_shows_nothing(opened, frame):
     assert rows(opened().read(), "key") == [(1,), (3,)]
 
 
-def test_an_overtaken_writer_fails(opened, frame):
+def test_a_writer_that_meets_another_ones_swap_fails(opened, frame):
     slow = opened()
-    opened().replace(frame((1, MONDAY, "first")))
+    with stop_after_renames(0):
+        opened().replace(frame((1, MONDAY, "first")))
     with pytest.raises(StorageError, match="another run"):
         slow.replace(frame((1, MONDAY, "second")))
     assert rows(opened().read(), "text") == [("first",)]
 
 
-def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, opened, target):
+def test_a_folder_of_other_files_is_neither_read_nor_replaced(spark, opened, frame, target):
     spark.range(1).write.parquet(target)
-    with pytest.raises(StorageError, match="not a stored table"):
-        opened()
+    for use in (opened().read, lambda: opened().replace(frame((1, MONDAY, "a")))):
+        with pytest.raises(StorageError, match="do not belong"):
+            use()
+    assert spark.read.parquet(target).count() == 1
 
 
 def test_a_stage_is_removed_only_after_success(spark):
