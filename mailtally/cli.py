@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time
@@ -13,17 +14,22 @@ from mailtally.errors import MailtallyError
 from mailtally.functions.dates import GRAINS
 from mailtally.operators.aggregates import MEASUREMENTS
 from mailtally.operators.events import DIMENSIONS
+from mailtally.operators.requests import Request
 from mailtally.plans.registry import JOBS
 from mailtally.session import build_session
 from mailtally.settings import DEFAULTS, Period, Settings
 
 log = logging.getLogger("mailtally")
 
+
+def _request(text: str) -> Request:
+    return Request(**json.loads(text))
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _JOB_OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
     "target": {"required": True, "help": "the folder of the stored table"},
-    "table": {"required": True, "help": "the folder of a stored table"},
     "view": {"required": True, "help": "the view's name, such as marts.daily_report"},
     "report": {"help": "a stored report table to read instead of report_history"},
     "run_days": {**_DAY, "nargs": "+", "help": "the nightly runs to load (default: all)"},
@@ -38,6 +44,16 @@ _JOB_OPTIONS = {
     "measurements": {"nargs": "+", "choices": MEASUREMENTS, "help": "what to measure"},
     "where": {"help": "a condition on the events, in Spark SQL"},
     "grains": {"nargs": "+", "choices": GRAINS, "help": "the sizes of the time buckets"},
+    "requests": {
+        "type": _request,
+        "nargs": "+",
+        "metavar": "JSON",
+        "help": "objects with name, metric, measurement and, if wanted, by and where",
+    },
+    "metric_id": {"help": "the one metric to look at (default: all)"},
+    "page_size": {"type": int, "help": "the events on a page (default: 50)"},
+    "label_horizons": {"type": int, "help": "learn from so many recent horizons (default: all)"},
+    "buckets": {"type": int, "help": "into how many folders the people are hashed"},
     "files_per_batch": {"type": int, "help": "the most files to put in one micro-batch"},
 }
 

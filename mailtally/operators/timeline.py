@@ -12,38 +12,56 @@ from mailtally.functions.dates import clock_text, epoch_text, time_slot
 from mailtally.functions.numbers import percentage, two_decimals_text
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import has_time, id_count, merge_id_words, once, with_id_bit
+from mailtally.storage.scratch import checkpointed
 
 PAGE_SIZE = 50
-_SLOT = timedelta(minutes=1)
+_SLOT = timedelta(minutes=15)
+_SHOWN = ("event_time", "profile_id", "conversion_count")
 
 
 def _newest_first() -> list[Column]:
     return [F.desc("event_time"), F.desc("event_id")]
 
 
+def _positive(size: int) -> int:
+    if size < 1:
+        raise ValueError(f"a page holds at least one event, not {size}")
+    return size
+
+
 def _since(slot: int | None) -> Column:
     return F.col("event_time") >= F.timestamp_seconds(F.lit(slot).cast("long") * _SLOT.seconds)
 
 
-def _busy_slots(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The minutes that hold events. The newest n of them hold at least n different events.
+def _first_page_bounds(events: DataFrame, size: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key its newest event, ``head``, and the ``oldest`` time slot that its page can reach.
 
-    That gives a lower bound on a page's times from a narrow scan, with a shuffle no larger than the
-    calendar. Only the events since that bound are then read in full and freed of their copies.
+    The distinct remainders of a slot's ids prove that it holds at least so many distinct events.
+    That bounds a page's times from a narrow scan, with a shuffle no larger than the calendar. Only
+    the events since that bound are then read in full and freed of their copies.
     """
-    slot = time_slot("event_time", _SLOT).alias("slot")
-    return events.where(has_time()).select(*keys, slot).distinct()
-
-
-def _first_page(events: DataFrame, size: int, *columns: str) -> DataFrame:
-    (oldest,) = _busy_slots(events).orderBy(F.desc("slot")).limit(size).agg(F.min("slot")).first()
-    candidates = once(events.where(_since(oldest)), "event_time", *columns)
-    return candidates.orderBy(*_newest_first()).limit(size)
+    slots = (
+        with_id_bit(events.where(has_time()))
+        .groupBy(*keys, time_slot("event_time", _SLOT).alias("slot"))
+        .agg(
+            F.bit_count(F.bit_or("id_bits")).alias("proven"),
+            F.max(F.struct("event_time", "event_id")).alias("head"),
+        )
+    )
+    so_far = F.sum("proven").over(Window.partitionBy(*keys).orderBy(F.desc("slot")))
+    return (
+        slots.withColumn("newer", so_far - F.col("proven"))
+        .where(F.col("newer") < _positive(size))
+        .groupBy(*keys)
+        .agg(F.min("slot").alias("oldest"), F.max("head").alias("head"))
+    )
 
 
 def recent(events: DataFrame, catalog: MetricCatalog, size: int = PAGE_SIZE) -> DataFrame:
     """The ``size`` newest events of all metrics."""
-    page = _first_page(events, size, "metric_id", "profile_id")
+    (oldest,) = _first_page_bounds(events, size).select("oldest").first()
+    candidates = once(events.where(_since(oldest)), "event_time", "metric_id", "profile_id")
+    page = candidates.orderBy(*_newest_first()).limit(size)
     # The window sees only the page.
     numbered = page.withColumn("entry_no", F.row_number().over(Window.orderBy(*_newest_first())))
     return catalog.label(numbered).select(
@@ -57,28 +75,58 @@ def recent(events: DataFrame, catalog: MetricCatalog, size: int = PAGE_SIZE) ->
 
 
 def fanout(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """The first page of each metric that appears among the ``size`` newest events."""
+    """The first page of each metric that appears among the ``size`` newest events.
+
+    Those metrics are among the ``size`` with the newest heads, and those events lie on their first
+    pages. So each page is built once, and the last two windows see at most ``size`` pages.
+    """
     metric_id = F.col("metric_id")
-    seen = sorted({row.metric_id for row in _first_page(events, size, "metric_id").collect()})
-    own_events = events.where(metric_id.isin(seen))
-    newest_slots = Window.partitionBy(metric_id).orderBy(F.desc("slot"))
-    oldest_slots = (
-        _busy_slots(own_events, ["metric_id"])
-        .withColumn("place", F.row_number().over(newest_slots))
-        .where(F.col("place") <= size)
-        .groupBy(metric_id)
-        .agg(F.min("slot"))
-    )
+    bounds = _first_page_bounds(events, size, ["metric_id"]).orderBy(F.desc("head")).limit(size)
     on_a_page = F.lit(False)
-    for metric, oldest in oldest_slots.collect():
+    for metric, oldest in bounds.select(metric_id, "oldest").collect():
         on_a_page |= (metric_id == metric) & _since(oldest)
 
-    shown = ["event_time", "profile_id", "conversion_count"]
-    entry_no = F.row_number().over(Window.partitionBy(metric_id).orderBy(*_newest_first()))
+    own = Window.partitionBy(metric_id)
     return (
-        once(own_events.where(on_a_page), metric_id, *shown)
-        .select(metric_id, entry_no.alias("entry_no"), "event_id", *shown)
+        once(events.where(on_a_page), metric_id, *_SHOWN)
+        .withColumn("entry_no", F.row_number().over(own.orderBy(*_newest_first())))
         .where(F.col("entry_no") <= size)
+        .withColumn("place", F.row_number().over(Window.orderBy(*_newest_first())))
+        .withColumn("best_place", F.min("place").over(own))
+        .where(F.col("best_place") <= size)
+        .select(metric_id, "entry_no", "event_id", *_SHOWN)
+    )
+
+
+def pages(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Each metric's whole timeline, cut into pages of ``size`` events.
+
+    No task sorts a busy metric. All timelines are cut into slices of even length, and an event's
+    place is that in its slice plus the lengths of the metric's earlier slices.
+    """
+    size, order = _positive(size), ["metric_id", *_newest_first()]
+    # The cuts differ from one evaluation to the next, so they are written down first.
+    sliced = checkpointed(
+        once(events.where(has_time()), "metric_id", *_SHOWN)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"slice": F.spark_partition_id(), "ticket": F.monotonically_increasing_id()})
+    )
+    own = Window.partitionBy("metric_id")
+    earlier = F.sum("length").over(own.orderBy("slice")) - F.col("length")
+    slices = checkpointed(
+        sliced.groupBy("metric_id", "slice")
+        .agg(F.count("*").alias("length"), F.min("ticket").alias("first_ticket"))
+        .withColumns({"shift": earlier - F.col("first_ticket"), "total": F.sum("length").over(own)})
+    )
+    placed = sliced.join(slices, ["metric_id", "slice"]).selectExpr("*", "ticket + shift as place")
+    return placed.selectExpr(
+        "metric_id",
+        f"place div {size} + 1 as page_no",
+        f"int(place % {size} + 1) as entry_no",
+        f"least(total - (place - place % {size}), {size}) as page_count",
+        "event_id",
+        *_SHOWN,
     )
 
 
@@ -97,7 +145,7 @@ def heads(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
             F.col("head.event_id").alias("head_event_id"),
             clock_text("head.event_time").alias("head_time"),
             "event_count",
-            F.least("event_count", F.lit(size)).alias("page_count"),
+            F.least("event_count", F.lit(_positive(size))).alias("page_count"),
             F.col("head.conversions").alias("conversion_count"),
         )
         .withColumn("conversion_rate", percentage("conversion_count", "page_count"))

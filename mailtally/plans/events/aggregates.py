@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.functions.dates import GRAINS
 from mailtally.operators import aggregates
+from mailtally.operators.requests import REPORT_REQUESTS, Request, request_series
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
@@ -29,12 +30,32 @@ def metric_aggregate_by_message(
     )
 
 
-def metric_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The zero-filled monthly series of every metric and message, and their totals."""
-    monthly = metric_aggregate_by_message(spark, data_dir, settings)
+def metric_series(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    metric_ids: Sequence[str] | None = None,
+    by: Sequence[str] = ("message",),
+    measurements: Sequence[str] = aggregates.MEASUREMENTS,
+    where: str | None = None,
+) -> DataFrame:
+    """``metric_aggregate_by_message`` as zero-filled monthly series, with their totals."""
+    request = metric_ids, by, measurements, where
+    monthly = metric_aggregate_by_message(spark, data_dir, settings, *request)
     return aggregates.as_series(monthly, settings.period)
 
 
+def report_request_series(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    requests: Sequence[Request] = REPORT_REQUESTS,
+) -> DataFrame:
+    """Monthly series for many requests at once, by default the thirteen behind the report."""
+    account = Account(spark, data_dir, settings)
+    return request_series(account.events, account.catalog, requests, settings.period)
+
+
 def metric_aggregate_local_calendar(
     spark: SparkSession,
     data_dir: str,

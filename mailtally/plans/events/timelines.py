@@ -1,23 +1,57 @@
-"""Looks at the newest events."""
+"""Looks at events, newest first. ``metric_id`` narrows a look to one metric."""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtally.operators import timeline
+from mailtally.operators.timeline import PAGE_SIZE
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
 
-def timeline_recent(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The 50 newest events across all metrics."""
-    account = Account(spark, data_dir, settings)
-    return timeline.recent(account.events, account.catalog)
-
+def _events_of(account: Account, metric_id: str | None) -> DataFrame:
+    events = account.events
+    return events if metric_id is None else events.where(F.col("metric_id") == metric_id)
 
-def timeline_fanout(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first timeline page of every metric that appears among the 50 newest events."""
-    return timeline.fanout(Account(spark, data_dir, settings).events)
 
-
-def timeline_heads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def timeline_recent(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    metric_id: str | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """One page of the newest events, by default 50 across all metrics."""
+    account = Account(spark, data_dir, settings)
+    return timeline.recent(_events_of(account, metric_id), account.catalog, page_size)
+
+
+def metric_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    metric_id: str | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The whole timeline of one metric, or of each, cut into numbered pages."""
+    return timeline.pages(_events_of(Account(spark, data_dir, settings), metric_id), page_size)
+
+
+def timeline_fanout(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The first timeline page of every metric that appears on the first page of all events."""
+    return timeline.fanout(Account(spark, data_dir, settings).events, page_size)
+
+
+def timeline_heads(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    metric_id: str | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
     """Each metric's newest event and timeline conversion rate."""
-    return timeline.heads(Account(spark, data_dir, settings).events)
+    return timeline.heads(_events_of(Account(spark, data_dir, settings), metric_id), page_size)

@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from mailtally import cli
@@ -61,3 +63,27 @@ def test_a_result_can_be_written_out(spark, account, target):
     paths = ["--data-dir", data_dir, "--output", target]
     assert cli.main(["metric_aggregate_local_calendar", *paths, "--grains", "month"]) == 0
     assert [str(day) for (day,) in rows(spark.read.parquet(target), "bucket")] == ["2024-02-01"]
+
+
+def test_series_can_be_asked_for_any_requests(spark, account, target):
+    data_dir = account(
+        email_events=[
+            event(v.BOUNCED, None, "2024-01-31", flow="f", message="m", bounce_type="Hard"),
+            event(v.BOUNCED, "p1", "2024-02-01", flow="f", bounce_type="Soft"),
+            event(v.PLACED_ORDER, "p1", "2024-02-01", "-2.50"),
+        ]
+    )
+    by = ["flow", "message", "bounce_type"]
+    requests = [
+        dict(name="hard", metric=v.BOUNCED, measurement="unique", by=by, where="message != ''"),
+        dict(name="money", metric=v.PLACED_ORDER, measurement="sum_value"),
+    ]
+    options = f"--data-dir {data_dir} --output {target} --start 2024-01-01 --end 2024-03-01"
+    asked = ["--requests", *map(json.dumps, requests)]
+    assert cli.main(["report_request_series", *options.split(), *asked]) == 0
+    assert rows(spark.read.parquet(target)) == [
+        ("hard", "M06", "f", "m", "Hard", "unique", (0, 0), 0),
+        ("money", "M09", "", "", "", "sum_value", (0, -2.5), -2.5),
+    ]
+    narrowed = {"by": [], "measurements": ["count"], "where": "flow = 'f'"}
+    assert rows(JOBS["metric_series"](spark, data_dir, **narrowed)) == [("M06", (0, 1, 1, 0, 0), 2)]
