@@ -8,6 +8,8 @@ restless flows need a larger jump, and the unusual days themselves do not shift
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,10 +79,11 @@ def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> Dat
     """One row per person, message and day of delivery, with whether they soon opened or clicked.
 
     Counted on their own day, opens would make the day after every large campaign look unusual. So
-    they count for the message's latest delivery. The period's last days are left out, because
-    their responses are still to come.
+    they count for the message's latest delivery. Responses are read beyond the period's end, so its
+    last days are judged like all others. They read low if the log itself does not yet reach so far.
     """
     day = F.col("day")
+    with_responses = replace(period, end=period.end + timedelta(days=RESPONSE_DAYS))
     sent_again = F.array_min(F.filter("deliveries", lambda other: other > day))
 
     def days_of(metric: str) -> Column:
@@ -90,7 +93,7 @@ def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> Dat
         return F.exists(days, lambda seen: seen.between(day, F.col("until"))).cast("int")
 
     return (
-        named_events(events, catalog, EMAIL_METRICS, period)
+        named_events(events, catalog, EMAIL_METRICS, with_responses)
         .where(has_person())
         .groupBy("profile_id", "flow", "message")
         .agg(
@@ -99,7 +102,7 @@ def _responses(events: DataFrame, catalog: MetricCatalog, period: Period) -> Dat
             days_of(v.CLICKED).alias("clicks"),
         )
         .withColumn("day", F.explode("deliveries"))
-        .where(day + RESPONSE_DAYS <= period.last_day)
+        .where(day <= period.last_day)
         .withColumn("until", F.least(day + RESPONSE_DAYS, sent_again - 1))
         .withColumns(
             {"mailed": F.lit(1), "opened": followed("opens"), "clicked": followed("clicks")}

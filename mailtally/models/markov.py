@@ -1,91 +1,104 @@
 """Removal effects in a first-order Markov chain of customer journeys.
 
-Let ``N[a, b]`` be the expected number of visits to state b for a journey now in a. Because the
-chain is fitted to whole journeys, it reproduces their totals: it enters a state as often as they
-did, and wins as many. So ``entries(f) / N[f, f]`` journeys ever reach f, each goes on to win with
-the chance ``sum of N[f, b] * wins(b) / entries(b)``, and those are the wins lost without f. One
-matrix thus gives every state's effect, and the chain is never solved once per state.
+Let ``M`` hold each state's entries on its diagonal, less the counts of the moves between states.
+Because the chain is fitted to whole journeys, it reproduces their totals. So ``1 / inv(M)[f, f]``
+journeys ever reach the state f, each goes on to win with the chance ``(inv(M) @ wins)[f]``, and
+those are the wins lost without f.
+
+The states are spread over tasks in blocks, and each task solves for its own by iterating over the
+list of distinct moves. That list grows with the flows and not with the events, and no dense matrix
+is ever formed.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.functions.numbers import ratio, total
-from mailtally.storage.scratch import checkpointed
+BLOCK_STATES = 64
 
-# A chain within both bounds is a matrix of at most 32 MB, which is inverted directly.
-SMALL_CHAIN_STATES = 2_000
-SMALL_CHAIN_STEPS = 250_000
-NEGLIGIBLE_CHANCE = 1e-14
+_TOLERANCE = 1e-14
+_DIRECTIONS_KEPT = 512
 
+# The solver travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def removal_effects(steps: DataFrame, small_steps: int = SMALL_CHAIN_STEPS) -> DataFrame:
-    """Each ``state``'s ``entries`` and ``removal_effect``: the share of wins lost without it.
 
-    ``steps`` counts the moves from ``source`` to ``target``. A null source is the start and a null
-    target a win; whoever enters a state and does not move on is lost.
+def _solve(times: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray) -> np.ndarray:
+    """The x with ``times(x) = right_side``, by restarted generalised conjugate residuals.
+
+    Unlike following the chain step by step, this is not slowed by loops that people hardly leave.
+    It converges because both the rows and the columns of ``M`` are diagonally dominant.
     """
-    steps = steps.select("source", "target", "steps")
-    found = steps.orderBy("source", "target").take(small_steps + 1)
-    if len(found) > small_steps or len({step.target for step in found}) > SMALL_CHAIN_STATES:
-        return _by_squaring(steps)
-    return steps.sparkSession.createDataFrame(_by_inversion(found))
-
-
-def _by_inversion(steps: list[tuple[str | None, str | None, int]]) -> pa.Table:
-    states = sorted({target for _, target, _ in steps if target is not None})
-    place = {state: index for index, state in enumerate([*states, None])}
-    counts = np.zeros((len(place), len(place)), dtype=np.int64)
-    for source, target, times in steps:
-        counts[place[source], place[target]] = times
-    entries, wins = counts[:, :-1].sum(axis=0), counts[:-1, -1]
-    visits = np.linalg.inv(np.eye(len(states)) - counts[:-1, :-1] / entries[:, None])
-    lost_wins = entries / visits.diagonal() * (visits @ (wins / entries))
-    effects = np.clip(lost_wins / max(wins.sum(), 1), 0.0, 1.0)
-    return pa.table(
-        {"state": pa.array(states, pa.string()), "entries": entries, "removal_effect": effects}
+    solution, residual = np.zeros_like(right_side), right_side.copy()
+    directions, images = np.empty((2, min(len(residual), _DIRECTIONS_KEPT), len(residual)))
+    kept = 0
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(right_side):
+        direction, image = residual.copy(), times(residual)
+        # The second pass removes what rounding has left of the earlier directions.
+        for _ in range(2):
+            overlaps = images[:kept] @ image
+            direction -= overlaps @ directions[:kept]
+            image -= overlaps @ images[:kept]
+        length = np.linalg.norm(image)
+        directions[kept], images[kept] = direction / length, image / length
+        stride = images[kept] @ residual
+        solution += stride * directions[kept]
+        residual -= stride * images[kept]
+        kept = (kept + 1) % len(images)
+    return solution
+
+
+def _block_effects(steps: pa.Table) -> pa.Table:
+    """The effects of the states of one ``block``, from all ``steps``."""
+    states = pc.unique(steps["target"].drop_null()).sort()
+    source, target = (
+        pc.index_in(steps[end], states).fill_null(-1).to_numpy() for end in ("source", "target")
     )
+    counts = steps["steps"].to_numpy()
 
+    def by_state(state: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(state[chosen], counts[chosen], len(states))
 
-def _by_squaring(steps: DataFrame) -> DataFrame:
-    """The same from sparse matrix products, as ``N = (I + Q)(I + Q^2)(I + Q^4)...``."""
-    states = (
-        steps.where(F.col("target").isNotNull())
-        .groupBy(F.col("target").alias("source"))
-        .agg(F.sum("steps").alias("entries"))
-    )
-    chances = steps.join(states, "source").select(
-        "source", "target", ratio("steps", "entries").alias("weight")
-    )
-    power = checkpointed(chances.where(F.col("target").isNotNull()))
-    visits = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight"))
-    while (power.agg(F.sum("weight")).first()[0] or 0.0) > NEGLIGIBLE_CHANCE:
-        visits = checkpointed(_add_cells(visits.unionByName(_products(visits, power))))
-        power = checkpointed(_add_cells(_products(power, power)))
-
-    returns = visits.where("source = target").select("source", F.col("weight").alias("returns"))
-    winning = _add_cells(_products(visits, chances.where(F.col("target").isNull())))
-    all_wins = steps.where(F.col("target").isNull()).agg(total("steps")).scalar()
-    effect = ratio("entries / returns * coalesce(weight, 0)", "all_wins")
-    return (
-        states.join(returns, "source")
-        .join(winning, "source", "left")
-        .withColumn("all_wins", all_wins)
-        .select(F.col("source").alias("state"), "entries", effect.alias("removal_effect"))
-    )
+    entries, wins = by_state(target, target >= 0), by_state(source, target < 0)
+    # Scaling both sides by the root of the diagonal evens out busy and quiet states.
+    scale = (entries - by_state(source, source == target)) ** -0.5
+    moves = (source >= 0) & (target >= 0) & (source != target)
+    start, end = source[moves], target[moves]
+    weights = counts[moves] * scale[start] * scale[end]
 
+    def solved(right_side: np.ndarray) -> np.ndarray:
+        def times(x: np.ndarray) -> np.ndarray:
+            return x - np.bincount(start, weights * x[end], len(x))
 
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The terms of a matrix product, for ``_add_cells``."""
-    first = left.select("source", F.col("target").alias("via"), F.col("weight").alias("first"))
-    second = right.select(F.col("source").alias("via"), "target", F.col("weight").alias("second"))
-    weight = F.col("first") * F.col("second")
-    return first.join(second, "via").select("source", "target", weight.alias("weight"))
+        return scale * _solve(times, scale * right_side)
 
+    numbers = np.arange(len(states))
+    own = numbers[numbers // BLOCK_STATES == steps["block"][0].as_py()]
+    reaching = np.array([1 / solved(numbers == state)[state] for state in own])
+    effects = np.clip(reaching * solved(wins)[own] / max(wins.sum(), 1), 0.0, 1.0)
+    columns = [states.take(own), entries[own].astype(np.int64), effects]
+    return pa.table(columns, ["state", "entries", "removal_effect"])
 
-def _add_cells(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+def removal_effects(steps: DataFrame) -> DataFrame:
+    """Each ``state``'s ``entries`` and ``removal_effect``: the share of wins lost without it.
+
+    ``steps`` counts the moves from ``source`` to ``target``. A null source is the start and a null
+    target a win; whoever enters a state and does not move on is lost.
+    """
+    (states,) = steps.agg(F.count_distinct("target")).first()
+    blocks = F.lit(list(range(math.ceil(states / BLOCK_STATES)))).cast("array<int>")
+    return (
+        steps.select("source", "target", "steps", F.explode(blocks).alias("block"))
+        .groupBy("block")
+        .applyInArrow(_block_effects, "state string, entries long, removal_effect double")
+    )

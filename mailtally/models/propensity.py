@@ -1,6 +1,6 @@
 """What each person will do next: buy, spend or unsubscribe.
 
-The models learn from the history alone. It is cut at earlier dates, one forecast horizon apart;
+The models learn from the history alone. All of it is cut at dates one forecast horizon apart;
 what a person had done by a cut are the features, and what they did in the next horizon is the
 label. Events of the forecast period itself only fill the columns that show what really happened.
 """
@@ -21,7 +21,6 @@ from mailtally.operators.events import has_person, is_metric, once
 from mailtally.settings import Period
 from mailtally.storage.scratch import cached, checkpointed
 
-TRAINING_CUTS = 2
 # The ridge penalty weighs as much as this many outcomes, so it matters only for small accounts.
 RIDGE_OUTCOMES = 5.0
 # A person's usual order value starts out as if they had placed this many average orders.
@@ -60,8 +59,12 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
         F.lit(kinds.index(OTHER)),
     )
     days_before = F.datediff(F.lit(ahead.start), local_day("event_time", ahead.zone)) - 1
-    horizons_before = F.least(F.floor(days_before / ahead.day_count), F.lit(TRAINING_CUTS))
-    known = catalog.label(events.where(has_person() & (F.col("event_time") < ahead.ends_at)))
+    horizons_before = F.floor(days_before / ahead.day_count)
+    timely = events.where(has_person() & (F.col("event_time") < ahead.ends_at))
+    # There is a cut before every horizon that has events; the calendar bounds their number.
+    ages = [age for (age,) in timely.select(horizons_before).distinct().collect() if age >= 0]
+    cuts = sorted({0, *(age + 1 for age in ages)})
+    known = catalog.label(timely)
     paid = F.when(F.col("value") > 0, F.col("value"))
     per_horizon = (
         once(known, "profile_id", horizons_before.alias("age"), kind.alias("kind"), order_value())
@@ -82,7 +85,7 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     # A person has one row per horizon, and these move before the cuts multiply them.
     return checkpointed(
         per_horizon.repartition("profile_id")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
+        .withColumn("cut", F.explode(F.lit(cuts)))
         .where(f"{before} or {following}")
         .groupBy("profile_id", "cut")
         .agg(
@@ -95,6 +98,11 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     )
 
 
+def with_recent_labels(snapshots: DataFrame, horizons: int | None) -> DataFrame:
+    """The snapshots to score, and those whose labels lie in the last ``horizons``; None for all."""
+    return snapshots if horizons is None else snapshots.where(F.col("cut") <= horizons)
+
+
 def _features(snapshots: DataFrame) -> list[Column]:
     wanted = [*ACTIVITIES, OTHER, *(f"recent_{name}" for name in RECENT)]
     counts = [name for name in wanted if name in snapshots.columns]

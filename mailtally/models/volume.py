@@ -12,15 +12,17 @@ from mailtally.operators.events import id_count, merge_id_words, with_id_bit
 from mailtally.operators.shaping import fill_gaps
 from mailtally.settings import Period
 
-LOOK_BACK = timedelta(weeks=12)
+HALF_LIFE = timedelta(weeks=6)
+# Weights are whole numbers from this one down to 1, so no day of the history is left out.
+_NEWEST_WEIGHT = 64
 
 
-def daily_forecast(events: DataFrame, ahead: Period, look_back: timedelta = LOOK_BACK) -> DataFrame:
+def daily_forecast(events: DataFrame, ahead: Period, half_life: timedelta = HALF_LIFE) -> DataFrame:
     """The ``forecast`` and the ``actual`` events per metric and day of ``ahead``.
 
     Volume follows the weekday, with spikes on the days of large campaigns. So a day's forecast is
-    the trimean of the same weekday in the weeks before ``ahead``, which such spikes hardly move.
-    Days before a metric's first event are not held against it.
+    the trimean of the same weekday over all history, which such spikes hardly move. A day's weight
+    halves with every ``half_life`` of age. Days before a metric's first event do not count.
     """
     day = F.col("day")
     dated = events.where(F.col("event_time") < ahead.ends_at).withColumn(
@@ -36,10 +38,12 @@ def daily_forecast(events: DataFrame, ahead: Period, look_back: timedelta = LOOK
     metric = Window.partitionBy("metric_id")
     since = F.min(day).over(metric).alias("since")
     with_history = daily.select("*", since).where(F.col("since") < ahead.start)
-    days = F.sequence(F.greatest("since", F.lit(ahead.start - look_back)), F.lit(ahead.last_day))
+    days = F.sequence("since", F.lit(ahead.last_day))
     past = F.when(day < ahead.start, F.col("actual"))
     same_weekday = Window.partitionBy("metric_id", F.weekday(day))
-    quartiles = F.percentile(past, [0.25, 0.5, 0.75]).over(same_weekday)
+    age = F.greatest(F.datediff(F.lit(ahead.start), day), F.lit(0))
+    weight = F.greatest(F.ceil(_NEWEST_WEIGHT * F.pow(0.5, age / half_life.days)), F.lit(1))
+    quartiles = F.percentile(past, [0.25, 0.5, 0.75], weight).over(same_weekday)
     trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     return (
         fill_gaps(with_history, ["metric_id", "since"], "day", days)

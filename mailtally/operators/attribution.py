@@ -88,7 +88,7 @@ def journey_steps(events: DataFrame, catalog: MetricCatalog, period: Period) ->
 def removal_attribution(events: DataFrame, catalog: MetricCatalog, period: Period) -> DataFrame:
     """Share the won journeys among flows by how far the chance of an order falls without each."""
     steps = checkpointed(journey_steps(events, catalog, period))
-    flows = removal_effects(steps)
+    flows = checkpointed(removal_effects(steps))
     won = steps.where(F.col("target").isNull()).agg(F.sum("steps")).scalar()
     all_effects = flows.agg(F.sum("removal_effect")).scalar()
     return flows.withColumn("all_effects", all_effects).select(

@@ -1,4 +1,10 @@
-"""Jobs that learn from the events."""
+"""Jobs that learn from the events.
+
+All of them learn from the whole history. The two classifiers can be told to take their labels from
+the last ``label_horizons`` stretches of the forecast period's length, for a shop that has changed.
+"""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,23 +13,32 @@ from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 
 
-def _snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+def _snapshots(
+    spark: SparkSession, data_dir: str, settings: Settings, label_horizons: int | None = None
+) -> DataFrame:
     account = Account(spark, data_dir, settings)
-    return propensity.person_snapshots(account.events, account.catalog, settings.forecast_period)
+    people = propensity.person_snapshots(account.events, account.catalog, settings.forecast_period)
+    return propensity.with_recent_labels(people, label_horizons)
 
 
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    label_horizons: int | None = None,
 ) -> DataFrame:
     """Each person's chance of ordering in the forecast period, for targeting."""
-    return propensity.purchase_propensity(_snapshots(spark, data_dir, settings))
+    return propensity.purchase_propensity(_snapshots(spark, data_dir, settings, label_horizons))
 
 
 def unsubscribe_risk(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    label_horizons: int | None = None,
 ) -> DataFrame:
     """Each recipient's chance of unsubscribing in the forecast period, to mail them less."""
-    return propensity.unsubscribe_risk(_snapshots(spark, data_dir, settings))
+    return propensity.unsubscribe_risk(_snapshots(spark, data_dir, settings, label_horizons))
 
 
 def customer_value_forecast(

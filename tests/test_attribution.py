@@ -2,8 +2,10 @@
 
 from collections import Counter
 from itertools import groupby, pairwise
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mailtally import vocabulary as v
@@ -34,15 +36,19 @@ def journeys(data_dir):
             yield [START, *clicks, LOST]
 
 
-def chance_of_winning(paths, removed=None):
-    steps = Counter(step for path in paths for step in pairwise(path))
+def effects_by_brute_force(paths):
     visits = Counter(state for path in paths for state in path)
     place = {state: index for index, state in enumerate(visits)}
-    moves = np.zeros((len(place), len(place)))
-    for (source, target), times in steps.items():
-        if target != removed:
-            moves[place[source], place[target]] = times / visits[source]
-    return np.linalg.inv(np.eye(len(place)) - moves)[place[START], place[WON]]
+    moves, identity = np.zeros((len(place), len(place))), np.eye(len(place))
+    for (source, target), times in Counter(s for path in paths for s in pairwise(path)).items():
+        moves[place[source], place[target]] = times / visits[source]
+
+    def chance_of_winning(removed=None):
+        allowed = moves * [state != removed for state in place]
+        return np.linalg.solve(identity - allowed, identity[place[WON]])[place[START]]
+
+    with_all = chance_of_winning()
+    return {f: 1 - chance_of_winning(f) / with_all for f in place.keys() - {START, WON, LOST}}
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
@@ -50,7 +56,7 @@ def test_effects_and_credit_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     paths = list(journeys(data_dir))
     touches = Counter(flow for path in paths for flow in path[1:-1])
-    effects = {f: 1 - chance_of_winning(paths, f) / chance_of_winning(paths) for f in touches}
+    effects = effects_by_brute_force(paths)
     per_effect = sum(path[-1] == WON for path in paths) / sum(effects.values())
 
     found = rows(flow_removal_attribution(spark, data_dir))
@@ -66,12 +72,15 @@ def test_without_orders_nobody_gets_credit(spark, account, empty_dir):
     assert rows(flow_removal_attribution(spark, empty_dir)) == []
 
 
-def test_a_large_chain_is_solved_on_the_cluster_with_the_same_result(spark):
-    steps = spark.sql("""
-        SELECT * FROM VALUES
-            (NULL, 'a', 90L), (NULL, 'b', 40L), (NULL, 'dead end', 5L),
-            ('a', 'a', 1L), ('a', 'b', 3L), ('b', 'a', 1L), ('b', '', 2L),
-            ('a', NULL, 20L), ('', NULL, 1L)
-        AS steps (source, target, steps)
-    """)
-    assert_same(removal_effects(steps, small_steps=0), removal_effects(steps))
+def test_hundreds_of_flows_with_a_hub_and_strong_loops_match_brute_force(spark):
+    random, flows = Random(1), [f"flow {number}" for number in range(300)]
+    walks = [[random.choice(["hub", random.choice(flows)]) for _ in range(6)] for _ in range(900)]
+    walks += [["hub"] * 50_000, flows[:2] * 20_000, flows[100:160] * 500]
+    paths = [[START, *walk, random.choice([WON, LOST, LOST])] for walk in walks]
+    steps = Counter(step for path in paths for step in pairwise(path))
+    ends = {START: None, WON: None}
+    listed = [(ends.get(a, a), ends.get(b, b), n) for (a, b), n in steps.items() if b != LOST]
+    table = pa.table(list(zip(*listed)), ["source", "target", "steps"])
+
+    found = dict(rows(removal_effects(spark.createDataFrame(table)), "state", "removal_effect"))
+    assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-10)

@@ -140,6 +140,33 @@ def test_little_data_still_gives_finite_predictions(request, on_little_data, job
     assert all(0 <= value <= (1 if "score" in PREDICTED[job] else 1e12) for value in predicted)
 
 
+def test_what_happened_only_a_year_ago_is_learned_from(spark, account):
+    events = []
+    for number in range(20):
+        first_step = v.VIEWED_PRODUCT if number % 2 else v.RECEIVED
+        events.append(event(first_step, f"old{number}", "2023-01-15"))
+        events.append(event(first_step, f"new{number}", "2024-03-20"))
+        if number % 2:
+            events.append(event(v.PLACED_ORDER, f"old{number}", "2023-02-13", "5.00"))
+    data_dir = account(email_events=events)
+
+    def viewer_and_other(job, **options):
+        predicted = dict(rows(JOBS[job](spark, data_dir, **options), *PREDICTED[job]))
+        return predicted["new1"], predicted["new0"]
+
+    for job in ("customer_value_forecast", "purchase_propensity"):
+        viewer, other = viewer_and_other(job)
+        assert viewer > other > 0
+    assert len(set(viewer_and_other("purchase_propensity", label_horizons=2))) == 1
+
+
+def test_volume_from_more_than_twelve_weeks_ago_still_counts(spark, account):
+    days = (date(2023, 1, 1) + timedelta(days=n) for n in range(371))
+    data_dir = account(email_events=[event(v.OPENED, "p1", str(day)) for day in days])
+    forecasts = rows(predictions.daily_volume_forecast(spark, data_dir), "forecast")
+    assert all(0 < forecast < 1 for (forecast,) in forecasts)
+
+
 def spread_of(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Each point's squared distance to the mean of each cluster."""
     means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
@@ -234,6 +261,18 @@ def test_opens_on_the_day_after_a_large_campaign_are_no_anomalies(spark, account
     assert rows(flagged, "day", "kpi", "direction") == [(launch, "deliveries", "high")]
 
 
+def test_a_collapse_of_opens_on_the_last_day_is_flagged(spark, account):
+    last_day, events = DEFAULTS.period.last_day, []
+    for day in DEFAULTS.period.days:
+        for number in range(40):
+            about = {"person": f"p{number}", "message": f"issue of {day}"}
+            events.append(event(v.RECEIVED, time=f"{day} 22:00", **about))
+            if number % 2 and day != last_day:
+                events.append(event(v.OPENED, time=f"{day + timedelta(days=3)} 07:00", **about))
+    flagged = predictions.kpi_anomaly_detection(spark, account(email_events=events))
+    assert rows(flagged, "day", "kpi", "direction") == [(last_day, "open_rate", "low")]
+
+
 def test_anomalies_on_odd_rows_are_whole(spark, awkward_dir, empty_dir):
     flagged = rows(predictions.kpi_anomaly_detection(spark, awkward_dir))
     assert flagged and all(None not in row for row in flagged)
