@@ -2,13 +2,24 @@
 
 Bodies are parsed into Spark's variant type and then cast to a declared schema. Unlike
 ``from_json``, that keeps a fault local: a field of the wrong kind is null, and its neighbours stay.
+Spark's own cast would turn an object or ``true`` into text, so texts and integers are first left
+as variants by ``unchecked``, and get their types from ``checked``.
 """
 
-from pyspark.sql import Column
+from secrets import token_hex
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql import types as T
+
+# It is drawn anew in each process, so no body can end with it.
+_END_MARK = token_hex(16)
+_CHECKED_TYPES = (T.StringType(), T.LongType())
+
 
-_END_MARK = "mailtally:end-of-body"
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """An object that repeats a key is valid JSON, and its last value counts. Have Spark agree."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_framed(body: Column) -> Column:
@@ -26,14 +37,34 @@ def unframe(framed: Column) -> Column:
     return F.when(complete, F.try_variant_get(framed, "$[0]", "variant"))
 
 
-def field(document: Column | str, path: str, schema: DataType) -> Column:
-    """The part at ``path`` as ``schema``; null where it is absent, null or of another kind."""
-    return F.try_variant_get(document, path, schema.simpleString())
+def _with_variants(schema: T.DataType) -> T.DataType:
+    if isinstance(schema, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in schema])
+    if isinstance(schema, T.ArrayType):
+        return T.ArrayType(_with_variants(schema.elementType))
+    return T.VariantType() if schema in _CHECKED_TYPES else schema
+
 
+def unchecked(document: Column | str, path: str, schema: T.DataType) -> Column:
+    """The part at ``path`` in the shape of ``schema``, with its texts and integers as variants."""
+    return F.try_variant_get(document, path, _with_variants(schema).simpleString())
 
-def integer(part: Column) -> Column:
-    """A JSON integer's value; null for anything else, such as ``"7"`` or ``7.5``."""
-    return F.when(F.schema_of_variant(part) == "BIGINT", part.try_cast("long"))
+
+def checked(part: Column, schema: T.DataType) -> Column:
+    """An ``unchecked`` part as ``schema``. ``7`` is no text, and ``"7"`` or ``7.5`` no integer."""
+    if _with_variants(schema) == schema:
+        return part
+    if isinstance(schema, T.StructType):
+        fields = (checked(part[f.name], f.dataType).alias(f.name) for f in schema)
+        return F.when(part.isNotNull(), F.struct(*fields))
+    if isinstance(schema, T.ArrayType):
+        return F.transform(part, lambda element: checked(element, schema.elementType))
+    return F.when(F.schema_of_variant(part) == schema.simpleString().upper(), part.try_cast(schema))
+
+
+def field(document: Column | str, path: str, schema: T.DataType) -> Column:
+    """The part at ``path`` as ``schema``; null where it is absent, null or of another kind."""
+    return checked(unchecked(document, path, schema), schema)
 
 
 def is_number_list(part: Column) -> Column:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from mailtally.errors import DataQualityError
-from mailtally.operators.shaping import stack
 from mailtally.sources.responses import QUARANTINE, accepted, rejected
 from mailtally.storage.scratch import cached
-from mailtally.storage.table import Partitions, Table
+from mailtally.storage.table import Table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -43,30 +41,20 @@ def refuse_any(faulty: DataFrame) -> None:
         raise DataQualityError(f"strict mode refuses faulty responses: {summary}")
 
 
-@contextmanager
-def screened(
-    landings: Sequence[Landing], quarantine: Table, strict: bool
-) -> Iterator[tuple[dict[str, DataFrame], Partitions]]:
-    """Lend out each source's good rows and the runs they cover, then quarantine the faulty rows.
+def ingest(landing: Landing, shape: Step, path: str, strict: bool) -> Table:
+    """Store ``shape`` of the good rows and quarantine the others; strict mode refuses any of those.
 
-    The rows are cached meanwhile, so a body is parsed once however often they are used. In strict
-    mode any fault ends the job before something is written.
+    Runs that are loaded again are replaced, and others stay. Each body is parsed once.
     """
-    runs = quarantine.partitions_of(stack(each.responses.to(QUARANTINE) for each in landings))
-    with ExitStack() as caches:
-        parsed = {each.source: caches.enter_context(cached(each.checked)) for each in landings}
-        faulty = stack(rejected(rows, source) for source, rows in parsed.items())
-        if strict:
-            refuse_any(faulty)
-        yield {source: accepted(rows) for source, rows in parsed.items()}, runs
-        quarantine.replace(faulty, runs)
-
-
-def ingest(landing: Landing, shape: Step, path: str, strict: bool) -> Table:
-    """Store ``shape`` of the good rows. Runs that are loaded again are replaced; others stay."""
     schema = shape(accepted(landing.checked)).schema
     by_run = "run_date" if "run_date" in schema.names else None
     table = Table(landing.responses.sparkSession, path, schema, by_run, rebalance=False)
-    with screened([landing], quarantine_of(table), strict) as (good, runs):
-        table.replace(shape(good[landing.source]), runs if by_run else None)
+    quarantine = quarantine_of(table)
+    runs = quarantine.partitions_of(landing.responses.to(QUARANTINE))
+    with cached(landing.checked) as checked:
+        faulty = rejected(checked, landing.source)
+        if strict:
+            refuse_any(faulty)
+        table.replace(shape(accepted(checked)), runs if by_run else None)
+        quarantine.replace(faulty, runs)
     return table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailtally.operators.skew import salted_join
-from mailtally.storage.scratch import checkpointed
+from mailtally.storage.scratch import Scratch
 
 # The pages' own ``page_link`` is null on a first page, which no link can name.
 _PAGE = ["crawl_id", "page_link"]
@@ -30,15 +30,16 @@ def walk_chains(pages: DataFrame) -> DataFrame:
             F.when(F.col("page_link").isNull(), 1).cast("long").alias("page_no"),
         )
     )
-    stride = 1
+    stride, passes, earlier = 1, Scratch(), ()
     while True:
         # A walk that has numbered fewer pages than the stride is long has ended or broken.
         walks = Observation()
         going_on = F.count_if((F.col("page_no") == stride) & ~F.col("is_last")).alias("going_on")
-        chain = checkpointed(chain.observe(walks, going_on))
+        chain = passes.write(chain.observe(walks, going_on))
+        passes.release(*earlier)
         if not walks.get["going_on"]:
             break
-        chain = _double(chain, stride)
+        chain, earlier = _double(chain, stride), (chain,)
         stride *= 2
 
     ended = chain.where(F.col("is_last") & F.col("page_no").isNotNull())

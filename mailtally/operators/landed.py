@@ -1,4 +1,7 @@
-"""Tables and counters of each nightly run, from the accepted items of its landed responses."""
+"""Tables and counters of each nightly run, from the accepted items of its landed responses.
+
+The functions that sum items up take further columns ``by``, whose groups they keep apart.
+"""
 
 from __future__ import annotations
 
@@ -21,10 +24,10 @@ def listing_order() -> Column:
     return F.struct("run_date", "response_id", "item_no")
 
 
-def metric_names(items: DataFrame) -> DataFrame:
+def metric_names(items: DataFrame, *by: str) -> DataFrame:
     """Each run's metrics, with the ``name`` of an id's first listing."""
     first_name = F.min_by("name", listing_order()).alias("name")
-    return items.groupBy("run_date", F.col("id").alias("metric_id")).agg(first_name)
+    return items.groupBy("run_date", F.col("id").alias("metric_id"), *by).agg(first_name)
 
 
 def metric_catalogs(items: DataFrame) -> DataFrame:
@@ -44,23 +47,26 @@ def metric_catalogs(items: DataFrame) -> DataFrame:
     )
 
 
-def segment_catalogs(items: DataFrame) -> DataFrame:
-    """Each run's listed segments, with their first name and their latest detail's size."""
+def segment_facts(items: DataFrame, *by: str) -> DataFrame:
+    """Each run's segments, listed or not, with their first name and their latest detail's size."""
     is_listing = F.col("segment_id").isNull()
     return (
-        items.groupBy("run_date", F.coalesce("segment_id", "id").alias("segment"))
+        items.groupBy("run_date", F.coalesce("segment_id", "id").alias("segment"), *by)
         .agg(
             F.bool_or(is_listing).alias("is_listed"),
             F.min_by("name", F.when(is_listing, listing_order())).alias("name"),
             F.bool_or(~is_listing).alias("has_detail"),
             F.max_by("profile_count", F.when(~is_listing, listing_order())).alias("profile_count"),
         )
-        .where("is_listed")
-        .drop("is_listed")
         .withColumnRenamed("segment", "segment_id")
     )
 
 
+def segment_catalogs(items: DataFrame) -> DataFrame:
+    """The ``segment_facts`` of the listed segments."""
+    return segment_facts(items).where("is_listed").drop("is_listed")
+
+
 def monthly_figures(aggregates: DataFrame, first_month: date) -> DataFrame:
     """One row per ``value`` of each series, with its ``month``."""
     # An inner generator would make Spark infer filters that decode every series twice more.
@@ -87,19 +93,33 @@ def _in_scope(focus_message: str | None) -> Column:
     )
 
 
-def event_counters(
-    runs: DataFrame, metrics: DataFrame, aggregates: DataFrame, settings: Settings
-) -> DataFrame:
-    """The event counters of each ``run_date`` in ``runs``, added up from the platform's series.
+def request_totals(aggregates: DataFrame, focus_message: str | None, *by: str) -> DataFrame:
+    """The ``value`` that each run's series for a metric and request add up to."""
+    figures = F.when(_in_scope(focus_message), F.col("figures"))
+    return (
+        aggregates.withColumn("value", F.explode_outer(figures))
+        .groupBy("run_date", "metric_id", "request", *by)
+        .agg(stable_total("value").alias("value"))
+    )
+
+
+def consent_counts(people: DataFrame, zone: str, *by: str) -> DataFrame:
+    """The people of each run's full listing and member lists. One listed twice counts twice."""
+    in_listing = F.col("segment_id").isNull()
+    return people.groupBy("run_date", "segment_id", *by).agg(
+        F.count_if(in_listing & (F.col("consent") == v.UNSUBSCRIBED)).alias("unsubscribed"),
+        F.count("*").alias("members"),
+        F.count_if(~in_listing & subscribed_before(F.col("run_date"), zone)).alias("existing"),
+    )
+
+
+def event_counters(runs: DataFrame, metrics: DataFrame, requests: DataFrame) -> DataFrame:
+    """The event counters of each ``run_date`` in ``runs``, from its ``request_totals``.
 
     A response counts only if its metric has, in that run's catalog, the name its counter needs.
     """
-    counted = aggregates.where(_in_scope(settings.focus_message))
     subtotals = (
-        monthly_figures(counted, settings.period.first_month)
-        .groupBy("run_date", "metric_id", "request")
-        .agg(stable_total("value").alias("value"))
-        .join(metrics, ["run_date", "metric_id"])
+        requests.join(metrics, ["run_date", "metric_id"])
         .groupBy("run_date", "request", "name")
         .agg(stable_total("value").alias("value"))
     )
@@ -111,23 +131,12 @@ def event_counters(
 
 
 def audience_counters(
-    runs: DataFrame, metrics: DataFrame, segments: DataFrame, people: DataFrame, settings: Settings
+    runs: DataFrame, metrics: DataFrame, segments: DataFrame, counted: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The audience counters of each ``run_date`` in ``runs``. A person listed twice counts twice.
-
-    ``people`` holds the items of both the full listing and the member lists. They are counted in
-    the tasks that parse them, so only one row per run and segment is shuffled.
-    """
+    """The audience counters of each ``run_date`` in ``runs``, from its ``consent_counts``."""
     named = segments.where(F.col("name") == settings.segment_name)
     if settings.strict:
         _require_one_list(runs, named, settings.segment_name)
-    in_listing = F.col("segment_id").isNull()
-    is_existing = subscribed_before(F.col("run_date"), settings.zone)
-    counted = people.groupBy("run_date", "segment_id").agg(
-        F.count_if(in_listing & (F.col("consent") == v.UNSUBSCRIBED)).alias("unsubscribed"),
-        F.count("*").alias("members"),
-        F.count_if(~in_listing & is_existing).alias("existing"),
-    )
     lists = named.select("run_date", "segment_id", "profile_count", F.lit(True).alias("is_list"))
     per_segment = side_by_side([counted, lists], ["run_date", "segment_id"])
     size = "coalesce(profile_count, members, 0)"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from mailtally.operators.shaping import stack
 from mailtally.operators.skew import keep_keys
 from mailtally.settings import Period
 
-HALF_A_CENT = 0.005
+HALF_A_CENT = Decimal("0.005")
 COMPARABLE = (v.COUNT, v.UNIQUE)
 
 
@@ -24,6 +26,9 @@ def restatements(figures: DataFrame) -> DataFrame:
     """The cells whose figure differs from that of the last earlier run that had the cell."""
     cell = ["metric_id", "request", "dimension_1", "dimension_2", "month"]
     by_run = Window.partitionBy(*cell).orderBy("run_date")
+    # As doubles, 1.005 and 1 lie less than half a cent apart. Figures beyond a decimal lie further.
+    new, old = (F.col(value).try_cast("decimal(37,17)") for value in ("new_value", "old_value"))
+    differs = F.coalesce(F.abs(new - old) >= HALF_A_CENT, F.col("new_value") != F.col("old_value"))
     return (
         figures.withColumns({"dimension_1": _dimension(0), "dimension_2": _dimension(1)})
         .groupBy("run_date", *cell)
@@ -35,7 +40,7 @@ def restatements(figures: DataFrame) -> DataFrame:
             F.lag("new_value").over(by_run).alias("old_value"),
             "new_value",
         )
-        .where(F.abs(F.col("new_value") - F.col("old_value")) >= HALF_A_CENT)
+        .where(differs)
     )
 
 

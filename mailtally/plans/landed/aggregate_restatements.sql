@@ -19,4 +19,4 @@ FROM cells
 WINDOW by_run AS (
     PARTITION BY metric_id, request, dimension_1, dimension_2, month ORDER BY run_date
 )
-QUALIFY abs(new_value - old_value) >= 0.005
+QUALIFY abs(new_value::DECIMAL(38, 9) - old_value::DECIMAL(38, 9)) >= 0.005

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.jobs.ingest import Landing, quarantine_of, refuse_any, screened
-from mailtally.jobs.report_table import merge_batch, open_report, report_table
-from mailtally.operators import landed
+from mailtally.jobs.ingest import quarantine_of, refuse_any
+from mailtally.jobs.report_table import merge_batch, open_report
+from mailtally.operators import completeness, landed
 from mailtally.operators.report import report_rows
 from mailtally.operators.shaping import side_by_side, stack
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources import responses
 from mailtally.sources.account import Account
-from mailtally.storage.scratch import scratch_path
+from mailtally.storage.scratch import scratch_path, staged
 
 _READERS = {
     "metric_pages": responses.named_items,
@@ -26,18 +27,37 @@ _READERS = {
 }
 
 
-def _landing(account: Account, source: str, run_days: Sequence[date] | None) -> Landing:
-    return Landing(source, account.read(source, run_days), _READERS[source])
+def _summed_up(source: str, items: DataFrame, settings: Settings, *by: str) -> DataFrame:
+    """What the report needs of a source's items. They are summed in the tasks that parse them."""
+    if source == "metric_pages":
+        return landed.metric_names(items, *by)
+    if source == "aggregate_responses":
+        return landed.request_totals(items, settings.focus_message, *by)
+    if source == "profile_pages":
+        return landed.consent_counts(items, settings.zone, *by)
+    return landed.segment_facts(items, *by)
 
 
-def _good_items(
+def _subtotals(
     account: Account, run_days: Sequence[date] | None, *sources: str
 ) -> dict[str, DataFrame]:
-    """Each source's accepted rows. Faulty ones are skipped, or refused in strict mode."""
-    checked = {source: _landing(account, source, run_days).checked for source in sources}
+    """Each source's accepted items, summed up. Faulty ones are skipped, or in strict mode refused."""
+    checked = {source: _READERS[source](account.read(source, run_days)) for source in sources}
     if account.settings.strict:
         refuse_any(stack(responses.rejected(rows, source) for source, rows in checked.items()))
-    return {source: responses.accepted(rows) for source, rows in checked.items()}
+    return {
+        source: _summed_up(source, responses.accepted(rows), account.settings)
+        for source, rows in checked.items()
+    }
+
+
+def _subtotals_and_faults(
+    account: Account, run_days: Sequence[date] | None, source: str
+) -> DataFrame:
+    """One pass over a source: its subtotals, and a row with a ``fault`` for each faulty item."""
+    checked = responses.with_faults(_READERS[source](account.read(source, run_days)), source)
+    summed = _summed_up(source, checked, account.settings, "fault")
+    return summed.withColumn("source", F.lit(source))
 
 
 def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
@@ -45,19 +65,38 @@ def _runs(account: Account, run_days: Sequence[date] | None) -> DataFrame:
     return account.read("metric_pages", run_days).select("run_date").distinct()
 
 
-def _event_counters(
-    runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings
-) -> DataFrame:
-    metrics = landed.metric_names(items["metric_pages"])
-    return landed.event_counters(runs, metrics, items["aggregate_responses"], settings)
+def _event_counters(runs: DataFrame, subtotals: Mapping[str, DataFrame]) -> DataFrame:
+    return landed.event_counters(runs, subtotals["metric_pages"], subtotals["aggregate_responses"])
 
 
 def _audience_counters(
-    runs: DataFrame, items: Mapping[str, DataFrame], settings: Settings
+    runs: DataFrame, subtotals: Mapping[str, DataFrame], settings: Settings
 ) -> DataFrame:
-    metrics = landed.metric_names(items["metric_pages"])
-    segments = landed.segment_catalogs(items["segment_pages"])
-    return landed.audience_counters(runs, metrics, segments, items["profile_pages"], settings)
+    parts = (subtotals[source] for source in ("metric_pages", "segment_pages", "profile_pages"))
+    return landed.audience_counters(runs, *parts, settings)
+
+
+def _completeness(
+    account: Account, run_days: Sequence[date] | None, subtotals: Mapping[str, DataFrame]
+) -> DataFrame:
+    found = completeness.landed_requests(**{name: account.read(name, run_days) for name in _READERS})
+    lists = subtotals["segment_pages"].where(F.col("name") == account.settings.segment_name)
+    return completeness.run_completeness(found, subtotals["metric_pages"], lists)
+
+
+def landed_run_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    run_days: Sequence[date] | None = None,
+) -> DataFrame:
+    """Whether each run's listings and answers landed whole. Strict mode fails if one did not."""
+    account = Account(spark, data_dir, replace(settings, strict=False))
+    subtotals = _subtotals(account, run_days, "metric_pages", "segment_pages")
+    requests = _completeness(account, run_days, subtotals)
+    if settings.strict:
+        completeness.refuse_incomplete(requests)
+    return requests
 
 
 def landed_event_counters(
@@ -68,8 +107,8 @@ def landed_event_counters(
 ) -> DataFrame:
     """Each run's thirteen event counters, added up from the platform's monthly series."""
     account = Account(spark, data_dir, settings)
-    items = _good_items(account, run_days, "metric_pages", "aggregate_responses")
-    counters = _event_counters(_runs(account, run_days), items, settings)
+    subtotals = _subtotals(account, run_days, "metric_pages", "aggregate_responses")
+    counters = _event_counters(_runs(account, run_days), subtotals)
     return counters.unpivot("run_date", None, "counter", "total")
 
 
@@ -81,8 +120,8 @@ def landed_audience_counters(
 ) -> DataFrame:
     """Each run's unsubscribed people, subscribers and new subscribers, from its landed pages."""
     account = Account(spark, data_dir, settings)
-    items = _good_items(account, run_days, "metric_pages", "segment_pages", "profile_pages")
-    return _audience_counters(_runs(account, run_days), items, settings)
+    subtotals = _subtotals(account, run_days, "metric_pages", "segment_pages", "profile_pages")
+    return _audience_counters(_runs(account, run_days), subtotals, settings)
 
 
 def landed_report_load(
@@ -92,14 +131,29 @@ def landed_report_load(
     target: str | None = None,
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Validate the landed answers, and merge each run's report into the stored table."""
+    """Validate the landed answers, and merge each run's report into the stored table.
+
+    Each body is parsed once, and only subtotals and faulty rows are kept. Strict mode refuses any
+    fault, and any run that did not land whole, before it writes to the table.
+    """
     account = Account(spark, data_dir, settings)
-    path = target or scratch_path(spark, "report")
-    landings = [_landing(account, source, run_days) for source in _READERS]
-    quarantine = quarantine_of(report_table(spark, path))
-    with screened(landings, quarantine, settings.strict) as (items, _):
+    passes = {source: _subtotals_and_faults(account, run_days, source) for source in _READERS}
+    with staged(stack(passes.values())) as parsed:
+        faulty = parsed.where("fault is not null").select("fault.*")
+        good = parsed.where("fault is null")
+        subtotals = {
+            source: good.where(F.col("source") == source).select(own.columns).drop("source", "fault")
+            for source, own in passes.items()
+        }
+        if settings.strict:
+            refuse_any(faulty)
         runs = _runs(account, run_days)
-        parts = [_event_counters(runs, items, settings), _audience_counters(runs, items, settings)]
-        table = open_report(account, path)
-        merge_batch(table, report_rows(side_by_side(parts, ["run_date"]), F.col("run_date")))
+        counters = [_event_counters(runs, subtotals), _audience_counters(runs, subtotals, settings)]
+        if settings.strict:
+            completeness.refuse_incomplete(_completeness(account, run_days, subtotals))
+
+        table = open_report(account, target or scratch_path(spark, "report"))
+        merge_batch(table, report_rows(side_by_side(counters, ["run_date"]), F.col("run_date")))
+        quarantine = quarantine_of(table)
+        quarantine.replace(faulty, quarantine.partitions_of(parsed))
     return table.read()

@@ -17,8 +17,6 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond this many sketches or sets, a task sorts its input. The default is a mere 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A JSON object that repeats a key is still a valid response; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Stream state grows with the reporting range and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType, VariantType
 
-from mailtally.functions.documents import field, integer, is_number_list, parse_framed, unframe
+from mailtally.functions import documents
+from mailtally.functions.documents import field, is_number_list, parse_framed, unframe
 from mailtally.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, record
 
 # Where the list lies in a page and in an aggregate response, and the record in a detail document.
@@ -31,7 +32,7 @@ MEMBER_ITEM = record(
 SEGMENT_DETAIL = record(profile_count=LONG)
 AGGREGATE_ITEM = record(dimensions=ArrayType(TEXT), measurements=MapType(TEXT, _ANY))
 TIMELINE_ITEM = record(statistic_id=TEXT, timestamp=LONG, conversion_count=LONG)
-TIMELINE_HEAD = record(timestamp=_ANY, conversion_count=LONG)
+TIMELINE_HEAD = record(stated_count=LONG, head=record(timestamp=LONG, conversion_count=LONG))
 
 _FAULT = r"""case
     when items is not null then null
@@ -63,16 +64,24 @@ def rejected(checked: DataFrame, source: str) -> DataFrame:
     return faulty.withColumn("source", F.lit(source)).to(QUARANTINE)
 
 
+def with_faults(checked: DataFrame, source: str) -> DataFrame:
+    """All rows. The faulty ones have their row for the quarantine as the struct ``fault``."""
+    values = {name: F.col(name) for name in checked.columns} | {"source": F.lit(source)}
+    fields = (values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in QUARANTINE)
+    return checked.withColumn("fault", F.when(F.col("reason").isNotNull(), F.struct(*fields)))
+
+
 def _part(path: str, schema: DataType) -> Column:
-    return field("document", path, schema)
+    return documents.unchecked("document", path, schema)
 
 
 def _has_list(path: str) -> Column:
     return _part(path, ArrayType(_ANY)).isNotNull()
 
 
-def _check(responses: DataFrame, items: Column) -> DataFrame:
+def _check(responses: DataFrame, items: Column, schema: DataType) -> DataFrame:
     """One row per ``item`` of the array ``items``, which is null where the payload is missing."""
+    documents.allow_repeated_keys(responses.sparkSession)
     parsed = (
         responses.withColumn("framed", parse_framed(F.col("body")))
         .withColumn("document", unframe(F.col("framed")))
@@ -92,16 +101,17 @@ def _check(responses: DataFrame, items: Column) -> DataFrame:
             "if(index is null, fault, null) as reason",
             "body",
         )
+        .withColumn("item", documents.checked(F.col("item"), schema))
     )
 
 
 def _check_list(responses: DataFrame, path: str, item: StructType) -> DataFrame:
-    return _check(responses, _part(path, ArrayType(item)))
+    return _check(responses, _part(path, ArrayType(item)), item)
 
 
-def _check_whole(responses: DataFrame, usable: Column, item: Column) -> DataFrame:
+def _check_whole(responses: DataFrame, usable: Column, item: Column, schema: DataType) -> DataFrame:
     """``_check`` for responses that give one row each."""
-    return _check(responses, F.when(usable, F.array(item)))
+    return _check(responses, F.when(usable, F.array(item)), schema)
 
 
 def _reject(checked: DataFrame, **faults: Column) -> DataFrame:
@@ -154,7 +164,8 @@ def per_segment_pages(pages: DataFrame) -> DataFrame:
 def segment_items(responses: DataFrame) -> DataFrame:
     """The items of the segment list and, where ``segment_id`` is set, the details' sizes."""
     detail = _part(DETAIL_RECORD, SEGMENT_DETAIL)
-    details = _check_whole(per_segment_pages(responses), detail.isNotNull(), detail.profile_count)
+    about_one = per_segment_pages(responses)
+    details = _check_whole(about_one, detail.isNotNull(), detail.profile_count, LONG)
     return named_items(listing_pages(responses)).unionByName(
         details.withColumnRenamed("item", "profile_count"), allowMissingColumns=True
     )
@@ -184,15 +195,11 @@ def timeline_items(pages: DataFrame) -> DataFrame:
 def timeline_page_heads(pages: DataFrame) -> DataFrame:
     """Each timeline page's ``stated_count`` and the entry that it lists first."""
     head = F.struct(
-        _part("$.count", _ANY).alias("stated"),
-        _part(f"{PAGE_LIST}[0]", TIMELINE_HEAD).alias("head"),
-    )
-    heads = _check_whole(pages, _has_list(PAGE_LIST), head).select(
-        "*",
-        integer(F.col("item.stated")).alias("stated_count"),
-        integer(F.col("item.head.timestamp")).alias("timestamp"),
-        "item.head.conversion_count",
+        _part("$.count", LONG).alias("stated_count"),
+        _part(f"{PAGE_LIST}[0]", TIMELINE_HEAD["head"].dataType).alias("head"),
     )
+    heads = _check_whole(pages, _has_list(PAGE_LIST), head, TIMELINE_HEAD)
+    heads = heads.select("*", "item.stated_count", "item.head.*")
     return _reject(
         heads, no_count=F.col("stated_count").isNull(), no_head=F.col("timestamp").isNull()
     ).drop("item")
@@ -200,8 +207,10 @@ def timeline_page_heads(pages: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Each page's ``next_link``, which is null on a last page."""
-    link = F.nullif(_part("$.links.next", TEXT), F.lit(""))
-    return _check_whole(pages, _has_list(PAGE_LIST), link).withColumnRenamed("item", "next_link")
+    # A link of another kind is read as its JSON text, so that it breaks a walk and does not end it.
+    links = _check_whole(pages, _has_list(PAGE_LIST), _part("$.links.next", _ANY), _ANY)
+    next_link = F.nullif(F.col("item").try_cast(TEXT), F.lit(""))
+    return links.withColumn("next_link", next_link).drop("item")
 
 
 def whole_responses(responses: DataFrame, source: str) -> DataFrame:
@@ -210,4 +219,4 @@ def whole_responses(responses: DataFrame, source: str) -> DataFrame:
     if source == "segment_pages":
         has_detail = _part(DETAIL_RECORD, SEGMENT_DETAIL).isNotNull()
         usable = F.when(F.col("segment_id").isNull(), usable).otherwise(has_detail)
-    return _check_whole(responses, usable, F.lit(True)).drop("item")
+    return _check_whole(responses, usable, F.lit(True), BooleanType()).drop("item")

@@ -15,7 +15,7 @@ from mailtally.plans.definitions import definition
 from mailtally.plans.landed import audits, ingest, nightly
 from mailtally.settings import DEFAULTS
 from mailtally.storage.table import Table
-from tests.accounts import aggregate, named, page, person, response
+from tests.accounts import add_file, aggregate, named, page, person, response
 from tests.awkward import RUNS
 from tests.comparing import assert_same, rows, run_sql
 
@@ -63,6 +63,21 @@ def test_responses_can_lie_in_partitioned_json_files(spark, tmp_path):
     ]
 
 
+def test_odd_json_is_read_alike_in_a_session_of_ones_own(spark, account, target, quarantined):
+    # Deliberately odd bodies: a repeated key, text after the document, and fields of other kinds.
+    trailing = '{"data":[{"id":"z"}]},"mailtally:end-of-body"]junk'
+    other_kinds = page({"id": {"a": 1}}, person("b", True, 2024, title=["x"]), person("c", "true"))
+    bodies = ['{"data":[{"id":"a"}],"links":{},"links":{}}', trailing, other_kinds]
+    own = spark.newSession()
+    own.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+
+    data_dir = account(profile_pages=[response(body) for body in bodies])
+    stored = ingest.profile_pages_ingest(own, data_dir, target=target)
+    found = rows(stored, "profile_id", "title", "consent", "consent_timestamp")
+    assert found == [("a", None, None, None), ("b", None, None, None), ("c", None, "true", None)]
+    assert quarantined() == [(MONDAY, 0, "malformed", trailing), (MONDAY, 1, "no_id", None)]
+
+
 def test_each_rejected_aggregate_row_gets_the_first_reason_that_applies(spark, account, target):
     series = [
         None,
@@ -81,7 +96,7 @@ def test_each_rejected_aggregate_row_gets_the_first_reason_that_applies(spark, a
         (3, "no_measurement"),
         (4, "bad_number"),
     ]
-    assert rows(Table(spark, target, "item_no int").read()) == [(5,)]
+    assert rows(spark.read.parquet(target), "item_no") == [(5,)]
     with pytest.raises(DataQualityError, match="1 bad_number in aggregate_responses"):
         ingest.aggregate_rows_validate(spark, data_dir, STRICT)
 
@@ -94,6 +109,54 @@ def test_a_strict_report_load_fails_before_writing(spark, awkward_dir, account,
         assert not Path(target).exists()
 
 
+def whole_run():
+    """A run that needs one counter's series and has a listing of two pages."""
+    spam = {"metric_id": "M03", "request": "spam_email_count", "measurement": v.COUNT}
+    return {
+        "metric_pages": [response(page(named("M03", v.MARKED_SPAM)))],
+        "aggregate_responses": [response(aggregate(), **spam)],
+        "segment_pages": [
+            response(page(named("S1", DEFAULTS.segment_name))),
+            response({"data": {"attributes": {}}}, segment_id="S1"),
+        ],
+        "profile_pages": [
+            response(page(next_link="lost"), segment_id="S2", crawl_id=3),
+            response(page(), segment_id="S1", crawl_id=2),
+            response(page(next_link="second")),
+            response(page(next_link=""), page_link="second"),
+        ],
+    }
+
+
+def test_a_run_is_complete_if_all_that_the_report_needs_is_whole(spark, account):
+    tables = whole_run()
+    tables["profile_pages"].append(response(CUT_OFF, SUNDAY, crawl_id=4))
+    tables["metric_pages"] += [response(body, SUNDAY) for body in (page(next_link="lost"), None)]
+    assert rows(nightly.landed_run_completeness(spark, account(**tables))) == [
+        (SUNDAY, "metrics", "", True, 2, "broken", False),
+        (SUNDAY, "profiles", "", True, 1, "broken", False),
+        (SUNDAY, "segments", "", True, 0, "missing", False),
+        (MONDAY, "detail", "S1", True, 1, "whole", True),
+        (MONDAY, "members", "S1", True, 1, "whole", True),
+        (MONDAY, "members", "S2", False, 1, "broken", True),
+        (MONDAY, "metrics", "", True, 1, "whole", True),
+        (MONDAY, "profiles", "", True, 2, "whole", True),
+        (MONDAY, "segments", "", True, 1, "whole", True),
+        (MONDAY, "spam_email_count", "M03", True, 1, "whole", True),
+    ]
+
+
+def test_a_strict_report_load_waits_for_a_page_that_never_landed(spark, account, target):
+    tables = whole_run()
+    last_page = tables["profile_pages"].pop()
+    data_dir = account(**tables)
+    with pytest.raises(DataQualityError, match="incomplete run: 2024-04-29 profiles broken"):
+        nightly.landed_report_load(spark, data_dir, STRICT, target)
+    assert not Path(target).exists()
+    add_file(data_dir, "profile_pages", [last_page])
+    assert nightly.landed_report_load(spark, data_dir, STRICT, target).count() == 2
+
+
 def test_landed_counters_follow_the_focus_and_strict_mode(spark, account, awkward_dir):
     series = [{"dimensions": [f"msg_{n}"], "measurements": {"count": [n, 10]}} for n in range(3)]
     request = {"metric_id": "M01", "request": "delivered_email_count", "measurement": v.COUNT}
