@@ -1,27 +1,21 @@
-"""Loads of raw events into the cleaned log and into the stored monthly aggregate."""
+"""Loads of raw events into the cleaned log."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.errors import StorageError
-from mailtally.functions.dates import local_day, local_month
-from mailtally.functions.numbers import money_total
-from mailtally.operators.aggregates import MEASUREMENTS, distinct_parts
+from mailtally.functions.dates import local_day
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.event_quality import split_for_log
-from mailtally.operators.events import free_of_copies, select_events
+from mailtally.operators.events import free_of_copies
 from mailtally.operators.shaping import stack
 from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
-from mailtally.settings import Period, start_of
+from mailtally.settings import start_of
 from mailtally.storage.table import Table
 
-_GROUP = ["metric_id", "flow", "month"]
-_GROUP_SCHEMA = "metric_id string, flow string, month date"
-
 
 def event_log_table(spark: SparkSession, path: str) -> Table:
     """The cleaned log. A report on it skips other days' folders and other metrics' row groups."""
@@ -60,60 +54,3 @@ def load_event_log(
     unlogged = event_log.lacking(dated, "event_id", among=recent)
     quarantine.append(quarantine.lacking(unlogged, "event_id", among=recent))
     event_log.append(event_log.lacking(fit, "event_id", among=recent))
-
-
-def monthly_aggregate_table(spark: SparkSession, path: str) -> Table:
-    """The aggregate per metric, flow and month, laid out so that months can be replaced singly."""
-    measures = "event_count bigint, unique_count bigint, sum_value decimal(28,2), last_load date"
-    return Table(spark, path, f"{_GROUP_SCHEMA}, {measures}", "month", rebalance=False)
-
-
-def load_months(events: DataFrame, period: Period) -> list[date]:
-    """The months in which events of the period were recorded, in order."""
-    months = select_events(events, period).select(local_month("recorded_at")).distinct()
-    return sorted(month for (month,) in months.collect())
-
-
-def merge_monthly_load(aggregate: Table, events: DataFrame, load: date, period: Period) -> None:
-    """Bring the aggregate up to date with the events recorded in the month that starts on ``load``.
-
-    Distinct people do not add up across loads. So each load keeps its part per group and person,
-    and the months that it touches are added up anew from those parts; other months stay as they
-    are. A load that is applied again replaces its own part, and so counts only once.
-    """
-    parts = aggregate.side_table(
-        "parts",
-        f"{_GROUP_SCHEMA}, profile_id string, events bigint, value decimal(18,2), load date",
-        partition_by="load",
-        sort_by=["month"],
-        rebalance=False,
-    )
-    if (earlier := parts.notes.get("period", str(period))) != str(period):
-        raise StorageError(f"{aggregate.folder.path} was built for {earlier}, not for {period}")
-    recording = Period(load, (load + timedelta(days=31)).replace(day=1))
-    recorded_at = F.col("recorded_at")
-    arrived = events.where((recorded_at >= recording.starts_at) & (recorded_at < recording.ends_at))
-    month = local_month("event_time", period.zone)
-    dated = select_events(arrived, period).withColumn("day", month)
-    touched = Observation()
-    parts.replace(
-        distinct_parts(dated, ["metric_id", "flow"], ["month"], MEASUREMENTS)
-        .withColumns({"month": F.col("day"), "load": F.lit(load)})
-        .observe(touched, F.collect_set("month").alias("months")),
-        [load],
-        period=str(period),
-    )
-
-    months = touched.get["months"]
-    totals = (
-        parts.read()
-        .where(F.col("month").isin(months))
-        .groupBy(*_GROUP)
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.count_distinct("profile_id").alias("unique_count"),
-            money_total("value * events").alias("sum_value"),
-            F.max("load").alias("last_load"),
-        )
-    )
-    aggregate.replace(totals, months)

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtally.errors import DataQualityError
+from mailtally.jobs.arrivals import changed_days, checksums
 from mailtally.operators.profiles import advance_consent, merge_profiles
 from mailtally.schemas import PROFILES, TEXT, extended
 from mailtally.sources.responses import accepted, consent_items, listing_pages, profile_items
 from mailtally.storage.table import Table
 
+_SIGHTING = "profile_id string, response_id bigint, item_no int, consent string, run_date date"
+
 
 def profile_table(spark: SparkSession, path: str) -> Table:
     """The profiles, each with the ``action`` that the last merge took on it."""
@@ -31,18 +33,30 @@ def consent_history_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, "valid_to", rebalance=False)
 
 
+def _record_sightings(sightings: Table, listings: DataFrame) -> None:
+    """Merge in the runs whose responses have changed. A person's last item of a run wins."""
+    taken_in = sightings.notes.get("taken_in", {})
+    landed = checksums(listings, "run_date", "response_id")
+    if runs := changed_days(landed, taken_in):
+        items = accepted(consent_items(listings.where(F.col("run_date").isin(runs))))
+        both = sightings.read(runs).unionByName(items.select(*sightings.schema.names))
+        last = F.max(F.struct("response_id", "item_no", "consent")).alias("last")
+        merged = both.groupBy("run_date", "profile_id").agg(last).select("*", "last.*")
+        sightings.replace(merged, runs, taken_in={**taken_in, **landed})
+
+
 def extend_consent_history(history: Table, pages: DataFrame) -> None:
-    """Apply the runs in ``pages`` that the history has not seen, oldest first."""
-    listings = listing_pages(pages)
-    for (run,) in sorted(listings.select("run_date").distinct().collect()):
-        applied = history.notes.get("runs", [])
-        if str(run) in applied:
-            continue
-        if applied and str(run) < applied[-1]:
-            raise DataQualityError(
-                f"the run of {run} is older than the history, which ends on {applied[-1]}; "
-                "build a new history from all runs"
-            )
-        items = accepted(consent_items(listings.where(F.col("run_date") == run)))
-        versions = advance_consent(history.read([None]), items)
-        history.replace(versions, [None, run], runs=[*applied, str(run)])
+    """Apply the runs in ``pages`` that are new or have gained responses, oldest first.
+
+    Each run's sightings are kept beside the history. So when a page or a whole run lands late, the
+    history is wound back to before that run and built up again, even if other pages are gone.
+    """
+    sightings = history.side_table("sightings", _SIGHTING, partition_by="run_date", rebalance=False)
+    _record_sightings(sightings, listing_pages(pages))
+    recorded, applied = sightings.notes.get("taken_in", {}), history.notes.get("applied", {})
+    while pending := changed_days(recorded, applied):
+        run = pending[0]
+        undone = [None, *(day for day in map(date.fromisoformat, recorded) if day >= run)]
+        before = history.read(undone).where(F.col("valid_from") < run)
+        applied = {day: checksum for day, checksum in recorded.items() if day <= str(run)}
+        history.replace(advance_consent(before, sightings.read([run])), undone, applied=applied)

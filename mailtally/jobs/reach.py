@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.errors import StorageError
+from mailtally.functions.dates import local_day
+from mailtally.jobs.arrivals import changed_days, checksums
 from mailtally.operators.sketches import people_sketches
-from mailtally.settings import Period
+from mailtally.settings import start_of
 from mailtally.storage.table import Table
 
 
@@ -18,22 +18,20 @@ def sketch_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "metric_id string, day date, sketch binary")
 
 
-def _sketched_days(table: Table, zone: str) -> set[str]:
-    if table.notes.get("zone", zone) != zone:
-        raise StorageError(f"{table.folder.path} holds days of {table.notes['zone']}, not {zone}")
-    return set(table.notes.get("sketched", []))
-
-
-def unsketched_days(table: Table, period: Period) -> Period | None:
-    """The shortest stretch of ``period`` that holds all its days which were never sketched."""
-    known = _sketched_days(table, period.zone)
-    missing = [day for day in period.days if str(day) not in known]
-    return Period(missing[0], missing[-1] + timedelta(days=1), period.zone) if missing else None
-
-
-def store_daily_sketches(table: Table, events: DataFrame, period: Period) -> None:
-    """Sketch the period's days anew, and keep the stored sketches of all other days."""
-    covered = sorted(_sketched_days(table, period.zone).union(map(str, period.days)))
-    others = table.read().where(~F.col("day").between(period.start, period.last_day))
-    rows = others.unionByName(people_sketches(events, period))
-    table.replace(rows, sketched=covered, zone=period.zone)
+def update_sketches(table: Table, events: DataFrame, zone: str) -> None:
+    """Add the events that arrived since the last update to the sketches of their days in ``zone``.
+
+    Only days of recording that are new or have changed are read in full, and their events reach
+    sketches of any age. Adding a person twice changes nothing.
+    """
+    notes = table.notes
+    if notes.get("zone", zone) != zone:
+        raise StorageError(f"{table.folder.path} holds days of {notes['zone']}, not {zone}")
+    recorded_day, taken_in = local_day("recorded_at"), notes.get("taken_in", {})
+    landed = checksums(events, recorded_day, "event_id")
+    if days := changed_days(landed, taken_in):
+        recent = events.where(F.col("recorded_at") >= start_of(days[0], "UTC"))
+        fresh = people_sketches(recent.where(recorded_day.isin(days)), zone)
+        by_day = table.read().unionByName(fresh).groupBy("metric_id", "day")
+        merged = by_day.agg(F.hll_union_agg("sketch").alias("sketch"))
+        table.replace(merged, taken_in={**taken_in, **landed}, zone=zone)

@@ -12,6 +12,7 @@ from mailtally.functions.dates import bucket_start, local_day
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import (
     has_person,
+    has_time,
     id_count,
     merge_id_words,
     once,
@@ -35,15 +36,14 @@ CENT = Decimal("0.01")
 
 
 def people_sketches(
-    events: DataFrame, period: Period, by: Sequence[str] = (), grain: str = "day"
+    events: DataFrame, zone: str, by: Sequence[str] = (), grain: str = "day"
 ) -> DataFrame:
-    """A ``sketch`` of the people per metric, the dimensions ``by`` and time bucket."""
-    bucket = bucket_start(local_day("event_time", period.zone), grain)
+    """A ``sketch`` of the people per metric, the dimensions ``by`` and time bucket of ``zone``."""
+    bucket = bucket_start(local_day("event_time", zone), grain)
     # The sketch would skip an empty id, so it is given a hash.
     sketch = F.hll_sketch_agg(F.xxhash64("profile_id"), PEOPLE_PRECISION)
     return (
-        select_events(events, period)
-        .where(has_person())
+        events.where(has_person() & has_time())
         .groupBy("metric_id", *by, bucket.alias(grain))
         .agg(sketch.alias("sketch"))
     )
@@ -51,7 +51,7 @@ def people_sketches(
 
 def monthly_uniques(events: DataFrame, period: Period) -> DataFrame:
     """The estimated people per metric, message and month."""
-    sketches = people_sketches(events, period, ["message"], "month")
+    sketches = people_sketches(select_events(events, period), period.zone, ["message"], "month")
     return sketches.withColumn("unique_estimate", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 

@@ -56,8 +56,8 @@ def with_salt(
     A narrow pass counts the keys in hash buckets. A bucket with more than half a task's fair share
     is cut into pieces of that size, and its ``lookup`` rows are repeated for each piece. Without
     such a bucket, the join is left as it is. The pass reads ``census`` if given: something cheaper
-    than ``rows`` in which the same keys are hot. If that has a column ``key_rows``, each of its rows
-    stands for so many.
+    than ``rows`` in which the same keys are hot. If that has a column ``key_rows``, each of its
+    rows stands for so many.
     """
     spark = rows.sparkSession
     adaptive_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtally.jobs.reach import sketch_table, store_daily_sketches, unsketched_days
+from mailtally.jobs.reach import sketch_table, update_sketches
 from mailtally.operators import sketches
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
@@ -18,23 +18,26 @@ def approx_monthly_uniques(
     return sketches.monthly_uniques(Account(spark, data_dir, settings).events, settings.period)
 
 
+def _daily_sketches(account: Account, target: str | None) -> DataFrame:
+    table = sketch_table(account.spark, target or scratch_path(account.spark, "reach"))
+    update_sketches(table, account.events, account.settings.period.zone)
+    return table.read()
+
+
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch per metric and day, and estimate each day's trailing 30-day audience."""
-    table = sketch_table(spark, target or scratch_path(spark, "reach"))
-    store_daily_sketches(table, Account(spark, data_dir, settings).events, settings.period)
-    return sketches.rolling_reach(table.read(), settings.period)
+    """Keep a sketch per metric and day, and estimate each day's trailing 30-day audience."""
+    daily = _daily_sketches(Account(spark, data_dir, settings), target)
+    return sketches.rolling_reach(daily, settings.period)
 
 
 def approx_period_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Each metric's estimated audience over any period, reading events only for unsketched days."""
-    table = sketch_table(spark, target or scratch_path(spark, "reach"))
-    if gap := unsketched_days(table, settings.period):
-        store_daily_sketches(table, Account(spark, data_dir, settings).events, gap)
-    return sketches.period_reach(table.read(), settings.period)
+    """Each metric's estimated audience over any period, from the same daily sketches."""
+    daily = _daily_sketches(Account(spark, data_dir, settings), target)
+    return sketches.period_reach(daily, settings.period)
 
 
 def approx_order_value_quantiles(

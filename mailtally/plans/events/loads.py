@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs import event_loads
+from mailtally.jobs.monthly_aggregate import merge_loads, monthly_aggregate_table
 from mailtally.operators import event_quality
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
@@ -42,10 +43,9 @@ def monthly_aggregate_late_merge(
     A load is all that was recorded in one month. ``loads`` names such months; by default all.
     """
     events = Account(spark, data_dir, settings).events
-    table = event_loads.monthly_aggregate_table(spark, target or scratch_path(spark, "monthly"))
-    for load in event_loads.load_months(events, settings.period) if loads is None else loads:
-        event_loads.merge_monthly_load(table, events, load.replace(day=1), settings.period)
-    return table.read()
+    table = monthly_aggregate_table(spark, target or scratch_path(spark, "monthly"))
+    merge_loads(table, events, settings.period, loads)
+    return table.read().drop("shares")
 
 
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

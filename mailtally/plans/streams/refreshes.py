@@ -85,11 +85,13 @@ def stream_latest_consent(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = consent.BUCKETS,
 ) -> DataFrame:
     """Keep each person's marketing consent current as profile pages land."""
     table = consent.consent_table(spark, target or scratch_path(spark, "consent"))
-    consent.track_consent(table, Account(spark, data_dir).stream("profile_pages", files_per_batch))
-    return table.read().drop("response_id", "item_no")
+    pages = Account(spark, data_dir).stream("profile_pages", files_per_batch)
+    consent.track_consent(table, pages, buckets)
+    return table.read().drop("response_id", "item_no", "bucket")
 
 
 def stream_unopened_deliveries(

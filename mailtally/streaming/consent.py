@@ -1,33 +1,54 @@
 """Keep each person's current marketing consent up to date as profile pages land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtally.jobs.ingest import quarantine_of
-from mailtally.operators.profiles import last_sightings
+from mailtally.operators.profiles import LISTING_ORDER, last_sightings
 from mailtally.sources.responses import accepted, consent_items, rejected
 from mailtally.storage.scratch import cached
 from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain
 
+BUCKETS = 256
+
+_FIELDS = ["consent", "consent_timestamp"]
 _SCHEMA = (
     "profile_id string, consent string, consent_timestamp string, "
-    "run_date date, response_id bigint, item_no int"
+    "run_date date, response_id bigint, item_no int, bucket int"
 )
 
 
 def consent_table(spark: SparkSession, path: str) -> Table:
-    """Each person's consent, with the place in the listings that it was taken from."""
-    return Table(spark, path, _SCHEMA)
+    """Each person's consent and its place in the listings, laid out by a hash of the person."""
+    return Table(spark, path, _SCHEMA, "bucket", rebalance=False)
+
 
+def track_consent(table: Table, pages: DataFrame, buckets: int = BUCKETS) -> None:
+    """Merge each batch on ``profile_id``. The newer item wins, so the order of arrival is free.
 
-def track_consent(table: Table, pages: DataFrame) -> None:
-    """Merge each batch on ``profile_id``. The newer item wins, so the order of arrival is free."""
+    Only the buckets in which someone has a newer item are rewritten. Choose their number so that
+    each makes one file of a handy size; it is fixed once the table exists.
+    """
     quarantine = quarantine_of(table)
+    bucket = F.pmod(F.xxhash64("profile_id"), buckets).cast("int")
+    writers = min(buckets, table.spark.sparkContext.defaultParallelism)
+
+    def changed_buckets(items: DataFrame) -> list[int]:
+        touched = table.partitions_of(items)
+        if not table.exists():
+            return touched
+        stored = table.read(touched).select("profile_id", F.struct(*LISTING_ORDER).alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.struct(*LISTING_ORDER) > F.col("stored"))
+        return table.partitions_of(items.join(stored, "profile_id", "left").where(is_newer))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with cached(consent_items(batch)) as checked:
             quarantine.merge(rejected(checked, "profile_pages"), ["response_id", "item_no"])
-            both = table.read().unionByName(accepted(checked).select(*table.schema.names))
-            table.replace(last_sightings(both, ["consent", "consent_timestamp"]))
+            items = last_sightings(accepted(checked), _FIELDS).withColumn("bucket", bucket)
+            if changed := changed_buckets(items):
+                both = table.read(changed).unionByName(items.where(F.col("bucket").isin(changed)))
+                merged = last_sightings(both, _FIELDS).withColumn("bucket", bucket)
+                table.replace(merged.repartition(writers, "bucket"), changed)
 
-    drain(pages, apply, table)
+    drain(pages, apply, table, f"{buckets} buckets")

@@ -46,6 +46,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found) == len(wanted)
 
 
+def data_files(target: str) -> set[Path]:
+    """The current files of a stored table and of its side tables."""
+    return {file for file in Path(target).rglob("part-*.parquet") if "_replaced" not in file.parts}
+
+
 def physical_plan(result: DataFrame) -> str:
     """What ``explain("formatted")`` would print."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString

@@ -11,7 +11,7 @@ from mailtally.plans.definitions import definition
 from mailtally.plans.events import estimates
 from mailtally.plans.registry import JOBS
 from mailtally.settings import DEFAULTS, Period
-from tests.accounts import event
+from tests.accounts import add_file, event, utc
 from tests.comparing import rows, run_sql
 
 
@@ -84,6 +84,24 @@ def test_stored_sketches_answer_other_periods_without_events(spark, small_dir, e
     assert_counts_close(reach(empty_dir, 2, 4), exact(true, small_dir))
 
 
+def test_late_events_reach_days_that_were_sketched_already(spark, account, target):
+    def opened(someone, day, recorded):
+        return event(v.OPENED, someone, f"2024-{day}", recorded_at=utc(f"2024-{recorded}"))
+
+    data_dir = account(email_events=[opened("p1", "01-05", "01-05"), opened("p2", "01-20", "01-20")])
+    assert rows(estimates.approx_period_reach(spark, data_dir, target=target)) == [("M04", 2)]
+    arrivals = [
+        opened("recorded late", "01-05", "03-01"),
+        opened("in a file that landed late", "01-05", "01-05"),
+        opened("on a day that was empty", "02-10", "02-10"),
+        opened("p1", "02-10", "02-10"),
+    ]
+    add_file(data_dir, "email_events", arrivals)
+    assert rows(estimates.approx_period_reach(spark, data_dir, target=target)) == [("M04", 5)]
+    in_two_loads = rows(estimates.approx_rolling_reach(spark, data_dir, target=target))
+    assert in_two_loads == rows(estimates.approx_rolling_reach(spark, data_dir))
+
+
 def test_order_value_quantiles(spark, data_dir):
     values = """
         SELECT flow, list(value) FROM touches

@@ -4,18 +4,15 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from inspect import signature
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from mailtally import vocabulary as v
-from mailtally.errors import DataQualityError, StorageError
-from mailtally.jobs.event_loads import (
-    event_log_table,
-    logged_events,
-    monthly_aggregate_table,
-    rejected_events_of,
-)
+from mailtally.errors import StorageError
+from mailtally.jobs.event_loads import event_log_table, logged_events, rejected_events_of
+from mailtally.jobs.monthly_aggregate import monthly_aggregate_table
 from mailtally.jobs.profile_tables import profile_table
 from mailtally.plans.audience import people
 from mailtally.plans.definitions import definition, has_definition
@@ -23,8 +20,9 @@ from mailtally.plans.events import loads
 from mailtally.plans.registry import JOBS
 from mailtally.settings import DEFAULTS, Period
 from tests.accounts import add_file, catalog, event, page, person, response, utc
-from tests.comparing import assert_same, physical_plan, rows, run_sql
-from tests.faults import stop_before_commit
+from tests.awkward import awkward_tables
+from tests.comparing import assert_same, data_files, physical_plan, rows, run_sql
+from tests.faults import Stopped, stop_before_commit, stops_after_commits
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -117,6 +115,21 @@ def test_a_late_load_corrects_only_the_months_that_it_touches(spark, account, ta
         loads.monthly_aggregate_late_merge(spark, data_dir, shorter, target)
 
 
+def test_a_load_of_one_event_adds_one_person_and_rewrites_one_month(spark, account, target):
+    opens = [event(v.OPENED, f"p{n}", f"2024-0{n % 2 + 1}-10") for n in range(200)]
+    data_dir = account(email_events=opens)
+    loads.monthly_aggregate_late_merge(spark, data_dir, target=target)
+    before = data_files(target)
+    late = event(v.OPENED, "newcomer", "2024-01-11", recorded_at=utc("2024-03-02"))
+    add_file(data_dir, "email_events", [late])
+
+    stored = loads.monthly_aggregate_late_merge(spark, data_dir, target=target)
+    assert rows(stored, "month", "unique_count") == [(JANUARY, 101), (FEBRUARY, 100)]
+    after = data_files(target)
+    assert {file.parent for file in before - after} == {Path(target, "month=2024-01-01")}
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+
+
 def test_the_consent_history_grows_run_by_run(spark, account, target):
     states = {1: v.SUBSCRIBED, 2: v.SUBSCRIBED, 3: v.UNSUBSCRIBED, 4: None}
     run = {day: date(2024, 5, day) for day in states}
@@ -126,8 +139,47 @@ def test_the_consent_history_grows_run_by_run(spark, account, target):
     people.consent_history(spark, data_dir, target, [run[1], run[2]])
     history = people.consent_history(spark, data_dir, target, [run[1], run[4]])
     assert rows(history) == [("p1", run[1], run[4], v.SUBSCRIBED), ("p1", run[4], None, None)]
-    with pytest.raises(DataQualityError, match="older than the history"):
-        people.consent_history(spark, data_dir, target, [run[3]])
+    assert rows(people.consent_history(spark, data_dir, target, [run[3]])) == [
+        ("p1", run[1], run[3], v.SUBSCRIBED),
+        ("p1", run[3], run[4], v.UNSUBSCRIBED),
+        ("p1", run[4], None, None),
+    ]
+
+
+def test_a_refetched_page_brings_its_unsubscribe_into_an_applied_run(spark, account, target):
+    sunday, monday = date(2024, 4, 28), date(2024, 4, 29)
+    everyone = page(person("p1", v.SUBSCRIBED), person("p2", v.SUBSCRIBED))
+    landed = [response(everyone, sunday), response(page(person("p2", v.SUBSCRIBED)), monday)]
+    data_dir = account(profile_pages=[*landed, response(None, monday)])
+    people.consent_history(spark, data_dir, target)
+    add_file(data_dir, "profile_pages", [response(page(person("p1", v.UNSUBSCRIBED)), monday)])
+
+    audience = people.audience_on_day(spark, data_dir, target=target)
+    assert rows(audience) == [("p1", monday, v.UNSUBSCRIBED), ("p2", sunday, v.SUBSCRIBED)]
+    before = data_files(target)
+    people.consent_history(spark, data_dir, target)
+    assert data_files(target) == before
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "earlier_rows_stay"),
+    [
+        ("consent_history", "profile_pages", False),
+        ("monthly_aggregate_late_merge", "email_events", True),
+    ],
+)
+def test_half_a_load_and_then_the_rest_equal_one_load_despite_stops(
+    spark, account, awkward_dir, target, job, table, earlier_rows_stay
+):
+    everything = awkward_tables()[table]
+    JOBS[job](spark, account(**{table: everything[::2]}), target=target)
+    rest = account(**{table: everything if earlier_rows_stay else everything[1::2]})
+    with stops_after_commits() as armed:
+        armed.add(target)
+        for _ in ("side table", "table"):
+            with pytest.raises(Stopped):
+                JOBS[job](spark, rest, target=target)
+    assert_same(JOBS[job](spark, rest, target=target), run_sql(definition(job), awkward_dir))
 
 
 def test_merging_profiles_survives_a_stop_and_a_repeat(spark, account, target):

@@ -1,12 +1,14 @@
 """What keeps the jobs fast on large, skewed tables, and the paths that only such tables take."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
-from mailtally.operators import counters, crawls, segments, skew
+from mailtally.jobs.monthly_aggregate import merge_loads, monthly_aggregate_table
+from mailtally.operators import counters, crawls, segments, skew, timeline
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import merge_id_words, with_id_bit
 from mailtally.plans.definitions import definition
@@ -40,6 +42,29 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir, job):
     assert count_nodes(physical_plan(JOBS[job](spark, small_dir)), "WindowGroupLimit") == 2
 
 
+def scans_of_the_events(spark, small_dir, use):
+    """How often ``use`` computes the events that it is given."""
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    events = Account(spark, small_dir).events
+    use(events.coalesce(1).mapInArrow(counted, events.schema))
+    return passes.value
+
+
+def test_all_loads_of_the_late_merge_take_one_scan(spark, small_dir, target):
+    table = monthly_aggregate_table(spark, target)
+    merge = partial(merge_loads, table, period=DEFAULTS.period)
+    assert scans_of_the_events(spark, small_dir, merge) == 1
+
+
+def test_the_fanout_takes_two_scans(spark, small_dir):
+    assert scans_of_the_events(spark, small_dir, lambda log: timeline.fanout(log).collect()) == 2
+
+
 def test_a_large_catalog_is_joined_with_the_same_result(spark, awkward_dir):
     account = Account(spark, awkward_dir)
     large = MetricCatalog(account.read("metric_catalog"), small_rows=3)

@@ -20,7 +20,7 @@ from mailtally.streaming.consent import consent_table
 from mailtally.streaming.runner import is_pending
 from tests.accounts import add_file, event, page, person, response, write_account
 from tests.awkward import awkward_tables
-from tests.comparing import assert_same, rows, run_sql
+from tests.comparing import assert_same, data_files, rows, run_sql
 from tests.faults import stops_after_commits
 
 STREAMED = ("email_events", "profile_pages")
@@ -102,6 +102,19 @@ def test_an_older_page_changes_no_consent_and_a_bad_one_is_quarantined(spark, ac
     assert rows(quarantined, "reason", "body") == [("malformed", "<html>")]
 
 
+def test_a_page_rewrites_only_the_buckets_in_which_it_is_newer(spark, account, target):
+    everyone = page(*(person(f"p{number}", v.SUBSCRIBED) for number in range(30)))
+    data_dir = account(profile_pages=[response(everyone)])
+    refreshes.stream_latest_consent(spark, data_dir, target)
+    before = data_files(target)
+    newer = response(page(person("p1", v.UNSUBSCRIBED)))
+    add_file(data_dir, "profile_pages", [newer, response(everyone, date(2024, 4, 28))])
+
+    latest = refreshes.stream_latest_consent(spark, data_dir, target)
+    assert rows(latest.groupBy("consent").count()) == [(v.SUBSCRIBED, 29), (v.UNSUBSCRIBED, 1)]
+    assert len(before - data_files(target)) == len(data_files(target) - before) == 1
+
+
 def test_a_file_with_an_old_date_is_still_taken_in(spark, account, target):
     data_dir = account(email_events=[event(v.OPENED, "p1", "2024-01-05")])
     refreshes.stream_event_ingest(spark, data_dir, target)
