@@ -61,7 +61,7 @@ _CLAUSES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense_grant": "free and unencumbered software released into the public domain",
-    "no_warranty": "(?:provided|on an) as is .{0,40}warrant(?:y|ies)",
+    "no_warranty": "(?:provided|distributed) .{0,80}as is .{0,40}warrant(?:y|ies)",
     "rights_reserved": "all rights reserved",
     "public_domain": "(?:is|are) (?:hereby )?(?:in|placed in|released into|dedicated to) the public"
     " domain",
