@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from mailtally.errors import DataQualityError
 from mailtally.llm.batches import SLICE_ROWS, bound_batches, text_slices, text_udf
 from mailtally.llm.frames import Carried
 from mailtally.llm.kernels.arrays import text_bytes
-from mailtally.llm.text import or_empty
+from mailtally.llm.text import decodable
 
 UNDETERMINED = "und"
 
@@ -73,19 +74,23 @@ class LanguageModel:
     hasher: NgramHasher
 
 
-def _ngram_counts(examples: DataFrame, languages: list[str], hasher: NgramHasher) -> np.ndarray:
-    """Counts by language and bucket. Each task sums up its texts before anything is shuffled."""
-    shape = len(languages), 1 << hasher.bits
+def _counts(examples: DataFrame, languages: list[str], hasher: NgramHasher) -> np.ndarray:
+    """By language, the n-grams in each bucket and, in a last column, the number of texts.
+
+    Each task sums up its texts before anything is shuffled.
+    """
+    shape = len(languages), (1 << hasher.bits) + 1
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape, np.int64).ravel()
+        totals = np.zeros(shape, np.int64)
         for batch in batches:
-            labels = pc.index_in(batch["language"], pa.array(languages)).to_numpy()
+            labels = pc.index_in(batch["language"], pa.array(languages)).to_numpy().astype(np.int64)
+            totals[:, -1] += np.bincount(labels, minlength=len(languages))
             for part in text_slices(batch["text"]):
                 text, bucket, count = hasher.count(batch["text"][part])
-                np.add.at(totals, labels[part].astype(np.int64)[text] * shape[1] + bucket, count)
+                np.add.at(totals.ravel(), labels[part][text] * shape[1] + bucket, count)
         cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "count": totals[cells]})
+        yield pa.record_batch({"cell": cells, "count": totals.ravel()[cells]})
 
     bound_batches(examples.sparkSession)
     by_task = examples.mapInArrow(tally, "cell long, count long")
@@ -114,20 +119,25 @@ def fit_language_model(
     carried = Carried(labelled)
     examples = carried.rows.select(
         carried[language_column].cast("string").alias("language"),
-        carried[text_column].cast("string").alias("text"),
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(examples.groupBy("language").count().orderBy("language").take(max_languages + 1))
-    if len(sizes) > max_languages:
+        decodable(carried[text_column]).alias("text"),
+    ).where(F.col("language").isNotNull())
+    found = examples.select("language").distinct().orderBy("language").take(max_languages + 1)
+    if len(found) > max_languages:
         raise DataQualityError(f"{language_column} holds more than {max_languages} languages")
 
-    counts = _ngram_counts(examples, list(sizes), hasher)
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    probabilities = (1 - smoothing) * shares + smoothing / counts.shape[1]
-    priors = np.array(list(sizes.values()), np.float64)
-    return LanguageModel(tuple(sizes), np.log(priors / priors.sum()), np.log(probabilities), hasher)
+    labels = [language for (language,) in found]
+    counts = _counts(examples.where(F.col("text").rlike(_LETTER)), labels, hasher)
+    taught = counts[:, -1] > 0
+    ngrams, texts = counts[taught, :-1], counts[taught, -1]
+    shares = ngrams / ngrams.sum(axis=1, keepdims=True)
+    probabilities = (1 - smoothing) * shares + smoothing / ngrams.shape[1]
+    languages = tuple(compress(labels, taught))
+    return LanguageModel(languages, np.log(texts / texts.sum()), np.log(probabilities), hasher)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred`` and its posterior probability, ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
@@ -136,7 +146,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     unless a result has their name.
     """
     carried = Carried(docs)
-    text = or_empty(carried[text_column])
+    text = decodable(carried[text_column])
     results = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
     if not model.languages:
         return carried.restore(carried.rows.withColumns(results), list(results))

@@ -21,7 +21,7 @@ from mailtally.llm.batches import bound_batches, text_slices
 from mailtally.llm.frames import Carried
 from mailtally.llm.kernels.arrays import from_bytes, offsets_of, owners, ranges
 from mailtally.llm.kernels.bins import best_fit, improve
-from mailtally.llm.text import or_empty
+from mailtally.llm.text import decodable
 from mailtally.llm.tokenizer import share_tokenizer, worker_encoder
 from mailtally.storage.scratch import checkpointed
 
@@ -46,7 +46,7 @@ def cut_pieces(
     """
     carried = Carried(docs)
     texts = carried.rows.select(
-        carried[id_column].alias("id"), or_empty(carried[text_column]).alias("text")
+        carried[id_column].alias("id"), decodable(carried[text_column]).alias("text")
     )
     bound_batches(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)

@@ -31,6 +31,11 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit(""))
 
 
+def decodable(text: Column) -> Column:
+    """``or_empty`` with any invalid UTF-8 replaced, for code that needs characters."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def words(text: Column) -> Column:
     """The text's words; none for null."""
     return F.array_remove(F.split(or_empty(text), _GAP), "")

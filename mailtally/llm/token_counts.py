@@ -19,7 +19,7 @@ from mailtally.llm.batches import bound_batches, text_slices, text_udf
 from mailtally.llm.frames import Carried
 from mailtally.llm.kernels.arrays import offsets_of
 from mailtally.llm.kernels.pretokens import HashTable
-from mailtally.llm.text import or_empty
+from mailtally.llm.text import decodable
 from mailtally.llm.tokenizer import share_tokenizer, worker_encoder
 
 _SAMPLE_TASKS = 8
@@ -50,7 +50,7 @@ def frequent_lengths(
                     spans.hashes(), return_index=True, return_counts=True
                 )
                 lengths = encoder.lengths(spans, chosen, hashes)
-                found = pa.table({"hash": hashes.view(np.int64), "length": lengths, "count": counts})
+                found = pa.table(dict(hash=hashes.view(np.int64), length=lengths, count=counts))
                 tallies.append(found.filter(lengths <= _LONGEST_IN_TABLE))
             tallies = [_most_frequent(tallies, entries)]
         for summed in tallies:
@@ -86,7 +86,7 @@ def count_tokens(
             only, since every miss is encoded.
     """
     carried = Carried(docs)
-    text = or_empty(carried[text_column])
+    text = decodable(carried[text_column])
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
     texts = carried.rows.select(text.alias("text"))

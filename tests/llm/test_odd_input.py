@@ -79,6 +79,14 @@ def test_no_rows_give_no_rows(results, name):
     assert empty.num_rows == 0 and empty.schema.names == results(name, "plain").schema.names
 
 
+@pytest.mark.parametrize("name", ["language_id", "token_counts"])
+def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark, name):
+    # A deliberately corrupted text, and what it should be read as.
+    given = spark.sql("SELECT explode(array(string(X'61FF62'), 'a\ufffdb')) AS text, 'x' AS lang")
+    corrupted, mended = rows(OPERATORS[name](given).drop("text"))
+    assert corrupted == mended
+
+
 def test_no_documents_give_no_pieces(docs):
     assert cut_pieces(docs([]), tokenizer_file(COUNTING_TOKENIZER)).isEmpty()
 
