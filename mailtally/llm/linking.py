@@ -2,8 +2,8 @@
 
 A task gets a tile of bounded weight and returns at most one link per member. A group that is too
 heavy for one tile is cut into blocks, and its most central member, the hub, goes to each of them.
-That settles a mass of near copies in linear time. Members that do not reach the hub are then
-compared with all others, block against block, so no connection is lost.
+That settles a mass of near copies in linear time. Members that do not reach the hub, and that no
+bound rules out, are then compared with all others, block against block. No connection is lost.
 """
 
 from __future__ import annotations
@@ -71,10 +71,8 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _links_of_stragglers(
-    members: DataFrame, matcher: Matcher, block_weight: int, scratch: Scratch
-) -> DataFrame | None:
-    """Compare each block of unsettled members with the later ones and with all settled blocks."""
+def _layouts(members: DataFrame, block_weight: int) -> DataFrame:
+    """For each group with unsettled members, the blocks that these and the settled ones fill."""
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
@@ -83,24 +81,28 @@ def _links_of_stragglers(
     layouts = members.groupBy("group").agg(
         blocks_for(~settled).alias("open_blocks"), blocks_for(settled).alias("settled_blocks")
     )
-    layouts = scratch.write(layouts.where("open_blocks > 0"))
-    if layouts.isEmpty():
-        return None
+    return layouts.where("open_blocks > 0")
 
-    # Open blocks are numbered first. A tile is a pair of blocks of which at least one is open.
-    open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
+
+def _block_pairs() -> Column:
+    """A member's tiles: the pairs of blocks with its own, of which at least one is open."""
+    settled, open_blocks, settled_blocks = map(F.col, ("settled", "open_blocks", "settled_blocks"))
+    # Open blocks are numbered first.
     own = F.when(settled, open_blocks + _block_among(settled_blocks))
     own = own.otherwise(_block_among(open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks)
-    tiles = F.transform(
+    return F.transform(
         F.sequence(F.lit(0), partners - 1),
         lambda partner: F.array(F.least(own, partner), F.greatest(own, partner)),
     )
-    return _links_in_tiles(lookup_join(members, layouts, ["group"]), tiles, matcher)
 
 
 def spanning_links(
-    members: DataFrame, matcher: Matcher, block_weight: int, scratch: Scratch
+    members: DataFrame,
+    matcher: Matcher,
+    block_weight: int,
+    scratch: Scratch,
+    prune: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all similar pairs within groups would.
 
@@ -108,6 +110,8 @@ def spanning_links(
         members: A written table of ``group`` and ``node`` (longs), the ``payload`` to compare, its
             positive ``weight``, and a ``centrality`` that is high for typical members.
         block_weight: A tile holds about this much weight, or twice that for two blocks.
+        prune: Leaves out members that provably have no similar one in their group. It is used
+            when those who miss their hub fill more than a block.
     """
     heavy = members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
@@ -116,15 +120,21 @@ def spanning_links(
     heavy = scratch.write(heavy.where("blocks > 1"))
     members = lookup_join(members, heavy, ["group"], "left")
 
-    is_hub = F.col("node").eqNullSafe(F.col("hub"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiles = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
+    is_hub, blocks = F.col("node").eqNullSafe(F.col("hub")), F.coalesce("blocks", F.lit(1))
+    every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(_block_among(blocks))
+    tiles = F.when(is_hub, every_block).otherwise(own_block)
     links = scratch.write(_links_in_tiles(members.withColumn("settled", is_hub), tiles, matcher))
     if heavy.isEmpty():
         return links
 
-    reached_hub = is_hub | F.col("other").eqNullSafe(F.col("hub"))
-    in_heavy = members.where(F.col("hub").isNotNull()).join(links, ["group", "node"], "left")
-    in_heavy = in_heavy.withColumn("settled", reached_hub)
-    further = _links_of_stragglers(in_heavy, matcher, block_weight, scratch)
-    return links if further is None else links.unionByName(further)
+    left = members.where(F.col("hub").isNotNull()).join(links, ["group", "node"], "left")
+    left = left.withColumn("settled", is_hub | F.col("other").eqNullSafe(F.col("hub")))
+    layouts = scratch.write(_layouts(left, block_weight))
+    (most_open_blocks,) = layouts.agg(F.max("open_blocks")).first()
+    if not most_open_blocks:
+        return links
+    if prune and most_open_blocks > 1:
+        left = scratch.write(prune(lookup_join(left, layouts.select("group"), ["group"])))
+        layouts = scratch.write(_layouts(left, block_weight))
+    laid_out = lookup_join(left, layouts, ["group"])
+    return links.unionByName(_links_in_tiles(laid_out, _block_pairs(), matcher))

@@ -10,21 +10,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.batches import text_udf
+from mailtally.llm.batches import text_slices, text_udf
 from mailtally.llm.components import connected_components
 from mailtally.llm.frames import Carried, lookup_join, mark_kept
 from mailtally.llm.kernels.arrays import from_bytes
 from mailtally.llm.kernels.bag_minhash import Overlaps, band_hashes, shingle_bags, signatures
 from mailtally.llm.linking import spanning_links
-from mailtally.llm.text import or_empty
+from mailtally.llm.text import or_empty, word_count
 from mailtally.storage.scratch import Scratch, checkpointed
 
 # A pair at the threshold falls this many standard deviations short less than once in 100,000.
@@ -135,6 +136,45 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, scratch: Scratch)
     return scratch.write(grouped.join(colliding.select("node", "digest", "centrality"), "node"))
 
 
+def _within_reach(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The members that share enough shingles with the rest of their group to have a near copy.
+
+    Two bags at the threshold t have t / (1 + t) of their joint size in common. So a text's private
+    shingles limit the size of any partner: its ``reach``. The smaller text of a link reaches its
+    own size. This clears a crowd of pages made from one template without comparing any two.
+    """
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["payload"]):
+                bags = shingle_bags(batch["payload"][part], similarity.shingle_words)
+                keys = bags.element.view(np.int64) ^ batch["group"][part].to_numpy()[bags.bag]
+                keys, entry, count = np.unique(keys, return_index=True, return_counts=True)
+                node, times = batch["node"][part].take(bags.bag[entry]), bags.weight[entry]
+                yield pa.record_batch(dict(shingle=keys, holders=count, node=node, times=times))
+
+    private = (
+        members.select("group", "node", "payload")
+        .mapInArrow(holders, "shingle long, holders long, node long, times long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.max(c).alias(c) for c in ("node", "times")))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.sum("times").alias("private"))
+    )
+    size = F.greatest(word_count(F.col("payload")) - similarity.shingle_words + 1, F.lit(1))
+    shared = F.col("size") - F.zeroifnull("private")
+    bounds = scratch.write(
+        members.select("group", "node", size.alias("size"))
+        .join(private, "node", "left")
+        .withColumn("reach", F.ceil(shared * (1 + 1 / similarity.threshold)) - F.col("size"))
+    )
+    smallest = bounds.where("reach >= size").groupBy("group").agg(F.min("size").alias("smallest"))
+    least_partner = F.greatest("smallest", F.floor(F.col("size") * similarity.threshold))
+    bounds = lookup_join(bounds, scratch.write(smallest), ["group"])
+    return members.join(bounds.where(F.col("reach") >= least_partner), "node", "left_semi")
+
+
 def _classes(
     rows: DataFrame, nodes: DataFrame, census: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -149,8 +189,9 @@ def _classes(
         (F.octet_length("text").cast("long") + _ROW_BYTES).alias("weight"),
     )
     members = scratch.write(members.dropDuplicates(["node"]))
-    verified = spanning_links(members, similarity.match_texts, similarity.block_bytes, scratch)
-    linked = _with_roots(connected_components(verified, scratch))
+    prune = partial(_within_reach, similarity=similarity, scratch=scratch)
+    links = spanning_links(members, similarity.match_texts, similarity.block_bytes, scratch, prune)
+    linked = _with_roots(connected_components(links, scratch))
 
     grouped = scratch.write(
         nodes.join(linked, "node", "left")
@@ -173,11 +214,8 @@ def _marked(docs: Carried, similarity: Similarity, id_column: str, text_column:
         census = nodes.select("digest", F.col("copies").alias("key_rows"))
         classes = checkpointed(_classes(rows, nodes, census, similarity, scratch))
         classed = lookup_join(rows.drop("text"), classes, ["digest"], "left", census)
-    alone = {
-        "class_id": F.coalesce("class_id", "id"),
-        "class_size": F.coalesce("class_size", F.lit(1)),
-    }
-    return mark_kept(classed.withColumns(alone), "group", "class_id", rows.select("id"))
+    classed = classed.fillna({"class_size": 1}).withColumn("class_id", F.coalesce("class_id", "id"))
+    return mark_kept(classed, "group", "class_id", rows.select("id"))
 
 
 def mark_near_copies(

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from mailtally.llm import linking
 from mailtally.llm.components import connected_components
 from mailtally.llm.kernels.bag_minhash import Bags, Overlaps, shingle_bags, signatures
 from mailtally.llm.near_dedup import Similarity, mark_near_copies
@@ -62,6 +64,22 @@ def test_crowds_chains_and_near_misses_match_brute_force_in_any_blocks(docs, blo
     assert set(found) == classes_by_brute_force(texts)
 
 
+def test_pages_of_one_template_are_cleared_without_pairing_their_blocks(docs, monkeypatch):
+    template = prose(120, "template")
+    texts = {n: f"{template} {prose(20 + n % 5, n)}" for n in range(300)}
+    texts |= {1000 + n: f"{texts[n]} again" for n in range(6)}
+    sizes, link = [], linking._links_in_tiles
+
+    def record(members, tiles, matcher):
+        sizes.append(members.select(F.explode(tiles)).count())
+        return link(members, tiles, matcher)
+
+    monkeypatch.setattr(linking, "_links_in_tiles", record)
+    marked = mark_near_copies(docs(texts.items()), Similarity(block_bytes=30_000))
+    assert rows(marked.where("NOT kept"), "doc_id", "class_id") == [(1000 + n, n) for n in range(6)]
+    assert sizes[-1] <= 12
+
+
 def test_weights_thresholds_and_ties_worked_by_hand(docs):
     long, refrain = words(prose(104, 1)), prose(10, 2) + " "
     given = [
