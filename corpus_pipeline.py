@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``. All but the last return
-the columns that they were given, whatever their names. A null text counts as empty, and no rows
-give no rows. The operators' docstrings say how each treats null ids, ties and repeated rows.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``. All but the last
+return the columns that they were given, whatever their names. A null text counts as empty, and no
+rows give none. The operators' docstrings say how each treats null ids, ties and repeated rows.
 """
 
 from __future__ import annotations
@@ -37,9 +37,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat rows until the sources have their weights. A repeat keeps its id."""
     carried = Carried(docs)
-    sized = carried.rows.withColumns(
-        {"doc_id": carried["doc_id"], "source": carried["source"], "size": word_count(carried["text"])}
-    )
+    needed = {name: carried[name] for name in ("doc_id", "source")}
+    sized = carried.rows.withColumns({**needed, "size": word_count(carried["text"])})
     return carried.restore(mix_sources(sized, RECIPE).rows, [])
 
 

@@ -58,8 +58,8 @@ def _marked(
     # A key that cannot be null keeps joins from adding a filter that would hash each text again.
     hashed = F.coalesce(hasher(content), F.lit(b""))
     rows = docs.rows.withColumns({"id": docs[id_column], "content": content, "hash": hashed})
-    alone = {"keep_id": F.coalesce("keep_id", "id"), "group_size": F.coalesce("group_size", F.lit(1))}
-    grouped = _with_groups(rows).drop("content").withColumns(alone)
+    grouped = _with_groups(rows).drop("content").fillna({"group_size": 1})
+    grouped = grouped.withColumn("keep_id", F.coalesce("keep_id", "id"))
     return mark_kept(grouped, "group", "keep_id", rows.select("id"))
 
 

@@ -63,7 +63,7 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
 
 
 class Spans(NamedTuple):
-    """Byte ranges in a batch of texts. Text ``i`` has the spans ``first[i]`` to ``first[i + 1]``."""
+    """Byte ranges in a batch of texts. Text ``i`` has those ``first[i]`` to ``first[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -35,7 +35,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, length: int) -> Bags:
-    """Each text's shingles of ``length`` words. A shorter text is one shingle, padded with blanks."""
+    """Each text's shingles of ``length`` words. A shorter text is padded to one shingle."""
     if len(texts) >> (64 - _SHINGLE_BITS):
         raise ValueError("too many texts to shingle at once")
     words = split_words(texts)

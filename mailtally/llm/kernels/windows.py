@@ -21,7 +21,7 @@ from mailtally.llm.kernels.arrays import (
 )
 from mailtally.llm.kernels.fm_index import FMIndex
 
-_MOST_WINDOWS_IN_MASK = 31
+_MASK_BITS = 31
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,7 +42,7 @@ def anchored_passages(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
     A window's anchor is the lowest hash among its shorter n-grams. It depends on nothing outside
     the window, so equal windows have equal anchors, and they never fall into one passage.
     """
-    choices = min(window * 3 // 5 + 1, window, _MOST_WINDOWS_IN_MASK)
+    choices = min(window * 3 // 5 + 1, window, _MASK_BITS)
     words = split_words(texts)
     grams = gram_hashes(words.hashes(), window - choices + 1)
     per_text = np.maximum(np.diff(words.first) - window + 1, 0)
@@ -80,7 +80,7 @@ def first_windows(passages: pa.Array, window: int) -> np.ndarray:
     return masks.astype(np.int32)
 
 
-def _places(passages: pa.Array, first_word: np.ndarray, field: str) -> tuple[np.ndarray, np.ndarray]:
+def _places(passages: pa.Array, first_word: np.ndarray, field: str) -> tuple[np.ndarray, ...]:
     """For a list of passages per text: where each starts among all words, and one of its fields."""
     text = owners(pc.list_value_length(passages).fill_null(0).to_numpy())
     listed = passages.flatten()
@@ -93,7 +93,7 @@ def cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: i
     is_repeat = np.zeros(len(words.starts), bool)
     is_repeat[ranges(*_places(suspects, words.first, "windows"))] = True
     starts, masks = _places(firsts, words.first, "mask")
-    passage, bit = np.nonzero(masks[:, None] >> np.arange(_MOST_WINDOWS_IN_MASK, dtype=np.int32) & 1)
+    passage, bit = np.nonzero(masks[:, None] >> np.arange(_MASK_BITS, dtype=np.int32) & 1)
     is_repeat[starts[passage] + bit] = False
 
     # Windows of one text that overlap or touch make one span.

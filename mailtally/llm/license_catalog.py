@@ -81,7 +81,9 @@ _UNDER = (
     "(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|modify it)"
     " under|is subject to|spdx license identifier) (?:the terms of )?(?:the |an? )?"
 )
-_VERSION = "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+)
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 
 # The GNU licences: short name, the word that sets the long name apart, and versions.
@@ -130,8 +132,9 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     for short, kind, versions in _GNU:
         name = f"(?:gnu )?(?:{short.lower()}|{kind}general public)"
         for number in versions:
-            named.append((f"{short}-{number}-or-later", "copyleft", name + _version(number) + _OR_LATER))
-            named.append((f"{short}-{number}", "copyleft", name + _version(number)))
+            numbered = name + _version(number)
+            named.append((f"{short}-{number}-or-later", "copyleft", numbered + _OR_LATER))
+            named.append((f"{short}-{number}", "copyleft", numbered))
         named.append((short, "copyleft", name))
     for terms, category in _COMMONS.items():
         name = "(?:cc|creative commons) " + " ".join(_CONDITIONS[term] for term in terms.split("-"))

@@ -59,7 +59,8 @@ def _sequence(lowered: Column, catalog: Catalog) -> Column:
         known = bind(_normalised(sentence), lambda normalised: _identifiers(normalised, catalog))
         return F.when(_has_keyword(sentence, catalog), known).when(sentence.rlike(r"\p{L}"), _PROSE)
 
-    identifiers = F.concat_ws(" ", F.lit(""), F.transform(F.split(lowered, _SENTENCE_END), identify))
+    sentences = F.split(lowered, _SENTENCE_END)
+    identifiers = F.concat_ws(" ", F.lit(""), F.transform(sentences, identify))
     return F.when(_has_keyword(lowered, catalog), identifiers).otherwise("")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from mailtally.errors import DataQualityError
 from mailtally.llm.frames import Carried, lookup_join, number_copies, repeated, sum_before
 from mailtally.llm.kernels.splitting_tree import MOST_BLOCKS, deal
+from mailtally.llm.text import fields_of
 from mailtally.storage.scratch import Scratch, checkpointed
 
 Source = str | None
@@ -214,7 +215,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> Mix:
-    """Each row of ``docs`` as often as the mix takes it, with its ``epoch``, ``shard`` and ``order``.
+    """Each row as often as the mix takes it, with its ``epoch``, ``shard`` and ``order``.
 
     The rows come partitioned by shard and sorted by order, which is random. Documents are taken
     whole, however long, and a source misses its target by at most half of one. The choice follows
@@ -227,10 +228,10 @@ def mix_sources(
     carried = Carried(docs)
     source = carried[source_column].cast("string")
     size = F.greatest(carried[size_column].cast("long"), F.lit(0))
-    lot = F.xxhash64(F.lit(recipe.seed), carried[id_column], source, size)
+    rows = carried.rows.select("*", fields_of(F.struct(source.alias("source"), size.alias("size"))))
+    lot = F.xxhash64(F.lit(recipe.seed), carried[id_column], "source", "size")
     with Scratch() as scratch:
-        rows = carried.rows.withColumns({"source": source, "size": size, "lot": lot})
-        rows, sized = _with_own_lots(rows, scratch)
+        rows, sized = _with_own_lots(rows.withColumn("lot", lot), scratch)
         sources = _sources(sized, recipe)
         placements, picks = _plan(sized, sources, recipe)
         census = _in_blocks(sized, sources)

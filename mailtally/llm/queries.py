@@ -46,7 +46,7 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it and its source, taken as its host, are good enough."""
+    """Each document's measures, and whether it and its host, the source, are good enough."""
     leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept"
     judged = judge_quality(_texts(spark, data_dir, "source"))
     return judged.select(*leading.split(), "host_rate", "host_rejected")

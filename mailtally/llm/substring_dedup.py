@@ -154,5 +154,6 @@ def remove_repeated_passages(
         findings = checkpointed(suspects.join(firsts, _DOCUMENT, "left"))
 
     cut = text_udf(docs.sparkSession, partial(cut_repeats, window=window), _RESULT_TYPE)
-    judged = rows.join(findings, _DOCUMENT, "left").withColumn("cut", cut(text, "suspects", "firsts"))
+    judged = rows.join(findings, _DOCUMENT, "left")
+    judged = judged.withColumn("cut", cut(text, "suspects", "firsts"))
     return carried.restore(judged.select("*", "cut.*"), RESULTS)

@@ -149,16 +149,19 @@ def _log_odds(scored: DataFrame) -> Column:
     if len(classes) < len(_VERDICTS):
         return F.lit(-math.inf)
     allowed, blocked = classes
-    prior = math.log((blocked.counted + blocked.size) / (allowed.counted + allowed.size))
     if not (allowed.size and blocked.size):
         return score
+    prior = math.log((blocked.counted + blocked.size) / (allowed.counted + allowed.size))
     variance = sum(one.size * one.variance for one in classes) / (allowed.size + blocked.size)
     slope = max(blocked.mean - allowed.mean, 0.0) / max(variance, _LEAST_VARIANCE)
     return slope * (score - (allowed.mean + blocked.mean) / 2) + prior
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = UrlModel(), url_column: str = "url"
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    model: UrlModel = UrlModel(),
+    url_column: str = "url",
 ) -> DataFrame:
     """Every row of ``pages`` with the columns ``RESULTS``; ``verdict`` is allow or block.
 
