@@ -113,6 +113,8 @@ def spanning_links(
         prune: Leaves out members that provably have no similar one in their group. It is used
             when those who miss their hub fill more than a block.
     """
+    # A member that outweighs a block must not make more blocks than there are members.
+    members = members.withColumn("weight", F.least("weight", F.lit(block_weight / 2)))
     heavy = members.groupBy("group").agg(
         F.ceil(F.sum("weight") / block_weight).alias("blocks"),
         F.max_by("node", "centrality").alias("hub"),

@@ -113,7 +113,7 @@ def _measures(text: Column) -> Column:
 def _measured(docs: Carried, text: str, host: str, policy: QualityPolicy) -> DataFrame:
     failures = (F.when(F.expr(condition), name) for name, condition in policy.rules.items())
     measured = docs.rows.select(
-        "*", docs[host].alias("host"), fields_of(_measures(or_empty(docs[text])))
+        "*", docs[host].cast("string").alias("host"), fields_of(_measures(or_empty(docs[text])))
     )
     return measured.withColumn("failed_rules", F.array_compact(F.array(*failures)))
 

@@ -24,7 +24,8 @@ LESSONS = [
 
 
 def test_held_out_documents_are_recognised(spark, small_dir):
-    judged = language_id(spark, small_dir).join(read_documents(spark, small_dir), "doc_id").collect()
+    labels = read_documents(spark, small_dir).select("doc_id", "lang")
+    judged = language_id(spark, small_dir).join(labels, "doc_id").collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in judged)
     assert all(0 <= r.score <= 1 for r in judged)
     right = [r.lang_pred == r.lang for r in judged if r.held_out]
@@ -33,7 +34,8 @@ def test_held_out_documents_are_recognised(spark, small_dir):
 
 def test_nothing_is_learned_from_held_out_documents(spark, corpus):
     held_out = {n for n in range(40) if zlib.crc32(str(n).encode()) % 5 == 0}
-    given = ((n, "qqq", None, "hidden") if n in held_out else (n, "abc", None, "en") for n in range(40))
+    given = [(n, "qqq", None, "hidden") for n in held_out]
+    given += [(n, "abc", None, "en") for n in range(40) if n not in held_out]
     assert set(rows(language_id(spark, corpus(given)), "lang_pred")) == {("en",)}
 
 

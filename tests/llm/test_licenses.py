@@ -53,7 +53,8 @@ CASES = [
     ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", ["GPL-2.0-or-later"], "copyleft"),
     ("LICENCED  UNDER\tTHE apache licence 2.0", ["Apache-2.0"], "permissive"),
     ("Available under a Creative Commons Attribution-ShareAlike licence", ["CC-BY-SA"], "copyleft"),
-    ("Released under MIT\nPublished under CC BY-NC-ND 3.0", ["MIT", "CC-BY-NC-ND-3.0"], "restricted"),
+    ("Released under MIT\nPublished under CC BY-ND 3.0", ["MIT", "CC-BY-ND-3.0"], "restricted"),
+    ("Published under CC BY-NC-ND 3.0", ["CC-BY-NC-ND-3.0"], "restricted"),
     ("Released under CC0 1.0. Released under CC0.", ["CC0-1.0"], "public_domain"),
     (prose(100_000, 1) + "\nAll rights reserved", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),

@@ -37,7 +37,8 @@ def classes_by_brute_force(texts):
         for shingle in bag:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    overlapping = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in overlapping for pair in combinations(ids, 2)}:
         if b not in classes[a] and jaccard(bags[a], bags[b]) >= 0.8:
             merged = classes[a] | classes[b]
             classes.update(dict.fromkeys(merged, merged))

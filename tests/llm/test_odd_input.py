@@ -1,4 +1,4 @@
-"""What all operators promise: odd rows, no rows, clashing columns, and the plans of large tables."""
+"""All operators on odd rows, no rows and clashing columns, and with the plans of large tables."""
 
 import re
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from mailtally.llm import __main__ as command_line
 from mailtally.llm.queries import read_documents
-from mailtally.storage.scratch import checkpointed
+from mailtally.storage import scratch
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, edited, prose
 from tests.llm.test_packing import sequence_lengths
@@ -33,7 +34,7 @@ def staged(spark, planted_dir):
     clashing = dict.fromkeys(["kept", "size", "id", "shard", "length", "n_words"], F.lit("mine"))
     results = {"input": (docs := read_documents(spark, planted_dir).withColumns(clashing))}
     for name, stage in corpus_pipeline.STAGES:
-        results[name] = docs = checkpointed(stage(spark, docs, planted_dir))
+        results[name] = docs = scratch.checkpointed(stage(spark, docs, planted_dir))
     return results
 
 
@@ -60,3 +61,16 @@ def test_every_row_of_the_mix_is_packed(spark, staged, planted_dir):
 @pytest.mark.parametrize("given", [[], JUNK], ids=["no rows", "only junk"])
 def test_nothing_to_keep_gives_no_sequences(spark, corpus, given):
     assert corpus_pipeline.run(spark, corpus(given)).isEmpty()
+
+
+def test_a_query_runs_from_the_command_line(spark, planted_dir, target, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    monkeypatch.setattr(scratch, "_RUN", "run-of-its-own")
+    command_line.main(["exact_duplicates", "--data-dir", planted_dir, "--output", target])
+    assert rows(spark.read.parquet(target).where("doc_id = 200"), "keep_id") == [(1,)]
+
+
+def test_every_query_on_documents_takes_an_empty_table(spark, corpus, pool):
+    data_dir = corpus([])
+    on_documents = [query for name, query in command_line.QUERIES.items() if name != "url_filter"]
+    assert all(pool.map(lambda query: query(spark, data_dir).collect() == [], on_documents))

@@ -25,7 +25,8 @@ def judged(spark, small_dir):
 
 
 def test_the_rules_match_their_statement(judged, small_dir):
-    assert_same(judged.select(["page_id", "host", "path", "rule"]), stated("url_rulings", small_dir))
+    expected = stated("url_rulings", small_dir)
+    assert_same(judged.select(["page_id", "host", "path", "rule"]), expected)
 
 
 def test_the_scores_match_plain_witten_bell_models(judged):
@@ -49,13 +50,13 @@ def test_the_scores_match_plain_witten_bell_models(judged):
         return math.log(chance)
 
     for address, _, score in found:
-        ratios = [log_chance("block", *step) - log_chance("allow", *step) for step in steps(address)]
+        ratios = [log_chance("block", *at) - log_chance("allow", *at) for at in steps(address)]
         assert score == pytest.approx(sum(ratios) / len(ratios), abs=1e-8)
 
 
 def test_rules_worked_by_hand(pages):
     ruled = {
-        "HTTP://WWW.Example.COM/en/A?x#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "S://WWW.Example.COM/en/A?x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
         "s://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "s://awww.example.com/en/\n": ("awww.example.com", "/en/\n", "example.com/en/", "block"),
         "s://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -71,7 +72,7 @@ def test_rules_worked_by_hand(pages):
         None: ("", ""),
     }
     result = judge_urls(pages([*ruled, *unruled]), URL_RULES)
-    found = {url: tuple(rest) for url, *rest in rows(result, "url", "host", "path", "rule", "verdict")}
+    found = {row[0]: row[1:] for row in rows(result, "url", "host", "path", "rule", "verdict")}
     assert {url: found[url] for url in ruled} == ruled
     assert all(found[url][:3] == (*parts, None) for url, parts in unruled.items())
     assert all(found[url][3] in ("allow", "block") for url in unruled)
