@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-_GAP = r"[\x20\x09-\x0D]+"
+# In Java's regular expressions, \s is the space and the characters from tab to carriage return.
+WORD = r"\S+"
+_GAP = r"\s+"
 # Every gap but the lone space, which needs no replacing.
-_ODD_GAP = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_ODD_GAP = r"\s(?:\s+|(?<! ))"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
