@@ -29,8 +29,7 @@ from mailtally.storage.scratch import Scratch, checkpointed
 Source = str | None
 Weights = Mapping[Source, float]
 
-# Running totals are taken within sections of so many blocks, and then over the sections.
-_SECTION_BLOCKS = 4096
+_DIGIT_BITS = 7
 # From the block in which a source reaches its target, so many are picked from by document.
 _TRIMMED_BLOCKS = 4
 
@@ -114,24 +113,25 @@ def _in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.withColumn("block", F.pmod("lot", "blocks"))
 
 
-def _cuts(blocked: DataFrame) -> DataFrame:
-    """Per source, the first block that its last epoch cannot take whole, and the ``gap`` left."""
-    blocks = blocked.groupBy("number", "rest", "block").agg(F.sum("size").alias("size"))
-    blocks = blocks.withColumn("section", F.floor(F.col("block") / _SECTION_BLOCKS))
-    overflows = F.col("gap").between(0, F.col("size") - 1)
-    section = (
-        blocks.groupBy("number", "rest", "section")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("gap", F.col("rest") - sum_before("size", ["number"], "section"))
-        .where(overflows)
-        .select("number", "section", "gap")
-    )
-    return (
-        blocks.join(F.broadcast(section), ["number", "section"])
-        .withColumn("gap", F.col("gap") - sum_before("size", ["number"], "block"))
-        .where(overflows)
-        .select("number", F.col("block").alias("cut"), "gap")
-    )
+def _cuts(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source, the first block that its last epoch cannot take whole, and the ``gap`` left.
+
+    The block's number is found digit by digit, so no running total spans more than one digit's
+    worth of rows, however large the source.
+    """
+    (most_blocks,) = sources.agg(F.max("blocks")).first()
+    cuts = sources.selectExpr("number", "0L AS cut", "rest AS gap")
+    for shift in reversed(range(0, (most_blocks or 1).bit_length(), _DIGIT_BITS)):
+        cuts = (
+            blocks.withColumn("cut", F.shiftright("block", shift + _DIGIT_BITS))
+            .join(F.broadcast(cuts), ["number", "cut"])
+            .groupBy("number", "gap", F.shiftright("block", shift).alias("cut"))
+            .agg(F.sum("size").alias("size"))
+            .withColumn("gap", F.col("gap") - sum_before("size", ["number"], "cut"))
+            .where(F.col("gap").between(0, F.col("size") - 1))
+            .drop("size")
+        )
+    return cuts
 
 
 def _fill_gap(candidates: pa.Table) -> pa.Table:
@@ -167,7 +167,8 @@ def _plan(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> tuple[DataFra
     """Where each block goes in each epoch, and which documents the trimmed blocks give."""
     blocked = _in_blocks(sized, sources)
     with Scratch() as scratch:
-        cuts = F.broadcast(scratch.write(_cuts(blocked)))
+        blocks = scratch.write(blocked.groupBy("number", "block").agg(F.sum("size").alias("size")))
+        cuts = F.broadcast(scratch.write(_cuts(blocks, sources)))
         picks = checkpointed(
             blocked.join(cuts, "number")
             .where((F.col("block") - F.col("cut")).between(0, _TRIMMED_BLOCKS - 1))

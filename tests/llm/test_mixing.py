@@ -51,7 +51,7 @@ def test_shards_are_even_mixed_and_shuffled(sized):
     mixed, targets = mix.rows.collect(), dict(rows(mix.sources, "source", "target"))
     assert len({(row.doc_id, row.epoch) for row in mixed}) == len(mixed)
     for source, target in targets.items():
-        assert sum(row.size for row in mixed if row.source == source) == pytest.approx(target, abs=48)
+        assert abs(sum(row.size for row in mixed if row.source == source) - target) <= 48
 
     for shard in range(11):
         own = [row for row in mixed if row.shard == shard]
@@ -62,7 +62,7 @@ def test_shards_are_even_mixed_and_shuffled(sized):
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(sized, monkeypatch):
     mixed = mix_sources(sized, FINE).rows.toArrow()
-    monkeypatch.setattr(mixing, "_SECTION_BLOCKS", 16)
+    monkeypatch.setattr(mixing, "_DIGIT_BITS", 3)
     assert_same(mix_sources(sized.repartition(5), FINE).rows, mixed)
     assert rows(mix_sources(sized, replace(FINE, seed=1)).rows, "doc_id") != rows(mixed, "doc_id")
 
