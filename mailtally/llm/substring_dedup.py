@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.batches import bound_batches, text_slices, text_udf, whole_keys
-from mailtally.llm.frames import Carried, lookup_join
+from mailtally.llm.frames import Carried
 from mailtally.llm.kernels.windows import anchored_passages, cut_repeats, first_windows
 from mailtally.llm.text import bind, words
+from mailtally.operators.skew import salted_join
 from mailtally.storage.scratch import Scratch, checkpointed
 
 RESULTS = ("kept_text", "n_words", "n_removed", "removed_spans")
@@ -55,7 +56,7 @@ def _suspects(texts: DataFrame, window: int, crowd: int) -> DataFrame:
         counts = passages.groupBy("anchor").count().where("count > 1")
         shared = scratch.write(counts.select("anchor", (F.col("count") > crowd).alias("crowded")))
         suspect = F.struct("start", "windows", "anchor", "crowded")
-        by_document = lookup_join(passages, shared, ["anchor"]).groupBy(*_DOCUMENT)
+        by_document = salted_join(passages, shared, ["anchor"]).groupBy(*_DOCUMENT)
         return checkpointed(by_document.agg(F.collect_set(suspect).alias("suspects")))
 
 
