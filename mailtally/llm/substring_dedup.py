@@ -124,7 +124,7 @@ def remove_repeated_passages(
     window: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
-    crowd: int = 10_000,
+    crowd: int = 1_000,
 ) -> DataFrame:
     """Every row of ``docs`` with ``kept_text``, ``n_words``, ``n_removed`` and ``removed_spans``.
 
