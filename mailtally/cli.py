@@ -18,6 +18,7 @@ from mailtally.operators.requests import Request
 from mailtally.plans.registry import JOBS
 from mailtally.session import build_session
 from mailtally.settings import DEFAULTS, Period, Settings
+from mailtally.storage.scratch import release_scratch
 
 log = logging.getLogger("mailtally")
 
@@ -138,4 +139,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(options.output)
     else:
         result.show(options.show, truncate=False)
+    release_scratch(result.sparkSession)
     return 0

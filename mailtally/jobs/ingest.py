@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from mailtally.errors import DataQualityError
 from mailtally.sources.responses import QUARANTINE, accepted, rejected
-from mailtally.storage.scratch import cached
+from mailtally.storage.scratch import staged
 from mailtally.storage.table import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -51,7 +51,7 @@ def ingest(landing: Landing, shape: Step, path: str, strict: bool) -> Table:
     table = Table(landing.responses.sparkSession, path, schema, by_run, rebalance=False)
     quarantine = quarantine_of(table)
     runs = quarantine.partitions_of(landing.responses.to(QUARANTINE))
-    with cached(landing.checked) as checked:
+    with staged(landing.checked) as checked:
         faulty = rejected(checked, landing.source)
         if strict:
             refuse_any(faulty)

@@ -23,6 +23,7 @@ BEHAVIOURS = {
     "orders": v.PLACED_ORDER,
 }
 RESTARTS = 4
+_POINT_PARTITIONS = 8
 
 
 def _coordinates() -> list[Column]:
@@ -41,7 +42,9 @@ def _centres(people: DataFrame, clusters: int) -> list[list[float]]:
     some = points.take(clusters + 1)
     if len(some) <= clusters:
         return [row.point for row in some] or [[0.0] * len(BEHAVIOURS)]
-    examples = points.withColumn("features", array_to_vector("point"))
+    # The starts are drawn by partition, so a fixed layout keeps them the same for the same people.
+    laid_out = points.repartition(_POINT_PARTITIONS, "point").sortWithinPartitions("point")
+    examples = laid_out.withColumn("features", array_to_vector("point"))
 
     @inheritable_thread_target(people.sparkSession)
     def fit(seed: int) -> KMeansModel:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.operators.skew import salted_join
+
 SMALL_CATALOG_ROWS = 10_000
 
 
@@ -16,7 +19,8 @@ class MetricCatalog:
 
     An account has a few dozen metrics, and deliveries alone are nearly half of all events, so
     shuffling events by metric would be both wasteful and skewed. A listing found to have at most
-    ``small_rows`` rows is therefore applied where the events are read. A larger one is joined.
+    ``small_rows`` rows is therefore applied where the events are read. A larger one is joined,
+    with salt for the busy metrics.
     """
 
     def __init__(self, listing: DataFrame, small_rows: int = SMALL_CATALOG_ROWS) -> None:
@@ -46,17 +50,25 @@ class MetricCatalog:
     def label(self, events: DataFrame) -> DataFrame:
         """All events, with ``metric_name`` and with ``metric_listed``, false for unknown ids."""
         names = self.names.withColumn("metric_listed", F.lit(True))
-        names = names if self._small is None else F.broadcast(names)
-        labelled = events.drop("metric_name").join(names, "metric_id", "left")
-        return labelled.fillna({"metric_listed": False})
+        return self._joined(events, names, "left").fillna({"metric_listed": False})
 
     def select(self, events: DataFrame, names: Collection[str]) -> DataFrame:
         """The events of the named metrics, with ``metric_name``. The filter reaches the scan."""
         if self._small is None:
             wanted = self.names.where(F.col("metric_name").isin(*names))
-            return events.drop("metric_name").join(wanted, "metric_id")
+            return self._joined(events, wanted, "inner")
         ids = {name: [i for i, own in self._small.items() if own == name] for name in names}
         metric_id = F.col("metric_id")
         metric_name = F.coalesce(*(F.when(metric_id.isin(ids[name]), name) for name in ids))
         wanted_ids = [i for name in ids for i in ids[name]]
         return events.where(metric_id.isin(wanted_ids)).withColumn("metric_name", metric_name)
+
+    def _joined(
+        self, events: DataFrame, names: DataFrame, how: Literal["inner", "left"]
+    ) -> DataFrame:
+        events = events.drop("metric_name")
+        if self._small is not None:
+            return events.join(F.broadcast(names), "metric_id", how)
+        if events.isStreaming:
+            return events.join(names, "metric_id", how)
+        return salted_join(events, names, ["metric_id"], how)

@@ -48,7 +48,7 @@ def landed_requests(
     profile_pages: DataFrame,
     aggregate_responses: DataFrame,
 ) -> DataFrame:
-    """Every ``request`` and ``subject`` that a run has ``responses`` for, and if it is ``whole``."""
+    """Each run's ``responses`` by ``request`` and ``subject``, and whether they are ``whole``."""
 
     def listing(pages: DataFrame, request: str) -> DataFrame:
         is_last = F.col("next_link").isNull()

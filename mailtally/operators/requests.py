@@ -46,7 +46,8 @@ def _request_for(counter: Counter) -> Request:
     if counter.metric != v.PLACED_ORDER:
         return Request(*asked, counter.by or ["message"])
     if counter.scope is Scope.ATTRIBUTED:
-        return Request(*asked, ["attributed_message", "attributed_flow"], "attributed_message != ''")
+        by = ["attributed_message", "attributed_flow"]
+        return Request(*asked, by, where="attributed_message != ''")
     return Request(*asked, ["flow"])
 
 

@@ -41,7 +41,7 @@ def _summed_up(source: str, items: DataFrame, settings: Settings, *by: str) -> D
 def _subtotals(
     account: Account, run_days: Sequence[date] | None, *sources: str
 ) -> dict[str, DataFrame]:
-    """Each source's accepted items, summed up. Faulty ones are skipped, or in strict mode refused."""
+    """Each source's accepted items, summed up. Strict mode refuses any faulty one."""
     checked = {source: _READERS[source](account.read(source, run_days)) for source in sources}
     if account.settings.strict:
         refuse_any(stack(responses.rejected(rows, source) for source, rows in checked.items()))
@@ -79,7 +79,8 @@ def _audience_counters(
 def _completeness(
     account: Account, run_days: Sequence[date] | None, subtotals: Mapping[str, DataFrame]
 ) -> DataFrame:
-    found = completeness.landed_requests(**{name: account.read(name, run_days) for name in _READERS})
+    tables = {source: account.read(source, run_days) for source in _READERS}
+    found = completeness.landed_requests(**tables)
     lists = subtotals["segment_pages"].where(F.col("name") == account.settings.segment_name)
     return completeness.run_completeness(found, subtotals["metric_pages"], lists)
 
@@ -142,8 +143,8 @@ def landed_report_load(
         faulty = parsed.where("fault is not null").select("fault.*")
         good = parsed.where("fault is null")
         subtotals = {
-            source: good.where(F.col("source") == source).select(own.columns).drop("source", "fault")
-            for source, own in passes.items()
+            name: good.where(F.col("source") == name).select(own.columns).drop("source", "fault")
+            for name, own in passes.items()
         }
         if settings.strict:
             refuse_any(faulty)

@@ -14,6 +14,7 @@ from mailtally.session import configured
 from mailtally.storage.files import Location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RUN = f"run-{uuid4().hex}"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -30,7 +31,12 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the scratch folder that no other run uses."""
-    return f"{scratch_root(spark)}/{label}-{uuid4().hex}"
+    return f"{scratch_root(spark)}/{_RUN}/{label}-{uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove all that this process has put into the scratch folder, once its results are used."""
+    Location(spark, f"{scratch_root(spark)}/{_RUN}").remove()
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -98,7 +98,7 @@ class Table:
         return self.spark.read.parquet(self.folder.path)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong to; the calendar or the buckets bound their number."""
+        """The partitions that ``rows`` belong to; they are days or a fixed number of buckets."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def replace(self, rows: DataFrame, partitions: Partitions | None = None, **notes: Any) -> None:
@@ -164,7 +164,7 @@ class Table:
         rows.write.partitionBy(*layout).parquet(f"{self.folder.path}/{stage}")
         return stage
 
-    def _swap_in(self, stage: str, new: list[str], old: list[str], notes: Mapping[str, Any]) -> None:
+    def _swap_in(self, stage: str, new: list[str], old: list[str], notes: dict[str, Any]) -> None:
         (self.folder / stage).publish_text(_NOTES, json.dumps({**self.notes, **notes}))
         if (self.folder / _NOTES).exists():
             old = [*old, _NOTES]

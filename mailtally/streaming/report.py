@@ -19,6 +19,12 @@ from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain, first_arrivals, is_pending
 
 
+def _digested(facts: DataFrame) -> DataFrame:
+    """Facts with a 128-bit digest in place of what only tells them apart, to keep state small."""
+    halves = (F.xxhash64(F.lit(half), *facts.columns).alias(f"digest_{half}") for half in (0, 1))
+    return facts.select("counter", "value", *halves)
+
+
 def refresh_report(
     report: Table,
     events: DataFrame,
@@ -54,6 +60,6 @@ def refresh_report(
                 counters.replace(so_far, batch_id=batch_id)
         publish()
 
-    drain(first_arrivals(facts), apply, counters, parameters)
+    drain(first_arrivals(_digested(facts)), apply, counters, parameters)
     if not published:
         publish()

@@ -45,7 +45,7 @@ def track_unopened(table: Table, events: DataFrame, catalog: MetricCatalog, peri
         with cached(batch):
             opens.append(batch.where(is_open).select(*opens.schema.names).distinct())
             reach = local_week(F.when(is_open, shifted(time, -OPEN_WINDOW)).otherwise(time))
-            weeks = table.partitions_of(batch.select(F.explode(F.array("week", reach)).alias("week")))
+            weeks = table.partitions_of(batch.withColumn("week", F.explode(F.array("week", reach))))
             candidates = table.read(weeks).unionByName(batch.where(~is_open).drop("is_open"))
             nearby = opens.read([*weeks, *(week + timedelta(weeks=1) for week in weeks)])
             table.replace(unopened(candidates, nearby).distinct(), weeks)

@@ -8,6 +8,8 @@ from mailtally import cli
 from mailtally import vocabulary as v
 from mailtally.jobs.report_table import report_table
 from mailtally.plans.registry import JOBS
+from mailtally.storage import scratch
+from mailtally.storage.files import Location
 from tests.accounts import event
 from tests.comparing import rows
 
@@ -15,6 +17,7 @@ from tests.comparing import rows
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(scratch, "_RUN", "run-of-its-own")
 
 
 def test_every_job_has_help(capsys):
@@ -65,6 +68,13 @@ def test_a_result_can_be_written_out(spark, account, target):
     assert [str(day) for (day,) in rows(spark.read.parquet(target), "bucket")] == ["2024-02-01"]
 
 
+def test_a_finished_job_leaves_no_scratch_tables(spark, account, target):
+    data_dir = account(email_events=[event(v.OPENED, "p1", "2024-01-31")])
+    assert cli.main(["metric_timeline", "--data-dir", data_dir, "--output", target]) == 0
+    assert spark.read.parquet(target).count() == 1
+    assert "run-of-its-own" not in Location(spark, scratch.scratch_root(spark)).names()
+
+
 def test_series_can_be_asked_for_any_requests(spark, account, target):
     data_dir = account(
         email_events=[

@@ -88,7 +88,8 @@ def test_late_events_reach_days_that_were_sketched_already(spark, account, targe
     def opened(someone, day, recorded):
         return event(v.OPENED, someone, f"2024-{day}", recorded_at=utc(f"2024-{recorded}"))
 
-    data_dir = account(email_events=[opened("p1", "01-05", "01-05"), opened("p2", "01-20", "01-20")])
+    on_time = [opened("p1", "01-05", "01-05"), opened("p2", "01-20", "01-20")]
+    data_dir = account(email_events=on_time)
     assert rows(estimates.approx_period_reach(spark, data_dir, target=target)) == [("M04", 2)]
     arrivals = [
         opened("recorded late", "01-05", "03-01"),
