@@ -26,6 +26,7 @@ from mailtally.llm.kernels.arrays import from_bytes
 from mailtally.llm.kernels.bag_minhash import Overlaps, band_hashes, shingle_bags, signatures
 from mailtally.llm.linking import spanning_links
 from mailtally.llm.text import or_empty, word_count
+from mailtally.operators.skew import salted_join
 from mailtally.storage.scratch import Scratch, checkpointed
 
 # A pair at the threshold falls this many standard deviations short less than once in 100,000.
@@ -108,7 +109,7 @@ def _colliding(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     )
     shared = scratch.write(buckets.where("size > 1"))
     met = (
-        lookup_join(placed, shared, ["bucket"])
+        salted_join(placed, shared, ["bucket"])
         .groupBy("node")
         .agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
     )
