@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.frames import Carried, lookup_join
-from mailtally.llm.text import WORD, bind, fields_of, or_empty, words
+from mailtally.llm.text import WORD, bind, digest, fields_of, or_empty, words
 from mailtally.storage.scratch import checkpointed, staged
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -146,7 +146,9 @@ def _host_verdicts(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
         rates = {}
         for name, (mean, variance, inverse_size) in zip(failed, moments.first(), strict=True):
             strength = prior_strength(mean or 0.0, variance, inverse_size or 1.0)
-            rates[name] = (F.col("failures")[name] + (mean or 0.0) * strength) / (size + strength)
+            shrunk = (F.col("failures")[name] + (mean or 0.0) * strength) / (size + strength)
+            # Rounding keeps the order in which the moments were summed out of the verdicts.
+            rates[name] = F.round(shrunk, 9)
         verdicts = {
             "rates": F.struct(*(rate.alias(name) for name, rate in rates.items())),
             "host_rate": rates[_ANY_RULE],
@@ -155,17 +157,6 @@ def _host_verdicts(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
         return checkpointed(hosts.withColumns(verdicts))
 
 
-def _judged(measured: DataFrame, hosts: DataFrame, policy: QualityPolicy) -> DataFrame:
-    verdicts = _host_verdicts(measured, policy).select(
-        "host", F.round("host_rate", 9).alias("host_rate"), "host_rejected"
-    )
-    base_failed = F.exists("failed_rules", lambda name: name.isin(*policy.base_rules))
-    rejected = F.coalesce("host_rejected", F.lit(False))
-    return lookup_join(measured, verdicts, ["host"], "left", census=hosts).withColumns(
-        {"base_failed": base_failed, "host_rejected": rejected, "kept": ~base_failed & ~rejected}
-    )
-
-
 def host_verdicts(
     docs: DataFrame,
     policy: QualityPolicy = QualityPolicy(),
@@ -192,7 +183,14 @@ def judge_quality(
     carried = Carried(docs)
     measured = _measured(carried, text_column, host_column, policy)
     measured = checkpointed(measured.drop(carried[text_column]))
-    return carried.restore(_judged(measured, measured, policy), [*MEASURES, *VERDICTS])
+    hosts = _host_verdicts(measured, policy).select("host", "host_rate", "host_rejected")
+    judged = (
+        lookup_join(measured, hosts, ["host"], "left")
+        .fillna({"host_rejected": False})
+        .withColumn("base_failed", F.exists("failed_rules", lambda r: r.isin(*policy.base_rules)))
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+    )
+    return carried.restore(judged, [*MEASURES, *VERDICTS])
 
 
 def drop_low_quality(
@@ -201,8 +199,16 @@ def drop_low_quality(
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged. Texts are read twice rather than copied."""
+    """The rows that ``judge_quality`` keeps, unchanged.
+
+    Measuring costs far more than reading. So each text is measured once, and the rejected rows are
+    then found again by a digest of their host and text, on which alone a verdict depends.
+    """
     carried = Carried(docs)
-    hosts = carried.rows.select(carried[host_column].alias("host"))
-    judged = _judged(_measured(carried, text_column, host_column, policy), hosts, policy)
-    return carried.restore(judged.where("kept"), [])
+    host, text = carried[host_column].cast("string"), or_empty(carried[text_column])
+    key = digest(F.concat(F.coalesce(F.md5(host), F.lit("no host")), text)).alias("digest")
+    keyed = carried.rows.select(key, text.alias("text"), host.alias("source"))
+    judged = judge_quality(keyed, policy)
+    rejected = checkpointed(judged.where("NOT kept").select("digest", "kept").distinct())
+    marked = lookup_join(carried.rows.select("*", key), rejected, ["digest"], "left", census=judged)
+    return carried.restore(marked.where("kept IS NULL"), [])

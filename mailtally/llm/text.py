@@ -54,3 +54,11 @@ def squeezed(text: Column) -> Column:
 def content_hash(text: Column) -> Column:
     """A 128-bit hash of the text; null counts as empty."""
     return F.unhex(F.md5(or_empty(text)))
+
+
+def digest(text: Column) -> Column:
+    """A key that stands for the text; null counts as empty.
+
+    It cannot be null, which keeps joins from adding a filter that would hash each text again.
+    """
+    return F.coalesce(F.unhex(F.sha2(or_empty(text), 256)), F.lit(b""))
