@@ -30,6 +30,8 @@ Source = str | None
 Weights = Mapping[Source, float]
 
 _DIGIT_BITS = 7
+# Each shard is a partition of its own. Beyond so many, they are dealt out evenly.
+_MOST_PARTITIONS = 50_000
 # From the block in which a source reaches its target, so many are picked from by document.
 _TRIMMED_BLOCKS = 4
 
@@ -163,9 +165,10 @@ def _placements(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int)
     return spark.range(shards).mapInArrow(place, "number long, slot long, shard long")
 
 
-def _plan(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+def _plan(
+    blocked: DataFrame, sources: DataFrame, shards: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
     """Where each block goes in each epoch, and which documents the trimmed blocks give."""
-    blocked = _in_blocks(sized, sources)
     with Scratch() as scratch:
         blocks = scratch.write(blocked.groupBy("number", "block").agg(F.sum("size").alias("size")))
         cuts = F.broadcast(scratch.write(_cuts(blocks, sources)))
@@ -180,11 +183,9 @@ def _plan(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> tuple[DataFra
         layout = sources.join(cuts, "number", "left")
         quota = F.col("epochs") * F.col("blocks") + F.coalesce("picked", "cut", F.lit(0))
         by_source = layout.join(F.broadcast(picked_blocks), "number", "left")
-        by_source = sorted(by_source.select("number", quota.alias("quota"), "target").collect())
-        quotas = np.array([source.quota for source in by_source], np.int64)
-        shards = math.ceil(sum(source.target for source in by_source) / recipe.shard_size)
+        quotas = [count for _, count in sorted(by_source.select("number", quota).collect())]
 
-        placed = _placements(sized.sparkSession, quotas, shards, recipe.seed)
+        placed = _placements(blocked.sparkSession, np.array(quotas, np.int64), shards, seed)
         placed = placed.join(F.broadcast(layout), "number").selectExpr(
             "number",
             "slot % blocks AS block",
@@ -234,14 +235,17 @@ def mix_sources(
     with Scratch() as scratch:
         rows, sized = _with_own_lots(rows.withColumn("lot", lot), scratch)
         sources = _sources(sized, recipe)
-        placements, picks = _plan(sized, sources, recipe)
-        census = _in_blocks(sized, sources)
-        rows = lookup_join(_in_blocks(rows, sources), picks, ["lot"], "left", census)
-        rows = lookup_join(rows, placements, ["number", "block"], census=census)
+        (volume,) = sources.agg(F.sum("target")).first()
+        shards = max(math.ceil(round(volume or 0) / recipe.shard_size), 1)
+        blocked = _in_blocks(sized, sources)
+        placements, picks = _plan(blocked, sources, shards, recipe.seed)
+        rows = lookup_join(_in_blocks(rows, sources), picks, ["lot"], "left", census=blocked)
+        rows = lookup_join(rows, placements, ["number", "block"], census=blocked)
 
     taken = rows.where("whole OR picked").withColumn("order", F.xxhash64("lot", "epoch"))
     mixed = carried.restore(taken, ["epoch", "shard", "order"])
+    mixed = mixed.repartitionById(min(shards, _MOST_PARTITIONS), F.col("shard").cast("int"))
     return Mix(
-        mixed.repartition("shard").sortWithinPartitions("shard", "order"),
+        mixed.sortWithinPartitions("shard", "order"),
         sources.select("source", "source_size", "target"),
     )

@@ -53,6 +53,7 @@ def test_shards_are_even_mixed_and_shuffled(sized):
     for source, target in targets.items():
         assert abs(sum(row.size for row in mixed if row.source == source) - target) <= 48
 
+    assert mix.rows.where("shard != spark_partition_id()").isEmpty()
     for shard in range(11):
         own = [row for row in mixed if row.shard == shard]
         assert [row.order for row in own] == sorted(row.order for row in own)
