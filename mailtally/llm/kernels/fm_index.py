@@ -1,7 +1,8 @@
 """An FM-index over the words of one shard, searched for many patterns in lockstep.
 
 The index is from Ferragina and Manzini, "Opportunistic Data Structures with Applications", 2000.
-Matching statistics by backward search are from Ohlebusch, Gog and Kuegel, 2010.
+Matching statistics by backward search are from Ohlebusch, Gog and Kuegel, 2010. The compressed
+layout is from Claude, Navarro and Ordonez, "The Wavelet Matrix", 2015.
 """
 
 from __future__ import annotations
@@ -38,26 +39,75 @@ class BitVector:
         return word * 64 + place
 
 
+def huffman_lengths(weights: np.ndarray) -> np.ndarray:
+    """The lengths of an optimal prefix code for positive ``weights`` in ascending order."""
+    leaves = made = len(weights)
+    nodes, merges = np.arange(leaves), []
+    while len(nodes) > 1:
+        # Nodes up to the weight of the lightest pair all merge before any of their parents does.
+        paired = int(np.searchsorted(weights, weights[0] + weights[1], side="right")) // 2 * 2
+        parents = made + np.arange(paired // 2)
+        merges.append((nodes[:paired], parents))
+        made += len(parents)
+        weights = np.concatenate([weights[paired:], weights[:paired:2] + weights[1:paired:2]])
+        order = np.argsort(weights, kind="stable")
+        weights, nodes = weights[order], np.concatenate([nodes[paired:], parents])[order]
+    depths = np.zeros(made, np.int64)
+    for children, parents in reversed(merges):
+        depths[children] = np.repeat(depths[parents], 2) + 1
+    return np.sort(depths[:leaves])[::-1]
+
+
+def _matrix_codes(lengths: np.ndarray) -> np.ndarray:
+    """Codes of these descending lengths, lowest bit first. Those that end on a level sort last."""
+    longest = int(lengths[0])
+    codes = np.zeros(len(lengths), np.min_scalar_type(1 << longest))
+    prefixes = np.zeros(1, codes.dtype)
+    for bit in range(longest):
+        prefixes = np.concatenate([prefixes, prefixes | (1 << bit)])
+        ending = np.flatnonzero(lengths == bit + 1)
+        prefixes, codes[ending] = np.split(prefixes, [len(prefixes) - len(ending)])
+    return codes
+
+
 class WaveletTree:
-    """A sequence of symbols as one bit vector per level, in the pointerless matrix layout."""
+    """A Huffman-coded sequence as one bit vector per level, in the pointerless matrix layout.
+
+    The levels hold at most one bit per symbol more than the sequence's entropy. Symbols must be
+    numbered from the rarest to the most frequent, so each level keeps a prefix of the alphabet.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet: int) -> None:
-        self._levels: list[tuple[BitVector, int]] = []
-        for bit in range((alphabet - 1).bit_length()):
-            ones = (symbols & (1 << bit)).astype(bool)
-            zeros = symbols.compress(~ones)
-            self._levels.append((BitVector(ones), len(zeros)))
-            symbols = np.concatenate([zeros, symbols.compress(ones)])
+        counts = np.bincount(symbols, minlength=alphabet)
+        lengths = huffman_lengths(np.maximum(counts, 1))
+        self._codes = _matrix_codes(lengths)
+        self._levels: list[tuple[BitVector, int, int]] = []
+        coded = self._codes[symbols]
+        for bit in range(lengths[0]):
+            unfinished = np.count_nonzero(lengths > bit)
+            coded = coded[: counts[:unfinished].sum()]
+            ones = (coded & (1 << bit)).astype(bool)
+            zeros = coded.compress(~ones)
+            self._levels.append((BitVector(ones), len(zeros), unfinished))
+            coded = np.concatenate([zeros, coded.compress(ones)])
 
     def sorted_place(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before ``at``.
 
-        The levels split by the lowest bit first, so the walk ends in fully sorted order.
+        A symbol leaves the matrix behind all rarer ones, so each walk ends in fully sorted order.
         """
-        for bit, (vector, zeros) in enumerate(self._levels):
-            ones = vector.rank(at)
-            at = np.where((symbols & (1 << bit)).astype(bool), zeros + ones, at - ones)
-        return at
+        order = np.argsort(symbols)
+        symbols, at = symbols[order], at.take(order, axis=-1)
+        codes = self._codes[symbols]
+        for bit, (vector, zeros, unfinished) in enumerate(self._levels):
+            if not (walking := np.searchsorted(symbols, unfinished)):
+                break
+            here, goes_right = at[..., :walking], (codes[:walking] & (1 << bit)).astype(bool)
+            ones = vector.rank(here)
+            here[:] = np.where(goes_right, zeros + ones, here - ones)
+        places = np.empty_like(at)
+        places[..., order] = at
+        return places
 
 
 def _sorted_rotations(text: np.ndarray, alphabet: int, depth: int) -> np.ndarray:
@@ -91,6 +141,9 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray, alphabet: int, depth: int) -> None:
+        self._rank_by_count = np.empty(alphabet, np.int32)
+        self._rank_by_count[np.argsort(np.bincount(text, minlength=alphabet))] = np.arange(alphabet)
+        text = self._rank_by_count[text]
         rotations = _sorted_rotations(text, alphabet, depth)
         self._rows, self._depth = len(text), depth
         self._transform = WaveletTree(text[rotations - 1], alphabet)
@@ -116,6 +169,7 @@ class FMIndex:
         that the text holds twice or more. Where that is the full depth it also gives the string's
         first position in the text, and elsewhere -1.
         """
+        symbols = self._rank_by_count[symbols]
         lengths = np.zeros(len(symbols), np.int64)
         earliest = np.full(len(symbols), -1)
         rows = np.tile([[0], [self._rows]], len(starts))
