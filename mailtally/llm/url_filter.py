@@ -26,6 +26,7 @@ RESULTS = ("host", "path", "rule", "verdict", "log_ratio", "block_probability")
 ALLOW, BLOCK = _VERDICTS = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Neither a host nor a path can hold these, so they mark an address's two ends.
 _BEGIN, _END = "?", "#"
 # Log ratios are summed as integers, so that the order of the sum cannot change a verdict.
@@ -34,7 +35,10 @@ _LEAST_VARIANCE = 1e-4
 
 
 class UrlRule(NamedTuple):
-    """Fits ``host`` and its subdomains, where the URL's path starts with ``path``."""
+    """Fits ``host`` and its subdomains, where the URL's path starts with ``path``.
+
+    As in URLs, the case of A to Z counts in the path but not in the host.
+    """
 
     verdict: Literal["allow", "block"]
     host: str
@@ -68,8 +72,9 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
     for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK)):
         if rule.verdict not in _VERDICTS:
             raise ValueError(f"{rule} must allow or block")
-        in_domain = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        ruling = F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label")
+        host = rule.host.translate(_LOWER_CASE)
+        in_domain = (F.col("host") == host) | F.col("host").endswith(f".{host}")
+        ruling = F.lit(host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label")
         cases.append(F.when(in_domain & F.col("path").startswith(rule.path), F.struct(*ruling)))
     none = F.lit(None).cast("string")
     return F.coalesce(*cases, F.struct(none.alias("rule"), none.alias("label")))

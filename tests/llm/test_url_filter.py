@@ -78,6 +78,12 @@ def test_rules_worked_by_hand(pages):
     assert all(found[url][3] in ("allow", "block") for url in unruled)
 
 
+def test_a_rules_host_fits_in_any_case(pages):
+    rules = [UrlRule("block", "Casino.Test", "/A")]
+    result = judge_urls(pages(["s://www.CASINO.test/A", "s://casino.test/a"]), rules)
+    assert dict(rows(result, "path", "rule")) == {"/A": "casino.test/A", "/a": None}
+
+
 def test_urls_without_a_rule_are_judged_by_what_they_resemble(pages):
     chance = random.Random(0)
     topics = {"block": "casino poker bonus jackpot", "allow": "library garden museum recipe"}
