@@ -97,7 +97,7 @@ class WaveletTree:
         A symbol leaves the matrix behind all rarer ones, so each walk ends in fully sorted order.
         """
         order = np.argsort(symbols)
-        symbols, at = symbols[order], at.take(order, axis=-1)
+        symbols, at = symbols[order].astype(np.int64), at.take(order, axis=-1)
         codes = self._codes[symbols]
         for bit, (vector, zeros, unfinished) in enumerate(self._levels):
             if not (walking := np.searchsorted(symbols, unfinished)):
@@ -141,8 +141,10 @@ class FMIndex:
     """
 
     def __init__(self, text: np.ndarray, alphabet: int, depth: int) -> None:
+        counts = np.bincount(text, minlength=alphabet)
+        self._first_rows = offsets_of(np.sort(counts)).astype(np.int32)
         self._rank_by_count = np.empty(alphabet, np.int32)
-        self._rank_by_count[np.argsort(np.bincount(text, minlength=alphabet))] = np.arange(alphabet)
+        self._rank_by_count[np.argsort(counts)] = np.arange(alphabet)
         text = self._rank_by_count[text]
         rotations = _sorted_rotations(text, alphabet, depth)
         self._rows, self._depth = len(text), depth
@@ -153,6 +155,16 @@ class FMIndex:
         self._sampled = BitVector(heads_repeat)
         self._samples = rotations[heads_repeat].astype(np.int32)
 
+    def _extended(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The row intervals of matches with ``symbols`` put before them, where those repeat.
+
+        An empty match, or a symbol that does not repeat, needs no walk through the tree.
+        """
+        found = self._first_rows.take(symbols + np.array([[0], [1]]))
+        walk = np.flatnonzero((rows[1] - rows[0] < self._rows) & (found[1] - found[0] > 1))
+        found[:, walk] = self._transform.sorted_place(symbols[walk], rows.take(walk, axis=1))
+        return found
+
     def _widened(self, rows: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The row intervals of matches after they are cut to ``length`` symbols."""
         layer = length * (self._rows + 1)
@@ -183,8 +195,7 @@ class FMIndex:
             trying = live = np.flatnonzero(ends - step >= starts)
             shorten(live[matched[live] == self._depth], self._depth - 1)
             while len(trying):
-                next_symbols = symbols[ends[trying] - step]
-                found = self._transform.sorted_place(next_symbols, rows.take(trying, axis=1))
+                found = self._extended(rows.take(trying, axis=1), symbols[ends[trying] - step])
                 repeats = found[1] - found[0] > 1
                 rows[:, trying[repeats]] = found[:, repeats]
                 matched[trying[repeats]] += 1
