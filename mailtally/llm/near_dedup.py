@@ -25,7 +25,7 @@ from mailtally.llm.frames import Carried, lookup_join, mark_kept
 from mailtally.llm.kernels.arrays import from_bytes
 from mailtally.llm.kernels.bag_minhash import Overlaps, band_hashes, shingle_bags, signatures
 from mailtally.llm.linking import spanning_links
-from mailtally.llm.text import or_empty, word_count
+from mailtally.llm.text import digest, or_empty, word_count
 from mailtally.operators.skew import salted_join
 from mailtally.storage.scratch import Scratch, checkpointed
 
@@ -206,10 +206,9 @@ def _classes(
 
 
 def _marked(docs: Carried, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    text = or_empty(docs[text_column])
-    # A key that cannot be null keeps joins from adding a filter that would hash each text again.
-    digest = F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
-    rows = docs.rows.withColumns({"id": docs[id_column], "text": text, "digest": digest})
+    text = docs[text_column]
+    columns = {"id": docs[id_column], "text": or_empty(text), "digest": digest(text)}
+    rows = docs.rows.withColumns(columns)
     with Scratch() as scratch:
         nodes = scratch.write(_nodes(rows, similarity))
         census = nodes.select("digest", F.col("copies").alias("key_rows"))
