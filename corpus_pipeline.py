@@ -3,20 +3,29 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``. All but the last
 return the columns that they were given, whatever their names. A null text counts as empty, and no
 rows give none. The operators' docstrings say how each treats null ids, ties and repeated rows.
+
+``run`` returns where each piece lies. Run as a script, this writes the sequences' token ids.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.llm.exact_dedup import drop_exact_copies
 from mailtally.llm.frames import Carried
 from mailtally.llm.mixing import mix_sources
 from mailtally.llm.near_dedup import drop_near_copies
+from mailtally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from mailtally.llm.quality import drop_low_quality
-from mailtally.llm.queries import RECIPE, packing_manifest, read_documents
+from mailtally.llm.queries import PACKING_TOKENIZER, RECIPE, packing_manifest, read_documents
 from mailtally.llm.text import word_count
-from mailtally.storage.scratch import Scratch, checkpointed
+from mailtally.llm.tokenizer import tokenizer_file
+from mailtally.session import build_session
+from mailtally.storage.scratch import Scratch, checkpointed, release_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,16 +65,53 @@ STAGES = [
 ]
 
 
+def _mix(spark: SparkSession, sf_dir: str, scratch: Scratch) -> DataFrame:
+    """What the stages before packing make of the table ``documents``."""
+    (_, first), *middle, _ = STAGES
+    docs = scratch.write(first(spark, read_documents(spark, sf_dir), sf_dir))
+    for _, stage in middle:
+        docs, earlier = scratch.write(stage(spark, docs, sf_dir)), docs
+        scratch.release(earlier)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the packing manifest.
 
     Each stage's result is written as Parquet to the shared scratch folder and read again. It is
     removed as soon as the next one is written.
     """
-    (_, first), *middle, (_, last) = STAGES
+    _, last = STAGES[-1]
+    with Scratch() as scratch:
+        return checkpointed(last(spark, _mix(spark, sf_dir, scratch), sf_dir))
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str, end_id: int = 0
+) -> DataFrame:
+    """Like ``run``, but one row per sequence with its token ids, as a trainer reads them."""
     with Scratch() as scratch:
-        docs = scratch.write(first(spark, read_documents(spark, sf_dir), sf_dir))
-        for _, stage in middle:
-            docs, earlier = scratch.write(stage(spark, docs, sf_dir)), docs
-            scratch.release(earlier)
-        return checkpointed(last(spark, docs, sf_dir))
+        pieces = cut_pieces(_mix(spark, data_dir, scratch), tokenizer_path, end_id=end_id)
+        return assemble_sequences(pack_pieces(pieces))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--tokenizer", help=f"by default {PACKING_TOKENIZER} in TOKENIZER_DIR")
+    parser.add_argument("--end-id", type=int, default=0, help="the id that ends each document")
+    options = parser.parse_args(arguments)
+    tokenizer = options.tokenizer or tokenizer_file(PACKING_TOKENIZER)
+    # Only the last stage reads this file, and that can be hours away.
+    if not Path(tokenizer).is_file():
+        parser.error(f"there is no tokenizer at {tokenizer}")
+
+    spark = build_session("corpus pipeline")
+    sequences = training_sequences(spark, options.data_dir, tokenizer, options.end_id)
+    sequences.write.parquet(options.output)
+    release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

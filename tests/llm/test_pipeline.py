@@ -1,6 +1,8 @@
 """The stages from raw documents to packed sequences."""
 
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +72,26 @@ def test_a_query_runs_from_the_command_line(spark, planted_dir, target, monkeypa
     assert rows(spark.read.parquet(target).where("doc_id = 200"), "keep_id") == [(1,)]
 
 
+def test_the_script_writes_the_ids_that_the_manifest_lists(
+    spark, staged, planted_dir, target, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda name: spark)
+    monkeypatch.setattr(scratch, "_RUN", "run-of-the-script")
+    corpus_pipeline.main(["--data-dir", planted_dir, "--output", target])
+    written = [
+        (end - start, zlib.crc32(sequence.ids[4 * start : 4 * end]))
+        for sequence in spark.read.parquet(target).collect()
+        for start, end in pairwise([*sequence.offsets, sequence.length])
+    ]
+    assert Counter(written) == Counter(rows(staged["sequence_packing"], "length", "ids_crc32"))
+
+
+def test_the_script_refuses_a_missing_tokenizer_before_any_stage(planted_dir, target, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data-dir", planted_dir, "--output", target, "--tokenizer", target])
+    assert "no tokenizer" in capsys.readouterr().err
+
+
 def test_every_query_on_documents_takes_an_empty_table(spark, corpus, pool):
     data_dir = corpus([])
     on_documents = [query for name, query in command_line.QUERIES.items() if name != "url_filter"]
