@@ -1,7 +1,8 @@
 """Quality rules that judge a document by itself and by the host that it came from.
 
-Rule failures are counted per host. A small host's rate says little, so each rate is shrunk towards
-a beta prior that is fitted to all hosts. A host whose shrunk rate stays too high loses all its
+Rule failures are counted over each host's distinct texts, since copies of one error page are no
+new evidence. A small host's rate says little, so each rate is shrunk towards a beta prior that is
+fitted to all hosts. A host whose rate is too high, and stays so when shrunk, loses all its
 documents, also those that pass the rules. Only built-in functions are used, and words are never
 shuffled.
 """
@@ -44,7 +45,8 @@ class QualityPolicy:
     Attributes:
         rules: All of them count against a document's host.
         base_rules: Failing one of these rejects the document itself.
-        max_host_rate: A host is rejected if its shrunk rate of failing any rule is above this.
+        max_host_rate: A host is rejected if its rate of failing any rule is above this, both as
+            counted and as shrunk. So the prior can clear a host, but never condemns one by itself.
     """
 
     rules: Mapping[str, str] = field(default_factory=RULES.copy)
@@ -112,8 +114,12 @@ def _measures(text: Column) -> Column:
 
 def _measured(docs: Carried, text: str, host: str, policy: QualityPolicy) -> DataFrame:
     failures = (F.when(F.expr(condition), name) for name, condition in policy.rules.items())
+    content = or_empty(docs[text])
     measured = docs.rows.select(
-        "*", docs[host].cast("string").alias("host"), fields_of(_measures(or_empty(docs[text])))
+        "*",
+        docs[host].cast("string").alias("host"),
+        F.xxhash64(content).alias("text_hash"),
+        fields_of(_measures(content)),
     )
     return measured.withColumn("failed_rules", F.array_compact(F.array(*failures)))
 
@@ -137,12 +143,15 @@ def _host_verdicts(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
     failed[_ANY_RULE] = F.size("failed_rules") > 0
     failures = F.struct(*(F.count_if(fails).alias(name) for name, fails in failed.items()))
     hosted = measured.where(F.col("host").isNotNull())
-    counts = hosted.groupBy("host").agg(F.count("*").alias("n_docs"), failures.alias("failures"))
-    size = F.col("n_docs")
+    texts = hosted.select("host", "text_hash", "failed_rules").distinct()
+    counts = texts.groupBy("host").agg(F.count("*").alias("n_texts"), failures.alias("failures"))
+    size = F.col("n_texts")
 
     with staged(counts) as hosts:
-        raw = [F.col("failures")[name] / size for name in failed]
-        moments = hosts.select([F.array(F.avg(r), F.var_samp(r), F.avg(1 / size)) for r in raw])
+        raw = {name: F.col("failures")[name] / size for name in failed}
+        moments = hosts.select(
+            [F.array(F.avg(rate), F.var_samp(rate), F.avg(1 / size)) for rate in raw.values()]
+        )
         rates = {}
         for name, (mean, variance, inverse_size) in zip(failed, moments.first(), strict=True):
             strength = prior_strength(mean or 0.0, variance, inverse_size or 1.0)
@@ -152,7 +161,7 @@ def _host_verdicts(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
         verdicts = {
             "rates": F.struct(*(rate.alias(name) for name, rate in rates.items())),
             "host_rate": rates[_ANY_RULE],
-            "host_rejected": rates[_ANY_RULE] > policy.max_host_rate,
+            "host_rejected": F.least(raw[_ANY_RULE], rates[_ANY_RULE]) > policy.max_host_rate,
         }
         return checkpointed(hosts.withColumns(verdicts))
 
@@ -163,7 +172,7 @@ def host_verdicts(
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
-    """One row per non-null host: its documents, failures and shrunk rates by rule, and verdict."""
+    """Per non-null host: its distinct texts, failures and shrunk rates by rule, and verdict."""
     return _host_verdicts(_measured(Carried(docs), text_column, host_column, policy), policy)
 
 
@@ -176,9 +185,9 @@ def judge_quality(
     """Every row of ``docs`` with ``MEASURES`` and ``VERDICTS`` in place of its text.
 
     A null or empty text has no words and is too short; a long one is measured whole. A row without
-    a host is judged by the base rules alone. Repeated rows each count and get the same verdict,
-    and a host exactly at the limit stays. No rows give no rows. Other columns are carried along,
-    unless a result has their name.
+    a host is judged by the base rules alone. Rows with one host and text count once and get the
+    same verdict, and a host exactly at the limit stays. No rows give no rows. Other columns are
+    carried along, unless a result has their name.
     """
     carried = Carried(docs)
     measured = _measured(carried, text_column, host_column, policy)

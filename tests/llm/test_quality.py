@@ -68,6 +68,19 @@ def test_a_host_exactly_at_the_limit_stays(docs):
     assert drop_low_quality(half_bad, QualityPolicy(max_host_rate=0.49)).isEmpty()
 
 
+def test_copies_of_one_bad_page_count_once_against_their_host(docs):
+    articles = [(n, prose(60, n), f"host{n % 3}") for n in range(30)]
+    crawl = docs([*articles, *((100 + n, "page not found", "host0") for n in range(500))])
+    assert rows(drop_low_quality(crawl), "doc_id") == rows(docs(articles), "doc_id")
+
+
+def test_a_bad_corpus_does_not_condemn_a_small_clean_host(docs):
+    crawl = [(n, prose(60 if n % 10 == 0 else 5, n), f"junk{n // 10}") for n in range(400)]
+    crawl = docs([*crawl, (400, prose(60, "clean"), "clean")])
+    assert host_verdicts(crawl).where("host = 'clean'").first().host_rate > 0.5
+    assert rows(drop_low_quality(crawl), "doc_id") == [(400,)]
+
+
 def test_the_prior_is_recovered_from_hosts_of_any_size():
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 60, 50_000)
