@@ -25,11 +25,14 @@ class Catalog(NamedTuple):
             to lower-case words and numbers between single spaces. Of several that match at one
             place, the first listed counts.
         rules: Tried in this order. A rule uses up the sentences that it matches.
+        rewordings: Regular expressions and their replacements, applied in this order to a reduced
+            sentence before the search.
     """
 
     keywords: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[LicenseRule, ...]
+    rewordings: tuple[tuple[str, str], ...] = ()
 
 
 _KEYWORDS = (
@@ -77,10 +80,13 @@ _FULL_TEXTS = (
 )
 
 # How a notice or an SPDX tag leads up to a licence's name.
+_THE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 _UNDER = (
     "(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|modify it)"
-    " under|is subject to|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+    f" under|is subject to|spdx license identifier) {_THE}"
 )
+# What follows a name in a list of licences. Commas are gone by then, so it may be nothing.
+_AND = "(?: only| licenses?)?(?: and| or){0,2}(?: under)?"
 _VERSION = (
     "(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 )
@@ -124,13 +130,18 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|(?:3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
         ("BSL-1.0", "permissive", "(?:bsl|boost software)" + _version("1.0")),
+        ("Apache", "permissive", "apache(?: software)? license"),
+        ("BSD", "permissive", "bsd"),
+        ("Zlib", "permissive", "zlib"),
+        ("GFDL", "copyleft", "(?:gfdl|gnu (?:fdl|free documentation))"),
         ("MPL-2.0", "copyleft", "(?:mpl|mozilla public)" + _version("2.0")),
         ("EPL-2.0", "copyleft", "(?:epl|eclipse public)" + _version("2.0")),
         ("CC0-1.0", "public_domain", "(?:cc0|creative commons (?:cc0|zero))"),
         ("Unlicense", "public_domain", "unlicense"),
     ]
     for short, kind, versions in _GNU:
-        name = f"(?:gnu )?(?:{short.lower()}|{kind}general public)"
+        initials = short.lower()
+        name = f"(?:gnu )?(?:{initials}|{kind}general public(?: license {initials})?)"
         for number in versions:
             numbered = name + _version(number)
             named.append((f"{short}-{number}-or-later", "copyleft", numbered + _OR_LATER))
@@ -143,6 +154,15 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     return named
 
 
+def _one_grant_each(names: list[str]) -> tuple[str, str]:
+    """Rewords "licensed under A, B and C" so that each name is led up to like the first.
+
+    A match takes one name that another follows, and the next match goes on where it ended.
+    """
+    name = f"(?>(?:{'|'.join(names)})(?= ))"
+    return rf"((?: {_UNDER}|\G(?!^)){name}){_AND} {_THE}(?={name})", "$1 licensed under "
+
+
 def _public_licenses() -> Catalog:
     named = _named_licenses()
     notices = {f"under_{license}": _UNDER + name for license, _, name in named}
@@ -156,7 +176,8 @@ def _public_licenses() -> Catalog:
         LicenseRule("Public-Domain", "public_domain", "public_domain"),
         LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
     )
-    return Catalog(_KEYWORDS, _CLAUSES | notices, rules)
+    lists = _one_grant_each([name for *_, name in named])
+    return Catalog(_KEYWORDS, _CLAUSES | notices, rules, (lists,))
 
 
 PUBLIC_LICENSES = _public_licenses()

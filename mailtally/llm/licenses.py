@@ -33,9 +33,12 @@ def _has_keyword(lowered: Column, catalog: Catalog) -> Column:
     return reduce(or_, (lowered.contains(keyword) for keyword in catalog.keywords))
 
 
-def _normalised(sentence: Column) -> Column:
+def _normalised(sentence: Column, catalog: Catalog) -> Column:
     spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), _NOT_A_WORD, " ")
-    return F.replace(spaced, F.lit("licence"), F.lit("license"))
+    normalised = F.replace(spaced, F.lit("licence"), F.lit("license"))
+    for pattern, replacement in catalog.rewordings:
+        normalised = F.regexp_replace(normalised, pattern, replacement)
+    return normalised
 
 
 def _identifiers(normalised: Column, catalog: Catalog) -> Column:
@@ -56,7 +59,7 @@ def _sequence(lowered: Column, catalog: Catalog) -> Column:
     """The identifiers of all sentences with a letter, each after a space."""
 
     def identify(sentence: Column) -> Column:
-        known = bind(_normalised(sentence), lambda normalised: _identifiers(normalised, catalog))
+        known = bind(_normalised(sentence, catalog), lambda plain: _identifiers(plain, catalog))
         return F.when(_has_keyword(sentence, catalog), known).when(sentence.rlike(r"\p{L}"), _PROSE)
 
     sentences = F.split(lowered, _SENTENCE_END)

@@ -56,6 +56,30 @@ CASES = [
     ("Released under MIT\nPublished under CC BY-ND 3.0", ["MIT", "CC-BY-ND-3.0"], "restricted"),
     ("Published under CC BY-NC-ND 3.0", ["CC-BY-NC-ND-3.0"], "restricted"),
     ("Released under CC0 1.0. Released under CC0.", ["CC0-1.0"], "public_domain"),
+    ("// SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"], "copyleft"),
+    (
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-2-Clause) AND Zlib",
+        ["GPL-2.0-or-later", "BSD-2-Clause", "Zlib"],
+        "copyleft",
+    ),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT", "GPL"], "copyleft"),
+    ("Released under the MIT, BSD, and GPL Licenses.", ["MIT", "BSD", "GPL"], "copyleft"),
+    (
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+        ["Apache-2.0", "MIT"],
+        "permissive",
+    ),
+    (
+        "Available under CC BY 4.0 and under the terms of the GNU Free Documentation License.",
+        ["CC-BY-4.0", "GFDL"],
+        "copyleft",
+    ),
+    ("Licensed under the GNU Lesser General Public License.", ["LGPL"], "copyleft"),
+    ("Licensed under the GNU General Public License (GPL), version 2.", ["GPL-2.0"], "copyleft"),
+    ("Released under the new BSD license.", ["BSD-3-Clause"], "permissive"),
+    ("This is not licensed under the MIT or GPL licenses.", [], "unknown"),
+    ("The study was published by Example College and MIT.", [], "none"),
+    ("It was published under a grant from Example College and MIT.", [], "none"),
     (prose(100_000, 1) + "\nAll rights reserved", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Use it under the Sunday License.", [], "unknown"),
