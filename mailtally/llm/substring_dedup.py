@@ -150,11 +150,14 @@ def remove_repeated_passages(
 
     suspects = _suspects(texts, window, crowd)
     with Scratch() as scratch:
-        passages = scratch.write(_distinct_passages(texts.join(suspects, _DOCUMENT), window))
+        # Repeated rows share their key, so it can be hot.
+        census = scratch.write(rows.select(*_DOCUMENT))
+        suspected = salted_join(texts, suspects, _DOCUMENT, census=census)
+        passages = scratch.write(_distinct_passages(suspected, window))
         firsts = _first_windows(_without_crowds(passages, window), window)
         findings = checkpointed(suspects.join(firsts, _DOCUMENT, "left"))
+        judged = salted_join(rows, findings, _DOCUMENT, "left", census)
 
     cut = text_udf(docs.sparkSession, partial(cut_repeats, window=window), _RESULT_TYPE)
-    judged = rows.join(findings, _DOCUMENT, "left")
     judged = judged.withColumn("cut", cut(text, "suspects", "firsts"))
     return carried.restore(judged.select("*", "cut.*"), RESULTS)
