@@ -15,8 +15,9 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from mailtally.llm.kernels.arrays import Spans, offsets_of, ranges, text_bytes
 
@@ -41,6 +42,9 @@ _HARMLESS_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
 )
+# To a word of Latin-1 letters, these steps only do this: strip it, lower its case, spell its bytes.
+_LOWERING_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
+_PLAIN_WORD = r"^[ \t-\r]*[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def _steps(step: dict[str, Any] | None) -> list[dict[str, Any]]:
@@ -68,6 +72,27 @@ def _may_be_cut(definition: dict[str, Any]) -> bool:
     )
 
 
+def _bare_model(tokenizer: Tokenizer, definition: dict[str, Any]) -> Tokenizer | None:
+    """The model by itself, for plain words that are stripped and lower-cased in bulk.
+
+    Word by word, the steps before the model cost more than it does.
+    """
+    steps = _steps(definition["normalizer"]) + _steps(definition["pre_tokenizer"])
+    adds_words = any(token["content"].isalpha() for token in definition["added_tokens"])
+    if adds_words or [step["type"] for step in steps] != _LOWERING_STEPS:
+        return None
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return bare
+
+
+def _encoded(tokenizer: Tokenizer, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = pretokens.to_pylist()
+    encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
+    return np.array(encoding.ids, np.uint32), lengths
+
+
 def _rank_by_last_two_bytes() -> np.ndarray:
     ranks = np.full((256, 256), _SOLID, np.uint8)
     for char in map(chr, range(_LAST_SPACE_CODE + 1)):
@@ -88,11 +113,14 @@ class Vocabulary:
     """
 
     def __init__(self, content: bytes) -> None:
+        self._bare = None
         if content.lstrip().startswith(b"{"):
             self._tokenizer = Tokenizer.from_buffer(content)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-            may_be_cut = _may_be_cut(json.loads(content))
+            definition = json.loads(content)
+            if may_be_cut := _may_be_cut(definition):
+                self._bare = _bare_model(self._tokenizer, definition)
         else:
             self._tokenizer = SentencePieceProcessor(model_proto=content)
             may_be_cut = False
@@ -114,14 +142,18 @@ class Vocabulary:
 
     def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pretokens``, and how many each of them has."""
-        strings = pretokens.to_pylist()
         if isinstance(self._tokenizer, SentencePieceProcessor):
-            encoded = [self._tokenizer.encode(string) for string in strings]
+            encoded = [self._tokenizer.encode(string) for string in pretokens.to_pylist()]
             ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
             return ids, np.fromiter(map(len, encoded), np.int64)
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
-        return np.array(encoding.ids, np.uint32), lengths
+        if self._bare is None:
+            return _encoded(self._tokenizer, pretokens)
+        plain = pc.match_substring_regex(pretokens, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = pc.utf8_lower(pc.ascii_ltrim_whitespace(pretokens.filter(plain)))
+        parts = _encoded(self._bare, words), _encoded(self._tokenizer, pretokens.filter(~plain))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        place = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
+        return ids[ranges(offsets_of(lengths)[place], lengths[place])], lengths[place]
 
 
 class HashTable:

@@ -76,6 +76,15 @@ def test_every_character_that_decides_a_cut_is_cut_rightly(name):
     assert small_encoder(name).encode(pa.array([text]))[0].tolist() == ids_of(text, name)
 
 
+@pytest.mark.parametrize("added", [[], ["ord"]])
+def test_words_that_skip_the_normaliser_get_the_tokenizers_ids(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    tokenizer.add_tokens(added)
+    text = "".join(f" {char}\x0bWord{char}\r\n{char}word" for char in map(chr, range(0x250)))
+    ids, _ = CachedEncoder(Vocabulary(tokenizer.to_str().encode())).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_texts_are_cut_only_for_tokenizers_that_allow_it():
     text = pa.array([prose(9, 1)])
     assert len(small_encoder(COUNTING_TOKENIZER).vocabulary.split(text).starts) == 9
