@@ -44,6 +44,8 @@ _KEYWORDS = (
     "released",
     "published",
     "available",
+    "modify",
+    "subject",
     "warrant",
     "endorse",
     "advertising",
@@ -79,7 +81,7 @@ _FULL_TEXTS = (
     LicenseRule("Unlicense", "public_domain", "unlicense_grant"),
 )
 
-# How a notice or an SPDX tag leads up to a licence's name.
+# How a notice or an SPDX tag leads up to a licence's name. Each way must hold one of the keywords.
 _THE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 _UNDER = (
     "(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|modify it)"

@@ -1,9 +1,11 @@
 """Licence scans. The holders named here are made up; the clauses are those of public licences."""
 
+from string import ascii_lowercase
+
 import pytest
 
-from mailtally.llm.license_catalog import Catalog, LicenseRule
-from mailtally.llm.licenses import scan_licenses
+from mailtally.llm.license_catalog import PUBLIC_LICENSES, Catalog, LicenseRule
+from mailtally.llm.licenses import RESULTS, scan_licenses
 from mailtally.llm.queries import license_scan
 from tests.comparing import rows
 from tests.llm.corpora import prose, sample_texts
@@ -77,6 +79,11 @@ CASES = [
     ("Licensed under the GNU Lesser General Public License.", ["LGPL"], "copyleft"),
     ("Licensed under the GNU General Public License (GPL), version 2.", ["GPL-2.0"], "copyleft"),
     ("Released under the new BSD license.", ["BSD-3-Clause"], "permissive"),
+    ("This file is subject to the terms of the GNU GPL version 2.", ["GPL-2.0"], "copyleft"),
+    ("This work is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("You may copy and modify it under the terms of the GNU GPL.", ["GPL"], "copyleft"),
+    ("Released under the MIT License. The rest is subject to the GPL.", ["MIT", "GPL"], "copyleft"),
+    ("The plan is subject to change, so modify it under supervision.", [], "none"),
     ("This is not licensed under the MIT or GPL licenses.", [], "unknown"),
     ("The study was published by Example College and MIT.", [], "none"),
     ("It was published under a grant from Example College and MIT.", [], "none"),
@@ -105,6 +112,19 @@ def test_the_sentences_are_listed_in_order(scanned):
     assert scanned[0].license_sentences == expected.split()
 
 
+def test_the_keywords_hide_no_known_sentence(docs):
+    verbs = ("Licensed", "Released", "Distributed", "Published", "Available", "Modify it")
+    lead_ins = ["Is subject to", "SPDX-License-Identifier:", *(f"{verb} under" for verb in verbs)]
+    notices = [f"{lead_in} GPL." for lead_in in lead_ins]
+    given = docs(enumerate([*notices, *(text for text, *_ in CASES)]))
+    # With each letter as a keyword, every sentence with a word reaches the patterns.
+    ungated = scan_licenses(given, PUBLIC_LICENSES._replace(keywords=tuple(ascii_lowercase)))
+
+    found = sorted(rows(scan_licenses(given), "doc_id", *RESULTS))
+    assert found == sorted(rows(ungated, "doc_id", *RESULTS))
+    assert {row[1:3] for row in found[: len(notices)]} == {(("GPL",), "copyleft")}
+
+
 def test_the_sample_corpus_has_just_the_notices_that_a_plain_search_finds(spark, small_dir):
     found = {doc_id: set(names) for doc_id, names, *_ in rows(license_scan(spark, small_dir))}
     assert found == {
