@@ -60,11 +60,6 @@ def _suspects(texts: DataFrame, window: int, crowd: int) -> DataFrame:
         return checkpointed(by_document.agg(F.collect_set(suspect).alias("suspects")))
 
 
-def _earliest(passages: DataFrame, *keys: str) -> DataFrame:
-    first = passages.groupBy("anchor", "passage", *keys).agg(F.min(F.struct(*_ORIGIN)).alias("at"))
-    return first.select("anchor", "passage", *keys, "at.*")
-
-
 def _distinct_passages(suspected: DataFrame, window: int) -> DataFrame:
     """The words of each distinct suspect passage, and where it first occurs."""
 
@@ -76,15 +71,29 @@ def _distinct_passages(suspected: DataFrame, window: int) -> DataFrame:
         return F.transform("suspects", passage)
 
     passages = suspected.select(*_DOCUMENT, F.inline(bind(words(F.col("text")), spelled_out)))
-    return _earliest(passages, "crowded")
+    keys = ["anchor", "passage", "crowded"]
+    return passages.groupBy(*keys).agg(F.min(F.struct(*_ORIGIN)).alias("at")).select(*keys, "at.*")
+
+
+def _searched(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The passages with a window that occurs nowhere earlier in the shard, and their ``mask``."""
+    shard = shard.sort_by([(name, "ascending") for name in _ORIGIN])
+    masks = first_windows(shard["passage"], window)
+    return shard.append_column("mask", pa.array(masks)).filter(masks != 0)
 
 
 def _without_crowds(passages: DataFrame, window: int) -> DataFrame:
     """Break up the passages of crowded anchors, and route each window by its own hash instead.
 
     A common phrase can anchor any number of different passages, which would overfill one shard.
+    So they are first searched where they lie, each Arrow batch as a shard. Every such shard hands
+    on its first occurrence of a window, and those meet in the shard of the window's hash.
     """
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in batches:
+            yield _searched(shard, window)
+
     def windows(own: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(own) - window + 1)
         return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(own, start, window)))
@@ -92,10 +101,15 @@ def _without_crowds(passages: DataFrame, window: int) -> DataFrame:
     each_window = F.posexplode(bind(F.split("passage", " "), windows)).alias("shift", "passage")
     singles = (
         passages.where("crowded")
-        .select(*_ORIGIN, each_window)
+        .sortWithinPartitions("anchor")
+        .select(*_ORIGIN, "passage")
+        .mapInArrow(search, "id long, tie long, start int, passage string, mask int")
+        .select(*_ORIGIN, "mask", each_window)
+        .where(F.getbit("mask", "shift") == 1)
         .withColumns({"start": F.col("start") + F.col("shift"), "anchor": F.xxhash64("passage")})
+        .drop("mask", "shift")
     )
-    return passages.where("NOT crowded").drop("crowded").unionByName(_earliest(singles))
+    return passages.where("NOT crowded").drop("crowded").unionByName(singles)
 
 
 def _first_windows(passages: DataFrame, window: int) -> DataFrame:
@@ -106,9 +120,7 @@ def _first_windows(passages: DataFrame, window: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in whole_keys(batches, "anchor"):
-            shard = shard.sort_by([(name, "ascending") for name in _ORIGIN])
-            masks = first_windows(shard["passage"], window)
-            yield shard.select(_ORIGIN).append_column("mask", pa.array(masks)).filter(masks != 0)
+            yield _searched(shard, window).select([*_ORIGIN, "mask"])
 
     return (
         passages.repartition("anchor")
