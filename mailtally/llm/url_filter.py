@@ -25,10 +25,11 @@ from mailtally.storage.scratch import Scratch, checkpointed
 RESULTS = ("host", "path", "rule", "verdict", "log_ratio", "block_probability")
 ALLOW, BLOCK = _VERDICTS = "allow", "block"
 
-_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# The host, the path, and the tail: the query string and the fragment.
+_PARTS = "(?s)://([^/?#]*)([^?#]*)(.*)"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-# Neither a host nor a path can hold these, so they mark an address's two ends.
-_BEGIN, _END = "?", "#"
+# These mark an address's two ends. Within one they are percent-encoded, as a valid URL has them.
+_BEGIN, _END = "\x02", "\x03"
 # Log ratios are summed as integers, so that the order of the sum cannot change a verdict.
 _UNITS = 1e9
 _LEAST_VARIANCE = 1e-4
@@ -61,9 +62,9 @@ class UrlModel:
 
 
 def _parsed(url: Column) -> Column:
-    host = F.regexp_extract(url, _HOST_AND_PATH, 1)
+    host, path, tail = (F.regexp_extract(url, _PARTS, group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return F.struct(host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"))
+    return F.struct(host.alias("host"), path.alias("path"), tail.alias("tail"))
 
 
 def _ruling(rules: Sequence[UrlRule]) -> Column:
@@ -82,6 +83,8 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
 
 def _grams(address: Column, order: int) -> Column:
     """Each character of the address, and its end, with the ``order`` characters before it."""
+    for mark in (_BEGIN, _END):
+        address = F.replace(address, F.lit(mark), F.lit(f"%{ord(mark):02X}"))
     padded = F.concat(F.lit(_BEGIN * order), address, F.lit(_END))
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
 
@@ -170,15 +173,18 @@ def judge_urls(
 ) -> DataFrame:
     """Every row of ``pages`` with the columns ``RESULTS``; ``verdict`` is allow or block.
 
-    The models see a URL's address: its host, with A to Z in lower case, and its whole path. Each
-    distinct address counts once, however many rows repeat it. A URL that is null or lacks ``://``
-    has an empty host and path, and the models judge it as such. Unless both models have an address
-    to count, all URLs without a rule are allowed. If either has none held out, the raw score is
-    taken as log odds. A probability exactly at the limit allows. No rows give no rows. Other
-    columns are carried along, unless a result has their name.
+    The rules see a URL's host, with A to Z in lower case, and its path. The models see its address:
+    that host and all that follows it, query string and fragment included. Each distinct address
+    counts once, however many rows repeat it. A URL that is null or lacks ``://`` has an empty
+    address, and the models judge it as such. Unless both models have an address to count, all URLs
+    without a rule are allowed. If either has none held out, the raw score is taken as log odds. A
+    probability exactly at the limit allows. No rows give no rows. Other columns are carried along,
+    unless a result has their name.
     """
     carried = Carried(pages)
-    address = F.concat("host", "path")
+    address = F.concat("host", "path", "tail")
+    # Addresses of one host and path are held out together, lest near copies flatter the models.
+    held_out = (F.crc32(F.concat("host", "path")) % model.folds == 0).alias("held_out")
     rows = (
         carried.rows.select("*", fields_of(_parsed(or_empty(carried[url_column]))))
         .select("*", fields_of(_ruling(rules)))
@@ -186,9 +192,7 @@ def judge_urls(
     )
     with Scratch() as scratch:
         addresses = scratch.write(
-            rows.groupBy("key", "address", "label")
-            .agg(F.count("*").alias("key_rows"))
-            .withColumn("held_out", F.crc32("address") % model.folds == 0)
+            rows.groupBy("key", "address", "label", held_out).agg(F.count("*").alias("key_rows"))
         )
         scores = _scores(addresses, model.order, scratch)
         scored = scratch.write(addresses.select("key", "label", "held_out").join(scores, "key"))

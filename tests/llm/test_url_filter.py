@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -29,16 +30,21 @@ def test_the_rules_match_their_statement(judged, small_dir):
     assert_same(judged.select(["page_id", "host", "path", "rule"]), expected)
 
 
-def test_the_scores_match_plain_witten_bell_models(judged):
+def test_the_scores_match_plain_witten_bell_models(spark, judged, small_dir):
     def steps(address):
-        padded = f"????{address}#"
+        padded = ("begin",) * 4 + (*address, "end")
         return [(padded[at - 4 : at], padded[at]) for at in range(4, len(padded))]
 
-    found = {(h + p, rule and verdict, score) for _, h, p, rule, verdict, score, _ in rows(judged)}
+    urls = rows(spark.read.parquet(f"{small_dir}/pages.parquet"), "page_id", "url")
+    tails = {page_id: re.sub("^[^?#]*", "", url) for page_id, url in urls}
+    found = {
+        (host + path + tails[page_id], host + path, rule and verdict, score)
+        for page_id, host, path, rule, verdict, score, _ in rows(judged)
+    }
     alphabet = {char for address, *_ in found for _, char in steps(address)}
     followers = defaultdict(Counter)
-    for address, label, _ in found:
-        for context, char in steps(address) if zlib.crc32(address.encode()) % 5 else ():
+    for address, page, label, _ in found:
+        for context, char in steps(address) if zlib.crc32(page.encode()) % 5 else ():
             for cut in range(5):
                 followers[label, context[cut:]][char] += 1
 
@@ -49,7 +55,7 @@ def test_the_scores_match_plain_witten_bell_models(judged):
                 chance = (seen[char] + len(seen) * chance) / (seen.total() + len(seen))
         return math.log(chance)
 
-    for address, _, score in found:
+    for address, *_, score in found:
         ratios = [log_chance("block", *at) - log_chance("allow", *at) for at in steps(address)]
         assert score == pytest.approx(sum(ratios) / len(ratios), abs=1e-8)
 
@@ -99,6 +105,23 @@ def test_urls_without_a_rule_are_judged_by_what_they_resemble(pages):
     assert dict(rows(result, "url", "verdict")) == unknown
 
 
+def test_query_strings_and_fragments_are_counted_and_scored(pages):
+    topics = {"block": "casino", "allow": "garden"}
+    tails = {mark + topic: kind for kind, topic in topics.items() for mark in ("?q=", "#", "?\n")}
+    known = [f"s://a.{kind}/{n}{tail}" for tail, kind in tails.items() for n in range(40)]
+    unknown = {f"s://a.test/page{tail}": kind for tail, kind in tails.items()}
+    result = judge_urls(pages([*known, *unknown]), [UrlRule(kind, kind) for kind in topics])
+    assert dict(rows(result.where("path = '/page'"), "url", "verdict")) == unknown
+
+
+def test_control_characters_score_like_their_percent_encoding(pages):
+    known = [f"s://a.{kind}/{n}" for kind in ("allow", "block") for n in range(20)]
+    given = pages([*known, "s://a.test/?\x02\x03", "s://a.test/?%02%03"])
+    result = judge_urls(given, [UrlRule("allow", "allow"), UrlRule("block", "block")])
+    raw, encoded = rows(result.where("rule IS NULL"), "log_ratio")
+    assert raw == encoded
+
+
 def test_without_blocked_examples_everything_is_allowed(pages):
     result = judge_urls(pages(["s://a.com/", "s://b.org/", "s://b.org/", None]), URL_RULES)
     assert rows(result, "verdict", "block_probability") == [("allow", 0.0)] * 4
