@@ -5,88 +5,163 @@ Because the chain is fitted to whole journeys, it reproduces their totals. So ``
 journeys ever reach the state f, each goes on to win with the chance ``(inv(M) @ wins)[f]``, and
 those are the wins lost without f.
 
-The states are spread over tasks in blocks, and each task solves for its own by iterating over the
-list of distinct moves. That list grows with the flows and not with the events, and no dense matrix
-is ever formed.
+The systems are solved for blocks of states, by a restarted block Krylov method that minimises the
+residuals. The moves stay in a partitioned table, and each product with ``M`` is a join and a sum.
+A block's task holds only a bounded number of values per state, however many moves there are.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.operators.shaping import stack
+from mailtally.operators.skew import salted_join
+from mailtally.storage.scratch import Scratch, checkpointed
+
 BLOCK_STATES = 64
+# Further blocks wait their turn, which bounds the table that a pass writes.
+BLOCKS_AT_ONCE = 64
 
 _TOLERANCE = 1e-14
 _DIRECTIONS_KEPT = 512
+_ROUNDING = 1e-12
+
+_RESULTS = ("state", "entries", "removal_effect")
+_FACTS = ["block", "state", "entries", "wins", "scale"]
+_VECTORS = ["solutions", "residuals", "directions", "images", "trials"]
+_PASS_SCHEMA = (
+    "block int, state string, entries long, wins long, scale double, removal_effect double, "
+    + ", ".join(f"{name} array<double>" for name in _VECTORS)
+)
 
 # The solver travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _solve(times: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray) -> np.ndarray:
-    """The x with ``times(x) = right_side``, by restarted generalised conjugate residuals.
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _new_directions(residuals: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of what the residuals add to the orthonormal ``directions``."""
+    trials = residuals / np.linalg.norm(residuals, axis=0)
+    # The second pass removes what rounding has left of the earlier directions.
+    for _ in range(2):
+        outside = trials - directions @ (directions.T @ trials)
+        basis, lengths, _ = np.linalg.svd(outside, full_matrices=False)
+        trials = basis[:, lengths > _ROUNDING]
+    return trials
+
 
-    Unlike following the chain step by step, this is not slowed by loops that people hardly leave.
-    It converges because both the rows and the columns of ``M`` are diagonally dominant.
+def _advance(block: pa.Table) -> pa.Table:
+    """Improve a block's solutions along its directions, and choose the ``trials`` to add to them.
+
+    There is one system per state of the block, and a last one for the wins. Once all are solved,
+    only the block's own states are left, with their effects. It converges because both the rows and
+    the columns of ``M`` are diagonally dominant.
     """
-    solution, residual = np.zeros_like(right_side), right_side.copy()
-    directions, images = np.empty((2, min(len(residual), _DIRECTIONS_KEPT), len(residual)))
-    kept = 0
-    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(right_side):
-        direction, image = residual.copy(), times(residual)
-        # The second pass removes what rounding has left of the earlier directions.
+    block = block.sort_by("state")
+    wins, scale = block["wins"].to_numpy(), block["scale"].to_numpy()
+    solutions, residuals, directions, images = (_matrix(block[name]) for name in _VECTORS[:-1])
+    numbers = np.arange(len(block))
+    own = numbers[numbers // BLOCK_STATES == block["block"][0].as_py()]
+    right_sides = scale[:, None] * np.column_stack([numbers[:, None] == own, wins])
+
+    if solutions.size:
+        basis, triangle = np.linalg.qr(images)
+        # The second stride makes up for the rounding of the first.
         for _ in range(2):
-            overlaps = images[:kept] @ image
-            direction -= overlaps @ directions[:kept]
-            image -= overlaps @ images[:kept]
-        length = np.linalg.norm(image)
-        directions[kept], images[kept] = direction / length, image / length
-        stride = images[kept] @ residual
-        solution += stride * directions[kept]
-        residual -= stride * images[kept]
-        kept = (kept + 1) % len(images)
-    return solution
-
-
-def _block_effects(steps: pa.Table) -> pa.Table:
-    """The effects of the states of one ``block``, from all ``steps``."""
-    states = pc.unique(steps["target"].drop_null()).sort()
-    source, target = (
-        pc.index_in(steps[end], states).fill_null(-1).to_numpy() for end in ("source", "target")
+            strides = np.linalg.solve(triangle, basis.T @ residuals)
+            solutions, residuals = solutions + directions @ strides, residuals - images @ strides
+    else:
+        solutions, residuals = np.zeros_like(right_sides), right_sides
+
+    unsolved = np.linalg.norm(residuals, axis=0) > _TOLERANCE * np.linalg.norm(right_sides, axis=0)
+    if unsolved.any():
+        trials = _new_directions(residuals[:, unsolved], directions)
+        if not 0 < trials.shape[1] <= _DIRECTIONS_KEPT - directions.shape[1]:
+            directions, images = directions[:, :0], images[:, :0]
+            trials = _new_directions(residuals[:, unsolved], directions)
+        effects = pa.nulls(len(block), pa.float64())
+        vectors = [solutions, residuals, directions, images, trials]
+    else:
+        lost = solutions[own, -1] / solutions[own].diagonal()
+        block, effects = block.take(own), np.clip(lost / max(wins.sum(), 1), 0.0, 1.0)
+        vectors = [np.empty((len(own), 0))] * len(_VECTORS)
+    columns = [*block.select(_FACTS).columns, effects, *map(_lists, vectors)]
+    return pa.table(columns, [*_FACTS, "removal_effect", *_VECTORS])
+
+
+def _states(steps: DataFrame) -> DataFrame:
+    """Each state's ``entries``, ``wins`` and ``scale``."""
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name)).alias(name)
+
+    entering = steps.where("target IS NOT NULL").selectExpr(
+        "target AS state", "steps AS entries", "IF(source <=> target, 0, steps) AS diagonal"
     )
-    counts = steps["steps"].to_numpy()
-
-    def by_state(state: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(state[chosen], counts[chosen], len(states))
-
-    entries, wins = by_state(target, target >= 0), by_state(source, target < 0)
+    winning = steps.where("target IS NULL").selectExpr("source AS state", "steps AS wins")
     # Scaling both sides by the root of the diagonal evens out busy and quiet states.
-    scale = (entries - by_state(source, source == target)) ** -0.5
-    moves = (source >= 0) & (target >= 0) & (source != target)
-    start, end = source[moves], target[moves]
-    weights = counts[moves] * scale[start] * scale[end]
+    scale = F.pow(F.sum("diagonal"), -0.5).alias("scale")
+    return stack([entering, winning]).groupBy("state").agg(total("entries"), total("wins"), scale)
+
+
+def _moves(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """The scaled ``weight`` of each move between two different states."""
+    moves = steps.where("source != target").selectExpr("source", "target", "steps AS weight")
+    scaled = moves
+    for end in ("source", "target"):
+        scales = states.selectExpr(f"state AS {end}", "scale")
+        scaled = salted_join(scaled, scales, [end], census=moves)
+        scaled = scaled.selectExpr("source", "target", "weight * scale AS weight")
+    return scaled
+
+
+def _multiplied(blocks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add the trials to the ``directions``, and their products with ``M`` to the ``images``."""
+    trials = blocks.selectExpr("block", "state AS target", "trials")
+    sums = (F.expr(f"sum(weight * get(trials, {trial}))") for trial in range(BLOCK_STATES + 1))
+    onward = (
+        salted_join(moves, trials, ["target"])
+        .groupBy("block", F.col("source").alias("state"))
+        .agg(F.array(*sums).alias("onward"))
+    )
+    images = F.transform("trials", lambda own, trial: own - F.zeroifnull(F.get("onward", trial)))
+    return blocks.join(onward, ["block", "state"], "left").withColumns(
+        {"directions": F.concat("directions", "trials"), "images": F.concat("images", images)}
+    )
+
 
-    def solved(right_side: np.ndarray) -> np.ndarray:
-        def times(x: np.ndarray) -> np.ndarray:
-            return x - np.bincount(start, weights * x[end], len(x))
+def _block_effects(states: DataFrame, moves: DataFrame, numbers: range) -> DataFrame:
+    """The effects of the states in the blocks with these numbers."""
+    block = F.explode(F.lit(list(numbers)).cast("array<int>")).alias("block")
+    blank = dict.fromkeys(_VECTORS, F.array().cast("array<double>"))
+    unsolved = F.col("removal_effect").isNull()
 
-        return scale * _solve(times, scale * right_side)
+    def advanced(blocks: DataFrame) -> DataFrame:
+        by_block = blocks.select(*_FACTS, *_VECTORS[:-1]).groupBy("block")
+        return by_block.applyInArrow(_advance, _PASS_SCHEMA)
 
-    numbers = np.arange(len(states))
-    own = numbers[numbers // BLOCK_STATES == steps["block"][0].as_py()]
-    reaching = np.array([1 / solved(numbers == state)[state] for state in own])
-    effects = np.clip(reaching * solved(wins)[own] / max(wins.sum(), 1), 0.0, 1.0)
-    columns = [states.take(own), entries[own].astype(np.int64), effects]
-    return pa.table(columns, ["state", "entries", "removal_effect"])
+    with Scratch() as scratch:
+        blocks = scratch.write(advanced(states.select("*", block).withColumns(blank)))
+        while not blocks.where(unsolved).isEmpty():
+            improved = advanced(_multiplied(blocks.where(unsolved), moves))
+            earlier, blocks = blocks, scratch.write(improved.unionByName(blocks.where(~unsolved)))
+            scratch.release(earlier)
+        return checkpointed(blocks.select(*_RESULTS))
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
@@ -95,10 +170,9 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     ``steps`` counts the moves from ``source`` to ``target``. A null source is the start and a null
     target a win; whoever enters a state and does not move on is lost.
     """
-    (states,) = steps.agg(F.count_distinct("target")).first()
-    blocks = F.lit(list(range(math.ceil(states / BLOCK_STATES)))).cast("array<int>")
-    return (
-        steps.select("source", "target", "steps", F.explode(blocks).alias("block"))
-        .groupBy("block")
-        .applyInArrow(_block_effects, "state string, entries long, removal_effect double")
-    )
+    with Scratch() as scratch:
+        states = scratch.write(_states(steps))
+        moves = scratch.write(_moves(steps, states))
+        blocks = range(max(math.ceil(states.count() / BLOCK_STATES), 1))
+        turns = (blocks[first : first + BLOCKS_AT_ONCE] for first in blocks[::BLOCKS_AT_ONCE])
+        return stack([_block_effects(states, moves, numbers) for numbers in turns])

@@ -7,8 +7,10 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from mailtally import vocabulary as v
+from mailtally.models import markov
 from mailtally.models.markov import removal_effects
 from mailtally.plans.campaigns.earnings import flow_removal_attribution
 from mailtally.plans.definitions import definition
@@ -51,6 +53,14 @@ def effects_by_brute_force(paths):
     return {f: 1 - chance_of_winning(f) / with_all for f in place.keys() - {START, WON, LOST}}
 
 
+def effects_by_solver(spark, paths):
+    steps = Counter(step for path in paths for step in pairwise(path))
+    ends = {START: None, WON: None}
+    listed = [(ends.get(a, a), ends.get(b, b), n) for (a, b), n in steps.items() if b != LOST]
+    table = pa.table(list(zip(*listed)), ["source", "target", "steps"])
+    return dict(rows(removal_effects(spark.createDataFrame(table)), "state", "removal_effect"))
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_effects_and_credit_match_brute_force(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -77,10 +87,32 @@ def test_hundreds_of_flows_with_a_hub_and_strong_loops_match_brute_force(spark):
     walks = [[random.choice(["hub", random.choice(flows)]) for _ in range(6)] for _ in range(900)]
     walks += [["hub"] * 50_000, flows[:2] * 20_000, flows[100:160] * 500]
     paths = [[START, *walk, random.choice([WON, LOST, LOST])] for walk in walks]
-    steps = Counter(step for path in paths for step in pairwise(path))
-    ends = {START: None, WON: None}
-    listed = [(ends.get(a, a), ends.get(b, b), n) for (a, b), n in steps.items() if b != LOST]
-    table = pa.table(list(zip(*listed)), ["source", "target", "steps"])
 
-    found = dict(rows(removal_effects(spark.createDataFrame(table)), "state", "removal_effect"))
+    found = effects_by_solver(spark, paths)
     assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-10)
+
+
+def test_a_task_gets_one_row_per_flow_however_many_moves_there_are(spark, monkeypatch):
+    random, flows = Random(2), [f"flow {number}" for number in range(100)]
+    paths = [[START, *random.choices(flows, k=20), random.choice([WON, LOST])] for _ in range(500)]
+    apply, sizes = GroupedData.applyInArrow, []
+
+    def measured(groups, *arguments):
+        sizes.extend(size for (size,) in rows(groups.count(), "count"))
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    found = effects_by_solver(spark, paths)
+    assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-11)
+    assert max(sizes) <= len(flows)
+
+
+def test_blocks_that_take_turns_and_restart_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(markov, "BLOCK_STATES", 20)
+    monkeypatch.setattr(markov, "BLOCKS_AT_ONCE", 1)
+    monkeypatch.setattr(markov, "_DIRECTIONS_KEPT", 21)
+    flows = [f"flow {number:02}" for number in range(40)]
+    paths = [[START, flows[n], flows[n + 20], flows[n], (WON, LOST)[n % 2]] for n in range(20)]
+    paths += [[START, flow, WON] for flow in flows] * 1_000
+    found = effects_by_solver(spark, paths)
+    assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-11)
