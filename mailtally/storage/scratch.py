@@ -39,10 +39,10 @@ def release_scratch(spark: SparkSession) -> None:
     Location(spark, f"{scratch_root(spark)}/{_RUN}").remove()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     # Once the table is written, no retry needs the shuffle files that led to it.
     with configured(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -71,10 +71,10 @@ class Scratch:
         if failure is None:
             self.release(*self._tables)
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like ``checkpointed``, but readable only until it is released."""
         folder = Location(rows.sparkSession, scratch_path(rows.sparkSession, "stage"))
-        table = _written(rows, folder.path)
+        table = _written(rows, folder.path, *partition_by)
         self._tables[table] = folder
         return table
 
