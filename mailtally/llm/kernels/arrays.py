@@ -75,19 +75,24 @@ class Spans(NamedTuple):
         content = self.data[ranges(self.starts[chosen], lengths)]
         return from_bytes(content, offsets_of(lengths), pa.string())
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of all bytes of each span, read eight at a time."""
+    def hashes(self, key: int = 0) -> np.ndarray:
+        """A 64-bit hash of all bytes of each span, read eight at a time.
+
+        Whoever knows ``key`` can make spans collide, so a cache must draw it at random.
+        """
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mix(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + spread(lengths)
+        heads = eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+        hashes = mix(heads + np.uint64(key)) + spread(lengths)
 
         longer = np.flatnonzero(lengths > 8)
         further = (lengths[longer] - 1) >> 3
         step = ranges(1, further)
         at = np.repeat(self.starts[longer], further) + 8 * step
         left = np.repeat(self.ends[longer], further) - at
-        parts = mix((eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + spread(step))
+        keys = mix(spread(step) + np.uint64(key)) if key else spread(step)
+        parts = mix((eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + keys)
         hashes[longer] += np.add.reduceat(parts, offsets_of(further)[:-1])
         return hashes
 
@@ -95,7 +100,11 @@ class Spans(NamedTuple):
 def split_words(texts: pa.Array) -> Spans:
     """The runs of anything but ASCII white space."""
     data, offsets = text_bytes(texts)
-    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    return runs_of(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+
+def runs_of(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray) -> Spans:
+    """The longest runs of ``solid`` bytes within each text."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = solid[:-1] & solid[1:]
     joined[offsets] = False

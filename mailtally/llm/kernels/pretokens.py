@@ -9,9 +9,11 @@ where it is several, the tokenizer splits it further, so the ids are those of th
 from __future__ import annotations
 
 import json
+import secrets
 import unicodedata
+from collections.abc import Collection
 from itertools import chain
-from typing import Any
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 from mailtally.llm.kernels.arrays import Spans, offsets_of, ranges, text_bytes
 
 CACHE_ENTRIES = 1 << 20
-_IDS_PER_ENTRY = 6
 
 _SPACES = b" \t\n\x0b\x0c\r"
 _MARKS = b".,;:!?"
@@ -54,8 +55,8 @@ def _steps(step: dict[str, Any] | None) -> list[dict[str, Any]]:
     return [leaf for part in inner for leaf in _steps(part)] if inner else [step]
 
 
-def _may_be_cut(definition: dict[str, Any]) -> bool:
-    """Whether the tokenizer is known to split wherever ``Vocabulary.split`` cuts."""
+def may_be_cut(definition: dict[str, Any]) -> bool:
+    """Whether the tokenizer is known to split wherever a ``Cutter`` cuts."""
 
     def is_one_of(step: dict[str, Any], known: tuple[dict[str, Any], ...]) -> bool:
         return any(options.items() <= step.items() for options in known)
@@ -105,6 +106,39 @@ def _rank_by_last_two_bytes() -> np.ndarray:
     return ranks
 
 
+class Cutter:
+    """Cuts texts into pre-tokens, or leaves them ``whole``. It parts no ``joined`` byte pair."""
+
+    def __init__(self, whole: bool = False, joined: Collection[tuple[int, int]] = ()) -> None:
+        self._ranks = _rank_by_last_two_bytes()
+        self._needed = np.full((256, 256), _NEVER, np.uint8)
+        if not whole:
+            self._needed[:, list(_SPACES)] = _SOLID
+            self._needed[:, list(_MARKS)] = _LETTER
+        for pair in joined:
+            self._needed[pair] = _NEVER
+
+    def __call__(self, texts: pa.Array) -> Spans:
+        """The pre-tokens, which together cover all bytes."""
+        data, offsets = text_bytes(texts)
+        at = np.flatnonzero(data[2:] <= max(_SPACES + _MARKS)) + 2
+        cut = np.zeros(len(data) + 1, bool)
+        last = data[at - 1]
+        cut[at] = self._ranks[data[at - 2], last] >= self._needed[last, data[at]]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        return Spans(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
+
+
+class Encoding(Protocol):
+    """Cuts texts into pre-tokens, and gives these their ids and the number of ids of each."""
+
+    split: Cutter
+    ids_per_pretoken: int
+
+    def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]: ...
+
+
 class Vocabulary:
     """A tokenizer, from the content of a ``tokenizers`` JSON file or of a SentencePiece model.
 
@@ -112,6 +146,8 @@ class Vocabulary:
     gives the same ids. Nothing is truncated, padded or added.
     """
 
+    ids_per_pretoken = 6
+
     def __init__(self, content: bytes) -> None:
         self._bare = None
         if content.lstrip().startswith(b"{"):
@@ -119,26 +155,12 @@ class Vocabulary:
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
             definition = json.loads(content)
-            if may_be_cut := _may_be_cut(definition):
+            if cuttable := may_be_cut(definition):
                 self._bare = _bare_model(self._tokenizer, definition)
         else:
             self._tokenizer = SentencePieceProcessor(model_proto=content)
-            may_be_cut = False
-        self._ranks = _rank_by_last_two_bytes()
-        self._needed = np.full(256, _NEVER, np.uint8)
-        if may_be_cut:
-            self._needed[list(_SPACES)] = _SOLID
-            self._needed[list(_MARKS)] = _LETTER
-
-    def split(self, texts: pa.Array) -> Spans:
-        """The pre-tokens, which together cover all bytes."""
-        data, offsets = text_bytes(texts)
-        at = np.flatnonzero(data[2:] <= max(_SPACES + _MARKS)) + 2
-        cut = np.zeros(len(data) + 1, bool)
-        cut[at] = self._ranks[data[at - 2], data[at - 1]] >= self._needed[data[at]]
-        cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        return Spans(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
+            cuttable = False
+        self.split = Cutter(whole=not cuttable)
 
     def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pretokens``, and how many each of them has."""
@@ -192,22 +214,29 @@ class HashTable:
 
 
 class CachedEncoder:
-    """Remembers the ids of the pre-tokens that it has met. When it is full, it starts afresh."""
+    """Remembers the ids of the pre-tokens that it has met. When it is full, it starts afresh.
+
+    Pre-tokens are told apart by a hash with a secret ``key``, so no text can be made to pass for
+    another. Encoders that exchange hashes must be given the same one.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, entries: int = CACHE_ENTRIES) -> None:
+    def __init__(
+        self, vocabulary: Encoding, entries: int = CACHE_ENTRIES, key: int | None = None
+    ) -> None:
         self.vocabulary = vocabulary
-        self._capacity = entries
+        self.key = key or secrets.randbits(64)
+        self._capacity, self._id_capacity = entries, entries * vocabulary.ids_per_pretoken
         self._start_afresh(entries)
 
     def _start_afresh(self, entries: int) -> None:
         self._table = HashTable.with_room(entries, np.int32)
         self._offsets = np.zeros(entries + 1, np.int64)
-        self._ids = np.empty(self._capacity * _IDS_PER_ENTRY, np.uint32)
+        self._ids = np.empty(self._id_capacity, np.uint32)
         self._count = 0
 
     def _entries(self, spans: Spans, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The cache entries of the ``chosen`` spans; they hold until the next call."""
-        overgrown = len(self._ids) > self._capacity * _IDS_PER_ENTRY
+        overgrown = len(self._ids) > self._id_capacity
         if overgrown or self._count + len(hashes) > self._capacity:
             self._start_afresh(max(self._capacity, len(hashes)))
         entries = self._table.get(hashes)
@@ -233,7 +262,7 @@ class CachedEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and their offsets by text."""
         spans = self.vocabulary.split(texts)
-        entries = self._entries(spans, np.arange(len(spans.starts)), spans.hashes())
+        entries = self._entries(spans, np.arange(len(spans.starts)), spans.hashes(self.key))
         starts = self._offsets[entries]
         lengths = self._offsets[entries + 1] - starts
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[spans.first]

@@ -47,7 +47,7 @@ def frequent_lengths(
             for part in text_slices(batch["text"]):
                 spans = encoder.vocabulary.split(batch["text"][part])
                 hashes, chosen, counts = np.unique(
-                    spans.hashes(), return_index=True, return_counts=True
+                    spans.hashes(encoder.key), return_index=True, return_counts=True
                 )
                 lengths = encoder.lengths(spans, chosen, hashes)
                 found = pa.table(dict(hash=hashes.view(np.int64), length=lengths, count=counts))
@@ -96,7 +96,7 @@ def count_tokens(
     def count(batch: pa.Array) -> pa.Array:
         encoder = worker_encoder(tokenizer)
         spans = encoder.vocabulary.split(batch)
-        hashes = spans.hashes()
+        hashes = spans.hashes(encoder.key)
         lengths = HashTable(*frequent.value).get(hashes).astype(np.int64)
         missed = np.flatnonzero(lengths < 0)
         lengths[missed] = encoder.lengths(spans, missed, hashes[missed])

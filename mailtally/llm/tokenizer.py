@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import secrets
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from mailtally.llm.kernels.pretokens import CachedEncoder, Vocabulary
+from mailtally.llm.kernels.pretokens import CachedEncoder, Encoding, Vocabulary
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -19,14 +21,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Broadcast a tokenizer's file, which only the submitting machine has to hold."""
-    return spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
+def share_tokenizer(spark: SparkSession, *paths: str) -> Broadcast:
+    """Broadcast tokenizer files, which only the submitting machine has to hold."""
+    contents = [Path(path).read_bytes() for path in paths]
+    return spark.sparkContext.broadcast({"contents": contents, "key": secrets.randbits(64)})
 
 
-def worker_encoder(shared: Broadcast) -> CachedEncoder:
+def worker_encoder(shared: Broadcast, kind: Callable[..., Encoding] = Vocabulary) -> CachedEncoder:
     """This worker's encoder. It lives in the broadcast's value, so its cache outlasts a task."""
     state = shared.value
     if "encoder" not in state:
-        state["encoder"] = CachedEncoder(Vocabulary(state["content"]))
+        state["encoder"] = CachedEncoder(kind(*state["contents"]), key=state["key"])
     return state["encoder"]

@@ -29,8 +29,12 @@ def library(name):
 
 
 @cache
+def vocabulary(name):
+    return Vocabulary(Path(tokenizer_file(name)).read_bytes())
+
+
 def small_encoder(name):
-    return CachedEncoder(Vocabulary(Path(tokenizer_file(name)).read_bytes()), entries=64)
+    return CachedEncoder(vocabulary(name), entries=64)
 
 
 def ids_of(text, name=COUNTING_TOKENIZER):
@@ -65,9 +69,22 @@ def test_a_sentencepiece_model_counts_too(docs):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_cut_and_cached_texts_have_the_ids_of_whole_ones(name, texts):
-    ids, offsets = small_encoder(name).encode(pa.array(texts, pa.string()))
-    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
-    assert found == [ids_of(text, name) for text in texts]
+    encoder = small_encoder(name)
+    for batch in (texts[:2], texts, texts[::-1]):
+        ids, offsets = encoder.encode(pa.array(batch, pa.string()))
+        found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+        assert found == [ids_of(text, name) for text in batch]
+
+
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_a_word_cannot_be_made_to_pass_for_another(docs, name):
+    # The first word is made up so that the two collide under the hash without a key.
+    pair = ["ehqjhbsiScrwPEYd", "responsibilities"]
+    assert len(set(vocabulary(name).split(pa.array(pair)).hashes())) == 1
+    ids, _ = small_encoder(name).encode(pa.array(pair))
+    assert ids.tolist() == ids_of(pair[0], name) + ids_of(pair[1], name)
+    counted = count_tokens(docs(enumerate(pair)).coalesce(1), tokenizer_file(name))
+    assert rows(counted, "text", "n_tokens") == [(word, len(ids_of(word, name))) for word in pair]
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
