@@ -23,6 +23,9 @@ QUERIES = {
         queries.token_counts,
         queries.source_mixing,
         queries.sequence_packing,
+        queries.lexical_search,
+        queries.secret_scan,
+        queries.token_alignment,
     )
 }
 

@@ -5,16 +5,19 @@ These return one narrow row per document, page or piece, with digests in place o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.llm.alignment import FIGURES, align_tokens, count_links
 from mailtally.llm.exact_dedup import mark_exact_copies
 from mailtally.llm.language_id import fit_language_model, identify_languages
+from mailtally.llm.lexical_search import search_documents
 from mailtally.llm.licenses import scan_licenses
 from mailtally.llm.mixing import Recipe, mix_sources, repeating_weights
 from mailtally.llm.near_dedup import mark_near_copies
 from mailtally.llm.packing import cut_pieces, pack_pieces
 from mailtally.llm.quality import judge_quality
+from mailtally.llm.secret_scan import NOVEL, PATTERNS, learn_identifiers, scan_secrets
 from mailtally.llm.substring_dedup import remove_repeated_passages
 from mailtally.llm.text import squeezed, word_count
 from mailtally.llm.token_counts import count_tokens
@@ -24,6 +27,7 @@ from mailtally.storage.scratch import checkpointed
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOKEN_LIMIT = 1024
 LANGUAGE_FOLDS = 5
 RECIPE = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
@@ -130,3 +134,39 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one of them that stays."""
     docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(squeezed(F.col("text")), 256))
     return mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each item of the table ``benchmark`` best."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search_documents(_texts(spark, data_dir), items)
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, and how many the fixed patterns find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(*kinds: str) -> Column:
+        each = F.transform(of_kinds(*kinds), lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(each, ",")
+
+    docs = _texts(spark, data_dir)
+    return scan_secrets(docs, learn_identifiers(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(*PATTERNS), 256).alias("base_sha256"),
+        listed(*PATTERNS, NOVEL).alias("spans"),
+        F.size(of_kinds(NOVEL)).cast("long").alias("n_novel"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+    docs = _texts(spark, data_dir)
+    links = count_links(docs, *(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return align_tokens(docs, links).select("doc_id", *FIGURES, digest.alias("groups_sha256"))

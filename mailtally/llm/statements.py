@@ -1,7 +1,7 @@
 """Plain SQL statements of the results that SQL can express, which the tests hold the queries to.
 
-They are written for DuckDB, over views named ``documents`` and ``pages`` with distinct ids, and
-without regard to cost. One can use another as a subquery by writing ``{{name}}``.
+They are written for DuckDB, over views named ``documents``, ``pages`` and ``benchmark`` with
+distinct ids, and without regard to cost. One can use another as a subquery by writing ``{{name}}``.
 """
 
 import re

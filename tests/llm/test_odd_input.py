@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtally.llm import frames
+from mailtally.llm.alignment import align_tokens, count_links
 from mailtally.llm.batches import whole_keys
 from mailtally.llm.exact_dedup import mark_exact_copies
 from mailtally.llm.language_id import fit_language_model, identify_languages
@@ -15,7 +16,8 @@ from mailtally.llm.mixing import Recipe, mix_sources, repeating_weights
 from mailtally.llm.near_dedup import mark_near_copies
 from mailtally.llm.packing import cut_pieces, pack_pieces
 from mailtally.llm.quality import judge_quality
-from mailtally.llm.queries import COUNTING_TOKENIZER, URL_RULES, read_documents
+from mailtally.llm.queries import ALIGNED_TOKENIZERS, COUNTING_TOKENIZER, URL_RULES, read_documents
+from mailtally.llm.secret_scan import learn_identifiers, scan_secrets
 from mailtally.llm.substring_dedup import remove_repeated_passages
 from mailtally.llm.token_counts import count_tokens
 from mailtally.llm.tokenizer import tokenizer_file
@@ -37,10 +39,15 @@ OPERATORS = {
     "mixing": lambda docs: mix_sources(docs, ONCE, size_column="weight_given").rows,
     "token_counts": lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)),
     "exact_dedup": mark_exact_copies,
+    "secret_scan": lambda docs: scan_secrets(docs, learn_identifiers(docs)),
+    "alignment": lambda docs: align_tokens(
+        docs, count_links(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    ),
 }
 NATIVE = ["quality", "licenses", "url_filter", "exact_dedup"]
 CLASHING = """id KEPT count size host hash digest group node row tie key label rule verdict n_words
-    score shard offset copy lot block cut licenses n_tokens content carried_0 a.b""".split()
+    score shard offset copy lot block cut licenses n_tokens content carried_0 a.b scan aligned
+    secrets n_best""".split()
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +86,7 @@ def test_no_rows_give_no_rows(results, name):
     assert empty.num_rows == 0 and empty.schema.names == results(name, "plain").schema.names
 
 
-@pytest.mark.parametrize("name", ["language_id", "token_counts"])
+@pytest.mark.parametrize("name", ["language_id", "token_counts", "alignment"])
 def test_bytes_that_are_no_utf8_read_as_replacement_characters(spark, name):
     # A deliberately corrupted text, and what it should be read as.
     given = spark.sql("SELECT explode(array(string(X'61FF62'), 'a\ufffdb')) AS text, 'x' AS lang")
@@ -116,9 +123,9 @@ def test_salted_shuffles_give_what_broadcasts_give(odd, results, monkeypatch, ca
 def test_no_step_of_a_native_operator_runs_python(odd, monkeypatch, name):
     plans, write = [], scratch._written
 
-    def record(rows, path):
+    def record(rows, *layout):
         plans.append(physical_plan(rows))
-        return write(rows, path)
+        return write(rows, *layout)
 
     monkeypatch.setattr(scratch, "_written", record)
     plans.append(physical_plan(OPERATORS[name](odd)))
