@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.shaping import stack
-from mailtally.storage.scratch import checkpointed
+from mailtally.storage.scratch import Scratch, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -103,14 +103,15 @@ def with_latest_before(
     value: Column,
     name: str,
     slices: int | None = None,
+    time: str = "event_time",
 ) -> DataFrame:
     """Add, as ``name``, the last non-null ``value`` among the key's earlier events.
 
-    Events are ordered by ``event_time`` and then by ``ties``, which must tell them all apart. No
-    task sorts a busy key's whole history. The order of all events is cut into ``slices`` of even
-    size, by default as many as Spark sees fit, and one row per key and slice is handed on.
+    Events are ordered by ``time`` and then by ``ties``, which must tell them all apart. No task
+    sorts a busy key's whole history. The order of all events is cut into ``slices`` of even size,
+    by default as many as Spark sees fit, and one row per key and slice is handed on.
     """
-    order = ["event_time", *ties]
+    order = [time, *ties]
     ranges = [key, *order] if slices is None else [slices, key, *order]
     # The cuts differ from one evaluation to the next, so they are written down first.
     sliced = checkpointed(
@@ -129,6 +130,32 @@ def with_latest_before(
     return (
         stack([sliced, inherited.where(F.col("offered").isNotNull())])
         .withColumn(name, latest(key, "slice", by=order))
-        .where(F.col("event_time").isNotNull())
+        .where(F.col(time).isNotNull())
         .drop("slice", "offered")
     )
+
+
+def with_total_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: Column,
+    name: str,
+    scratch: Scratch,
+) -> DataFrame:
+    """Add, as ``name``, the sum of ``weight`` over the key's rows that come earlier in ``order``.
+
+    That order must tell a key's rows apart. It is cut into slices of even size, so a window sees
+    either one slice or one row per slice, even without ``keys``.
+    """
+
+    def before(value: Column | str, partition: Sequence[str], by: Sequence[str]) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        return F.zeroifnull(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+
+    ranged, own = rows.repartitionByRange(*keys, *order), [*keys, "slice"]
+    sliced = scratch.write(ranged.withColumn("slice", F.spark_partition_id()))
+    totals = sliced.groupBy(*own).agg(F.sum(weight).alias(name))
+    starts = totals.withColumn(name, before(name, keys, ["slice"]))
+    placed = sliced.join(starts, own).withColumn(name, F.col(name) + before(weight, own, order))
+    return placed.drop("slice")

@@ -88,3 +88,10 @@ INPUTS = {
     ),
     "timeline_pages": _responses(metric_id=TEXT),
 }
+
+LANDED_TABLES = tuple(name for name, schema in INPUTS.items() if "body" in schema.names)
+# The columns of all landed tables but the body, and those of them that say what was asked for.
+FETCH = record(
+    **{f.name: f.dataType for name in LANDED_TABLES for f in INPUTS[name] if f.name != "body"}
+)
+REQUEST_COLUMNS = [name for name in FETCH.names if name not in ("response_id", "fetched_at")]

@@ -72,6 +72,10 @@ class Settings:
         strict: Fail on faulty input instead of setting it aside.
         event_log: A table written by ``event_log_load``, to be read in place of the raw events.
             Its quarantine is read along with it, so this changes a job's speed but not its result.
+        parsed_responses: A store written by ``landed_responses_parse``, to be read in place of the
+            landed JSON wherever it is current. This too changes only a job's speed.
+        audience_tables: A folder written by ``audience_tables_load``, to be read in place of the
+            profiles and memberships, which then join without a shuffle.
     """
 
     period: Period = Period(date(2023, 12, 1), date(2024, 4, 30))
@@ -83,6 +87,8 @@ class Settings:
     forecast_period: Period = Period(date(2024, 4, 1), date(2024, 4, 30))
     strict: bool = False
     event_log: str | None = None
+    parsed_responses: str | None = None
+    audience_tables: str | None = None
 
 
 DEFAULTS = Settings()

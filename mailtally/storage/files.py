@@ -3,13 +3,31 @@
 from __future__ import annotations
 
 from copy import copy
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.errors import StorageError
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that ``scan`` has listed, without handing each one to Python."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+class Contents(NamedTuple):
+    """The number and bytes of the files beneath a folder, and when its own entries last changed."""
+
+    files: int
+    size: int
+    modified: int
+
+
 class Location:
     """A file or folder, addressed through Hadoop's file system interface."""
 
@@ -31,6 +49,18 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
+    def uri(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getPath().rstrip("/")
+
+    def contents(self) -> Contents:
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        modified = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+        return Contents(summary.getFileCount(), summary.getLength(), modified)
+
     def names(self) -> list[str]:
         """A folder's entries in order, without the hidden ones that Spark also ignores."""
         if not self.exists():

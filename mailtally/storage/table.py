@@ -2,9 +2,9 @@
 
 Any Parquet reader finds a table's current rows in its folder. Overwriting that folder would delete
 the old rows before the new ones are there, so Spark first writes them to ``_staging``. The renames
-that swap them in are then noted in ``_swap.json`` and carried out. Whoever opens the table after a
-stop finds that note and finishes them. Old files are set aside in ``_replaced``, which nothing
-reads and a retention policy may empty.
+that swap them in are then noted in ``_swap.json`` and carried out. The next writer after a stop
+finds that note and finishes them. Old files are set aside in ``_replaced``, which nothing reads and
+a retention policy may empty.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ class Table:
         sort_by: Columns to order each file by, so that filters on them skip row groups.
         rebalance: Shuffle each partition into files of even size. Without it, every task writes
             its own files, which suits rows that already come partition by partition.
+        read_only: A reader renames nothing, so it fails if a swap is under way.
     """
 
     def __init__(
@@ -55,6 +56,7 @@ class Table:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         rebalance: bool = True,
+        read_only: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
@@ -63,11 +65,16 @@ class Table:
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._rebalance = rebalance
-        _finish_swap(self.folder)
+        self._read_only = read_only
+        if not read_only:
+            _finish_swap(self.folder)
+        elif (self.folder / _SWAP).exists():
+            raise StorageError(f"{path} is being changed; let its job finish, or run that again")
 
     def side_table(self, name: str, schema: StructType | str, **layout: Any) -> Table:
         """A table that belongs with this one, such as its quarantine, kept in ``_<name>``."""
-        return Table(self.spark, f"{self.folder.path}/_{name}", schema, **layout)
+        path = f"{self.folder.path}/_{name}"
+        return Table(self.spark, path, schema, read_only=self._read_only, **layout)
 
     def exists(self) -> bool:
         return (self.folder / _NOTES).exists() or bool(self._entries())
@@ -109,7 +116,7 @@ class Table:
             raise StorageError(f"rows for {self.folder.path} lie outside the partitions to replace")
         self._swap_in(stage, written, self._within(self._entries(), partitions), notes)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **notes: Any) -> None:
         stage, present = self._stage(rows), set(self._entries())
         written = []
         for entry in (self.folder / stage).names():
@@ -117,7 +124,7 @@ class Table:
                 written += [f"{entry}/{file}" for file in (self.folder / stage / entry).names()]
             else:
                 written.append(entry)
-        self._swap_in(stage, written, [], {})
+        self._swap_in(stage, written, [], notes)
 
     def merge(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Update or insert ``rows`` by key, rewriting only the partitions that they touch."""
@@ -161,9 +168,12 @@ class Table:
         if self._sort_by:
             rows = rows.sortWithinPartitions(*layout, *self._sort_by)
         stage = f"_staging/{uuid4().hex}"
-        rows.write.partitionBy(*layout).parquet(f"{self.folder.path}/{stage}")
+        self._write(rows, f"{self.folder.path}/{stage}", layout)
         return stage
 
+    def _write(self, rows: DataFrame, path: str, layout: Sequence[str]) -> None:
+        rows.write.partitionBy(*layout).parquet(path)
+
     def _swap_in(self, stage: str, new: list[str], old: list[str], notes: dict[str, Any]) -> None:
         (self.folder / stage).publish_text(_NOTES, json.dumps({**self.notes, **notes}))
         if (self.folder / _NOTES).exists():

@@ -65,6 +65,16 @@ def test_a_swap_that_was_stopped_is_finished_on_opening(spark, target, opened, f
     assert rows(spark.read.parquet(target), "key", "day") == [(3, MONDAY)]
 
 
+def test_a_reader_renames_nothing(spark, target, opened, frame):
+    opened().replace(frame((1, MONDAY, "old")))
+    with stop_after_renames(1):
+        opened().replace(frame((2, MONDAY, "new")))
+    before = set(Path(target).rglob("*"))
+    with pytest.raises(StorageError, match="is being changed"):
+        Table(spark, target, "key bigint", read_only=True)
+    assert set(Path(target).rglob("*")) == before
+
+
 def test_rows_outside_the_replaced_partitions_are_refused(opened, frame):
     with pytest.raises(StorageError, match="outside"):
         opened().replace(frame((1, MONDAY, "a")), [TUESDAY])
