@@ -6,6 +6,7 @@ Spark's own cast would turn an object or ``true`` into text, so texts and intege
 as variants by ``unchecked``, and get their types from ``checked``.
 """
 
+from collections.abc import Collection
 from secrets import token_hex
 
 from pyspark.sql import Column, SparkSession
@@ -70,3 +71,39 @@ def field(document: Column | str, path: str, schema: T.DataType) -> Column:
 def is_number_list(part: Column) -> Column:
     """Whether a JSON list holds nothing but numbers."""
     return part.cast("string").rlike(r"^\[[-+0-9.eE,]*\]$")
+
+
+def leaves(schema: T.StructType) -> list[str]:
+    """The dotted paths of all fields that are not structs themselves."""
+    paths = []
+    for f in schema:
+        is_struct = isinstance(f.dataType, T.StructType)
+        paths += [f"{f.name}.{path}" for path in leaves(f.dataType)] if is_struct else [f.name]
+    return paths
+
+
+def narrowed(schema: T.StructType, paths: Collection[str]) -> T.StructType:
+    """``schema`` with only these of its ``leaves``."""
+    if unknown := sorted(set(paths) - set(leaves(schema))):
+        raise ValueError(f"there are no fields {unknown}; choose among {leaves(schema)}")
+    fields = []
+    for f in schema:
+        if inner := [path.partition(".")[2] for path in paths if path.startswith(f"{f.name}.")]:
+            fields.append(T.StructField(f.name, narrowed(f.dataType, inner)))
+        elif f.name in paths:
+            fields.append(f)
+    return T.StructType(fields)
+
+
+def without_entries(body: Column, key: str, places: Column) -> Column:
+    """A JSON object, less the entries at ``places``, counted from 1, of its list ``key``.
+
+    Values and the order of lists stay. Keys come out sorted, and numbers in their plainest form.
+    """
+
+    def kept(name: Column, value: Column) -> Column:
+        entries = value.cast("array<variant>")
+        left = F.filter(entries, lambda _, index: ~F.array_contains(places, index + 1))
+        return F.when(name == key, F.to_variant_object(left)).otherwise(value)
+
+    return F.to_json(F.transform_values(F.parse_json(body).cast("map<string, variant>"), kept))

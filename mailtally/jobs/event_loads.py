@@ -14,14 +14,15 @@ from mailtally.operators.events import free_of_copies
 from mailtally.operators.shaping import stack
 from mailtally.schemas import DATE, EVENTS, LONG, TEXT, extended, record
 from mailtally.settings import start_of
-from mailtally.storage.table import Table
+from mailtally.storage.table import Partitions, Table
 
 
-def event_log_table(spark: SparkSession, path: str) -> Table:
+def event_log_table(spark: SparkSession, path: str, read_only: bool = False) -> Table:
     """The cleaned log. A report on it skips other days' folders and other metrics' row groups."""
     leading = record(event_id=LONG, event_date=DATE, metric_id=TEXT, metric_name=TEXT)
     others = {f.name: f.dataType for f in EVENTS if f.name not in leading.names}
-    return Table(spark, path, extended(leading, **others), "event_date", ["metric_id", "event_id"])
+    schema, order = extended(leading, **others), ["metric_id", "event_id"]
+    return Table(spark, path, schema, "event_date", order, read_only=read_only)
 
 
 def rejected_events_of(event_log: Table) -> Table:
@@ -29,10 +30,10 @@ def rejected_events_of(event_log: Table) -> Table:
     return event_log.side_table("quarantine", extended(EVENTS, reason=TEXT))
 
 
-def logged_events(event_log: Table) -> DataFrame:
-    """Every event that was ever loaded, once, whether it went to the log or to its quarantine."""
+def logged_events(event_log: Table, days: Partitions | None = None) -> DataFrame:
+    """Every event of the log, or of some of its ``days``, and every one of its quarantine, once."""
     unfit = rejected_events_of(event_log).read().withColumn("event_date", local_day("event_time"))
-    return free_of_copies(stack([event_log.read(), unfit.drop("reason")]))
+    return free_of_copies(stack([event_log.read(days), unfit.drop("reason")]))
 
 
 def load_event_log(

@@ -15,19 +15,13 @@ from pyspark.sql import functions as F
 from mailtally.jobs.ingest import Landing, ingest, quarantine_of
 from mailtally.operators import landed, timeline
 from mailtally.operators.shaping import stack
+from mailtally.schemas import LANDED_TABLES
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources import responses
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
 from mailtally.storage.table import Table
 
-LANDED_TABLES = (
-    "metric_pages",
-    "aggregate_responses",
-    "profile_pages",
-    "segment_pages",
-    "timeline_pages",
-)
 _ITEM = ("response_id", "item_no", "run_date")
 _CONSENT = ("consent", "consent_timestamp")
 
@@ -40,7 +34,7 @@ def metric_pages_ingest(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store each run's metric catalog, keeping the first listing of every id."""
-    pages = Account(spark, data_dir).read("metric_pages", run_days)
+    pages = Account(spark, data_dir, settings).responses("metric_pages", run_days)
     landing = Landing("metric_pages", pages, responses.named_items)
     path = target or scratch_path(spark, "metrics")
     return ingest(landing, landed.metric_catalogs, path, settings.strict).read()
@@ -54,7 +48,7 @@ def segment_pages_ingest(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store each run's segments, from the segment list and the segments' detail documents."""
-    pages = Account(spark, data_dir).read("segment_pages", run_days)
+    pages = Account(spark, data_dir, settings).responses("segment_pages", run_days)
     landing = Landing("segment_pages", pages, responses.segment_items)
     path = target or scratch_path(spark, "segments")
     return ingest(landing, landed.segment_catalogs, path, settings.strict).read()
@@ -72,8 +66,8 @@ def profile_pages_ingest(
     def shape(people: DataFrame) -> DataFrame:
         return people.select(*_ITEM, "profile_id", "title", *_CONSENT)
 
-    pages = responses.listing_pages(Account(spark, data_dir).read("profile_pages", run_days))
-    landing = Landing("profile_pages", pages, responses.profile_items)
+    pages = Account(spark, data_dir, settings).responses("profile_pages", run_days)
+    landing = Landing("profile_pages", responses.listing_pages(pages), responses.profile_items)
     return ingest(landing, shape, target or scratch_path(spark, "profiles"), settings.strict).read()
 
 
@@ -89,8 +83,8 @@ def member_pages_ingest(
     def shape(people: DataFrame) -> DataFrame:
         return people.select(*_ITEM, "segment_id", "profile_id", "email", "country", *_CONSENT)
 
-    pages = responses.per_segment_pages(Account(spark, data_dir).read("profile_pages", run_days))
-    landing = Landing("profile_pages", pages, responses.member_items)
+    pages = Account(spark, data_dir, settings).responses("profile_pages", run_days)
+    landing = Landing("profile_pages", responses.per_segment_pages(pages), responses.member_items)
     return ingest(landing, shape, target or scratch_path(spark, "members"), settings.strict).read()
 
 
@@ -109,7 +103,7 @@ def aggregate_responses_ingest(
             "response_id", "item_no as row_no", "month", *request, "dimensions", "value"
         )
 
-    answers = Account(spark, data_dir).read("aggregate_responses", run_days)
+    answers = Account(spark, data_dir, settings).responses("aggregate_responses", run_days)
     landing = Landing("aggregate_responses", answers, responses.aggregate_items)
     return ingest(landing, shape, target or scratch_path(spark, "figures"), settings.strict).read()
 
@@ -122,7 +116,7 @@ def aggregate_rows_validate(
     run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Store the aggregate rows that hold the requested measurement, and list those that do not."""
-    answers = Account(spark, data_dir).read("aggregate_responses", run_days)
+    answers = Account(spark, data_dir, settings).responses("aggregate_responses", run_days)
     landing = Landing("aggregate_responses", answers, responses.aggregate_items)
     path = target or scratch_path(spark, "aggregate-rows")
     table = ingest(landing, lambda rows: rows, path, settings.strict)
@@ -135,7 +129,7 @@ def timeline_pages_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Store the entries of all landed timeline pages, with readable times."""
-    pages = Account(spark, data_dir).read("timeline_pages")
+    pages = Account(spark, data_dir, settings).responses("timeline_pages")
     landing = Landing("timeline_pages", pages, responses.timeline_items)
     path = target or scratch_path(spark, "timeline")
     return ingest(landing, timeline.landed_entries, path, settings.strict).read()
@@ -145,21 +139,21 @@ def timeline_conversion_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Store each fetched timeline page's count, first event and conversion rate."""
-    pages = Account(spark, data_dir).read("timeline_pages")
+    pages = Account(spark, data_dir, settings).responses("timeline_pages")
     landing = Landing("timeline_pages", pages, responses.timeline_page_heads)
     path = target or scratch_path(spark, "timeline-conversions")
     return ingest(landing, timeline.landed_conversions, path, settings.strict).read()
 
 
 def landed_response_quarantine(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Store the failed fetches among all landed responses with their bodies, and list them."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     table = Table(spark, target or scratch_path(spark, "quarantine"), responses.QUARANTINE)
     table.replace(
         stack(
-            responses.rejected(responses.whole_responses(account.read(source), source), source)
+            responses.rejected(responses.whole_responses(account.responses(source), source), source)
             for source in LANDED_TABLES
         )
     )

@@ -16,6 +16,7 @@ SELECT
     item ->> '$.id' AS profile_id,
     item ->> '$.attributes.title' AS title,
     item ->> '$.attributes.email' AS email,
+    item ->> '$.attributes.location.city' AS city,
     item ->> '$.attributes.location.country' AS country,
     item ->> '$.attributes.subscriptions.email.marketing.consent' AS consent,
     item ->> '$.attributes.subscriptions.email.marketing.consent_timestamp' AS consent_timestamp

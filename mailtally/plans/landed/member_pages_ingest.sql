@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (title)
+SELECT * EXCLUDE (title, city)
 FROM {{landed_people}}
 WHERE segment_id IS NOT NULL

@@ -42,7 +42,7 @@ def _subtotals(
     account: Account, run_days: Sequence[date] | None, *sources: str
 ) -> dict[str, DataFrame]:
     """Each source's accepted items, summed up. Strict mode refuses any faulty one."""
-    checked = {source: _READERS[source](account.read(source, run_days)) for source in sources}
+    checked = {source: _READERS[source](account.responses(source, run_days)) for source in sources}
     if account.settings.strict:
         refuse_any(stack(responses.rejected(rows, source) for source, rows in checked.items()))
     return {
@@ -55,7 +55,7 @@ def _subtotals_and_faults(
     account: Account, run_days: Sequence[date] | None, source: str
 ) -> DataFrame:
     """One pass over a source: its subtotals, and a row with a ``fault`` for each faulty item."""
-    checked = responses.with_faults(_READERS[source](account.read(source, run_days)), source)
+    checked = responses.with_faults(_READERS[source](account.responses(source, run_days)), source)
     summed = _summed_up(source, checked, account.settings, "fault")
     return summed.withColumn("source", F.lit(source))
 
@@ -79,7 +79,7 @@ def _audience_counters(
 def _completeness(
     account: Account, run_days: Sequence[date] | None, subtotals: Mapping[str, DataFrame]
 ) -> DataFrame:
-    tables = {source: account.read(source, run_days) for source in _READERS}
+    tables = {source: account.responses(source, run_days) for source in _READERS}
     found = completeness.landed_requests(**tables)
     lists = subtotals["segment_pages"].where(F.col("name") == account.settings.segment_name)
     return completeness.run_completeness(found, subtotals["metric_pages"], lists)

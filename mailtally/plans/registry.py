@@ -9,7 +9,7 @@ from mailtally.plans import predictions
 from mailtally.plans.audience import people, subscribers
 from mailtally.plans.campaigns import delivery, earnings, response
 from mailtally.plans.events import aggregates, estimates, loads, timelines
-from mailtally.plans.landed import audits, ingest
+from mailtally.plans.landed import audits, ingest, stores
 from mailtally.plans.landed import nightly as landed_nightly
 from mailtally.plans.report import nightly, upkeep
 from mailtally.plans.streams import refreshes
@@ -18,6 +18,7 @@ _MODULES = (
     nightly,
     upkeep,
     landed_nightly,
+    stores,
     ingest,
     audits,
     aggregates,

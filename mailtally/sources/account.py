@@ -9,11 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtally.jobs.audience_tables import AudienceTables
 from mailtally.jobs.event_loads import event_log_table, logged_events
+from mailtally.jobs.parsed_responses import ParsedResponses
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.schemas import INPUTS
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.storage.files import Location
+from mailtally.storage.table import Table
 
 # Caps a micro-batch, so that a stream with a long backlog saves its progress as it goes.
 MAX_BYTES_PER_BATCH = 2**40
@@ -43,6 +46,13 @@ class Account:
         rows = reader.load(location.path, mode="FAILFAST")
         return rows if run_days is None else rows.where(F.col("run_date").isin(list(run_days)))
 
+    def responses(self, name: str, run_days: Sequence[date] | None = None) -> DataFrame:
+        """A landed table for the readers of responses, parsed if the settings name a store."""
+        landed = self.read(name, run_days)
+        if not (folder := self.settings.parsed_responses):
+            return landed
+        return ParsedResponses(self.spark, folder, name, read_only=True).in_place_of(landed)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those added later."""
         file_format, location = self._locate(name)
@@ -56,12 +66,16 @@ class Account:
             location = self._folder / f"{{{name}.{file_format}}}"
         return reader.load(location.path, mode="FAILFAST", maxFileAge=MAX_FILE_AGE)
 
+    @cached_property
+    def event_log(self) -> Table | None:
+        """The cleaned log, if the settings name one."""
+        path = self.settings.event_log
+        return event_log_table(self.spark, path, read_only=True).required() if path else None
+
     @cached_property
     def events(self) -> DataFrame:
-        """All events: the raw ones, or those of the event log if the settings name one."""
-        if self.settings.event_log:
-            return logged_events(event_log_table(self.spark, self.settings.event_log).required())
-        return self.read("email_events")
+        """All events: the raw ones, or those of the event log if there is one."""
+        return logged_events(self.event_log) if self.event_log else self.read("email_events")
 
     @cached_property
     def catalog(self) -> MetricCatalog:
@@ -69,7 +83,8 @@ class Account:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return self.read("profile_snapshot")
+        stored = self._audience
+        return stored.profiles.required().read() if stored else self.read("profile_snapshot")
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -77,7 +92,13 @@ class Account:
 
     @cached_property
     def members(self) -> DataFrame:
-        return self.read("segment_members")
+        stored = self._audience
+        return stored.members.required().read() if stored else self.read("segment_members")
+
+    @cached_property
+    def _audience(self) -> AudienceTables | None:
+        folder = self.settings.audience_tables
+        return AudienceTables(self.spark, folder, read_only=True) if folder else None
 
     def _locate(self, name: str) -> tuple[str, Location]:
         parquet = self._folder / f"{name}.parquet"

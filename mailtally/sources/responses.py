@@ -3,17 +3,22 @@
 Each reader parses a body once and returns *checked rows*: one per item of the response's list,
 with a ``reason`` that is null if the item is fine. A response that is bad as a whole gives a single
 row, with ``item_no`` 0 and its ``body``. ``accepted`` and ``rejected`` take the two kinds apart.
+
+Every reader also takes responses that are ``parsed`` already, and gives the same rows for them. It
+then touches only the nested fields that it needs, so a Parquet scan leaves the others out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType, VariantType
 
 from mailtally.functions import documents
 from mailtally.functions.documents import field, is_number_list, parse_framed, unframe
-from mailtally.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, record
+from mailtally.schemas import DATE, DOUBLE, INPUTS, INSTANT, INT, LONG, TEXT, extended, record
 
 # Where the list lies in a page and in an aggregate response, and the record in a detail document.
 PAGE_LIST = "$.data"
@@ -21,18 +26,32 @@ AGGREGATE_LIST = "$.data.attributes.data"
 DETAIL_RECORD = "$.data.attributes"
 
 _ANY = VariantType()
-_CONSENT = record(email=record(marketing=record(consent=TEXT, consent_timestamp=TEXT)))
+_CONSENT = [f"subscriptions.email.marketing.{name}" for name in ("consent", "consent_timestamp")]
 
 NAMED_ITEM = record(id=TEXT, attributes=record(name=TEXT))
-CONSENT_ITEM = record(id=TEXT, attributes=record(subscriptions=_CONSENT))
-PROFILE_ITEM = record(id=TEXT, attributes=record(title=TEXT, subscriptions=_CONSENT))
-MEMBER_ITEM = record(
-    id=TEXT, attributes=record(email=TEXT, location=record(country=TEXT), subscriptions=_CONSENT)
+PERSON = record(
+    title=TEXT,
+    email=TEXT,
+    location=record(city=TEXT, country=TEXT),
+    created=TEXT,
+    updated=TEXT,
+    subscriptions=record(email=record(marketing=record(consent=TEXT, consent_timestamp=TEXT))),
 )
 SEGMENT_DETAIL = record(profile_count=LONG)
 AGGREGATE_ITEM = record(dimensions=ArrayType(TEXT), measurements=MapType(TEXT, _ANY))
 TIMELINE_ITEM = record(statistic_id=TEXT, timestamp=LONG, conversion_count=LONG)
-TIMELINE_HEAD = record(stated_count=LONG, head=record(timestamp=LONG, conversion_count=LONG))
+TIMELINE_HEAD = record(timestamp=LONG, conversion_count=LONG)
+
+_PARSED_ITEMS = {
+    "metric_pages": NAMED_ITEM,
+    "profile_pages": record(id=TEXT, attributes=PERSON),
+    "segment_pages": NAMED_ITEM,
+    "aggregate_responses": record(
+        dimensions=ArrayType(TEXT), figures=ArrayType(DOUBLE), all_numbers=BooleanType()
+    ),
+    "timeline_pages": TIMELINE_ITEM,
+}
+_PARSED_FIGURES = {"next_link": TEXT, "stated_count": LONG, "profile_count": LONG}
 
 _FAULT = r"""case
     when items is not null then null
@@ -79,19 +98,36 @@ def _has_list(path: str) -> Column:
     return _part(path, ArrayType(_ANY)).isNotNull()
 
 
-def _check(responses: DataFrame, items: Column, schema: DataType) -> DataFrame:
-    """One row per ``item`` of the array ``items``, which is null where the payload is missing."""
+def _is_parsed(responses: DataFrame) -> bool:
+    return "items" in responses.columns
+
+
+def _with_document(responses: DataFrame, items: Column) -> DataFrame:
+    """Add the body's ``document``, its ``items``, and a ``fault`` where those are null."""
     documents.allow_repeated_keys(responses.sparkSession)
-    parsed = (
+    return (
         responses.withColumn("framed", parse_framed(F.col("body")))
         .withColumn("document", unframe(F.col("framed")))
         .withColumn("items", items)
+        .withColumn("fault", F.expr(_FAULT))
     )
-    request = [column for column in responses.columns if column != "body"]
+
+
+def _check(responses: DataFrame, items: Column, schema: DataType | None = None) -> DataFrame:
+    """One row per ``item`` of the array ``items``, which is null where the payload is missing.
+
+    Items that are still ``unchecked`` get their types from ``schema``.
+    """
+    content = "body", "fault", "items", *_PARSED_FIGURES
+    request = [column for column in responses.columns if column not in content]
+    if _is_parsed(responses):
+        listed = responses.withColumn("items", items)
+    else:
+        listed = _with_document(responses, items)
     # The reason is made to depend on the generator. A filter on the fault alone would be pushed
     # below the parsing, and would then parse every body once more.
-    return (
-        parsed.withColumns({"fault": F.expr(_FAULT), "body": F.expr("nvl2(items, null, body)")})
+    checked = (
+        listed.withColumn("body", F.expr("nvl2(fault, body, null)"))
         .selectExpr(*request, "fault", "body", "posexplode_outer(items) as (index, item)")
         .where("index is not null or fault is not null")
         .selectExpr(
@@ -101,17 +137,42 @@ def _check(responses: DataFrame, items: Column, schema: DataType) -> DataFrame:
             "if(index is null, fault, null) as reason",
             "body",
         )
-        .withColumn("item", documents.checked(F.col("item"), schema))
     )
+    if schema is None:
+        return checked
+    return checked.withColumn("item", documents.checked(F.col("item"), schema))
 
 
-def _check_list(responses: DataFrame, path: str, item: StructType) -> DataFrame:
-    return _check(responses, _part(path, ArrayType(item)), item)
+def _nested(schema: StructType, values: Iterator[str]) -> str:
+    """An expression for a struct of this shape, whose leaves are the next ``values``."""
+    fields = (
+        f"'{f.name}', "
+        + (_nested(f.dataType, values) if isinstance(f.dataType, StructType) else next(values))
+        for f in schema
+    )
+    return f"named_struct({', '.join(fields)})"
+
 
+def _check_page(pages: DataFrame, item: StructType) -> DataFrame:
+    """``_check`` for the fields ``item`` of a page's list."""
+    if not _is_parsed(pages):
+        return _check(pages, _part(PAGE_LIST, ArrayType(item)), item)
+    paths = documents.leaves(item)
+    if paths == documents.leaves(pages.schema["items"].dataType.elementType):
+        return _check(pages, F.col("items"))
+    # Spark prunes no fields beneath a generator, so each is read as an array of its own.
+    columns = (F.col(f"items.{path}").alias(f"leaf_{n}") for n, path in enumerate(paths))
+    rebuilt = _nested(item, (f"item.leaf_{n}" for n in range(len(paths))))
+    return _check(pages, F.arrays_zip(*columns)).withColumn("item", F.expr(rebuilt))
 
-def _check_whole(responses: DataFrame, usable: Column, item: Column, schema: DataType) -> DataFrame:
-    """``_check`` for responses that give one row each."""
-    return _check(responses, F.when(usable, F.array(item)), schema)
+
+def _check_whole(
+    responses: DataFrame, usable: Column, from_body: Column, stored: Column
+) -> DataFrame:
+    """``_check`` for responses with one item each: ``from_body``, or ``stored`` once parsed."""
+    if _is_parsed(responses):
+        return _check(responses, F.when(F.isnull("fault"), F.array(stored)))
+    return _check(responses, F.when(usable, F.array(from_body)))
 
 
 def _reject(checked: DataFrame, **faults: Column) -> DataFrame:
@@ -122,33 +183,32 @@ def _reject(checked: DataFrame, **faults: Column) -> DataFrame:
 
 def named_items(pages: DataFrame) -> DataFrame:
     """The ``id`` and ``name`` of the items on metric or segment list pages."""
-    items = _check_list(pages, PAGE_LIST, NAMED_ITEM).select("*", "item.id", "item.attributes.name")
+    items = _check_page(pages, NAMED_ITEM).select("*", "item.id", "item.attributes.name")
     return _reject(items, no_id=F.col("id").isNull()).drop("item")
 
 
-def _people(pages: DataFrame, item: StructType, *attributes: str) -> DataFrame:
-    items = _check_list(pages.drop("crawl_id", "page_link"), PAGE_LIST, item).select(
-        "*",
-        F.col("item.id").alias("profile_id"),
-        *(f"item.attributes.{path}" for path in attributes),
-        "item.attributes.subscriptions.email.marketing.*",
+def listed_people(pages: DataFrame, *attributes: str) -> DataFrame:
+    """The people on profile or member pages, with these ``attributes``: leaves of ``PERSON``."""
+    chosen = {"attributes": documents.narrowed(PERSON, attributes)} if attributes else {}
+    items = _check_page(pages.drop("crawl_id", "page_link"), record(id=TEXT, **chosen)).selectExpr(
+        "*", "item.id as profile_id", *(f"item.attributes.{path}" for path in attributes)
     )
     return _reject(items, no_id=F.col("profile_id").isNull()).drop("item")
 
 
 def consent_items(pages: DataFrame) -> DataFrame:
-    """The people on profile or member pages, with their marketing consent and its time."""
-    return _people(pages, CONSENT_ITEM)
+    """``listed_people`` with their marketing consent and its time."""
+    return listed_people(pages, *_CONSENT)
 
 
 def profile_items(pages: DataFrame) -> DataFrame:
     """``consent_items`` with the ``title`` that the listing of all profiles gives."""
-    return _people(pages, PROFILE_ITEM, "title")
+    return listed_people(pages, "title", *_CONSENT)
 
 
 def member_items(pages: DataFrame) -> DataFrame:
     """``consent_items`` with the ``email`` and ``country`` that member lists give."""
-    return _people(pages, MEMBER_ITEM, "email", "location.country")
+    return listed_people(pages, "email", "location.country", *_CONSENT)
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
@@ -161,11 +221,34 @@ def per_segment_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("segment_id").isNotNull())
 
 
+def _has_detail() -> Column:
+    return _part(DETAIL_RECORD, SEGMENT_DETAIL).isNotNull()
+
+
+def _profile_count() -> Column:
+    return field("document", f"{DETAIL_RECORD}.profile_count", LONG)
+
+
+def _next_link() -> Column:
+    # A link of another kind is read as its JSON text, so that it breaks a walk and does not end it.
+    return F.nullif(_part("$.links.next", _ANY).try_cast(TEXT), F.lit(""))
+
+
+def _series(row: Column) -> Column:
+    """An unchecked aggregate row, with the figures of the measurement that was requested."""
+    series = F.try_element_at(row["measurements"], F.col("measurement"))
+    typed = F.struct(
+        documents.checked(row["dimensions"], ArrayType(TEXT)).alias("dimensions"),
+        field(series, "$", ArrayType(DOUBLE)).alias("figures"),
+        is_number_list(series).alias("all_numbers"),
+    )
+    return F.when(row.isNotNull(), typed)
+
+
 def segment_items(responses: DataFrame) -> DataFrame:
     """The items of the segment list and, where ``segment_id`` is set, the details' sizes."""
-    detail = _part(DETAIL_RECORD, SEGMENT_DETAIL)
     about_one = per_segment_pages(responses)
-    details = _check_whole(about_one, detail.isNotNull(), detail.profile_count, LONG)
+    details = _check_whole(about_one, _has_detail(), _profile_count(), F.col("profile_count"))
     return named_items(listing_pages(responses)).unionByName(
         details.withColumnRenamed("item", "profile_count"), allowMissingColumns=True
     )
@@ -173,33 +256,35 @@ def segment_items(responses: DataFrame) -> DataFrame:
 
 def aggregate_items(responses: DataFrame) -> DataFrame:
     """The ``dimensions`` of each aggregate row and the requested measurement's ``figures``."""
-    series = F.try_element_at("item.measurements", F.col("measurement"))
-    items = _check_list(responses, AGGREGATE_LIST, AGGREGATE_ITEM).select(
-        "*", "item.dimensions", field(series, "$", ArrayType(DOUBLE)).alias("figures")
-    )
+    if _is_parsed(responses):
+        items = _check(responses, F.col("items"))
+    else:
+        items = _check(responses, _part(AGGREGATE_LIST, ArrayType(AGGREGATE_ITEM)))
+        items = items.withColumn("item", _series(F.col("item")))
     return _reject(
-        items,
+        items.select("*", "item.dimensions", "item.figures"),
         not_object=F.col("item").isNull(),
         no_dimensions=F.col("dimensions").isNull(),
         no_measurement=F.col("figures").isNull(),
-        bad_number=~is_number_list(series),
+        bad_number=~F.col("item.all_numbers"),
     ).drop("item")
 
 
 def timeline_items(pages: DataFrame) -> DataFrame:
     """The entries of timeline pages."""
-    items = _check_list(pages, PAGE_LIST, TIMELINE_ITEM).select("*", "item.*")
+    items = _check_page(pages, TIMELINE_ITEM).select("*", "item.*")
     return _reject(items, not_object=F.col("item").isNull()).drop("item")
 
 
 def timeline_page_heads(pages: DataFrame) -> DataFrame:
     """Each timeline page's ``stated_count`` and the entry that it lists first."""
-    head = F.struct(
-        _part("$.count", LONG).alias("stated_count"),
-        _part(f"{PAGE_LIST}[0]", TIMELINE_HEAD["head"].dataType).alias("head"),
+    from_body = F.struct(
+        field("document", "$.count", LONG).alias("stated_count"),
+        field("document", f"{PAGE_LIST}[0]", TIMELINE_HEAD).alias("head"),
     )
-    heads = _check_whole(pages, _has_list(PAGE_LIST), head, TIMELINE_HEAD)
-    heads = heads.select("*", "item.stated_count", "item.head.*")
+    stored = F.struct("stated_count", F.get("items", 0).alias("head"))
+    heads = _check_whole(pages, _has_list(PAGE_LIST), from_body, stored)
+    heads = heads.select("*", "item.stated_count", *(f"item.head.{f.name}" for f in TIMELINE_HEAD))
     return _reject(
         heads, no_count=F.col("stated_count").isNull(), no_head=F.col("timestamp").isNull()
     ).drop("item")
@@ -207,16 +292,53 @@ def timeline_page_heads(pages: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Each page's ``next_link``, which is null on a last page."""
-    # A link of another kind is read as its JSON text, so that it breaks a walk and does not end it.
-    links = _check_whole(pages, _has_list(PAGE_LIST), _part("$.links.next", _ANY), _ANY)
-    next_link = F.nullif(F.col("item").try_cast(TEXT), F.lit(""))
-    return links.withColumn("next_link", next_link).drop("item")
+    links = _check_whole(pages, _has_list(PAGE_LIST), _next_link(), F.col("next_link"))
+    return links.withColumnRenamed("item", "next_link")
+
+
+def _payload_size(source: str) -> Column:
+    """The length of a response's list, 1 for a segment's detail, and null for a bad response."""
+    path = AGGREGATE_LIST if source == "aggregate_responses" else PAGE_LIST
+    size = F.array_size(_part(path, ArrayType(_ANY)))
+    if source == "segment_pages":
+        return F.when(F.isnull("segment_id"), size).when(_has_detail(), 1)
+    return size
 
 
 def whole_responses(responses: DataFrame, source: str) -> DataFrame:
     """One checked row per response of the table ``source``, without looking into its list."""
-    usable = _has_list(AGGREGATE_LIST if source == "aggregate_responses" else PAGE_LIST)
-    if source == "segment_pages":
-        has_detail = _part(DETAIL_RECORD, SEGMENT_DETAIL).isNotNull()
-        usable = F.when(F.col("segment_id").isNull(), usable).otherwise(has_detail)
-    return _check_whole(responses, usable, F.lit(True), BooleanType()).drop("item")
+    usable = _payload_size(source).isNotNull()
+    return _check_whole(responses, usable, F.lit(True), F.lit(True)).drop("item")
+
+
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Responses of any ``source``, with a ``reason`` if bad and else their number of ``items``."""
+    sizes = (F.when(F.col("source") == source, _payload_size(source)) for source in _PARSED_ITEMS)
+    checked = _with_document(responses, F.coalesce(*sizes))
+    return checked.withColumn("reason", F.col("fault")).drop("framed", "document", "fault")
+
+
+def parsed_schema(source: str) -> StructType:
+    """The columns that ``parsed`` gives for the table ``source``."""
+    items = ArrayType(_PARSED_ITEMS[source])
+    return extended(INPUTS[source], fault=TEXT, items=items, **_PARSED_FIGURES)
+
+
+def parsed(responses: DataFrame, source: str) -> DataFrame:
+    """Each response with all that the readers take from it, as typed and nested columns.
+
+    Only a response with a ``fault`` keeps its ``body``.
+    """
+    if source == "aggregate_responses":
+        items = F.transform(_part(AGGREGATE_LIST, ArrayType(AGGREGATE_ITEM)), _series)
+    else:
+        items = field("document", PAGE_LIST, ArrayType(_PARSED_ITEMS[source]))
+    typed = {
+        "body": F.expr("nvl2(fault, body, null)"),
+        "items": F.when(F.isnull("fault"), items),
+        "next_link": _next_link(),
+        "stated_count": field("document", "$.count", LONG),
+        "profile_count": _profile_count(),
+    }
+    checked = _with_document(responses, _payload_size(source))
+    return checked.withColumns(typed).drop("framed", "document")
