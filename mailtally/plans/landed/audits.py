@@ -1,11 +1,20 @@
 """Checks on whether what the platform answered is whole, steady and in line with the events."""
 
+from __future__ import annotations
+
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailtally.operators import crawls, landed, reconciliation
+from mailtally.operators import crawls, landed, reconciliation, retries
+from mailtally.operators.shaping import stack
+from mailtally.schemas import FETCH, LANDED_TABLES, TEXT, extended
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
-from mailtally.sources.responses import accepted, aggregate_items, page_links
+from mailtally.sources.responses import accepted, aggregate_items, page_links, whole_responses
+from mailtally.storage.scratch import checkpointed, scratch_path, staged
+from mailtally.storage.table import Table
 
 
 def _figures(responses: DataFrame, settings: Settings) -> DataFrame:
@@ -16,7 +25,7 @@ def aggregate_restatements(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The monthly figures that the platform changed from one nightly run to the next."""
-    responses = Account(spark, data_dir).read("aggregate_responses")
+    responses = Account(spark, data_dir, settings).responses("aggregate_responses")
     return reconciliation.restatements(_figures(responses, settings))
 
 
@@ -25,11 +34,39 @@ def aggregate_reconciliation(
 ) -> DataFrame:
     """The platform's latest per-message figures beside those counted from the raw events."""
     account = Account(spark, data_dir, settings)
-    responses = reconciliation.latest_per_message_responses(account.read("aggregate_responses"))
+    answers = account.responses("aggregate_responses")
+    responses = reconciliation.latest_per_message_responses(answers)
     figures = _figures(responses, settings)
     return reconciliation.against_events(responses, figures, account.events, settings.period)
 
 
-def page_chain_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_chain_walk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The landed profile pages in the order of their links, and whether each crawl is complete."""
-    return crawls.walk_chains(accepted(page_links(Account(spark, data_dir).read("profile_pages"))))
+    pages = Account(spark, data_dir, settings).responses("profile_pages")
+    return crawls.walk_chains(accepted(page_links(pages)))
+
+
+def landed_lost_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    retry_window: timedelta = retries.RETRY_WINDOW,
+) -> DataFrame:
+    """Every failed fetch, with the response that made it good or else as lost.
+
+    The table at ``target`` then lists just the lost ones with all that they asked for, to be
+    fetched again. Strict mode fails if there are any, after storing them.
+    """
+    account, schema = Account(spark, data_dir, settings), extended(FETCH, source=TEXT, reason=TEXT)
+    checked = stack(
+        whole_responses(account.responses(source), source).withColumn("source", F.lit(source))
+        for source in LANDED_TABLES
+    )
+    with staged(checked.select(schema.names)) as outcomes:
+        failed = checkpointed(retries.failed_fetches(outcomes, retry_window))
+    to_fetch = Table(spark, target or scratch_path(spark, "lost"), schema)
+    to_fetch.replace(failed.where("lost"))
+    if settings.strict:
+        retries.refuse_lost(to_fetch.read())
+    return failed.select("source", "response_id", "run_date", "reason", "recovered_by", "lost")
