@@ -1,7 +1,7 @@
 """Keep a stored monthly aggregate right as loads arrive, at the cost of what each load brings.
 
 A load is all that was recorded in one month. Distinct people do not add up across loads, so each
-group's people are listed in a side table, under the load that first brought them. A row of the
+group's people are kept as a bitmap, each bit under the load that first brought it. A row of the
 aggregate keeps every load's share of it. A load that is applied again replaces its own share, so a
 stop or a repeat doubles nothing.
 """
@@ -18,18 +18,16 @@ from mailtally.errors import StorageError
 from mailtally.functions.dates import local_month
 from mailtally.functions.numbers import money_total, total
 from mailtally.jobs.arrivals import changed_days
+from mailtally.jobs.people_sets import GROUP, GROUP_SCHEMA, PeopleSets
 from mailtally.operators.aggregates import MEASUREMENTS, distinct_parts
 from mailtally.operators.events import has_person, select_events
 from mailtally.operators.shaping import stack
 from mailtally.settings import Period, start_of
-from mailtally.storage.scratch import staged
+from mailtally.storage.scratch import Scratch
 from mailtally.storage.table import Table
 
-_GROUP = ["metric_id", "flow", "month"]
-_GROUP_SCHEMA = "metric_id string, flow string, month date"
-_PEOPLE_SCHEMA = f"{_GROUP_SCHEMA}, profile_id string, load date"
 _SCHEMA = (
-    f"{_GROUP_SCHEMA}, event_count bigint, unique_count bigint, sum_value decimal(28,2), "
+    f"{GROUP_SCHEMA}, event_count bigint, unique_count bigint, sum_value decimal(28,2), "
     "last_load date, "
     "shares array<struct<load: date, events: bigint, people: bigint, value: decimal(28,2)>>"
 )
@@ -51,28 +49,20 @@ def _parts(events: DataFrame, period: Period, loads: Sequence[date] | None) -> D
         since = start_of(min(months, default=period.start), "UTC")
         dated = dated.where((F.col("recorded_at") >= since) & F.col("load").isin(months))
     parts = distinct_parts(dated, ["load", "metric_id", "flow"], ["month"], MEASUREMENTS)
-    columns = "load", *_GROUP, "profile_id", "events", "value"
+    columns = "load", *GROUP, "profile_id", "events", "value"
     return parts.withColumnRenamed("day", "month").select(*columns).sortWithinPartitions("load")
 
 
-def _add_people(people: Table, parts: DataFrame, months: Sequence[date]) -> None:
-    keys = [*_GROUP, "profile_id"]
-    seen = parts.where(has_person()).select(*keys, "load")
-    # If the load is small, Spark broadcasts it here, and the stored people are not shuffled.
-    known = people.read(months).join(seen, keys, "left_semi")
-    people.append(seen.join(known, keys, "left_anti"))
-
-
-def _with_share(stored: DataFrame, parts: DataFrame, people: DataFrame, load: date) -> DataFrame:
+def _with_share(stored: DataFrame, parts: DataFrame, words: DataFrame, load: date) -> DataFrame:
     """The ``stored`` rows and any new ones, with the load's share counted anew."""
     pieces = [
-        stored.select(*_GROUP, F.inline("shares")).where(F.col("load") != load),
-        parts.selectExpr(*_GROUP, "load", "events", "cast(value * events as decimal(28,2)) value"),
-        people.where(F.col("load") == load).select(*_GROUP, "load", F.lit(1).alias("people")),
+        stored.select(*GROUP, F.inline("shares")).where(F.col("load") != load),
+        parts.selectExpr(*GROUP, "load", "events", "cast(value * events as decimal(28,2)) value"),
+        words.select(*GROUP, "load", F.bit_count("own").alias("people")),
     ]
     sums = {"events": total("events"), "people": total("people"), "value": money_total("value")}
-    shares = stack(pieces).groupBy(*_GROUP, "load").agg(*(s.alias(n) for n, s in sums.items()))
-    return shares.groupBy(*_GROUP).agg(
+    shares = stack(pieces).groupBy(*GROUP, "load").agg(*(s.alias(n) for n, s in sums.items()))
+    return shares.groupBy(*GROUP).agg(
         sums["events"].alias("event_count"),
         sums["people"].alias("unique_count"),
         sums["value"].alias("sum_value"),
@@ -92,16 +82,25 @@ def merge_loads(
     notes = aggregate.notes
     if (earlier := notes.get("period", str(period))) != str(period):
         raise StorageError(f"{aggregate.folder.path} was built for {earlier}, not for {period}")
-    people = aggregate.side_table("people", _PEOPLE_SCHEMA, partition_by="month", rebalance=False)
+    sets, applied = PeopleSets(aggregate), dict(notes.get("applied", {}))
+    if applied and not sets.bitmaps.exists():
+        raise StorageError(f"{aggregate.folder.path} lacks its bitmaps; build it in a new folder")
 
-    with staged(_parts(events, period, loads)) as parts:
+    with Scratch() as scratch:
+        parts = scratch.write(_parts(events, period, loads))
         found = parts.groupBy("load").agg(F.sum("events"), F.collect_set("month")).collect()
         sizes = {str(load): size for load, size, _ in found}
         touched = {load: months for load, _, months in found}
-        applied = dict(notes.get("applied", {}))
-        for load in changed_days(sizes, applied):
-            own, months = parts.where(F.col("load") == load), touched[load]
-            _add_people(people, own, months)
+        if not (pending := changed_days(sizes, applied)):
+            return
+        sightings = parts.where(F.col("load").isin(pending) & has_person())
+        words = scratch.write(sets.words_of(sightings, scratch), "load")
+        shards = dict(words.groupBy("load").agg(F.collect_set("shard")).collect())
+        for load in pending:
+            is_own, months = F.col("load") == load, touched[load]
+            own = sets.compared(words.where(is_own), load, months, shards.get(load, []))
+            sets.add(own := scratch.write(own))
             applied[str(load)] = sizes[str(load)]
-            merged = _with_share(aggregate.read(months), own, people.read(months), load)
+            merged = _with_share(aggregate.read(months), parts.where(is_own), own, load)
             aggregate.replace(merged, months, applied=applied, period=str(period))
+            scratch.release(own)

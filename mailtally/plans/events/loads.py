@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs import event_loads
 from mailtally.jobs.monthly_aggregate import merge_loads, monthly_aggregate_table
-from mailtally.operators import event_quality
+from mailtally.jobs.people_sets import PeopleSets
+from mailtally.operators import bitmaps, event_quality
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
@@ -48,6 +49,46 @@ def monthly_aggregate_late_merge(
     return table.read().drop("shares")
 
 
+def _stored_people(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    target: str | None,
+    loads: Sequence[date] | None,
+) -> DataFrame:
+    target = target or scratch_path(spark, "monthly")
+    monthly_aggregate_late_merge(spark, data_dir, settings, target, loads)
+    return PeopleSets(monthly_aggregate_table(spark, target)).bitmaps.read()
+
+
+def monthly_reach(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    loads: Sequence[date] | None = None,
+) -> DataFrame:
+    """Each metric's exact audience by month: first-time, retained and regained people.
+
+    It merges ``loads`` into the monthly aggregate at ``target``, and then reads only its bitmaps.
+    """
+    return bitmaps.monthly_reach(_stored_people(spark, data_dir, settings, target, loads))
+
+
+def flow_exclusive_reach(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    loads: Sequence[date] | None = None,
+) -> DataFrame:
+    """Each metric's exact audience by flow over the range, and the part that no other flow has.
+
+    It merges ``loads`` into the monthly aggregate at ``target``, and then reads only its bitmaps.
+    """
+    return bitmaps.exclusive_reach(_stored_people(spark, data_dir, settings, target, loads))
+
+
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and metric, how many events came twice, late or incomplete."""
     return event_quality.audit(Account(spark, data_dir).events)

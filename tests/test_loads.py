@@ -127,7 +127,8 @@ def test_a_load_of_one_event_adds_one_person_and_rewrites_one_month(spark, accou
     assert rows(stored, "month", "unique_count") == [(JANUARY, 101), (FEBRUARY, 100)]
     after = data_files(target)
     assert {file.parent for file in before - after} == {Path(target, "month=2024-01-01")}
-    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+    # One row each for the dictionary, the bitmaps and the aggregate.
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 3
 
 
 def test_the_consent_history_grows_run_by_run(spark, account, target):
@@ -162,21 +163,21 @@ def test_a_refetched_page_brings_its_unsubscribe_into_an_applied_run(spark, acco
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "earlier_rows_stay"),
+    ("job", "table", "earlier_rows_stay", "tables_written"),
     [
-        ("consent_history", "profile_pages", False),
-        ("monthly_aggregate_late_merge", "email_events", True),
+        ("consent_history", "profile_pages", False, 2),
+        ("monthly_aggregate_late_merge", "email_events", True, 3),
     ],
 )
 def test_half_a_load_and_then_the_rest_equal_one_load_despite_stops(
-    spark, account, awkward_dir, target, job, table, earlier_rows_stay
+    spark, account, awkward_dir, target, job, table, earlier_rows_stay, tables_written
 ):
     everything = awkward_tables()[table]
     JOBS[job](spark, account(**{table: everything[::2]}), target=target)
     rest = account(**{table: everything if earlier_rows_stay else everything[1::2]})
     with stops_after_commits() as armed:
         armed.add(target)
-        for _ in ("side table", "table"):
+        for _ in range(tables_written):
             with pytest.raises(Stopped):
                 JOBS[job](spark, rest, target=target)
     assert_same(JOBS[job](spark, rest, target=target), run_sql(definition(job), awkward_dir))
