@@ -1,14 +1,23 @@
-"""Looks at events, newest first. ``metric_id`` narrows a look to one metric."""
+"""Looks at events, newest first. ``metric_id`` narrows a look to one metric.
+
+With ``Settings.event_log``, a look at first pages reads only the days that those pages reach.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.operators import timeline
 from mailtally.operators.timeline import PAGE_SIZE
-from mailtally.settings import DEFAULTS, Settings
+from mailtally.plans.events.loads import event_log_load
+from mailtally.settings import DEFAULTS, Settings, start_of
 from mailtally.sources.account import Account
+from mailtally.sources.newest import NewestEvents
+from mailtally.storage.scratch import scratch_path
 
 
 def _events_of(account: Account, metric_id: str | None) -> DataFrame:
@@ -25,7 +34,11 @@ def timeline_recent(
 ) -> DataFrame:
     """One page of the newest events, by default 50 across all metrics."""
     account = Account(spark, data_dir, settings)
-    return timeline.recent(_events_of(account, metric_id), account.catalog, page_size)
+    if account.event_log:
+        events = NewestEvents(account.event_log).for_page(page_size, metric_id)
+    else:
+        events = _events_of(account, metric_id)
+    return timeline.recent(events, account.catalog, page_size)
 
 
 def metric_timeline(
@@ -43,7 +56,25 @@ def timeline_fanout(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """The first timeline page of every metric that appears on the first page of all events."""
-    return timeline.fanout(Account(spark, data_dir, settings).events, page_size)
+    account = Account(spark, data_dir, settings)
+    log = account.event_log
+    events = NewestEvents(log).for_fanout(page_size) if log else account.events
+    return timeline.fanout(events, page_size)
+
+
+def timeline_on_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """``timeline_fanout`` of the events up to the end of the run day, to look into a past day.
+
+    It probes the event log backwards from that day. If the settings name none, one is loaded first.
+    """
+    if not settings.event_log:
+        settings = replace(settings, event_log=scratch_path(spark, "event-log"))
+        event_log_load(spark, data_dir, settings.event_log)
+    day_end = start_of(settings.run_day + timedelta(days=1), settings.zone)
+    newest = NewestEvents(Account(spark, data_dir, settings).event_log, before=day_end)
+    return timeline.fanout(newest.for_fanout(page_size), page_size)
 
 
 def timeline_heads(
