@@ -89,6 +89,22 @@ def subscriber_counts(
     )
 
 
+def consent_by_segment(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Each segment's members, and how many of them have a profile, are subscribed or have left."""
+    people = profiles.select("profile_id", "consent", F.lit(True).alias("has_profile"))
+    return (
+        members.distinct()
+        .join(people, "profile_id", "left")
+        .groupBy("segment_id")
+        .agg(
+            F.count("*").alias("members"),
+            F.count("has_profile").alias("with_profile"),
+            F.count_if(F.col("consent") == v.SUBSCRIBED).alias("subscribed"),
+            F.count_if(F.col("consent") == v.UNSUBSCRIBED).alias("unsubscribed"),
+        )
+    )
+
+
 def audience_counters(
     profiles: DataFrame,
     segments: DataFrame,

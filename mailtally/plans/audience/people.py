@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs import profile_tables
-from mailtally.operators import engagement, hygiene
+from mailtally.jobs.erasure import PersonalTables, purge
+from mailtally.operators import buyers, engagement, erasure, hygiene
 from mailtally.operators.profiles import LISTED_FIELDS, consent_on
-from mailtally.settings import DEFAULTS, Settings
+from mailtally.settings import DEFAULTS, Settings, start_of
 from mailtally.sources.account import Account
 from mailtally.storage.scratch import scratch_path
 from mailtally.storage.table import Table
@@ -88,3 +90,38 @@ def profile_engagement(
     return engagement.profile_engagement(
         account.events, account.catalog, account.profiles, settings.period
     )
+
+
+def customer_rfm_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every buyer's recency, frequency and spend, each graded from 1 to 5 against all buyers."""
+    account = Account(spark, data_dir, settings)
+    return buyers.rfm_segments(account.events, account.catalog, settings.period)
+
+
+def erased_profiles_purge(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    profile_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Remove erased people from the stored events, memberships and pages, and give a receipt.
+
+    The tables lie in ``target`` and start as copies of the account's. Without ``profile_ids``,
+    those are erased whom the snapshot lacks although they have a membership, or an event that was
+    recorded before the run day. The files that were replaced hold them until ``_replaced`` is
+    emptied.
+    """
+    account = Account(spark, data_dir)
+    tables = PersonalTables(spark, target or scratch_path(spark, "personal"))
+    tables.take_over(account)
+    if profile_ids is None:
+        stored = tables.events.read(), tables.members.read()
+        day_start = start_of(settings.run_day, settings.zone)
+        erased = erasure.vanished(account.profiles, *stored, day_start)
+    else:
+        erased = spark.createDataFrame(pa.table({"profile_id": pa.array(profile_ids, pa.string())}))
+    purge(tables, erased)
+    return tables.receipt()

@@ -1,25 +1,29 @@
 """The mailing list and the other segments."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtally.jobs.audience_tables import BUCKETS, AudienceTables
 from mailtally.operators import audience, segments
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
 from mailtally.sources.responses import accepted, consent_items, per_segment_pages
+from mailtally.storage.scratch import scratch_path
 
 
 def consent_times_local(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every profile's consent time on the shop's clock, and whether it precedes the run day."""
-    return audience.consent_times(Account(spark, data_dir).profiles, settings)
+    return audience.consent_times(Account(spark, data_dir, settings).profiles, settings)
 
 
 def subscriber_roster(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mailing list's members, and why each does or does not count as an existing subscriber."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     return audience.roster(account.profiles, account.segments, account.members, settings)
 
 
@@ -27,7 +31,7 @@ def segment_subscriber_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every segment's subscribers and new subscribers, and the gap to its stated size."""
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, settings)
     return audience.subscriber_counts(account.profiles, account.segments, account.members, settings)
 
 
@@ -44,7 +48,28 @@ def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.overlap(Account(spark, data_dir).members)
 
 
-def segment_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_membership_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Who appeared in or vanished from each fetched segment between nightly runs."""
-    pages = per_segment_pages(Account(spark, data_dir).read("profile_pages"))
+    pages = per_segment_pages(Account(spark, data_dir, settings).responses("profile_pages"))
     return segments.membership_changes(accepted(consent_items(pages)))
+
+
+def audience_tables_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    buckets: int = BUCKETS,
+    changes_only: bool = False,
+) -> DataFrame:
+    """Store profiles and memberships in matching buckets, and count each segment's consents.
+
+    ``Settings.audience_tables`` can then name ``target``. With ``changes_only``, the data folder
+    holds just the people who changed, each with all their memberships, and the others stay.
+    """
+    account = Account(spark, data_dir)
+    stored = AudienceTables(spark, target or scratch_path(spark, "audience"), buckets)
+    load = stored.apply_changes if changes_only else stored.replace
+    load(account.profiles, account.members)
+    return audience.consent_by_segment(stored.profiles.read(), stored.members.read())
