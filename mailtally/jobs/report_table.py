@@ -14,6 +14,7 @@ from mailtally.errors import DataQualityError, StorageError
 from mailtally.operators.report_history import conflicting_keys, net_effect, upsert
 from mailtally.schemas import REPORT, REPORT_KEY
 from mailtally.sources.account import Account
+from mailtally.storage.catalog import NamedTable
 from mailtally.storage.scratch import staged
 from mailtally.storage.table import Table
 
@@ -28,9 +29,9 @@ class SchemaState(Enum):
     ALREADY_RIGHT = "already right"
 
 
-def report_table(spark: SparkSession, path: str) -> Table:
+def report_table(spark: SparkSession, path: str, read_only: bool = False) -> NamedTable:
     """The report table at ``path``, whether or not it exists yet."""
-    return Table(spark, path, REPORT)
+    return NamedTable(spark, path, REPORT, read_only=read_only)
 
 
 def refusals_of(report: Table) -> Table:
@@ -58,6 +59,20 @@ def ensure_schema(report: Table, first_rows: DataFrame | None = None) -> SchemaS
     return state
 
 
+def evolve_in_catalog(report: NamedTable, name: str) -> SchemaState:
+    """``ensure_schema`` for readers that go through the catalog, where the table is ``name``.
+
+    Columns are added by ``ALTER TABLE``, so files are rewritten only if a column changes its type.
+    """
+    state = SchemaState.ALREADY_RIGHT
+    if not report.exists() or not set(report.as_stored().dtypes) <= set(report.read().dtypes):
+        state = ensure_schema(report)
+    if added := report.enter(name):
+        state = SchemaState.CHANGED
+    log.info("report table %s: %s, added columns %s", name, state.value, added)
+    return state
+
+
 def open_report(account: Account, path: str) -> Table:
     """The report table, ready for a merge. A new one takes over the account's past reports."""
     report = report_table(account.spark, path)

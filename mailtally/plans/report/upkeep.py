@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.jobs.report_table import (
     deduplicate,
     ensure_schema,
+    evolve_in_catalog,
     merge_corrections,
     open_report,
     report_table,
@@ -14,6 +15,7 @@ from mailtally.jobs.report_table import (
 from mailtally.operators import report_history
 from mailtally.schemas import REPORT
 from mailtally.sources.account import Account
+from mailtally.storage.catalog import identifier, qualified
 from mailtally.storage.scratch import scratch_path
 
 
@@ -32,30 +34,34 @@ def report_dedup(spark: SparkSession, data_dir: str, target: str | None = None)
     return table.read()
 
 
-def report_schema_reconcile(spark: SparkSession, target: str) -> DataFrame:
-    """Create the report table, or bring one with an older layout to the declared schema."""
+def report_schema_reconcile(
+    spark: SparkSession, target: str, table_name: str | None = None
+) -> DataFrame:
+    """Create the report table, or bring one with an older layout to the declared schema.
+
+    With ``table_name`` it becomes an external table in the SQL catalog. Missing columns are then
+    added there, and no file is rewritten.
+    """
     table = report_table(spark, target)
-    ensure_schema(table)
-    return table.read()
+    if table_name is None:
+        ensure_schema(table)
+        return table.read()
+    evolve_in_catalog(table, table_name)
+    return spark.table(qualified(table_name)).select(REPORT.names)
 
 
 def report_view(spark: SparkSession, target: str, view: str) -> DataFrame:
     """Give the report table a name in the SQL catalog, for dashboards. It follows later loads."""
-    folder = report_table(spark, target).required().folder.path
-    name = ".".join(map(_quoted, view.split(".")))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_quoted(folder)}")
-    return spark.table(name)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+    folder = identifier(report_table(spark, target, read_only=True).required().folder.path)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS SELECT * FROM parquet.{folder}")
+    return spark.table(qualified(view))
 
 
 def _stored_rows(spark: SparkSession, data_dir: str, report: str | None) -> DataFrame:
     """The rows of the report table at the path ``report``, or else the account's past reports."""
     if report is None:
         return Account(spark, data_dir).read("report_history")
-    return report_table(spark, report).required().as_stored().to(REPORT)
+    return report_table(spark, report, read_only=True).required().as_stored().to(REPORT)
 
 
 def report_history_audit(

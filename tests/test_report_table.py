@@ -9,6 +9,7 @@ from mailtally.jobs.report_table import (
     SchemaState,
     deduplicate,
     ensure_schema,
+    evolve_in_catalog,
     merge_batch,
     refusals_of,
     report_table,
@@ -17,7 +18,7 @@ from mailtally.plans.report.nightly import daily_report_load
 from mailtally.plans.report.upkeep import report_history_audit, report_upsert, report_view
 from mailtally.schemas import REPORT
 from tests.accounts import report_row
-from tests.comparing import rows
+from tests.comparing import data_files, rows
 from tests.faults import stop_before_commit
 
 DAY, ACTIVE, VIEWED = "04-29-2024", "Active on Site", "Viewed Product"
@@ -55,6 +56,29 @@ def test_an_older_layout_keeps_its_values_under_their_names(spark, target):
     assert ensure_schema(table) is SchemaState.ALREADY_RIGHT
 
 
+def test_adding_columns_in_the_catalog_rewrites_no_file(spark, target, frame):
+    spark.sql("select '01-01-2024' date, 9d delivery_rate, 1d bounce_rate").write.parquet(target)
+    table, before = report_table(spark, target), data_files(target)
+    assert evolve_in_catalog(table, "older_report") is SchemaState.CHANGED
+    assert evolve_in_catalog(table, "older_report") is SchemaState.ALREADY_RIGHT
+    assert data_files(target) == before
+    assert sorted(spark.table("older_report").columns) == sorted(REPORT.names)
+
+    shown = "select bounce_rate, delivery_rate, open_rate from older_report"
+    assert rows(spark.sql(shown)) == [(1.0, 9.0, None)]
+    merge_batch(report_table(spark, target), frame((DAY, ACTIVE, 5)))
+    assert rows(spark.sql(shown)) == [(1.0, 9.0, None), (None, None, 5.0)]
+    with pytest.raises(StorageError, match="is taken"):
+        evolve_in_catalog(report_table(spark, f"{target}-elsewhere"), "older_report")
+
+
+def test_the_catalog_takes_a_new_table_and_one_whose_types_must_change(spark, target):
+    assert evolve_in_catalog(report_table(spark, target), "new_report") is SchemaState.CREATED
+    spark.sql("select 7 subscriber_counts").write.parquet(narrow := f"{target}-narrow")
+    assert evolve_in_catalog(report_table(spark, narrow), "narrow_report") is SchemaState.CHANGED
+    assert spark.table("narrow_report").schema == spark.table("new_report").schema == REPORT
+
+
 def test_an_undeclared_column_is_never_dropped(spark, target):
     wider = spark.sql(f"select '{DAY}' date, 'keep me' remark")
     wider.write.parquet(target)
