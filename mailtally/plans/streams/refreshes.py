@@ -39,6 +39,25 @@ def report_refresh_stream(
     return table.read()
 
 
+def report_stream_audit(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    repair: bool = False,
+) -> DataFrame:
+    """Refresh the report, and check its running counters against the stream's saved state.
+
+    With ``repair``, counters that have drifted are rebuilt and the day's report is written again.
+    """
+    target = target or scratch_path(spark, "report")
+    report_refresh_stream(spark, data_dir, settings, target)
+    audit = report.audit_counters(report_table(spark, target), settings, repair)
+    if repair:
+        report_refresh_stream(spark, data_dir, settings, target)
+    return audit
+
+
 def stream_event_ingest(
     spark: SparkSession,
     data_dir: str,

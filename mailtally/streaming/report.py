@@ -7,16 +7,19 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.errors import DataQualityError
 from mailtally.jobs.report_table import ensure_schema
 from mailtally.operators.catalog import MetricCatalog
-from mailtally.operators.counters import add_counters, counter_facts, tally
+from mailtally.operators.counters import COUNTERS, add_counters, counter_facts, tally
 from mailtally.operators.report import report_rows
 from mailtally.operators.report_history import upsert
 from mailtally.operators.shaping import side_by_side
 from mailtally.settings import Settings
 from mailtally.storage.scratch import checkpointed, staged
 from mailtally.storage.table import Table
-from mailtally.streaming.runner import drain, first_arrivals, is_pending
+from mailtally.streaming.runner import drain, first_arrivals, is_pending, state_keys
+
+_FIGURE = "decimal(28,2)"
 
 
 def _digested(facts: DataFrame) -> DataFrame:
@@ -25,6 +28,17 @@ def _digested(facts: DataFrame) -> DataFrame:
     return facts.select("counter", "value", *halves)
 
 
+def _parameters(settings: Settings) -> str:
+    return f"{settings.period} and focus {settings.focus_message!r}"
+
+
+def running_counters(report: Table, settings: Settings) -> Table:
+    """The one row of event counters that the stream keeps for this range and focus message."""
+    name = f"counters-{sha256(_parameters(settings).encode()).hexdigest()[:12]}"
+    columns = (f"{c.name} {_FIGURE if c.is_money else 'bigint'}" for c in COUNTERS)
+    return report.side_table(name, ", ".join(columns))
+
+
 def refresh_report(
     report: Table,
     events: DataFrame,
@@ -41,9 +55,7 @@ def refresh_report(
     ensure_schema(report)
     audience = checkpointed(audience)
     facts = counter_facts(events, catalog, settings)
-    parameters = f"{settings.period} and focus {settings.focus_message!r}"
-    name = f"counters-{sha256(parameters.encode()).hexdigest()[:12]}"
-    counters = report.side_table(name, tally(facts).schema)
+    counters = running_counters(report, settings)
     published = False
 
     def publish() -> None:
@@ -60,6 +72,32 @@ def refresh_report(
                 counters.replace(so_far, batch_id=batch_id)
         publish()
 
-    drain(first_arrivals(_digested(facts)), apply, counters, parameters)
+    drain(first_arrivals(_digested(facts)), apply, counters, _parameters(settings))
     if not published:
         publish()
+
+
+def audit_counters(report: Table, settings: Settings, repair: bool = False) -> DataFrame:
+    """Each ``counter`` as ``stored``, as ``rebuilt`` from the stream's state, and their ``drift``.
+
+    The state holds every distinct fact that the stream has seen, while the stored counters are sums
+    of gains. The two must agree, and no event is read to check it. ``repair`` stores the rebuilt
+    counters; without it, strict mode fails on any drift.
+    """
+
+    def by_counter(tallies: DataFrame, name: str) -> DataFrame:
+        figures = [F.col(counter.name).cast(_FIGURE) for counter in COUNTERS]
+        return add_counters(tallies).select(figures).unpivot([], None, "counter", name)
+
+    counters = running_counters(report, settings)
+    facts = state_keys(counters)
+    with staged(counters.read().limit(0) if facts is None else tally(facts)) as rebuilt:
+        both = [by_counter(counters.read(), "stored"), by_counter(rebuilt, "rebuilt")]
+        drift = (F.col("stored") - F.col("rebuilt")).cast(_FIGURE)
+        audit = checkpointed(side_by_side(both, ["counter"]).withColumn("drift", drift))
+        drifted = sorted(row.counter for row in audit.where("drift != 0").collect())
+        if drifted and repair:
+            counters.replace(rebuilt)
+    if drifted and settings.strict and not repair:
+        raise DataQualityError(f"these counters differ from the stream's state: {drifted}")
+    return audit

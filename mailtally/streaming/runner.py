@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.errors import StorageError
+from mailtally.storage.files import Location
 from mailtally.storage.table import Table
 
 
+def _checkpoint(table: Table) -> Location:
+    return table.folder / "_stream" / "checkpoint"
+
+
 def drain(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], table: Table, parameters: str = ""
 ) -> None:
@@ -28,7 +33,7 @@ def drain(
     (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply)
-        .option("checkpointLocation", f"{state.path}/checkpoint")
+        .option("checkpointLocation", _checkpoint(table).path)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
@@ -43,6 +48,16 @@ def is_pending(table: Table, batch_id: int) -> bool:
     return batch_id > applied
 
 
+def state_keys(table: Table) -> DataFrame | None:
+    """The keys in the stream's state as of the last batch that ``table`` has, if it has any."""
+    if (batch_id := table.notes.get("batch_id")) is None:
+        return None
+    checkpoint = _checkpoint(table)
+    if not (checkpoint / "commits" / str(batch_id)).exists():
+        raise StorageError(f"{checkpoint.path} lacks the commit of batch {batch_id}")
+    return table.spark.read.load(checkpoint.path, "statestore", batchId=batch_id).select("key.*")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
 
