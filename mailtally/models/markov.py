@@ -79,7 +79,9 @@ def _advance(block: pa.Table) -> pa.Table:
     own = numbers[numbers // BLOCK_STATES == block["block"][0].as_py()]
     right_sides = scale[:, None] * np.column_stack([numbers[:, None] == own, wins])
 
+    earlier = np.full(right_sides.shape[1], np.inf)
     if solutions.size:
+        earlier = np.linalg.norm(residuals, axis=0)
         basis, triangle = np.linalg.qr(images)
         # The second stride makes up for the rounding of the first.
         for _ in range(2):
@@ -88,8 +90,11 @@ def _advance(block: pa.Table) -> pa.Table:
     else:
         solutions, residuals = np.zeros_like(right_sides), right_sides
 
-    unsolved = np.linalg.norm(residuals, axis=0) > _TOLERANCE * np.linalg.norm(right_sides, axis=0)
+    left = np.linalg.norm(residuals, axis=0)
+    unsolved = left > _TOLERANCE * np.linalg.norm(right_sides, axis=0)
     if unsolved.any():
+        if (left >= earlier)[unsolved].all():
+            raise ArithmeticError(f"the solver's residuals stopped falling at {left.max():.3g}")
         trials = _new_directions(residuals[:, unsolved], directions)
         if not 0 < trials.shape[1] <= _DIRECTIONS_KEPT - directions.shape[1]:
             directions, images = directions[:, :0], images[:, :0]
