@@ -7,17 +7,19 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from mailtally.errors import MailtallyError
 from mailtally.functions.dates import GRAINS
+from mailtally.functions.documents import leaves
 from mailtally.operators.aggregates import MEASUREMENTS
 from mailtally.operators.events import DIMENSIONS
 from mailtally.operators.requests import Request
 from mailtally.plans.registry import JOBS
 from mailtally.session import build_session
 from mailtally.settings import DEFAULTS, Period, Settings
+from mailtally.sources.responses import PERSON
 from mailtally.storage.scratch import release_scratch
 
 log = logging.getLogger("mailtally")
@@ -27,9 +29,26 @@ def _request(text: str) -> Request:
     return Request(**json.loads(text))
 
 
+def _milliseconds(text: str) -> timedelta:
+    return timedelta(milliseconds=float(text))
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _JOB_OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
+    "raw_dir": {"required": True, "help": "the folder of raw response files"},
+    "from_paths": {"action": "store_true", "help": "describe files by their paths, not by logs"},
+    "strict": {"action": "store_true", "help": "fail on faulty input"},
+    "fields": {"nargs": "+", "choices": leaves(PERSON), "help": "the attributes to read"},
+    "retry_window": {
+        "type": _milliseconds,
+        "metavar": "MS",
+        "help": "how soon a retry follows its failure (default: 1)",
+    },
+    "profile_ids": {"nargs": "+", "help": "the people to erase (default: those who vanished)"},
+    "changes_only": {"action": "store_true", "help": "the input holds only people who changed"},
+    "repair": {"action": "store_true", "help": "rebuild the counters that have drifted"},
+    "table_name": {"help": "the table's name in the SQL catalog, such as marts.daily_report"},
     "target": {"required": True, "help": "the folder of the stored table"},
     "view": {"required": True, "help": "the view's name, such as marts.daily_report"},
     "report": {"help": "a stored report table to read instead of report_history"},
@@ -80,6 +99,8 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     option("--forecast-end", **_DAY, default=ahead.end, help="where forecasts end (%(default)s)")
     option("--strict", action="store_true", help="fail on faulty input")
     option("--event-log", help="a table made by event_log_load, to read instead of raw events")
+    option("--parsed-responses", help="a store made by landed_responses_parse, to spare parsing")
+    option("--audience-tables", help="tables made by audience_tables_load, to spare shuffles")
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -93,6 +114,8 @@ def _settings(options: argparse.Namespace) -> Settings:
         forecast_period=Period(options.forecast_start, options.forecast_end, options.range_zone),
         strict=options.strict,
         event_log=options.event_log,
+        parsed_responses=options.parsed_responses,
+        audience_tables=options.audience_tables,
     )
 
 

@@ -65,4 +65,5 @@ def test_only_estimates_models_and_table_upkeep_lack_a_statement():
     lacking = {name: job.__module__ for name, job in JOBS.items() if not has_definition(name)}
     tested_apart = ("estimates", "predictions")
     others = {name for name, module in lacking.items() if not module.endswith(tested_apart)}
-    assert others == {"flow_removal_attribution", "report_schema_reconcile", "report_view"}
+    upkeep = {"raw_response_files_load", "report_schema_reconcile", "report_view"}
+    assert others == {"flow_removal_attribution", *upkeep}
