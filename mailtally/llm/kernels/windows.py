@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from mailtally.llm.kernels.arrays import (
+    Spans,
     from_bytes,
     gram_hashes,
     offsets_of,
@@ -58,8 +59,36 @@ def anchored_passages(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
     }
 
 
-def first_windows(passages: pa.Array, window: int) -> np.ndarray:
-    """For a shard's passages in corpus order, the masks of the windows that none earlier equals.
+def _spelled(words: Spans, first: np.ndarray, count: np.ndarray | int) -> pa.Array:
+    """The stretches of text that hold ``count`` words from each ``first`` word on."""
+    return words._replace(starts=words.starts[first], ends=words.ends[first + count - 1]).strings()
+
+
+def suspect_passages(texts: pa.Array, suspects: pa.Array, window: int) -> dict[str, pa.Array]:
+    """For a list of passages per text: the ``text`` and the ``passage`` of each, and its fields."""
+    words, listed = split_words(texts), suspects.flatten()
+    first, windows = _places(suspects, words.first, "windows")
+    return {
+        "text": pa.array(owners(pc.list_value_length(suspects).to_numpy())),
+        "passage": _spelled(words, first, windows + window - 1),
+        **{field.name: listed.field(field.name) for field in listed.type},
+    }
+
+
+def other_windows(passages: pa.Array, masks: np.ndarray, window: int) -> dict[str, np.ndarray]:
+    """The windows outside ``masks``: their ``owner`` and ``shift``, and each one as a passage."""
+    words = split_words(passages)
+    counts = np.diff(words.first) - window + 1
+    owner, shift = owners(counts), ranges(0, counts).astype(np.int32)
+    outside = masks[owner] >> shift & 1 == 0
+    owner, shift = owner[outside], shift[outside]
+    first = words.first[owner] + shift
+    anchors = gram_hashes(words.hashes(), window)[first].view(np.int64)
+    return dict(owner=owner, shift=shift, anchor=anchors, passage=_spelled(words, first, window))
+
+
+def repeated_windows(passages: pa.Array, window: int) -> np.ndarray:
+    """For a shard's passages in corpus order, the masks of the windows that an earlier one equals.
 
     A window is a repeat where the matching statistic reaches its length, and the match's first
     position in the shard lies before it.
@@ -75,8 +104,8 @@ def first_windows(passages: pa.Array, window: int) -> np.ndarray:
 
     windows = counts - window + 1
     at = ranges(starts, windows)
-    is_first = (lengths[at] < window) | (earliest[at] == at)
-    masks = np.add.reduceat(is_first << ranges(0, windows), offsets_of(windows)[:-1])
+    is_repeat = (lengths[at] == window) & (earliest[at] < at)
+    masks = np.add.reduceat(is_repeat << ranges(0, windows), offsets_of(windows)[:-1])
     return masks.astype(np.int32)
 
 
@@ -87,14 +116,13 @@ def _places(passages: pa.Array, first_word: np.ndarray, field: str) -> tuple[np.
     return first_word[text] + listed.field("start").to_numpy(), listed.field(field).to_numpy()
 
 
-def cut_repeats(texts: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
-    """Cut out the words of the windows that lie in ``suspects`` but not in the masks ``firsts``."""
+def cut_repeats(texts: pa.Array, repeats: pa.Array, window: int) -> pa.Array:
+    """Cut out the words of the windows in ``repeats``, a list of masks per text."""
     words = split_words(texts)
     is_repeat = np.zeros(len(words.starts), bool)
-    is_repeat[ranges(*_places(suspects, words.first, "windows"))] = True
-    starts, masks = _places(firsts, words.first, "mask")
+    starts, masks = _places(repeats, words.first, "mask")
     passage, bit = np.nonzero(masks[:, None] >> np.arange(_MASK_BITS, dtype=np.int32) & 1)
-    is_repeat[starts[passage] + bit] = False
+    is_repeat[starts[passage] + bit] = True
 
     # Windows of one text that overlap or touch make one span.
     at = np.flatnonzero(is_repeat)

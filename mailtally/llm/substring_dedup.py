@@ -6,26 +6,33 @@ all its occurrences to one shard.
 
 1. Documents are cut into passages of windows with one anchor. A passage whose anchor occurs
    nowhere else holds no repeat, and its words are never moved.
-2. The other passages are suspects. Identical ones are merged into the earliest before the shuffle,
-   so boilerplate in a third of the corpus reaches its shard once.
+2. The other passages are suspects, and every occurrence of one goes to the shard of its anchor.
+   Those of a very common anchor are first searched where they lie, so no shard is overfilled.
 3. Each shard is indexed, and its passages are streamed through the index. Their matching
-   statistics tell which windows occur here for the first time.
-4. All other suspect windows are cut from their documents.
+   statistics tell which windows also occur earlier.
+4. Those windows, and no others, are cut from their documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.batches import bound_batches, text_slices, text_udf, whole_keys
 from mailtally.llm.frames import Carried
-from mailtally.llm.kernels.windows import anchored_passages, cut_repeats, first_windows
-from mailtally.llm.text import bind, words
+from mailtally.llm.kernels.windows import (
+    anchored_passages,
+    cut_repeats,
+    other_windows,
+    repeated_windows,
+    suspect_passages,
+)
 from mailtally.operators.skew import salted_join
 from mailtally.storage.scratch import Scratch, checkpointed
 
@@ -36,6 +43,9 @@ _RESULT_TYPE = """struct<kept_text: string, n_words: bigint, n_removed: bigint,
 # A document's place in the corpus is its id and then, for equal ids, a hash of its text.
 _DOCUMENT = ["id", "tie"]
 _ORIGIN = [*_DOCUMENT, "start"]
+# What goes to a shard: a passage to search, or else the mask of repeats that were found already.
+_ROUTED = "id long, tie long, start int, anchor long, passage string, mask int"
+_CROWD_PASSAGES = 50_000
 _LAST_ID = (1 << 63) - 1
 
 
@@ -60,74 +70,66 @@ def _suspects(texts: DataFrame, window: int, crowd: int) -> DataFrame:
         return checkpointed(by_document.agg(F.collect_set(suspect).alias("suspects")))
 
 
-def _distinct_passages(suspected: DataFrame, window: int) -> DataFrame:
-    """The words of each distinct suspect passage, and where it first occurs."""
-
-    def spelled_out(all_words: Column) -> Column:
-        def passage(suspect: Column) -> Column:
-            own = F.slice(all_words, suspect["start"] + 1, suspect["windows"] + window - 1)
-            return suspect.withField("passage", F.concat_ws(" ", own))
-
-        return F.transform("suspects", passage)
-
-    passages = suspected.select(*_DOCUMENT, F.inline(bind(words(F.col("text")), spelled_out)))
-    keys = ["anchor", "passage", "crowded"]
-    return passages.groupBy(*keys).agg(F.min(F.struct(*_ORIGIN)).alias("at")).select(*keys, "at.*")
-
-
-def _searched(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The passages with a window that occurs nowhere earlier in the shard, and their ``mask``."""
+def _searched(shard: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """A shard's passages in corpus order, with their masks. Those of repeated rows come once."""
     shard = shard.sort_by([(name, "ascending") for name in _ORIGIN])
-    masks = first_windows(shard["passage"], window)
-    return shard.append_column("mask", pa.array(masks)).filter(masks != 0)
-
+    moves_on = np.any([np.diff(shard[name].to_numpy()) != 0 for name in _ORIGIN], axis=0)
+    shard = shard.filter(np.append(True, moves_on))
+    return shard, repeated_windows(shard["passage"], window)
 
-def _without_crowds(passages: DataFrame, window: int) -> DataFrame:
-    """Break up the passages of crowded anchors, and route each window by its own hash instead.
 
-    A common phrase can anchor any number of different passages, which would overfill one shard.
-    So they are first searched where they lie, each Arrow batch as a shard. Every such shard hands
-    on its first occurrence of a window, and those meet in the shard of the window's hash.
-    """
+def _to_route(rows: pa.RecordBatch, changes: Mapping[str, object]) -> pa.RecordBatch:
+    blank = {"passage": pa.nulls(len(rows), pa.string()), "mask": np.zeros(len(rows), np.int32)}
+    return pa.record_batch({name: rows[name] for name in [*_ORIGIN, "anchor"]} | blank | changes)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in batches:
-            yield _searched(shard, window)
 
-    def windows(own: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(own) - window + 1)
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(own, start, window)))
+def _dispersed(crowd: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """Search passages of crowded anchors as a shard, and route each other window by its own hash.
 
-    each_window = F.posexplode(bind(F.split("passage", " "), windows)).alias("shift", "passage")
-    singles = (
-        passages.where("crowded")
-        .sortWithinPartitions("anchor")
-        .select(*_ORIGIN, "passage")
-        .mapInArrow(search, "id long, tie long, start int, passage string, mask int")
-        .select(*_ORIGIN, "mask", each_window)
-        .where(F.getbit("mask", "shift") == 1)
-        .withColumns({"start": F.col("start") + F.col("shift"), "anchor": F.xxhash64("passage")})
-        .drop("mask", "shift")
-    )
-    return passages.where("NOT crowded").drop("crowded").unionByName(singles)
+    So a common window reaches the shard of its hash once per batch of documents.
+    """
+    crowd, masks = _searched(crowd, window)
+    yield _to_route(crowd, {"anchor": crowd["tie"], "mask": masks}).filter(masks != 0)
+    firsts = other_windows(crowd["passage"], masks, window)
+    rows = crowd.take(firsts.pop("owner"))
+    starts = pc.add(rows["start"], firsts.pop("shift"))
+    yield _to_route(rows, {"start": starts, **firsts})
 
 
-def _first_windows(passages: DataFrame, window: int) -> DataFrame:
-    """Per document, the masks of the suspect windows that occur nowhere earlier.
+def _repeats(suspected: DataFrame, window: int) -> DataFrame:
+    """Per document, the masks of the suspect windows that an index finds earlier.
 
     A shard is one Arrow batch of whole anchors, so an index stays small however large the task.
     """
 
+    def spelled_out(batch: pa.RecordBatch) -> pa.RecordBatch:
+        passages = suspect_passages(batch["text"], batch["suspects"], window)
+        text = passages.pop("text")
+        return pa.record_batch({name: batch[name].take(text) for name in _DOCUMENT} | passages)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.concat_batches([spelled_out(batch[p]) for p in text_slices(batch["text"])])
+            usual, crowd = found.filter(pc.invert(found["crowded"])), found.filter(found["crowded"])
+            yield _to_route(usual, {"passage": usual["passage"]})
+            for start in range(0, len(crowd), _CROWD_PASSAGES):
+                yield from _dispersed(crowd.slice(start, _CROWD_PASSAGES), window)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in whole_keys(batches, "anchor"):
-            yield _searched(shard, window).select([*_ORIGIN, "mask"])
+        for batch in whole_keys(batches, "anchor"):
+            yield batch.filter(batch["passage"].is_null()).select([*_ORIGIN, "mask"])
+            if len(shard := batch.drop_null()):
+                shard, masks = _searched(shard, window)
+                judged = shard.select(_ORIGIN).append_column("mask", pa.array(masks))
+                yield judged.filter(masks != 0)
 
     return (
-        passages.repartition("anchor")
+        suspected.mapInArrow(route, _ROUTED)
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(search, "id long, tie long, start int, mask int")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_list(F.struct("start", "mask")).alias("firsts"))
+        .agg(F.collect_set(F.struct("start", "mask")).alias("repeats"))
     )
 
 
@@ -165,11 +167,9 @@ def remove_repeated_passages(
         # Repeated rows share their key, so it can be hot.
         census = scratch.write(rows.select(*_DOCUMENT))
         suspected = salted_join(texts, suspects, _DOCUMENT, census=census)
-        passages = scratch.write(_distinct_passages(suspected, window))
-        firsts = _first_windows(_without_crowds(passages, window), window)
-        findings = checkpointed(suspects.join(firsts, _DOCUMENT, "left"))
+        findings = checkpointed(_repeats(suspected, window))
         judged = salted_join(rows, findings, _DOCUMENT, "left", census)
 
     cut = text_udf(docs.sparkSession, partial(cut_repeats, window=window), _RESULT_TYPE)
-    judged = judged.withColumn("cut", cut(text, "suspects", "firsts"))
+    judged = judged.withColumn("cut", cut(text, "repeats"))
     return carried.restore(judged.select("*", "cut.*"), RESULTS)
