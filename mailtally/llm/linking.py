@@ -2,8 +2,9 @@
 
 A task gets a tile of bounded weight and returns at most one link per member. A group that is too
 heavy for one tile is cut into blocks, and its most central member, the hub, goes to each of them.
-That settles a mass of near copies in linear time. Members that do not reach the hub, and that no
-bound rules out, are then compared with all others, block against block. No connection is lost.
+That settles a mass of near copies in linear time. Members that do not reach the hub are then
+compared with all others, block against block, unless they are a crowd for which the caller has a
+better way. No connection is lost.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def spanning_links(
     matcher: Matcher,
     block_weight: int,
     scratch: Scratch,
-    prune: Callable[[DataFrame], DataFrame] | None = None,
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all similar pairs within groups would.
 
@@ -110,8 +111,8 @@ def spanning_links(
         members: A written table of ``group`` and ``node`` (longs), the ``payload`` to compare, its
             positive ``weight``, and a ``centrality`` that is high for typical members.
         block_weight: A tile holds about this much weight, or twice that for two blocks.
-        prune: Leaves out members that provably have no similar one in their group. It is used
-            when those who miss their hub fill more than a block.
+        link_crowds: Gives the links of the groups in which those who miss the hub fill more than a
+            block. It gets all their members, with the ``hub`` and whether they are ``settled``.
     """
     # A member that outweighs a block must not make more blocks than there are members.
     members = members.withColumn("weight", F.least("weight", F.lit(block_weight / 2)))
@@ -135,8 +136,10 @@ def spanning_links(
     (most_open_blocks,) = layouts.agg(F.max("open_blocks")).first()
     if not most_open_blocks:
         return links
-    if prune and most_open_blocks > 1:
-        left = scratch.write(prune(lookup_join(left, layouts.select("group"), ["group"])))
-        layouts = scratch.write(_layouts(left, block_weight))
+    if link_crowds and most_open_blocks > 1:
+        crowds = layouts.where("open_blocks > 1").select("group")
+        links = links.unionByName(link_crowds(lookup_join(left, crowds, ["group"])))
+        if (layouts := layouts.where("open_blocks = 1")).isEmpty():
+            return links
     laid_out = lookup_join(left, layouts, ["group"])
     return links.unionByName(_links_in_tiles(laid_out, _block_pairs(), matcher))

@@ -3,7 +3,8 @@
 1. Identical texts become one node, with one BagMinHash signature.
 2. Nodes that share a band of the signature, and agree in enough of its other registers, are joined
    into neighbourhoods. No text moves for this.
-3. Within each neighbourhood the texts' multiset overlap is verified exactly.
+3. Within each neighbourhood the texts' multiset overlap is verified exactly. A crowd that does not
+   gather around one text, such as the pages of a template, is first split by exact bounds.
 4. The connected components of the verified links are the classes.
 """
 
@@ -12,11 +13,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.llm.batches import text_slices, text_udf
@@ -33,6 +33,7 @@ from mailtally.storage.scratch import Scratch, checkpointed
 _DEVIATIONS = 4.75
 # What a text weighs besides its bytes, which bounds the number of short texts in a tile.
 _ROW_BYTES = 512
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -123,6 +124,11 @@ def _with_roots(components: DataFrame) -> DataFrame:
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The nodes that may have a near copy, each with a ``group`` that holds all its candidates."""
+
+    def all_together(crowds: DataFrame) -> DataFrame:
+        # Comparing all their sketches would be quadratic, and their texts can be split in one go.
+        return crowds.where("NOT settled").selectExpr("group", "node", "hub AS other")
+
     colliding = _colliding(nodes, scratch)
     members = colliding.select(
         F.explode("groups").alias("group"),
@@ -131,8 +137,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, scratch: Scratch)
         F.col("sketch").alias("payload"),
         F.lit(similarity.registers).alias("weight"),
     )
-    block_weight = math.ceil(similarity.block_bytes / 8)
-    candidates = spanning_links(members, similarity.match_sketches, block_weight, scratch)
+    weight = math.ceil(similarity.block_bytes / 8)
+    candidates = spanning_links(members, similarity.match_sketches, weight, scratch, all_together)
     grouped = _with_roots(connected_components(candidates, scratch))
     return scratch.write(grouped.join(colliding.select("node", "digest", "centrality"), "node"))
 
@@ -176,10 +182,55 @@ def _within_reach(members: DataFrame, similarity: Similarity, scratch: Scratch)
     return members.join(bounds.where(F.col("reach") >= least_partner), "node", "left_semi")
 
 
+def _split_by_rare_shingles(
+    members: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """The members in finer groups, between which there is no link. Those left alone are dropped.
+
+    Order each bag from its rarest shingle on. The first shingle that two linked bags share lies in
+    the first 1 - t of both, and in the first (1 - t) / (1 + t) of the smaller one. This is the
+    prefix filter of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008.
+    """
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["payload"]):
+                bags = shingle_bags(batch["payload"][part], similarity.shingle_words)
+                keys = bags.element.view(np.int64) ^ batch["group"][part].to_numpy()[bags.bag]
+                node = batch["node"][part].take(bags.bag)
+                yield pa.record_batch(dict(shingle=keys, node=node, times=bags.weight))
+
+    texts = members.select("group", "node", "payload")
+    shingles = scratch.write(texts.mapInArrow(entries, "shingle long, node long, times long"))
+    shared = scratch.write(shingles.groupBy("shingle").count().where("count > 1"))
+    own, slack = Window.partitionBy("node"), 1 - similarity.threshold + _ROUNDING
+    rarer = F.sum("times").over(own.orderBy("count", "shingle")) - F.col("times")
+    rare = scratch.write(
+        lookup_join(shingles, shared, ["shingle"], "left")
+        .withColumn("depth", rarer / F.sum("times").over(own))
+        .where(F.isnotnull("count") & (F.col("depth") <= slack))
+    )
+    early = rare.where(F.col("depth") <= slack / (1 + similarity.threshold))
+    meeting = scratch.write(early.groupBy("shingle").agg(F.min("node").alias("other")))
+    met = lookup_join(rare, meeting, ["shingle"]).select("node", "other").where("node != other")
+    groups = _with_roots(connected_components(met.distinct(), scratch))
+    return members.drop("group").join(groups, "node")
+
+
 def _classes(
     rows: DataFrame, nodes: DataFrame, census: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """For the ``digest`` of each text in a class of several rows: that class, its id and size."""
+
+    def links_of(members: DataFrame, *link_crowds: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        matcher, weight = similarity.match_texts, similarity.block_bytes
+        return spanning_links(members, matcher, weight, scratch, *link_crowds)
+
+    def after_splitting(crowds: DataFrame) -> DataFrame:
+        near = scratch.write(_within_reach(crowds.select(members.columns), similarity, scratch))
+        return links_of(scratch.write(_split_by_rare_shingles(near, similarity, scratch)))
+
     neighbourhoods = _neighbourhoods(nodes, similarity, scratch)
     texts = lookup_join(rows.select("digest", "text"), neighbourhoods, ["digest"], census=census)
     members = texts.select(
@@ -190,9 +241,7 @@ def _classes(
         (F.octet_length("text").cast("long") + _ROW_BYTES).alias("weight"),
     )
     members = scratch.write(members.dropDuplicates(["node"]))
-    prune = partial(_within_reach, similarity=similarity, scratch=scratch)
-    links = spanning_links(members, similarity.match_texts, similarity.block_bytes, scratch, prune)
-    linked = _with_roots(connected_components(links, scratch))
+    linked = _with_roots(connected_components(links_of(members, after_splitting), scratch))
 
     grouped = scratch.write(
         nodes.join(linked, "node", "left")

@@ -81,6 +81,26 @@ def test_pages_of_one_template_are_cleared_without_pairing_their_blocks(docs, mo
     assert sizes[-1] <= 12
 
 
+def test_the_work_on_templated_pages_grows_in_proportion_even_if_each_has_a_copy(docs, monkeypatch):
+    template, link, tiles_seen = prose(120, "template"), linking._links_in_tiles, []
+
+    def record(members, tiles, matcher):
+        placed = members.select("group", F.explode(tiles).alias("tile")).groupBy("group", "tile")
+        tiles_seen.extend(size for (size,) in rows(placed.count(), "count"))
+        return link(members, tiles, matcher)
+
+    def work_on(pages):
+        tiles_seen.clear()
+        texts = {n: f"{template} {prose(40, n // 2)} end{n}" for n in range(pages)}
+        marked = mark_near_copies(docs(texts.items()), Similarity(block_bytes=30_000))
+        assert dict(rows(marked, "doc_id", "class_id")) == {n: n - n % 2 for n in texts}
+        return sum(tiles_seen), sum(size**2 for size in tiles_seen)
+
+    monkeypatch.setattr(linking, "_links_in_tiles", record)
+    (few_rows, few_pairs), (many_rows, many_pairs) = work_on(500), work_on(2000)
+    assert many_rows < 4.6 * few_rows and many_pairs < 4.6 * few_pairs
+
+
 def test_weights_thresholds_and_ties_worked_by_hand(docs):
     long, refrain = words(prose(104, 1)), prose(10, 2) + " "
     given = [
