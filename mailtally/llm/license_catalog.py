@@ -9,7 +9,11 @@ CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_dom
 
 
 class LicenseRule(NamedTuple):
-    """A licence and the sentence identifiers that state it, in order; ``?`` marks optional ones."""
+    """A licence and the sentence identifiers that state it, in order.
+
+    A step is an identifier, or several joined by ``+``. After it, ``?`` makes it optional and ``*``
+    also lets it repeat. The identifier ``...`` stands for any sentences of one licence's length.
+    """
 
     license: str
     category: str
@@ -27,12 +31,14 @@ class Catalog(NamedTuple):
         rules: Tried in this order. A rule uses up the sentences that it matches.
         rewordings: Regular expressions and their replacements, applied in this order to a reduced
             sentence before the search.
+        context: Identifiers that rules may use, but that say nothing about a licence themselves.
     """
 
     keywords: tuple[str, ...]
     sentences: dict[str, str]
     rules: tuple[LicenseRule, ...]
     rewordings: tuple[tuple[str, str], ...] = ()
+    context: tuple[str, ...] = ()
 
 
 _KEYWORDS = (
@@ -46,6 +52,7 @@ _KEYWORDS = (
     "available",
     "modify",
     "subject",
+    "governed",
     "warrant",
     "endorse",
     "advertising",
@@ -67,6 +74,7 @@ _CLAUSES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense_grant": "free and unencumbered software released into the public domain",
     "no_warranty": "(?:provided|distributed) .{0,80}as is .{0,40}warrant(?:y|ies)",
+    "copyright_line": r"copyright (?:c|\d{4})",
     "rights_reserved": "all rights reserved",
     "public_domain": "(?:is|are) (?:hereby )?(?:in|placed in|released into|dedicated to) the public"
     " domain",
@@ -81,11 +89,71 @@ _FULL_TEXTS = (
     LicenseRule("Unlicense", "public_domain", "unlicense_grant"),
 )
 
-# How a notice or an SPDX tag leads up to a licence's name. Each way must hold one of the keywords.
+# Telling sentences from the bodies of the long licences.
+_LONG_CLAUSES = {
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "gnu_no_warranty": "there is no warranty for the (?:program|library) to the extent permitted",
+    "lgpl_basis": "incorporates the terms and conditions of version 3 of the gnu general public"
+    " license",
+    "gfdl_purpose": "the purpose of this license is to make a manual textbook",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "apache_patents": "grant of patent license",
+    "mpl_grant": "hereby grants you a world wide royalty free non exclusive license",
+}
+_GPL_BODY = "gnu_verbatim ... gnu_no_warranty"
+_GFDL_BODY = "gnu_verbatim ... gfdl_purpose"
+# The titles and bodies of the GNU licences. A rule also takes up the sample notice in an appendix.
+_LONG_TEXTS = {
+    "GPL-3.0": ("general public license version 3 29 june 2007", _GPL_BODY),
+    "GPL-2.0": ("general public license version 2 june 1991", _GPL_BODY),
+    "GPL-1.0": ("general public license version 1 february 1989", _GPL_BODY),
+    "AGPL-3.0": ("affero general public license version 3 19 november 2007", _GPL_BODY),
+    "LGPL-3.0": ("lesser general public license version 3 29 june", "gnu_verbatim ... lgpl_basis"),
+    "LGPL-2.1": ("lesser general public license version 2 1 february 1999", _GPL_BODY),
+    "LGPL-2.0": ("library general public license version 2 june 1991", _GPL_BODY),
+    "GFDL-1.3": ("free documentation license version 1 3 3 november 2008", _GFDL_BODY),
+    "GFDL-1.2": ("free documentation license version 1 2 november 2002", _GFDL_BODY),
+}
+_TITLES = {
+    **{f"title_{license}": f"gnu {title}" for license, (title, _) in _LONG_TEXTS.items()},
+    "title_Apache-2.0": "apache license version 2 0 january 2004",
+    "title_MPL-2.0": "(?<!the )mozilla public license version 2 0",
+    "title_MPL-1.1": "(?<!the )mozilla public license version 1 1",
+}
+_LONG_RULES = (
+    *(
+        LicenseRule(license, "copyleft", f"{body} ...+under_{license}-or-later?")
+        for license, (_, body) in _LONG_TEXTS.items()
+    ),
+    LicenseRule("Apache-2.0", "permissive", "apache_terms ... apache_patents"),
+    LicenseRule("MPL-2.0", "copyleft", "mpl_grant ... no_warranty"),
+    LicenseRule("MPL-1.1", "copyleft", "mpl_grant ...+under_MPL-1.1+...+rights_reserved?"),
+)
+
+# How a notice or a tag leads up to a licence's name. Each way must hold one of the keywords.
 _THE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
-_UNDER = (
-    "(?:(?<!not |never |no longer )(?:licensed|released|distributed|published|available|modify it)"
-    f" under|is subject to|spdx license identifier) {_THE}"
+_VERB = "(?:licensed|released|distributed|published|available|modify it)"
+_UNDER = f"(?:{_VERB} under|(?:is|are) subject to|governed by|license (?:identifier|tag)) {_THE}"
+# A negation reaches a verb across these words, and a negative subject across any of its own clause.
+_BETWEEN = (
+    "(?: (?:be|been|being|to|yet|ever|hereby|(?!only)[a-z]+ly|it|or|and or|made|placed"
+    "|used?|copy|copied|modified|shared?|(?:re)?distributed?|released|dedicated)){0,8}"
+)
+_NOT = "(?<= )(?:not|never|cannot|no longer|nor|neither|[a-z]+n t)"
+_NOTHING = (
+    "(?:(?<= )(?:none|nothing|neither|not all)|^ no)"
+    "(?: (?!and |but )[^ ]+){0,10}? (?:is|are|be|been)"
+)
+_NEGATED = f"((?:{_NOT}|{_NOTHING}){_BETWEEN}"
+# Names that are also those of institutions, and words after which they mean these.
+_BODIES = "(?:mit|isc|bsd|expat)"
+_THEIR = "(?:approval|auspices|contract|funding|guidelines|polic(?:y|ies)|press|rules|supervision)"
+# A refusal loses the word that would make it a grant to "!", which no reduced sentence holds.
+_REFUSALS = (
+    (f"{_NEGATED} (?:{_VERB}|subject|governed)) (?:under|to|by) ", "$1 ! "),
+    (f"{_NEGATED}) (?:in|into|to) (?=the public domain )", "$1 ! "),
+    (f" subject to (?:the )?{_BODIES} (?!licens|terms |style |and |or |[0-9]|$)", " subject "),
+    (f" {_BODIES}(?: s)? {_THEIR} ", " "),
 )
 # What follows a name in a list of licences. Commas are gone by then, so it may be nothing.
 _AND = "(?: only| licenses?)?(?: and| or){0,2}(?: under)?"
@@ -98,7 +166,7 @@ _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 _GNU = (
     ("AGPL", "affero ", ("3.0",)),
     ("LGPL", "(?:lesser|library) ", ("3.0", "2.1", "2.0")),
-    ("GPL", "", ("3.0", "2.0")),
+    ("GPL", "", ("3.0", "2.0", "1.0")),
 )
 # The Creative Commons conditions, their combinations with the longest first, and versions.
 _CONDITIONS = {
@@ -137,6 +205,7 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         ("Zlib", "permissive", "zlib"),
         ("GFDL", "copyleft", "(?:gfdl|gnu (?:fdl|free documentation))"),
         ("MPL-2.0", "copyleft", "(?:mpl|mozilla public)" + _version("2.0")),
+        ("MPL-1.1", "copyleft", "(?:mpl|mozilla public)" + _version("1.1")),
         ("EPL-2.0", "copyleft", "(?:epl|eclipse public)" + _version("2.0")),
         ("CC0-1.0", "public_domain", "(?:cc0|creative commons (?:cc0|zero))"),
         ("Unlicense", "public_domain", "unlicense"),
@@ -169,17 +238,24 @@ def _public_licenses() -> Catalog:
     named = _named_licenses()
     notices = {f"under_{license}": _UNDER + name for license, _, name in named}
     grants = [
+        *(r._replace(sentences=f"title_{r.license} ... {r.sentences}") for r in _LONG_RULES),
         *_FULL_TEXTS,
         *(LicenseRule(license, category, f"under_{license}") for license, category, _ in named),
     ]
+    # A reservation of rights in the header above a grant, or in the copyright line below it, is
+    # part of that notice.
+    reserved = "copyright_line+rights_reserved*"
+    header = f"{reserved} rights_reserved? copyright_line* prose? prose?"
     rules = (
-        # A reservation of rights just before a grant is part of its copyright line.
-        *(rule._replace(sentences=f"rights_reserved? {rule.sentences}") for rule in grants),
+        *(rule._replace(sentences=f"{header} {rule.sentences} {reserved}") for rule in grants),
         LicenseRule("Public-Domain", "public_domain", "public_domain"),
         LicenseRule("All-Rights-Reserved", "proprietary", "rights_reserved"),
     )
-    lists = _one_grant_each([name for *_, name in named])
-    return Catalog(_KEYWORDS, _CLAUSES | notices, rules, (lists,))
+    names = [name for *_, name in named]
+    refusal = {"refusal": f"! {_THE}(?:{'|'.join(names)}|public domain)"}
+    sentences = _CLAUSES | _LONG_CLAUSES | _TITLES | notices | refusal
+    rewordings = (*_REFUSALS, _one_grant_each(names))
+    return Catalog(_KEYWORDS, sentences, rules, rewordings, context=("copyright_line",))
 
 
 PUBLIC_LICENSES = _public_licenses()

@@ -26,7 +26,11 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"[.!?](?<!\bv\.|\binc\.)\s|\n[^\p{L}\p{N}\n]*\n"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _SPEAKS_OF_LICENSE = " licens(?:e|es|ed|ing) "
+_LICENSE_TAG = r"""licen[cs]e["']? ?[:=](?!\s*v)"""
 _PROSE = "prose"
+# The longest licences have some 300 sentences, whose identifiers take up half as many characters.
+_GAP = ".{0,6000}?"
+_REPEATS = {"?": "?", "*": "{0,64}"}
 
 
 def _has_keyword(lowered: Column, catalog: Catalog) -> Column:
@@ -34,7 +38,8 @@ def _has_keyword(lowered: Column, catalog: Catalog) -> Column:
 
 
 def _normalised(sentence: Column, catalog: Catalog) -> Column:
-    spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), _NOT_A_WORD, " ")
+    tagged = F.regexp_replace(sentence, _LICENSE_TAG, "license tag ")
+    spaced = F.regexp_replace(F.concat(F.lit(" "), tagged, F.lit(" ")), _NOT_A_WORD, " ")
     normalised = F.replace(spaced, F.lit("licence"), F.lit("license"))
     for pattern, replacement in catalog.rewordings:
         normalised = F.regexp_replace(normalised, pattern, replacement)
@@ -68,11 +73,12 @@ def _sequence(lowered: Column, catalog: Catalog) -> Column:
 
 
 def _rule_pattern(rule: LicenseRule) -> str:
-    steps = (
-        f"(?: {re.escape(step.removesuffix('?'))}(?![^ ])){'?' * step.endswith('?')}"
-        for step in rule.sentences.split()
-    )
-    return "".join(steps)
+    def pattern(step: str) -> str:
+        names = step.rstrip("?*").split("+")
+        parts = (_GAP if name == "..." else f" {re.escape(name)}(?![^ ])" for name in names)
+        return f"(?:{''.join(parts)}){_REPEATS.get(step[-1], '')}"
+
+    return "".join(map(pattern, rule.sentences.split()))
 
 
 def _findings(sequence: Column, catalog: Catalog) -> Column:
@@ -82,7 +88,8 @@ def _findings(sequence: Column, catalog: Catalog) -> Column:
         return F.when(left.contains(rule[0]), marked).otherwise(left)
 
     def described(licenses: Column) -> Column:
-        legal = F.filter(F.split(sequence, " "), lambda name: ~name.isin("", _PROSE))
+        idle = "", _PROSE, *catalog.context
+        legal = F.filter(F.split(sequence, " "), lambda name: ~name.isin(*idle))
         categories = []
         for category in CATEGORIES:
             members = [rule.license for rule in catalog.rules if rule.category == category]
@@ -92,7 +99,7 @@ def _findings(sequence: Column, catalog: Catalog) -> Column:
         return F.struct(*(value.alias(n) for n, value in zip(RESULTS, (licenses, category, legal))))
 
     def required(rule: LicenseRule) -> str:
-        return next(step for step in rule.sentences.split() if not step.endswith("?"))
+        return next(step for step in rule.sentences.split() if step[-1] not in "?*").split("+")[0]
 
     rules = F.lit([[required(r), _rule_pattern(r), f" <{r.license}>"] for r in catalog.rules])
     marked = F.when(sequence != "", F.aggregate(rules, sequence, apply)).otherwise("")
@@ -106,7 +113,8 @@ def scan_licenses(
 
     ``licenses`` are the distinct ones found, in the text's order. ``license_category`` is the most
     restrictive of their categories; it is ``unknown`` if there are licence sentences that complete
-    no rule, and otherwise ``none``. ``license_sentences`` are those sentences' identifiers.
+    no rule, such as a refusal, and otherwise ``none``. ``license_sentences`` are those sentences'
+    identifiers. Of sentences that match at one place, and of rules, the catalogue's first counts.
 
     A null or empty text has none. Repeated rows get the same result, and no rows give no rows.
     Other columns are carried along, unless a result has their name.

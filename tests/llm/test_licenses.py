@@ -1,5 +1,7 @@
 """Licence scans. The holders named here are made up; the clauses are those of public licences."""
 
+import random
+from pathlib import Path
 from string import ascii_lowercase
 
 import pytest
@@ -31,6 +33,8 @@ MIT_NOTICE = "The above copyright notice and this permission notice shall be inc
 GNU = """This program is free software: you can redistribute it and/or modify it under the terms
 of the GNU {}General Public License as published by the Free Software Foundation, {}."""
 LATER = "either version {} of the License, or (at your option) any later version"
+RESERVED, RESERVATION = "Copyright 2020 Acme. All rights reserved.", "All-Rights-Reserved"
+APACHE = "Licensed under the Apache License, Version 2.0; you may not use this file otherwise."
 
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -91,6 +95,25 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Use it under the Sunday License.", [], "unknown"),
     ("They studied at MIT and reserved a table. Mit Recht.", [], "none"),
+    ("This work may not be distributed under the MIT License.", [], "unknown"),
+    ("This code isn't licensed under the MIT License.", [], "unknown"),
+    ("This work cannot be released under CC0.", [], "unknown"),
+    ("None of these photos are in the public domain.", [], "unknown"),
+    ("These photos are not yet in the public domain.", [], "unknown"),
+    ("No part of this book may be copied or distributed under the GPL.", [], "unknown"),
+    ("It is not released under the GPL but licensed under MIT.", ["MIT"], "permissive"),
+    ("If not stated otherwise, all is licensed under CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
+    ("It has no warranty and is released under the MIT License.", ["MIT"], "permissive"),
+    ("This thesis is subject to MIT approval.", [], "none"),
+    ("The study was published under MIT's supervision.", [], "none"),
+    ("This file is subject to the MIT license.", ["MIT"], "permissive"),
+    (f"Released under the MIT License. {RESERVED}", ["MIT"], "permissive"),
+    (f"{RESERVED}\nAuthor: Sam Example\n\n{APACHE}", ["Apache-2.0"], "permissive"),
+    (f"{RESERVED} {RESERVED} Its use is governed by a BSD-style license.", ["BSD"], "permissive"),
+    (f"{APACHE} That is our library. {RESERVED}", ["Apache-2.0", RESERVATION], "proprietary"),
+    ("Copyright 2020 Acme.", [], "none"),
+    ("Name: example\nLicense: GPL-3.0", ["GPL-3.0"], "copyleft"),
+    ('{"name": "example", "license": "ISC"}', ["ISC"], "permissive"),
     ("", [], "none"),
     (None, [], "none"),
 ]
@@ -138,3 +161,56 @@ def test_a_catalog_of_ones_own(docs):
     catalog = Catalog(("book",), {"lend": "take this book", "back": "bring the book back"}, (rule,))
     found = scan_licenses(docs([(1, "Take this book. Bring the book back!")]), catalog)
     assert rows(found, "licenses", "license_category") == [(("Lend",), "restricted")]
+
+
+def test_whole_licence_texts_match_by_their_sentences_in_order(docs):
+    names = "Apache-2.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0"
+    files = [Path("/usr/share/common-licenses", name) for name in names.split()]
+    if not all(file.exists() for file in files):
+        pytest.skip("this system does not keep the common licences")
+    texts = [file.read_text() for file in files]
+    backwards = ["\n\n".join(text.split("\n\n")[::-1]) for text in texts if "GNU" in text[:200]]
+    found = sorted(rows(scan_licenses(docs(enumerate(texts + backwards))), "doc_id", "licenses"))
+    expected = [file.name if "." in file.name else f"{file.name}.0" for file in files]
+    assert [licenses for _, licenses in found[: len(files)]] == [(name,) for name in expected]
+    assert not {name for _, licenses in found[len(files) :] for name in licenses} & set(expected)
+
+
+def match_end(steps, names, at):
+    """Where a rule's steps end if they match the identifiers from ``at`` on."""
+    if not steps:
+        return at
+    wanted, mark = steps[0].rstrip("?*").split("+"), steps[0][-1]
+    if names[at : at + len(wanted)] == wanted:
+        if end := match_end(steps if mark == "*" else steps[1:], names, at + len(wanted)):
+            return end
+    return match_end(steps[1:], names, at) if mark in "?*" else None
+
+
+def test_generated_texts_agree_with_a_plain_matcher(docs):
+    sentences = {
+        "prose": "The weather was fine",
+        "unknown": "Ask us about licensing",
+        "refusal": "It cannot be released under the GPL",
+        "copyright_line": "Copyright 2021 Acme",
+        "rights_reserved": "All rights reserved",
+        "public_domain": "The map is in the public domain",
+        "under_MIT": "Released under the MIT License",
+        "under_CC-BY-NC": "Licensed under CC BY-NC",
+        "mit_grant": MIT_GRANT.strip("#\n"),
+        "mit_notice": MIT_NOTICE.strip(". "),
+        "no_warranty": AS_IS.strip("."),
+    }
+    drawn = [random.Random(n).choices(list(sentences), k=n % 12) for n in range(600)]
+    texts = [". ".join(map(sentences.get, names)) for names in drawn]
+    for names in drawn:
+        for rule in PUBLIC_LICENSES.rules:
+            for at in range(len(names)):
+                if end := match_end(rule.sentences.split(), names, at):
+                    names[at:end] = [rule]
+    expected = [
+        tuple(dict.fromkeys(name.license for name in names if isinstance(name, LicenseRule)))
+        for names in drawn
+    ]
+    found = rows(scan_licenses(docs(enumerate(texts))), "doc_id", "licenses")
+    assert sorted(found) == list(enumerate(expected))
