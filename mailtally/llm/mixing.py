@@ -46,7 +46,9 @@ class Recipe:
         volume: The mix's size as a multiple of the input's.
         max_epochs: No source gives more than this multiple of its size. What it cannot give is
             shared among the others by weight.
-        block_size, shard_size: About how large blocks and shards are.
+        block_size, shard_size: About how large blocks and shards are. The tree deals fewer than a
+            billion blocks, so a mix of more than half as many gets larger ones.
+        min_shards: A small mix still has so many shards, such as one for each reader.
         max_sources: One row per source is collected and broadcast, so more are refused.
     """
 
@@ -55,6 +57,7 @@ class Recipe:
     max_epochs: float = 2.0
     block_size: int = 1 << 13
     shard_size: int = 1 << 22
+    min_shards: int = 1
     seed: int = 0
     max_sources: int = 100_000
 
@@ -236,7 +239,7 @@ def mix_sources(
         rows, sized = _with_own_lots(rows.withColumn("lot", lot), scratch)
         sources = _sources(sized, recipe)
         (volume,) = sources.agg(F.sum("target")).first()
-        shards = max(math.ceil(round(volume or 0) / recipe.shard_size), 1)
+        shards = max(math.ceil(round(volume or 0) / recipe.shard_size), recipe.min_shards, 1)
         blocked = _in_blocks(sized, sources)
         placements, picks = _plan(blocked, sources, shards, recipe.seed)
         rows = lookup_join(_in_blocks(rows, sources), picks, ["lot"], "left", census=blocked)

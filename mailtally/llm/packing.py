@@ -8,7 +8,7 @@ each shard has the corpus's mix of lengths and packs about as well as the whole
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mailtally.errors import DataQualityError
 from mailtally.llm.batches import bound_batches, text_slices
-from mailtally.llm.frames import Carried
+from mailtally.llm.frames import Carried, lookup_join, number_copies
 from mailtally.llm.kernels.arrays import from_bytes, offsets_of, owners, ranges
 from mailtally.llm.kernels.bins import best_fit, improve
 from mailtally.llm.text import decodable
@@ -36,17 +36,20 @@ def cut_pieces(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's token ids and then ``end_id``, in pieces of ``capacity`` and a last one.
 
     Returns the id column, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (binary, little-endian unsigned 32-bit). A null or empty text is ``end_id`` alone.
-    Every row is a document, whether its id is null or repeated. Other columns are ignored, and no
-    rows give no rows.
+    Every row is a document, whether its id is null or repeated. The columns named in ``keep``
+    follow the id; others are ignored. No rows give no rows.
     """
     carried = Carried(docs)
+    labels = {f"label_{place}": name for place, name in enumerate([id_column, *keep])}
     texts = carried.rows.select(
-        carried[id_column].alias("id"), decodable(carried[text_column]).alias("text")
+        *(carried[name].alias(label) for label, name in labels.items()),
+        decodable(carried[text_column]).alias("text"),
     )
     bound_batches(docs.sparkSession)
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
@@ -59,7 +62,7 @@ def cut_pieces(
         document, piece = owners(counts), ranges(0, counts)
         lengths = np.minimum(sizes[document] - piece * capacity, capacity)
         columns = {
-            "id": batch["id"].take(document),
+            **{label: batch[label].take(document) for label in labels},
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
@@ -70,8 +73,8 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pieces_of(batch[part]) for batch in batches for part in text_slices(batch["text"]))
 
-    schema = f"id {dict(texts.dtypes)['id']}, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    schema = f"{texts.drop('text').schema.toDDL()}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, schema).withColumnsRenamed(labels)
 
 
 def pack_pieces(
@@ -79,13 +82,15 @@ def pack_pieces(
     capacity: int = SEQUENCE_TOKENS,
     length_column: str = "length",
     shard_pieces: int = 50_000,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Every row of ``pieces`` with its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Each shard of about ``shard_pieces`` is packed by best fit and then improved by exchanges
     between its underfull sequences. Repeated rows and equal lengths are placed one by one. A
     length that is null or outside 1 to ``capacity`` is refused. No rows give no rows. Other columns
-    are carried along, unless a result has their name.
+    are carried along, unless a result has their name. Only pieces that agree in the columns
+    ``within``, nulls counting as equal, share a sequence.
     """
     carried = Carried(pieces)
     length = carried[length_column].cast("long")
@@ -108,23 +113,41 @@ def pack_pieces(
             {"row": rows[items], "sequence_id": rows[items[head]], "offset": before - before[head]}
         )
 
-    shards = max(math.ceil(count / shard_pieces), 1)
+    group = F.xxhash64(F.to_json(F.struct(*(carried[name] for name in within))))
+    sized = numbered.select("row", length.alias("length"), group.alias("group"))
+    if within:
+        shards = F.ceil(F.count("*") / shard_pieces).alias("shards")
+        sized = lookup_join(sized, checkpointed(sized.groupBy("group").agg(shards)), ["group"])
+    else:
+        sized = sized.withColumn("shards", F.lit(max(math.ceil(count / shard_pieces), 1)))
     places = (
-        numbered.select("row", length.alias("length"))
-        .groupBy(F.pmod(F.xxhash64("row"), shards))
+        sized.groupBy(F.xxhash64("group", F.pmod(F.xxhash64("row"), "shards")))
         .applyInArrow(place, "row long, sequence_id long, offset long")
     )
     return carried.restore(numbered.join(places, "row"), ["sequence_id", "offset"])
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def pack_mix(pieces: DataFrame) -> DataFrame:
+    """``pack_pieces`` for the pieces of a mix, which have its ``shard`` and may be repeated.
+
+    Rows that agree in all else get a ``copy`` number from 0. A sequence holds pieces of one shard
+    and one copy number, so the mix's shards stay as they were dealt and no piece meets itself.
+    """
+    alike = F.xxhash64(*(pieces[name] for name in pieces.columns if name != "shard"))
+    numbered = number_copies(pieces.withColumn("alike", alike), "alike")
+    return pack_pieces(numbered.select(*pieces.columns, "copy"), within=["shard", "copy"])
+
+
+def assemble_sequences(packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per sequence: its ``ids``, their number, and the ``offsets`` at which pieces start.
 
-    A sequence has at most as many pieces as tokens, which bounds each group.
+    A sequence has at most as many pieces as tokens, which bounds each group. Null ids in a piece
+    make its sequence's null. ``keep`` names columns in which a sequence's pieces agree; others are
+    ignored. No rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    sequences = packed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
+    sequences = packed.groupBy("sequence_id", *keep).agg(in_order, F.sum("length").alias("length"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return sequences.select(
-        "sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets"), *keep
     )

@@ -30,7 +30,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOKEN_LIMIT = 1024
 LANGUAGE_FOLDS = 5
-RECIPE = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2)
+RECIPE = Recipe(repeating_weights(3, 1, 2), volume=1.5, max_epochs=2, min_shards=8)
 URL_RULES = (
     UrlRule("allow", "com", "/"),
     UrlRule("block", "example.com", "/en/"),
@@ -66,17 +66,17 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, data_dir)).drop("text")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Pieces with ``ids_crc32`` in the place of their ids."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(_texts(spark, data_dir), tokenizer_dir)
+    """Where each piece of all documents lies in the training sequences."""
+    pieces = cut_pieces(_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(with_checksums(pieces))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, beside its source's size and target."""
+    """How many words the mix takes from each document, and each copy's shard and order there."""
     sized = checkpointed(
         read_documents(spark, data_dir).select(
             "doc_id",
@@ -113,13 +113,16 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     mix = mix_sources(sized, RECIPE)
-    taken = mix.rows.groupBy("row").agg(F.sum("size").alias("taken"))
+    places = F.sort_array(F.collect_list(F.concat_ws(":", "epoch", "shard", "order")))
+    taken = mix.rows.groupBy("row").agg(
+        F.sum("size").alias("taken"), F.array_join(places, ",").alias("placements")
+    )
     sources = F.broadcast(mix.sources.withColumnRenamed("source", "name"))
     return (
         sized.join(taken, "row", "left")
         .join(sources, F.col("source").eqNullSafe(F.col("name")))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
-        .fillna({"taken": 0})
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "placements")
+        .fillna({"taken": 0, "placements": ""})
     )
 
 

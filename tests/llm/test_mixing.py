@@ -31,6 +31,19 @@ def test_targets_worked_by_hand():
     assert source_targets({"a": 1, "b": 10}, Recipe({"a": 1})) == {"a": 2, "b": 0}
 
 
+def targets_by_resharing(sizes):
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(ordered)}
+    capped = {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(capped.values())
+        free = {source: weight for source, weight in weights.items() if source not in capped}
+        shares = {source: left * weight / sum(free.values()) for source, weight in free.items()}
+        if not (over := [source for source in free if shares[source] > 2 * sizes[source]]):
+            return capped | shares
+        capped |= {source: 2 * sizes[source] for source in over}
+
+
 def test_every_source_comes_near_its_target(spark, data_dir):
     texts, by_source = sample_texts(data_dir), defaultdict(list)
     for row in source_mixing(spark, data_dir).collect():
@@ -40,12 +53,45 @@ def test_every_source_comes_near_its_target(spark, data_dir):
     assert not texts
 
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
-    for source, target in source_targets(sizes, RECIPE).items():
+    for source, target in targets_by_resharing(sizes).items():
         own = by_source[source]
-        assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
+        (figures,) = {(row.source_size, row.target) for row in own}
+        assert figures == (sizes[source], pytest.approx(target, rel=1e-12))
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
 
 
+def test_the_query_places_every_copy_where_the_tree_deals_it(spark, small_dir, monkeypatch):
+    def shards_by_source():
+        found = defaultdict(set)
+        for row in source_mixing(spark, small_dir).where("taken > 0").collect():
+            places = [place.split(":") for place in row.placements.split(",")]
+            assert len(places) * row.size == row.taken
+            found[row.source] |= {int(shard) for _, shard, _ in places}
+        assert set().union(*found.values()) == set(range(8))
+        return sum(map(len, found.values())), len(found)
+
+    def in_plain_order(quotas, shards, wanted, seed):
+        source, slot = np.repeat(range(len(quotas)), quotas), np.hstack([*map(np.arange, quotas)])
+        for shard in wanted:
+            yield shard, np.array_split(source, shards)[shard], np.array_split(slot, shards)[shard]
+
+    # Listed in order, the sources would cross the seven borders between shards and no more.
+    dealt, sources = shards_by_source()
+    monkeypatch.setattr(mixing, "deal", in_plain_order)
+    assert shards_by_source()[0] <= sources + 7 < dealt / 1.5
+
+
+def test_a_mix_beyond_the_most_blocks_and_partitions_keeps_its_targets(sized, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 300)
+    monkeypatch.setattr(mixing, "_MOST_PARTITIONS", 4)
+    mix = mix_sources(sized, FINE)
+    mixed = mix.rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    for source, target in rows(mix.sources, "source", "target"):
+        assert abs(sum(row.size for row in mixed if row.source == source) - target) <= 48
+    assert {(row.task, row.shard) for row in mixed} == {(shard % 4, shard) for shard in range(11)}
+    assert mixed == sorted(mixed, key=lambda row: (row.task, row.shard, row.order))
+
+
 def test_shards_are_even_mixed_and_shuffled(sized):
     mix = mix_sources(sized, FINE)
     mixed, targets = mix.rows.collect(), dict(rows(mix.sources, "source", "target"))

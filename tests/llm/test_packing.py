@@ -89,3 +89,23 @@ def test_exchanges_keep_every_item_and_never_lower_the_squared_fill(lengths):
     assert sorted(item for items in better for item in items) == list(range(len(lengths)))
     assert len(better) <= len(start) and all(0 < fill <= 30 for fill in fills(better))
     assert (fills(better) ** 2).sum() >= (fills(start) ** 2).sum()
+
+
+def fewest_bins(lengths, capacity, fills=()):
+    """By trying every bin for every item."""
+    if not lengths:
+        return len(fills)
+    first, *rest = lengths
+    fitting = (n for n, fill in enumerate(fills) if fill + first <= capacity)
+    choices = [(*fills[:n], fills[n] + first, *fills[n + 1 :]) for n in fitting]
+    return min(fewest_bins(rest, capacity, choice) for choice in [*choices, (*fills, first)])
+
+
+def test_small_packings_nearly_always_reach_the_exhaustive_optimum():
+    searched, greedy = [], []
+    for seed in range(300):
+        lengths = random.Random(seed).choices(range(18, 52), k=8)
+        fewest, start = fewest_bins(lengths, 100), best_fit(lengths, 100)
+        greedy.append(len(start) - fewest)
+        searched.append(len(improve(start, lengths, 100)) - fewest)
+    assert set(searched) <= {0, 1} and sum(searched) <= min(9, sum(greedy) / 2)

@@ -60,6 +60,18 @@ def test_every_row_of_the_mix_is_packed(spark, staged, planted_dir):
     assert max(sequence_lengths(packed)) == 2048
 
 
+def test_sequences_stay_within_the_shards_of_the_mix_and_hold_no_piece_twice(spark, staged):
+    mix = corpus_pipeline.source_mixing(spark, staged["near_dedup"], "")
+    packed = staged["sequence_packing"]
+    dealt = rows(mix.selectExpr("doc_id", "spark_partition_id()"))
+    assert rows(packed.where("piece = 0"), "doc_id", "shard") == dealt
+    assert len({shard for _, shard in dealt}) > 2
+    assert len(set(rows(packed, "sequence_id", "shard"))) == len(set(rows(packed, "sequence_id")))
+    assert len(set(rows(packed, "doc_id", "copy", "shard"))) == len(dealt)
+    for place in ("sequence_id", "copy"):
+        assert max(Counter(rows(packed, "doc_id", "piece", place)).values()) == 1
+
+
 @pytest.mark.parametrize("given", [[], JUNK], ids=["no rows", "only junk"])
 def test_nothing_to_keep_gives_no_sequences(spark, corpus, given):
     assert corpus_pipeline.run(spark, corpus(given)).isEmpty()
@@ -94,5 +106,6 @@ def test_the_script_refuses_a_missing_tokenizer_before_any_stage(planted_dir, ta
 
 def test_every_query_on_documents_takes_an_empty_table(spark, corpus, pool):
     data_dir = corpus([])
-    on_documents = [query for name, query in command_line.QUERIES.items() if name != "url_filter"]
+    others = "url_filter", "lexical_search"
+    on_documents = [query for name, query in command_line.QUERIES.items() if name not in others]
     assert all(pool.map(lambda query: query(spark, data_dir).collect() == [], on_documents))
