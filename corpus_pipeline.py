@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``. All but the last
-return the columns that they were given, whatever their names. A null text counts as empty, and no
-rows give none. The operators' docstrings say how each treats null ids, ties and repeated rows.
+return the columns that they were given, whatever their names. In every stage a null text counts as
+empty, a very long one is read whole, and no rows give none.
 
 ``run`` returns where each piece lies. Run as a script, this writes the sequences' token ids.
 """
@@ -14,14 +14,15 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtally.llm.exact_dedup import drop_exact_copies
 from mailtally.llm.frames import Carried
 from mailtally.llm.mixing import mix_sources
 from mailtally.llm.near_dedup import drop_near_copies
-from mailtally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from mailtally.llm.packing import assemble_sequences, cut_pieces, pack_mix
 from mailtally.llm.quality import drop_low_quality
-from mailtally.llm.queries import PACKING_TOKENIZER, RECIPE, packing_manifest, read_documents
+from mailtally.llm.queries import PACKING_TOKENIZER, RECIPE, read_documents, with_checksums
 from mailtally.llm.text import word_count
 from mailtally.llm.tokenizer import tokenizer_file
 from mailtally.session import build_session
@@ -29,31 +30,51 @@ from mailtally.storage.scratch import Scratch, checkpointed, release_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all those of sources that mostly fail the rules."""
+    """Drop short and repetitive documents, and all those of sources that mostly fail the rules.
+
+    Ids play no part, so repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, whatever its white space."""
+    """Keep one row of each text, whatever its white space.
+
+    It is that with the smallest id, null last; of rows that tie, exactly one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies."""
+    """Keep one row of each class of near copies, chosen as among equal texts."""
     return drop_near_copies(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows until the sources have their weights. A repeat keeps its id."""
+    """Leave out or repeat rows until the sources have their weights. A repeat keeps its id.
+
+    Each row is drawn by itself, whatever its id. Every shard of the mix is a partition, and so
+    becomes a Parquet file of its own.
+    """
     carried = Carried(docs)
     needed = {name: carried[name] for name in ("doc_id", "source")}
     sized = carried.rows.withColumns({**needed, "size": word_count(carried["text"])})
     return carried.restore(mix_sources(sized, RECIPE).rows, [])
 
 
+def _pieces(mix: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
+    """The pieces of a written mix, each with the ``shard`` that its file's number tells."""
+    number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    sharded = mix.withColumn("shard", F.zeroifnull(number))
+    return cut_pieces(sharded, tokenizer_path, end_id=end_id, keep=["shard"])
+
+
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences; a repeated document is placed each time."""
-    return packing_manifest(docs)
+    """Place the pieces of every row in sequences of its own shard.
+
+    A repeated document is placed each time, under another ``copy`` number and in other sequences.
+    """
+    return pack_mix(with_checksums(_pieces(docs, tokenizer_file(PACKING_TOKENIZER))))
 
 
 STAGES = [
@@ -91,8 +112,8 @@ def training_sequences(
 ) -> DataFrame:
     """Like ``run``, but one row per sequence with its token ids, as a trainer reads them."""
     with Scratch() as scratch:
-        pieces = cut_pieces(_mix(spark, data_dir, scratch), tokenizer_path, end_id=end_id)
-        return assemble_sequences(pack_pieces(pieces))
+        packed = pack_mix(_pieces(_mix(spark, data_dir, scratch), tokenizer_path, end_id))
+        return assemble_sequences(packed, keep=["shard"])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
