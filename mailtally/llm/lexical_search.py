@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mailtally.llm.batches import bound_batches, text_slices
 from mailtally.llm.frames import Carried
-from mailtally.llm.kernels.arrays import offsets_of, owners, runs_of, text_bytes
+from mailtally.llm.kernels.arrays import owners, runs_of, text_bytes
 from mailtally.llm.kernels.dual_tree import Leaders, Level, hierarchy, search
 from mailtally.llm.text import decodable
 from mailtally.operators.shaping import stack

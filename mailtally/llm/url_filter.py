@@ -174,12 +174,12 @@ def judge_urls(
     """Every row of ``pages`` with the columns ``RESULTS``; ``verdict`` is allow or block.
 
     The rules see a URL's host, with A to Z in lower case, and its path. The models see its address:
-    that host and all that follows it, query string and fragment included. Each distinct address
-    counts once, however many rows repeat it. A URL that is null or lacks ``://`` has an empty
-    address, and the models judge it as such. Unless both models have an address to count, all URLs
-    without a rule are allowed. If either has none held out, the raw score is taken as log odds. A
-    probability exactly at the limit allows. No rows give no rows. Other columns are carried along,
-    unless a result has their name.
+    that host and all that follows it, however long, query string and fragment included. Each
+    distinct address counts once, however many rows repeat it. A URL that is null or lacks ``://``
+    has an empty address, and the models judge it as such. Unless both models have an address to
+    count, all URLs without a rule are allowed. If either has none held out, the raw score is taken
+    as log odds. A probability exactly at the limit allows. No rows give no rows. Other columns are
+    carried along, unless a result has their name.
     """
     carried = Carried(pages)
     address = F.concat("host", "path", "tail")

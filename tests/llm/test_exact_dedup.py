@@ -1,5 +1,9 @@
 """Exact copies."""
 
+import re
+from collections import defaultdict
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from mailtally.llm.exact_dedup import drop_exact_copies, mark_exact_copies
 from mailtally.llm.queries import exact_duplicates
 from mailtally.llm.text import content_hash
 from tests.comparing import assert_same, rows
-from tests.llm.corpora import stated
+from tests.llm.corpora import sample_texts, stated
 
 TEXTS = [(5, "a  b"), (3, "a\nb"), (3, "a b"), (4, " a b"), (None, "a b"), (6, "a c")]
 TEXTS += [(7, None), (8, ""), (9, " "), (None, "z"), (None, "z")]
@@ -17,6 +21,17 @@ def test_the_groups_match_their_statement(spark, data_dir):
     assert_same(exact_duplicates(spark, data_dir), stated("exact_duplicates", data_dir))
 
 
+def test_the_groups_match_brute_force(spark, data_dir):
+    groups = defaultdict(list)
+    for doc_id, text in sample_texts(data_dir).items():
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    assert set(rows(exact_duplicates(spark, data_dir))) == {
+        (doc_id, min(ids), len(ids), doc_id == min(ids), sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    }
+
+
 def colliding_hash(content):
     return (F.length(content) % 2).cast("string").cast("binary")
 

@@ -1,5 +1,7 @@
 """Quality rules for documents and hosts."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from mailtally.llm.quality import (
 )
 from mailtally.llm.queries import quality_rules
 from tests.comparing import assert_same, rows
-from tests.llm.corpora import prose, stated
+from tests.llm.corpora import prose, sample_texts, stated, words
 
 
 def test_the_measures_match_their_statement(spark, data_dir):
@@ -20,6 +22,36 @@ def test_the_measures_match_their_statement(spark, data_dir):
     assert_same(quality_rules(spark, data_dir).select(expected.schema.names), expected)
 
 
+def measured_plainly(text):
+    found, lines = words(text), [line for line in text.split("\n") if words(line)]
+    windows = list(zip(found, found[1:], found[2:]))
+    times = Counter(windows)
+    repeats = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
+    symbols = sum(character in "#*$%&|<>" for character in text)
+    failed = len(found) < 50 or 2 * len(repeats) > len(found)
+    copied_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, copied_lines, len(repeats), failed
+
+
+def test_the_measures_match_brute_force(spark, data_dir):
+    expected = {(n, *measured_plainly(text or "")) for n, text in sample_texts(data_dir).items()}
+    assert {row[:7] for row in rows(quality_rules(spark, data_dir))} == expected
+
+
+def test_the_shrunk_rates_match_a_plain_fit_by_moments(docs):
+    sizes, failures = np.array([2, 5, 20, 40, 60]), np.array([2, 0, 15, 4, 20])
+    given = [
+        (n, prose(10 if n < failures[host] else 60, (host, n)), str(host))
+        for host, size in enumerate(sizes)
+        for n in range(size)
+    ]
+    mean, sampling = np.mean(failures / sizes), np.mean(1 / sizes)
+    spread = np.var(failures / sizes, ddof=1) / (mean * (1 - mean))
+    strength = (1 - sampling) / (spread - sampling) - 1
+    found = [rate for _, rate in rows(host_verdicts(docs(given)), "host", "host_rate")]
+    assert found == pytest.approx((failures + mean * strength) / (sizes + strength), abs=1e-8)
+
+
 def test_measures_worked_by_hand(docs):
     judged = judge_quality(docs([(1, "a b c d\nx #1\na b c d\n \n \nx #1\nb c \U0001f600")]))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"
