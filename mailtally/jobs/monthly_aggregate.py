@@ -93,14 +93,9 @@ def merge_loads(
         touched = {load: months for load, _, months in found}
         if not (pending := changed_days(sizes, applied)):
             return
-        sightings = parts.where(F.col("load").isin(pending) & has_person())
-        words = scratch.write(sets.words_of(sightings, scratch), "load")
-        shards = dict(words.groupBy("load").agg(F.collect_set("shard")).collect())
+        words = sets.add(parts.where(F.col("load").isin(pending) & has_person()), scratch)
         for load in pending:
-            is_own, months = F.col("load") == load, touched[load]
-            own = sets.compared(words.where(is_own), load, months, shards.get(load, []))
-            sets.add(own := scratch.write(own))
+            own, months = F.col("load") == load, touched[load]
             applied[str(load)] = sizes[str(load)]
-            merged = _with_share(aggregate.read(months), parts.where(is_own), own, load)
+            merged = _with_share(aggregate.read(months), parts.where(own), words.where(own), load)
             aggregate.replace(merged, months, applied=applied, period=str(period))
-            scratch.release(own)

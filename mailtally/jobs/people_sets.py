@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtally.operators.bitmaps import as_words
+from mailtally.operators.bitmaps import as_words, union_over
+from mailtally.operators.shaping import stack
 from mailtally.operators.skew import with_total_before
 from mailtally.storage.scratch import Scratch
 from mailtally.storage.table import Table
 
 GROUP = ["metric_id", "flow", "month"]
 GROUP_SCHEMA = "metric_id string, flow string, month date"
+_WORD = [*GROUP, "word"]
 
 # A group's words are hashed into shards in runs of 1,024, which is 65,536 people.
 _SHARDS = 1024
@@ -49,34 +48,38 @@ class PeopleSets:
         self.dictionary.append(new)
         return known.unionByName(new)
 
-    def words_of(self, sightings: DataFrame, scratch: Scratch) -> DataFrame:
-        """Rows of ``load``, group and ``profile_id`` as each load's words, with their ``shard``."""
+    def _words_of(self, sightings: DataFrame, scratch: Scratch) -> DataFrame:
         people = scratch.write(sightings.groupBy("profile_id").agg(F.min("load").alias("load")))
         numbered = sightings.join(self._enrol(people, scratch), "profile_id")
         run = F.xxhash64("metric_id", "flow", F.shiftright("word", _RUN_BITS))
         return as_words(numbered, ["load", *GROUP]).withColumn("shard", F.pmod(run, _SHARDS))
 
-    def compared(
-        self, words: DataFrame, load: date, months: Collection[date], shards: Collection[int]
-    ) -> DataFrame:
-        """One load's words, with the bits that are ``new`` and those that are its ``own``.
+    def touched_by(self, words: DataFrame) -> DataFrame:
+        """The stored rows of these words. Only their months, and there their shards, are read."""
+        places = words.groupBy("month").agg(F.collect_set("shard")).collect()
+        shard = F.col("shard")
+        scans = [self.bitmaps.read([month]).where(shard.isin(shards)) for month, shards in places]
+        return stack(scans or [self.bitmaps.read([])]).join(words, _WORD, "left_semi")
+
+    def add(self, sightings: DataFrame, scratch: Scratch) -> DataFrame:
+        """Store the people in rows of ``load``, group and ``profile_id``, and return their words.
 
-        Its own are the new ones and those that it has stored before. Only the ``months`` and
-        ``shards`` of these words are read, and only the words themselves are shuffled.
+        A word's ``own`` bits are the people whom its load brought first, now or in an earlier run.
+        So adding the same sightings again stores nothing and gives the same answer.
         """
-        key = [*GROUP, "word"]
-        stored = self.bitmaps.read(months).where(F.col("shard").isin(list(shards)))
-        offered = words.select(*key, "shard", F.col("bits").alias("offered"))
-        both = offered.unionByName(stored.join(words, key, "left_semi"), allowMissingColumns=True)
-        sets = both.groupBy(*key, "shard").agg(
-            F.bit_or("offered").alias("offered"),
-            F.zeroifnull(F.bit_or("bits")).alias("known"),
-            F.zeroifnull(F.bit_or(F.when(F.col("load") == load, F.col("bits")))).alias("kept"),
+        words = scratch.write(self._words_of(sightings, scratch))
+        both = stack([words.withColumnRenamed("bits", "offered"), self.touched_by(words)])
+        by_load = both.groupBy(*_WORD, "shard", "load").agg(
+            *(F.zeroifnull(F.bit_or(name)).alias(name) for name in ("offered", "bits"))
+        )
+        word = Window.partitionBy(*_WORD)
+        earlier_loads = word.orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+        known = union_over("bits", word).bitwiseOR(union_over("offered", earlier_loads))
+        compared = scratch.write(
+            by_load.withColumn("new", F.col("offered").bitwiseAND(F.bitwise_not(known)))
+            .selectExpr(*_WORD, "shard", "new", "bits | new as own", "load")
+            .sortWithinPartitions("load")
         )
-        outcome = {"new": F.expr("offered & ~known"), "own": F.expr("kept | offered & ~known")}
-        return sets.withColumns(outcome).select(*key, "shard", F.lit(load).alias("load"), *outcome)
-
-    def add(self, compared: DataFrame) -> None:
-        """Store the new bits of ``compared`` words."""
         new = compared.where("new != 0").withColumnRenamed("new", "bits")
         self.bitmaps.append(new.repartition("month", "shard"))
+        return compared

@@ -32,8 +32,9 @@ def size_of(bits: str) -> Column:
     return total(f"bit_count({bits})")
 
 
-def _union_over(window: WindowSpec) -> Column:
-    return F.zeroifnull(F.bit_or("bits").over(window))
+def union_over(bits: str, window: WindowSpec) -> Column:
+    """The union of the column ``bits`` within a window on the rows of one word."""
+    return F.zeroifnull(F.bit_or(bits).over(window))
 
 
 def monthly_reach(words: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def monthly_reach(words: DataFrame) -> DataFrame:
     month_number = F.year("month") * 12 + F.month("month")
     in_order = Window.partitionBy("metric_id", "word").orderBy(month_number)
     seen = {
-        "earlier": _union_over(in_order.rangeBetween(Window.unboundedPreceding, -1)),
-        "previous": _union_over(in_order.rangeBetween(-1, -1)),
+        "earlier": union_over("bits", in_order.rangeBetween(Window.unboundedPreceding, -1)),
+        "previous": union_over("bits", in_order.rangeBetween(-1, -1)),
     }
     months = (
         merged(words, ["metric_id", "month"])
@@ -65,10 +66,10 @@ def monthly_reach(words: DataFrame) -> DataFrame:
 def exclusive_reach(words: DataFrame) -> DataFrame:
     """Each metric's people by ``flow``, whatever the month, and those whom no other flow has."""
     own_word = Window.partitionBy("metric_id", "word")
-    earlier = _union_over(own_word.orderBy("flow").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = own_word.orderBy("flow").rowsBetween(Window.unboundedPreceding, -1)
     return (
         merged(words, ["metric_id", "flow"])
-        .withColumn("again", F.col("bits").bitwiseAND(earlier))
+        .withColumn("again", F.col("bits").bitwiseAND(union_over("bits", earlier)))
         .withColumn("shared", F.bit_or("again").over(own_word))
         .groupBy("metric_id", "flow")
         .agg(size_of("bits").alias("people"), size_of("bits & ~shared").alias("exclusive_people"))

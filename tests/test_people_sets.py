@@ -43,15 +43,13 @@ def test_people_have_consecutive_numbers_and_each_bit_is_stored_once(stored):
     assert rows(sizes) == [(JANUARY, 10, 640), (MARCH, 1, 10)]
 
 
-def test_a_load_reads_only_the_month_and_shards_that_it_touches(stored):
+def test_a_load_reads_only_the_month_and_shards_that_it_touches(spark, stored):
     *_, sets = stored
-    words = sets.bitmaps.read([FEBRUARY]).where("word = 10").withColumn("bits", F.lit(-1))
-    words = words.sparkSession.createDataFrame(words.toArrow())
-    (shard,) = words.select("shard").first()
-    compared = sets.compared(words, MARCH, [FEBRUARY], [shard])
-    assert f"EqualTo(shard,{shard})" in physical_plan(compared)
-    assert all("month=2024-02-01" in file for file in compared.inputFiles())
-    assert rows(compared.select("word", F.bit_count("new"))) == [(10, 4)]
+    stored_word = sets.bitmaps.read([FEBRUARY]).where("word = 10").toArrow()
+    touched = sets.touched_by(spark.createDataFrame(stored_word).withColumn("bits", F.lit(-1)))
+    assert f"EqualTo(shard,{stored_word['shard'][0]})" in physical_plan(touched)
+    assert all("month=2024-02-01" in file for file in touched.inputFiles())
+    assert rows(touched.select("word", F.bit_count("bits"))) == [(10, 60)]
 
 
 def test_the_bitmaps_merge_across_months_and_flows(spark, stored):
