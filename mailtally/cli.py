@@ -37,6 +37,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _JOB_OPTIONS = {
     "data_dir": {"required": True, "help": "the folder of the input tables"},
     "raw_dir": {"required": True, "help": "the folder of raw response files"},
+    "drops": {"nargs": "+", "help": "the folders to look at in each table's (default: all)"},
     "from_paths": {"action": "store_true", "help": "describe files by their paths, not by logs"},
     "strict": {"action": "store_true", "help": "fail on faulty input"},
     "fields": {"nargs": "+", "choices": leaves(PERSON), "help": "the attributes to read"},
@@ -74,7 +75,7 @@ _JOB_OPTIONS = {
     "page_size": {"type": int, "help": "the events on a page (default: 50)"},
     "label_horizons": {"type": int, "help": "learn from so many recent horizons (default: all)"},
     "buckets": {"type": int, "help": "into how many folders the people are hashed"},
-    "files_per_batch": {"type": int, "help": "the most files to put in one micro-batch"},
+    "files_per_batch": {"type": int, "help": "the most files to put in one batch"},
 }
 
 

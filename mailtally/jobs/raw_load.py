@@ -7,7 +7,7 @@ written last, and every write before it skips what is there already, so a stop d
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,8 +140,9 @@ def load_raw_files(
     from_paths: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     strict: bool = False,
+    drops: Sequence[str] | None = None,
 ) -> None:
-    """Add the files under ``raw_dir`` that are not loaded yet, batch by batch.
+    """Add the files under ``raw_dir``, or in the ``drops`` named, that are not loaded yet.
 
     Bad bodies are stored like good ones, so that the jobs which read them see that a fetch failed.
     Bytes that are not UTF-8 become replacement characters there. Strict mode refuses a batch with a
@@ -150,9 +151,9 @@ def load_raw_files(
     spark = store.ledger.spark
     if not Location(spark, raw_dir).exists():
         raise StorageError(f"there is no folder of raw files at {raw_dir}")
-    drops, seen = drops_in(spark, raw_dir), dict(store.ledger.notes.get("drops", {}))
-    states = {drop: [*contents, from_paths] for drop, contents in drops.items()}
-    changed = {drop: contents for drop, contents in drops.items() if states[drop] != seen.get(drop)}
+    found, seen = drops_in(spark, raw_dir, drops), dict(store.ledger.notes.get("drops", {}))
+    states = {drop: [*contents, from_paths] for drop, contents in found.items()}
+    changed = {drop: contents for drop, contents in found.items() if states[drop] != seen.get(drop)}
     for batch in _batches(changed, files_per_batch):
         seen |= {drop: states[drop] for drop in batch}
         _load_batch(store, raw_dir, batch, from_paths, strict, seen)

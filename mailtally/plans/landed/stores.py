@@ -25,14 +25,16 @@ def raw_response_files_load(
     from_paths: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
     strict: bool = False,
+    drops: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load raw response files, one body each, into landed tables, and list all that are loaded.
 
     ``target`` then serves as the data folder of the ingest jobs and of ``landed_report_load``. What
-    each file answers is read from fetch logs or, with ``from_paths``, from its path.
+    each file answers is read from fetch logs or, with ``from_paths``, from its path. ``drops``
+    names the folders to look at, such as tonight's, which spares a look at a long history.
     """
     store = LandedStore(spark, target or scratch_path(spark, "landed"))
-    load_raw_files(store, raw_dir, from_paths, files_per_batch, strict)
+    load_raw_files(store, raw_dir, from_paths, files_per_batch, strict, drops)
     return store.ledger.read().drop("path")
 
 

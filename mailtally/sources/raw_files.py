@@ -29,14 +29,23 @@ def _unescaped(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def drops_in(spark: SparkSession, raw_dir: str) -> dict[str, Contents]:
-    """The drops by their paths from ``raw_dir``. A table's folder without folders in it is one."""
-    root, drops = Location(spark, raw_dir), {}
+def drops_in(
+    spark: SparkSession, raw_dir: str, named: Sequence[str] | None = None
+) -> dict[str, Contents]:
+    """All drops, or those ``named`` so in any table, by their paths from ``raw_dir``.
+
+    A table's folder that has no folders in it is a drop itself.
+    """
+    root, paths = Location(spark, raw_dir), []
     for source in set(LANDED_TABLES) & set(root.names()):
-        inner = [f"{source}/{name}" for name in (root / source).names()]
-        nested = any((root / drop).is_folder() for drop in inner)
-        drops |= {drop: (root / drop).contents() for drop in (inner if nested else [source])}
-    return drops
+        folder = root / source
+        if named is not None:
+            paths += [f"{source}/{name}" for name in set(named) & set(folder.names())]
+        elif folder.contents().folders:
+            paths += [f"{source}/{name}" for name in folder.names()]
+        else:
+            paths.append(source)
+    return {path: (root / path).contents() for path in paths}
 
 
 class RawFiles:

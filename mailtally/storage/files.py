@@ -21,9 +21,10 @@ def input_files(scan: DataFrame) -> DataFrame:
 
 
 class Contents(NamedTuple):
-    """The number and bytes of the files beneath a folder, and when its own entries last changed."""
+    """What lies beneath a folder, and when its own entries last changed."""
 
     files: int
+    folders: int
     size: int
     modified: int
 
@@ -59,7 +60,8 @@ class Location:
     def contents(self) -> Contents:
         summary = self.file_system.getContentSummary(self.hadoop_path)
         modified = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
-        return Contents(summary.getFileCount(), summary.getLength(), modified)
+        folders = summary.getDirectoryCount() - 1
+        return Contents(summary.getFileCount(), folders, summary.getLength(), modified)
 
     def names(self) -> list[str]:
         """A folder's entries in order, without the hidden ones that Spark also ignores."""
