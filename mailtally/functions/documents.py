@@ -2,8 +2,9 @@
 
 Bodies are parsed into Spark's variant type and then cast to a declared schema. Unlike
 ``from_json``, that keeps a fault local: a field of the wrong kind is null, and its neighbours stay.
-Spark's own cast would turn an object or ``true`` into text, so texts and integers are first left
-as variants by ``unchecked``, and get their types from ``checked``.
+Spark's own cast would turn an object into text and ``"7"`` into an integer. So ``unchecked`` reads
+texts as bytes, which only a JSON string can become, and leaves integers as variants. Both then get
+their types from ``checked``.
 """
 
 from collections.abc import Collection
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 # It is drawn anew in each process, so no body can end with it.
 _END_MARK = token_hex(16)
-_CHECKED_TYPES = (T.StringType(), T.LongType())
+_STAND_INS = {T.StringType(): T.BinaryType(), T.LongType(): T.VariantType()}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -38,29 +39,29 @@ def unframe(framed: Column) -> Column:
     return F.when(complete, F.try_variant_get(framed, "$[0]", "variant"))
 
 
-def _with_variants(schema: T.DataType) -> T.DataType:
+def _with_stand_ins(schema: T.DataType) -> T.DataType:
     if isinstance(schema, T.StructType):
-        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in schema])
+        return T.StructType([T.StructField(f.name, _with_stand_ins(f.dataType)) for f in schema])
     if isinstance(schema, T.ArrayType):
-        return T.ArrayType(_with_variants(schema.elementType))
-    return T.VariantType() if schema in _CHECKED_TYPES else schema
+        return T.ArrayType(_with_stand_ins(schema.elementType))
+    return _STAND_INS.get(schema, schema)
 
 
 def unchecked(document: Column | str, path: str, schema: T.DataType) -> Column:
-    """The part at ``path`` in the shape of ``schema``, with its texts and integers as variants."""
-    return F.try_variant_get(document, path, _with_variants(schema).simpleString())
+    """The part at ``path`` in the shape of ``schema``, with stand-ins for texts and integers."""
+    return F.try_variant_get(document, path, _with_stand_ins(schema).simpleString())
 
 
 def checked(part: Column, schema: T.DataType) -> Column:
     """An ``unchecked`` part as ``schema``. ``7`` is no text, and ``"7"`` or ``7.5`` no integer."""
-    if _with_variants(schema) == schema:
-        return part
+    if "variant" not in _with_stand_ins(schema).simpleString():
+        return part.cast(schema)
     if isinstance(schema, T.StructType):
         fields = (checked(part[f.name], f.dataType).alias(f.name) for f in schema)
         return F.when(part.isNotNull(), F.struct(*fields))
     if isinstance(schema, T.ArrayType):
         return F.transform(part, lambda element: checked(element, schema.elementType))
-    return F.when(F.schema_of_variant(part) == schema.simpleString().upper(), part.try_cast(schema))
+    return F.when(F.schema_of_variant(part) == "BIGINT", part.try_cast(schema))
 
 
 def field(document: Column | str, path: str, schema: T.DataType) -> Column:
