@@ -62,8 +62,8 @@ class PersonalTables:
 def purge(tables: PersonalTables, erased: DataFrame) -> None:
     """Remove the people in the column ``profile_id``, and those of earlier purges, and check it.
 
-    A table that holds none of them is not rewritten. Each of the others is swapped in whole, so a
-    stop leaves it either as it was or purged.
+    A table, or a run of pages, that holds none of them is not rewritten. The others are swapped in
+    whole, so a stop leaves each table either as it was or purged.
     """
     number, receipts = tables.unpurged.notes.get("purges", 0), tables.receipts.read()
     has_traces = F.greatest(*TRACES) > 0
@@ -84,9 +84,11 @@ def purge(tables: PersonalTables, erased: DataFrame) -> None:
         if in_members:
             tables.members.replace(erasure.without_people(tables.members.read(), people))
         if in_pages:
-            theirs = items.join(people, "profile_id", "left_semi").groupBy("response_id")
+            theirs = items.join(people, "profile_id").groupBy("run_date", "response_id")
             places = scratch.write(theirs.agg(F.collect_list("item_no").alias("item_nos")))
-            tables.pages.replace(erasure.without_items(tables.pages.read(), places))
+            runs = tables.pages.partitions_of(places)
+            purged = erasure.without_items(tables.pages.read(runs), places.drop("run_date"))
+            tables.pages.replace(purged, runs)
         changed = in_events or in_members or in_pages
         if changed and (left := tables.traces_of(people).where(has_traces).count()):
             raise StorageError(f"{left} erased people are still in the stored tables")

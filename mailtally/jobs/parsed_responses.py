@@ -1,7 +1,8 @@
 """Landed responses that are parsed once and kept as typed, nested Parquet.
 
 A job on such a table parses no JSON, and reads only the nested fields that it uses. The table notes
-a checksum for each day, so a day that has gained responses since is never read from it.
+a checksum of each day's ids and of the files that held them. So a day that has gained responses
+since, or that a purge has rewritten, is never read from it.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ class ParsedResponses:
         """The checksums of ``landed``, the days that the table lacks, and their parsed rows."""
         if self._day == _FETCH_DAY:
             landed = landed.withColumn(_FETCH_DAY, local_day("fetched_at"))
-        now = checksums(landed, self._day, "response_id")
+        copy = F.xxhash64("response_id", "_metadata.file_name", "_metadata.file_size")
+        now = checksums(landed.withColumn("copy", copy), self._day, "copy")
         stale = changed_days(now, self.table.notes.get("parsed", {}))
         rows = parsed(landed.where(F.col(self._day).isin(stale)), self._source) if stale else None
         return now, stale, rows

@@ -10,6 +10,7 @@ from mailtally.errors import StorageError
 from mailtally.jobs.erasure import PersonalTables
 from mailtally.operators import erasure
 from mailtally.plans.audience.people import erased_profiles_purge
+from mailtally.plans.landed.stores import landed_profile_fields
 from mailtally.sources.account import Account
 from tests.accounts import event, page, person, response
 from tests.comparing import data_files, rows
@@ -79,6 +80,16 @@ def test_named_people_are_purged_again_when_they_come_back(spark, data_dir, targ
     assert rows(receipt) == [("gone", 3, 4, 2), ("unknown", 0, 0, 0)]
 
 
+def test_pages_that_were_parsed_before_a_purge_do_not_bring_people_back(spark, data_dir, target):
+    def listed():
+        return rows(landed_profile_fields(spark, target, f"{target}-parsed", []), "profile_id")
+
+    PersonalTables(spark, target).take_over(Account(spark, data_dir))
+    assert ("gone",) in listed()
+    erased_profiles_purge(spark, data_dir, target=target)
+    assert ("gone",) not in listed()
+
+
 def test_a_purge_that_leaves_a_trace_fails(spark, data_dir, target, monkeypatch):
     monkeypatch.setattr(erasure, "without_items", lambda pages, places: pages)
     with pytest.raises(StorageError, match="1 erased people are still"):
