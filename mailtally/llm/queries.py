@@ -156,11 +156,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     docs = _texts(spark, data_dir)
+    incompressible = F.filter("secrets", lambda secret: secret["incompressible"])
     return scan_secrets(docs, learn_identifiers(docs)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(*PATTERNS), 256).alias("base_sha256"),
         listed(*PATTERNS, NOVEL).alias("spans"),
+        F.size(incompressible).cast("long").alias("n_incompressible"),
         F.size(of_kinds(NOVEL)).cast("long").alias("n_novel"),
     )
 

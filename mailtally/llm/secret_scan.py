@@ -11,10 +11,10 @@ The scan is one map-side pass. Learning the dictionary shuffles only word counts
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -77,10 +77,11 @@ _STRING = re.compile(
 _WORD_PART = "[A-Z]?[a-z]{4,24}|[A-Z]{4,24}"
 
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+    | {"novelty": pa.float64(), "incompressible": pa.bool_()}
 )
-_RESULT_TYPE = """struct<redacted_text: string,
-    secrets: array<struct<kind: string, start: bigint, end: bigint, novelty: double>>>"""
+_RESULT_TYPE = """struct<redacted_text: string, secrets: array<struct<
+    kind: string, start: bigint, end: bigint, novelty: double, incompressible: boolean>>>"""
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,14 @@ class Finding(NamedTuple):
     kind: str
     start: int
     end: int
-    novelty: float | None = None
+    novelty: float
+    incompressible: bool
 
 
-def _pattern_findings(text: str) -> Iterator[Finding]:
+def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, shortest) in PATTERNS.items():
         spans = (match.span(match.lastindex) for match in re.finditer(pattern, text))
-        yield from (Finding(kind, start, end) for start, end in spans if end - start >= shortest)
+        yield from ((kind, start, end) for start, end in spans if end - start >= shortest)
 
 
 def _candidates(text: str, sensitivity: Sensitivity) -> list[tuple[int, int]]:
@@ -138,11 +140,11 @@ def _candidates(text: str, sensitivity: Sensitivity) -> list[tuple[int, int]]:
 
 
 def _surroundings(text: str, start: int, end: int, width: int, spans: list[tuple[int, int]]) -> str:
-    """The text around a candidate, less the candidates and quoted copies that may repeat it."""
+    """The text around a string, less the candidates and quoted copies that may repeat it."""
     at, stop = max(start - width, 0), end + width
     first, last = max(bisect_left(spans, (at,)) - 1, 0), bisect_left(spans, (stop,))
     parts = []
-    for other_start, other_end in spans[first:last]:
+    for other_start, other_end in sorted([*spans[first:last], (start, end)]):
         parts.append(text[at:other_start])
         at = max(at, other_end)
     around = "".join([*parts, text[at:stop]])
@@ -151,18 +153,21 @@ def _surroundings(text: str, start: int, end: int, width: int, spans: list[tuple
 
 def find_secrets(text: str, meter: NoveltyMeter, sensitivity: Sensitivity) -> list[Finding]:
     """One text's findings, by their start and then in the order of ``KINDS``."""
-    found = sorted(_pattern_findings(text), key=lambda finding: finding.start)
-    starts, reached = [f.start for f in found], [0, *accumulate((f.end for f in found), max)]
-    spans = _candidates(text, sensitivity)
-    for start, end in spans:
-        if reached[bisect_left(starts, start + 1)] >= end:
-            continue
+    matches = sorted(_matches(text), key=lambda match: match[1])
+    candidates = _candidates(text, sensitivity)
+
+    def measured(kind: str, start: int, end: int) -> Finding:
         prefix = _PREFIX.match(text, start, end - 1)
-        around = _surroundings(text, start, end, sensitivity.surroundings, spans)
+        around = _surroundings(text, start, end, sensitivity.surroundings, candidates)
         density, share = meter.measure(text[prefix.end() if prefix else start : end], around)
-        if density >= sensitivity.least_bytes_per_character and share >= sensitivity.least_share:
-            found.append(Finding(NOVEL, start, end, share))
-    return sorted(found, key=lambda finding: finding.start)
+        dense = density >= sensitivity.least_bytes_per_character
+        return Finding(kind, start, end, share, dense and share >= sensitivity.least_share)
+
+    starts = [start for _, start, _ in matches]
+    reached = [0, *accumulate((end for *_, end in matches), max)]
+    beyond = (span for span in candidates if reached[bisect_right(starts, span[0])] < span[1])
+    novel = (finding for span in beyond if (finding := measured(NOVEL, *span)).incompressible)
+    return sorted([*starmap(measured, matches), *novel], key=lambda finding: finding.start)
 
 
 def _redacted(text: str, findings: list[Finding], mask: str) -> str:
@@ -208,9 +213,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Every row of ``docs`` with its ``secrets``, and a ``redacted_text`` with ``mask`` for them.
 
-    A secret has a ``kind``, a half-open range of code points and, if it is ``novel``, the share of
-    ``Novelty``. They are ordered by start, ties in the order of ``KINDS``. Matches of the patterns
-    are always reported, also where kinds overlap; a novel one is added unless a match covers it.
+    A secret has a ``kind``, a half-open range of code points, its ``novelty`` and whether that
+    makes it ``incompressible``. They are ordered by start, ties in the order of ``KINDS``. Matches
+    of the patterns are always reported, even where they compress or kinds overlap. An
+    incompressible candidate is added as ``novel`` unless a match covers it.
 
     Texts are scanned whole, however long. A null text has no secrets and stays null, and an empty
     one stays empty. Repeated rows get the same result, and no rows give no rows. Other columns are

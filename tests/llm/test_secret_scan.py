@@ -67,7 +67,7 @@ def assert_base_is_right(spark, folder):
     assert "Exchange" not in physical_plan(scanned)
     found = rows(scanned)
     assert len(found) == len(texts)
-    for doc_id, *counts, digest, spans, _ in found:
+    for doc_id, *counts, digest, spans, _, _ in found:
         expected = base_spans(texts[doc_id] or "")
         assert counts == [str(expected).count(kind) for kind in ("assign", "access", "hex")]
         assert digest == sha256(",".join(expected).encode()).hexdigest()
@@ -134,6 +134,13 @@ def test_placeholders_names_and_strings_in_harmless_places_are_left(text):
     assert novel(text) == []
 
 
+def test_a_patterns_match_stays_but_is_marked_if_it_compresses():
+    text = f"password = load_default_service_account\ntoken = {drawn(9)}\n{'0' * 40}"
+    found = find_secrets(text, NoveltyMeter(COMMON_IDENTIFIERS), Sensitivity())
+    verdicts = [(finding.kind, finding.incompressible) for finding in found]
+    assert verdicts == [("assign", False), ("assign", True), ("hex", False)]
+
+
 def test_surrounding_code_and_the_dictionary_each_explain_a_name():
     use = "credentials = qwixZorblatMufgrenVeld()"
     assert novel(use) == ["qwixZorblatMufgrenVeld"]
