@@ -3,22 +3,26 @@
 ``cut_pieces`` tokenises, ``pack_pieces`` places, and ``assemble_sequences`` joins the ids of each
 sequence. Placing looks at lengths only. Pieces are dealt at random into shards of bounded size, so
 each shard has the corpus's mix of lengths and packs about as well as the whole would.
+
+A mix lies in random shards already. ``pack_in_place`` and ``assemble_in_place`` do the same for it
+where it lies, so its shards stay as they were dealt and no token is shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.errors import DataQualityError
-from mailtally.llm.batches import bound_batches, text_slices
-from mailtally.llm.frames import Carried, lookup_join, number_copies
+from mailtally.llm.batches import bound_batches, text_slices, whole_keys
+from mailtally.llm.frames import Carried
 from mailtally.llm.kernels.arrays import from_bytes, offsets_of, owners, ranges
 from mailtally.llm.kernels.bins import best_fit, improve
 from mailtally.llm.text import decodable
@@ -26,8 +30,11 @@ from mailtally.llm.tokenizer import share_tokenizer, worker_encoder
 from mailtally.storage.scratch import checkpointed
 
 SEQUENCE_TOKENS = 2048
+SHARD_PIECES = 50_000
 ID_TYPE = np.dtype("<u4")
 
+_STRETCH_TOKENS = 1 << 24
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -77,20 +84,30 @@ def cut_pieces(
     return texts.mapInArrow(cut, schema).withColumnsRenamed(labels)
 
 
+def _placed(rows: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[str, np.ndarray]:
+    """The ``sequence_id`` and ``offset`` of each ``row``."""
+    plain = lengths.tolist()
+    bins = improve(best_fit(plain, capacity), plain, capacity)
+    items = np.fromiter(chain.from_iterable(bins), np.int64)
+    counts = np.fromiter(map(len, bins), np.int64)
+    head = np.repeat(offsets_of(counts)[:-1], counts)
+    before = offsets_of(lengths[items])[:-1]
+    # A sequence is named after its first row, which no other shard has.
+    return {"row": rows[items], "sequence_id": rows[items[head]], "offset": before - before[head]}
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     length_column: str = "length",
-    shard_pieces: int = 50_000,
-    within: Sequence[str] = (),
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Every row of ``pieces`` with its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Each shard of about ``shard_pieces`` is packed by best fit and then improved by exchanges
     between its underfull sequences. Repeated rows and equal lengths are placed one by one. A
     length that is null or outside 1 to ``capacity`` is refused. No rows give no rows. Other columns
-    are carried along, unless a result has their name. Only pieces that agree in the columns
-    ``within``, nulls counting as equal, share a sequence.
+    are carried along, unless a result has their name.
     """
     carried = Carried(pieces)
     length = carried[length_column].cast("long")
@@ -101,53 +118,99 @@ def pack_pieces(
 
     def place(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("row")
-        rows, lengths = shard["row"].to_numpy(), shard["length"].to_numpy()
-        plain = lengths.tolist()
-        bins = improve(best_fit(plain, capacity), plain, capacity)
-        items = np.fromiter(chain.from_iterable(bins), np.int64)
-        counts = np.fromiter(map(len, bins), np.int64)
-        head = np.repeat(offsets_of(counts)[:-1], counts)
-        before = offsets_of(lengths[items])[:-1]
-        # A sequence is named after its first row, which no other shard has.
-        return pa.table(
-            {"row": rows[items], "sequence_id": rows[items[head]], "offset": before - before[head]}
-        )
-
-    group = F.xxhash64(F.to_json(F.struct(*(carried[name] for name in within))))
-    sized = numbered.select("row", length.alias("length"), group.alias("group"))
-    if within:
-        shards = F.ceil(F.count("*") / shard_pieces).alias("shards")
-        sized = lookup_join(sized, checkpointed(sized.groupBy("group").agg(shards)), ["group"])
-    else:
-        sized = sized.withColumn("shards", F.lit(max(math.ceil(count / shard_pieces), 1)))
+        return pa.table(_placed(shard["row"].to_numpy(), shard["length"].to_numpy(), capacity))
+
+    shards = max(math.ceil(count / shard_pieces), 1)
     places = (
-        sized.groupBy(F.xxhash64("group", F.pmod(F.xxhash64("row"), "shards")))
+        numbered.select("row", length.alias("length"))
+        .groupBy(F.pmod(F.xxhash64("row"), shards))
         .applyInArrow(place, "row long, sequence_id long, offset long")
     )
     return carried.restore(numbered.join(places, "row"), ["sequence_id", "offset"])
 
 
-def pack_mix(pieces: DataFrame) -> DataFrame:
-    """``pack_pieces`` for the pieces of a mix, which have its ``shard`` and may be repeated.
-
-    Rows that agree in all else get a ``copy`` number from 0. A sequence holds pieces of one shard
-    and one copy number, so the mix's shards stay as they were dealt and no piece meets itself.
-    """
-    alike = F.xxhash64(*(pieces[name] for name in pieces.columns if name != "shard"))
-    numbered = number_copies(pieces.withColumn("alike", alike), "alike")
-    return pack_pieces(numbered.select(*pieces.columns, "copy"), within=["shard", "copy"])
-
-
-def assemble_sequences(packed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, their number, and the ``offsets`` at which pieces start.
 
-    A sequence has at most as many pieces as tokens, which bounds each group. Null ids in a piece
-    make its sequence's null. ``keep`` names columns in which a sequence's pieces agree; others are
-    ignored. No rows give no rows.
+    A sequence has at most as many pieces as tokens, which bounds each group. A piece whose ids are
+    null makes those of its sequence null. Other columns are ignored, and no rows give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    sequences = packed.groupBy("sequence_id", *keep).agg(in_order, F.sum("length").alias("length"))
+    sequences = packed.groupBy("sequence_id").agg(in_order, F.sum("length").alias("length"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return sequences.select(
-        "sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets"), *keep
+        "sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
     )
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive pieces of one shard, as many as may be packed at once."""
+    held, pieces, tokens = [], 0, 0
+    for batch in filter(len, batches):
+        borders = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
+        for part in (batch[start:stop] for start, stop in pairwise([0, *borders, len(batch)])):
+            is_full = pieces >= SHARD_PIECES or tokens >= _STRETCH_TOKENS
+            if held and (is_full or held[0]["shard"][0] != part["shard"][0]):
+                yield pa.concat_batches(held)
+                held, pieces, tokens = [], 0, 0
+            held.append(part)
+            pieces, tokens = pieces + len(part), tokens + part["length"].to_numpy().sum()
+    if held:
+        yield pa.concat_batches(held)
+
+
+def pack_in_place(
+    pieces: DataFrame, alike: Sequence[str], capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """``pack_pieces`` for the result of ``cut_pieces`` with a ``shard``, within each partition.
+
+    Neighbouring pieces of one shard are packed together; null is a shard like any other. Those that
+    agree in the columns ``alike`` are copies, and never share a sequence. The rows come sequence by
+    sequence, and these in the order that their first pieces had.
+    """
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            rows, lengths, content = (stretch[n].to_numpy() for n in ("row", "length", "content"))
+            # The first copies are packed in one turn, the second ones in the next.
+            turn, (_, copies) = np.empty_like(rows), np.unique(content, return_counts=True)
+            turn[np.argsort(content, kind="stable")] = ranges(0, copies)
+            by_turn = np.split(np.argsort(turn, kind="stable"), np.cumsum(np.bincount(turn))[:-1])
+            each = [pa.record_batch(_placed(rows[own], lengths[own], capacity)) for own in by_turn]
+            places = pa.concat_batches(each).sort_by("sequence_id")
+            placed = stretch.take(np.searchsorted(rows, places["row"].to_numpy()))
+            for name in ("sequence_id", "offset"):
+                placed = placed.append_column(name, places[name])
+            yield placed
+
+    carried = Carried(pieces)
+    working = {
+        "row": F.monotonically_increasing_id(),
+        "shard": F.xxhash64(carried["shard"]),
+        "length": carried["length"],
+        "content": F.xxhash64(*(carried[name] for name in alike)),
+    }
+    rows = carried.rows.withColumns(working)
+    schema = f"{rows.schema.toNullable().toDDL()}, sequence_id long, offset long"
+    return carried.restore(rows.mapInArrow(place, schema), ["sequence_id", "offset"])
+
+
+def assemble_in_place(packed: DataFrame) -> DataFrame:
+    """``assemble_sequences`` for the result of ``pack_in_place``, keeping the ``shard``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_keys(batches, "sequence_id"):
+            heads = np.flatnonzero(batch["offset"].to_numpy() == 0)
+            first = np.append(heads, len(batch))
+            columns = {
+                "sequence_id": batch["sequence_id"].take(heads),
+                "length": np.add.reduceat(batch["length"].to_numpy(), heads),
+                "ids": pc.binary_join(pa.ListArray.from_arrays(first, batch["ids"]), b""),
+                "offsets": pa.ListArray.from_arrays(first, batch["offset"]),
+                "shard": batch["shard"].take(heads),
+            }
+            yield pa.record_batch(columns)
+
+    schema = "sequence_id long, length long, ids binary, offsets array<long>, shard long"
+    needed = packed.select("sequence_id", "offset", "length", "ids", F.col("shard").cast("long"))
+    return needed.mapInArrow(join, schema)

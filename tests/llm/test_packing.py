@@ -10,11 +10,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from mailtally.errors import DataQualityError
+from mailtally.llm import packing
 from mailtally.llm.kernels.bins import best_fit, improve
-from mailtally.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from mailtally.llm.packing import (
+    assemble_in_place,
+    assemble_sequences,
+    cut_pieces,
+    pack_in_place,
+    pack_pieces,
+)
 from mailtally.llm.queries import PACKING_TOKENIZER, sequence_packing
 from mailtally.llm.tokenizer import tokenizer_file
-from tests.comparing import rows
+from mailtally.session import configured
+from tests.comparing import assert_same, physical_plan, rows
 from tests.llm.corpora import ODD_TEXTS, sample_texts
 from tests.llm.test_tokens import ids_of
 
@@ -55,6 +63,29 @@ def test_documents_come_back_whole_from_the_sequences_of_several_shards(docs):
     assert max(sequence_lengths(packed)) == 16
 
 
+def test_a_mix_is_packed_and_assembled_where_it_lies(spark, docs, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 100)
+    given = [(n % 5, text, (None, "1")[n > 9]) for n, text in enumerate(ODD_TEXTS) for _ in "abc"]
+    mix = docs(given).coalesce(1).selectExpr("*", "bigint(source) AS shard")
+    pieces = cut_pieces(mix, tokenizer_file(PACKING_TOKENIZER), capacity=16, keep=["shard"])
+    packed = pack_in_place(pieces, alike=["doc_id", "piece", "ids"], capacity=16)
+    sequences = assemble_in_place(packed)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert "Exchange" not in physical_plan(sequences)
+        assert rows(packed, *pieces.columns) == rows(pieces)
+        assert max(sequence_lengths(packed)) == 16
+        assert len(set(rows(packed, "sequence_id", "doc_id", "piece", "ids"))) == pieces.count()
+        homes = ["sequence_id", "shard"]
+        assert_same(packed[homes].distinct(), sequences[homes])
+        assert_same(sequences.drop("shard"), assemble_sequences(packed))
+
+
+def test_assembling_null_ids_other_columns_and_no_rows(spark):
+    packed = spark.sql("SELECT 1 sequence_id, 0 offset, 2 length, binary(NULL) ids, 'x' pieces")
+    assert rows(assemble_sequences(packed)) == [(1, 2, None, (0,))]
+    assert assemble_sequences(packed.limit(0)).isEmpty()
+
+
 def test_only_a_document_longer_than_a_sequence_is_cut(docs):
     given = docs([(1, "a " * 7), (2, "a " * 8), (None, None), (None, None)])
     pieces = cut_pieces(given, tokenizer_file(PACKING_TOKENIZER), capacity=8)
