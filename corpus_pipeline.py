@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.llm.exact_dedup import drop_exact_copies
-from mailtally.llm.frames import Carried
+from mailtally.llm.frames import Carried, number_copies
 from mailtally.llm.mixing import mix_sources
 from mailtally.llm.near_dedup import drop_near_copies
-from mailtally.llm.packing import assemble_sequences, cut_pieces, pack_mix
+from mailtally.llm.packing import assemble_in_place, cut_pieces, pack_in_place
 from mailtally.llm.quality import drop_low_quality
 from mailtally.llm.queries import PACKING_TOKENIZER, RECIPE, read_documents, with_checksums
 from mailtally.llm.text import word_count
@@ -74,7 +74,10 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A repeated document is placed each time, under another ``copy`` number and in other sequences.
     """
-    return pack_mix(with_checksums(_pieces(docs, tokenizer_file(PACKING_TOKENIZER))))
+    alike = ["doc_id", "piece", "ids_crc32"]
+    packed = pack_in_place(with_checksums(_pieces(docs, tokenizer_file(PACKING_TOKENIZER))), alike)
+    numbered = number_copies(packed.withColumn("alike", F.xxhash64(*alike)), "alike")
+    return numbered.select(*packed.columns, "copy")
 
 
 STAGES = [
@@ -111,9 +114,9 @@ def training_sequences(
     spark: SparkSession, data_dir: str, tokenizer_path: str, end_id: int = 0
 ) -> DataFrame:
     """Like ``run``, but one row per sequence with its token ids, as a trainer reads them."""
-    with Scratch() as scratch:
-        packed = pack_mix(_pieces(_mix(spark, data_dir, scratch), tokenizer_path, end_id))
-        return assemble_sequences(packed, keep=["shard"])
+    # The result reads the mix, so that table stays until ``release_scratch``.
+    pieces = _pieces(_mix(spark, data_dir, Scratch()), tokenizer_path, end_id)
+    return assemble_in_place(pack_in_place(pieces, alike=["doc_id", "piece", "ids"]))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
