@@ -96,7 +96,7 @@ class WaveletTree:
 
         A symbol leaves the matrix behind all rarer ones, so each walk ends in fully sorted order.
         """
-        order = np.argsort(symbols)
+        order = np.argsort(symbols, kind="stable")
         symbols, at = symbols[order].astype(np.int64), at.take(order, axis=-1)
         codes = self._codes[symbols]
         for bit, (vector, zeros, unfinished) in enumerate(self._levels):
@@ -158,11 +158,17 @@ class FMIndex:
     def _extended(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The row intervals of matches with ``symbols`` put before them, where those repeat.
 
-        An empty match, or a symbol that does not repeat, needs no walk through the tree.
+        An empty match, or a symbol that does not repeat, needs no walk through the tree. Searches
+        that are at the same rows and read the same symbol share theirs.
         """
         found = self._first_rows.take(symbols + np.array([[0], [1]]))
         walk = np.flatnonzero((rows[1] - rows[0] < self._rows) & (found[1] - found[0] > 1))
-        found[:, walk] = self._transform.sorted_place(symbols[walk], rows.take(walk, axis=1))
+        walk = walk[np.argsort(symbols[walk].astype(np.int64) * self._rows + rows[0, walk])]
+        steps = np.vstack([symbols[walk], rows.take(walk, axis=1)])
+        is_new = np.diff(steps, prepend=-1).any(axis=0)
+        steps = steps.compress(is_new, axis=1)
+        places = self._transform.sorted_place(steps[0], steps[1:])
+        found[:, walk] = places.take(np.cumsum(is_new) - 1, axis=1)
         return found
 
     def _widened(self, rows: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -185,25 +191,23 @@ class FMIndex:
         lengths = np.zeros(len(symbols), np.int64)
         earliest = np.full(len(symbols), -1)
         rows = np.tile([[0], [self._rows]], len(starts))
-        matched = np.zeros(len(starts), np.int64)
-
-        def shorten(patterns: np.ndarray, length: np.ndarray | int) -> None:
-            matched[patterns] = length
-            rows[:, patterns] = self._widened(rows.take(patterns, axis=1), matched[patterns])
-
-        for step in range(1, int((ends - starts).max(initial=0)) + 1):
-            trying = live = np.flatnonzero(ends - step >= starts)
-            shorten(live[matched[live] == self._depth], self._depth - 1)
-            while len(trying):
-                found = self._extended(rows.take(trying, axis=1), symbols[ends[trying] - step])
-                repeats = found[1] - found[0] > 1
-                rows[:, trying[repeats]] = found[:, repeats]
-                matched[trying[repeats]] += 1
-                # The others fall back to the longest prefix that more rows share, and try again.
-                trying = trying[~repeats & (matched[trying] > 0)]
-                shorten(trying, self._shared[rows.take(trying, axis=1)].max(axis=0))
-
-            lengths[ends[live] - step] = matched[live]
-            full = live[matched[live] == self._depth]
-            earliest[ends[full] - step] = self._samples[self._sampled.rank(rows[0, full])]
+        at, matched = ends - 1, np.zeros(len(starts), np.int64)
+        while (live := at >= starts).any():
+            if not live.all():
+                state = at, starts, matched, rows
+                at, starts, matched, rows = (part.compress(live, axis=-1) for part in state)
+            found = self._extended(rows, symbols.take(at))
+            repeats = found[1] - found[0] > 1
+            rows, matched = np.where(repeats, found, rows), matched + repeats
+            lengths[at] = matched
+            full = np.flatnonzero(matched == self._depth)
+            earliest[at[full]] = self._samples[self._sampled.rank(rows[0, full])]
+
+            # A match that fails falls back to the longest prefix that more rows share, and tries
+            # the same symbol again. One of full depth makes room for the next symbol.
+            moves_on, beside = repeats | (matched == 0), self._shared.take(rows).max(axis=0)
+            matched = np.where(moves_on, np.minimum(matched, self._depth - 1), beside)
+            shortened = np.flatnonzero(beside >= matched)
+            rows[:, shortened] = self._widened(rows.take(shortened, axis=1), matched[shortened])
+            at -= moves_on
         return lengths, earliest

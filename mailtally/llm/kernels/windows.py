@@ -23,6 +23,8 @@ from mailtally.llm.kernels.arrays import (
 from mailtally.llm.kernels.fm_index import FMIndex
 
 _MASK_BITS = 31
+# Passages overlap and copying takes an index per byte, so a long text is done in runs of them.
+_SPELLED_AT_ONCE = 4096
 
 
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,7 +63,9 @@ def anchored_passages(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
 
 def _spelled(words: Spans, first: np.ndarray, count: np.ndarray | int) -> pa.Array:
     """The stretches of text that hold ``count`` words from each ``first`` word on."""
-    return words._replace(starts=words.starts[first], ends=words.ends[first + count - 1]).strings()
+    spans = words._replace(starts=words.starts[first], ends=words.ends[first + count - 1])
+    runs = range(0, max(len(first), 1), _SPELLED_AT_ONCE)
+    return pa.concat_arrays([spans.strings(slice(at, at + _SPELLED_AT_ONCE)) for at in runs])
 
 
 def suspect_passages(texts: pa.Array, suspects: pa.Array, window: int) -> dict[str, pa.Array]:
@@ -91,7 +95,8 @@ def repeated_windows(passages: pa.Array, window: int) -> np.ndarray:
     """For a shard's passages in corpus order, the masks of the windows that an earlier one equals.
 
     A window is a repeat where the matching statistic reaches its length, and the match's first
-    position in the shard lies before it.
+    position in the shard lies before it. Every passage is streamed, but the index has no use for
+    more than the two first copies of one.
     """
     words = split_words(passages)
     coded = pc.dictionary_encode(words.strings())
@@ -99,12 +104,15 @@ def repeated_windows(passages: pa.Array, window: int) -> np.ndarray:
     text = np.insert(coded.indices.to_numpy() + 1, words.first[1:], 0)
     starts = words.first[:-1] + np.arange(len(passages))
     counts = np.diff(words.first)
-    index = FMIndex(text, len(coded.dictionary) + 1, window)
+    spelling = pc.dictionary_encode(passages).indices.to_numpy()
+    indexed = np.empty(len(passages), bool)
+    indexed[np.argsort(spelling, kind="stable")] = ranges(0, np.bincount(spelling)) < 2
+    index = FMIndex(text[np.repeat(indexed, counts + 1)], len(coded.dictionary) + 1, window)
     lengths, earliest = index.matching_statistics(text, starts, starts + counts)
 
     windows = counts - window + 1
-    at = ranges(starts, windows)
-    is_repeat = (lengths[at] == window) & (earliest[at] < at)
+    at, positions = ranges(starts, windows), ranges(starts[indexed], counts[indexed] + 1)
+    is_repeat = (lengths[at] == window) & (positions[earliest[at]] < at)
     masks = np.add.reduceat(is_repeat << ranges(0, windows), offsets_of(windows)[:-1])
     return masks.astype(np.int32)
 
