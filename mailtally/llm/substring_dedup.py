@@ -89,7 +89,8 @@ def _dispersed(crowd: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     So a common window reaches the shard of its hash once per batch of documents.
     """
     crowd, masks = _searched(crowd, window)
-    yield _to_route(crowd, {"anchor": crowd["tie"], "mask": masks}).filter(masks != 0)
+    scattered = pc.add(pc.bit_wise_xor(crowd["id"], crowd["tie"]), crowd["start"])
+    yield _to_route(crowd, {"anchor": scattered, "mask": masks}).filter(masks != 0)
     firsts = other_windows(crowd["passage"], masks, window)
     rows = crowd.take(firsts.pop("owner"))
     starts = pc.add(rows["start"], firsts.pop("shift"))
