@@ -134,15 +134,18 @@ _LONG_RULES = (
 _THE = "(?:the terms of )?(?:either (?:of )?|both )?(?:the |an? )?"
 _VERB = "(?:licensed|released|distributed|published|available|modify it)"
 _UNDER = f"(?:{_VERB} under|(?:is|are) subject to|governed by|license (?:identifier|tag)) {_THE}"
-# A negation reaches a verb across these words, and a negative subject across any of its own clause.
+# A negation reaches a verb across these words. A negative subject, a doubt or a question reaches it
+# across any of its own clause.
 _BETWEEN = (
     "(?: (?:be|been|being|to|yet|ever|hereby|(?!only)[a-z]+ly|it|or|and or|made|placed"
     "|used?|copy|copied|modified|shared?|(?:re)?distributed?|released|dedicated)){0,8}"
 )
-_NOT = "(?<= )(?:not|never|cannot|no longer|nor|neither|[a-z]+n t)"
+_NOT = "(?<= )(?:not|never|cannot|no longer|nor|neither|[a-z]+n t|formerly|previously)"
+_DOUBT = "whether|(?:not|[a-z]+n t) (?:think|believe|know|mean|claim|true|clear|sure)"
+_CLAUSE = "(?: (?!and |but )[^ ]+){0,10}?"
 _NOTHING = (
-    "(?:(?<= )(?:none|nothing|neither|not all)|^ no)"
-    "(?: (?!and |but )[^ ]+){0,10}? (?:is|are|be|been)"
+    f"(?:(?<= )(?:none|nothing|neither|not all|{_DOUBT})|^ no){_CLAUSE} (?:is|are|was|were|be|been)"
+    f"|^ (?:is|are|was|were) (?:it|the|this|that|these|they){_CLAUSE}"
 )
 _NEGATED = f"((?:{_NOT}|{_NOTHING}){_BETWEEN}"
 # Names that are also those of institutions, and words after which they mean these.

@@ -101,6 +101,9 @@ CASES = [
     ("None of these photos are in the public domain.", [], "unknown"),
     ("These photos are not yet in the public domain.", [], "unknown"),
     ("No part of this book may be copied or distributed under the GPL.", [], "unknown"),
+    ("We do not believe that these photos are in the public domain.", [], "unknown"),
+    ("Is this library licensed under the MIT License?", [], "unknown"),
+    ("It was formerly released under the MIT License.", [], "unknown"),
     ("It is not released under the GPL but licensed under MIT.", ["MIT"], "permissive"),
     ("If not stated otherwise, all is licensed under CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
     ("It has no warranty and is released under the MIT License.", ["MIT"], "permissive"),
