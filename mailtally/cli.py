@@ -40,6 +40,7 @@ _JOB_OPTIONS = {
     "drops": {"nargs": "+", "help": "the folders to look at in each table's (default: all)"},
     "from_paths": {"action": "store_true", "help": "describe files by their paths, not by logs"},
     "strict": {"action": "store_true", "help": "fail on faulty input"},
+    "parsed_responses": {"help": "a store made by landed_responses_parse, to spare parsing"},
     "fields": {"nargs": "+", "choices": leaves(PERSON), "help": "the attributes to read"},
     "retry_window": {
         "type": _milliseconds,
@@ -100,7 +101,7 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     option("--forecast-end", **_DAY, default=ahead.end, help="where forecasts end (%(default)s)")
     option("--strict", action="store_true", help="fail on faulty input")
     option("--event-log", help="a table made by event_log_load, to read instead of raw events")
-    option("--parsed-responses", help="a store made by landed_responses_parse, to spare parsing")
+    option("--parsed-responses", **_JOB_OPTIONS["parsed_responses"])
     option("--audience-tables", help="tables made by audience_tables_load, to spare shuffles")
 
 

@@ -23,14 +23,15 @@ def profile_snapshot_merge(
     data_dir: str,
     target: str | None = None,
     listed_after: date = DEFAULTS.run_day,
+    parsed_responses: str | None = None,
 ) -> DataFrame:
     """Merge newly landed profiles into the stored profile table.
 
     ``listed_after`` is the last day that the table, or the snapshot that it starts from, reflects.
     """
-    account = Account(spark, data_dir)
+    account = Account(spark, data_dir, Settings(parsed_responses=parsed_responses))
     table = profile_tables.profile_table(spark, target or scratch_path(spark, "profiles"))
-    pages = account.read("profile_pages")
+    pages = account.responses("profile_pages")
     profile_tables.merge_listings(table, account.profiles, pages, listed_after)
     return table.read().select("profile_id", "email", *LISTED_FIELDS, "action")
 
@@ -40,11 +41,12 @@ def consent_history(
     data_dir: str,
     target: str | None = None,
     run_days: Sequence[date] | None = None,
+    parsed_responses: str | None = None,
 ) -> DataFrame:
     """Extend the stored history of everyone's consent, from which a past audience can be read."""
     table = profile_tables.consent_history_table(spark, target or scratch_path(spark, "consent"))
-    pages = Account(spark, data_dir).read("profile_pages", run_days)
-    profile_tables.extend_consent_history(table, pages)
+    account = Account(spark, data_dir, Settings(parsed_responses=parsed_responses))
+    profile_tables.extend_consent_history(table, account.responses("profile_pages", run_days))
     return table.read()
 
 
@@ -52,7 +54,8 @@ def audience_on_day(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Everyone's consent as it stood on the run day, from the consent history at ``target``."""
-    return consent_on(consent_history(spark, data_dir, target), settings.run_day)
+    history = consent_history(spark, data_dir, target, parsed_responses=settings.parsed_responses)
+    return consent_on(history, settings.run_day)
 
 
 def suppression_list(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

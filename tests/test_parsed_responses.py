@@ -24,6 +24,7 @@ READERS = [
     for name, job in JOBS.items()
     if ".landed." in job.__module__ and "settings" in signature(job).parameters
 ]
+WITHOUT_SETTINGS = ["consent_history", "profile_snapshot_merge"]
 
 
 @pytest.fixture(scope="module")
@@ -36,12 +37,14 @@ def from_store(spark, awkward_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, from_store, start_cases):
     def run(job):
+        if job in WITHOUT_SETTINGS:
+            return JOBS[job](spark, awkward_dir, parsed_responses=from_store.parsed_responses)
         return JOBS[job](spark, awkward_dir, from_store).toArrow()
 
     return start_cases(test_reading_the_store_changes_no_result, run)
 
 
-@pytest.mark.parametrize("job", [*READERS, "segment_membership_changes"])
+@pytest.mark.parametrize("job", [*READERS, *WITHOUT_SETTINGS, "segment_membership_changes"])
 def test_reading_the_store_changes_no_result(request, results, awkward_dir, job):
     assert_same(results[request.node.nodeid].result(), run_sql(definition(job), awkward_dir))
 
