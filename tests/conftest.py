@@ -20,7 +20,12 @@ def spark(tmp_path_factory):
             # Thousands of tiny stages end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m -XX:+UseParallelGC"
+                " -Djdk.lang.Process.launchMechanism=VFORK"
             ),
+            # Without its native library, Hadoop starts a process for each local file and folder.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
