@@ -6,6 +6,8 @@ store could no longer tell, and they make every later purge look for the same pe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ _RECEIPT = record(profile_id=TEXT, purge=LONG, **dict.fromkeys(TRACES, LONG))
 _UNPURGED = "response_id bigint, reason string, run_date date"
 
 
+class RowsOfPeople(Table):
+    """An unpartitioned table with a ``profile_id``."""
+
+    def purge(self, people: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Put ``change(rows, people)`` in the place of the files that hold any of ``people``."""
+        placed = self.read().select("profile_id", "_metadata.file_name")
+        holding = placed.distinct().join(people, "profile_id", "left_semi")
+        files = [name for (name,) in holding.select("file_name").distinct().collect()]
+        rows = self.spark.read.schema(self.schema).parquet(*((self.folder / f).path for f in files))
+        stage = self._stage(change(rows, people))
+        self._swap_in(stage, (self.folder / stage).names(), files, {})
+
+
 class PersonalTables:
     """The stored ``events``, ``members`` and ``pages`` in one folder, which is a data folder too.
 
@@ -34,7 +49,7 @@ class PersonalTables:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.events, self.members = (
-            Table(spark, f"{folder}/{name}.parquet", INPUTS[name])
+            RowsOfPeople(spark, f"{folder}/{name}.parquet", INPUTS[name])
             for name in ("email_events", "segment_members")
         )
         self.pages = landed_table(spark, folder, "profile_pages")
@@ -62,8 +77,8 @@ class PersonalTables:
 def purge(tables: PersonalTables, erased: DataFrame) -> None:
     """Remove the people in the column ``profile_id``, and those of earlier purges, and check it.
 
-    A table, or a run of pages, that holds none of them is not rewritten. The others are swapped in
-    whole, so a stop leaves each table either as it was or purged.
+    Only the files and the runs of pages that hold one of them are rewritten. Each table takes its
+    new files in one swap, which a restart completes.
     """
     number, receipts = tables.unpurged.notes.get("purges", 0), tables.receipts.read()
     has_traces = F.greatest(*TRACES) > 0
@@ -80,9 +95,9 @@ def purge(tables: PersonalTables, erased: DataFrame) -> None:
 
         in_events, in_members, in_pages = found.agg(*map(total, TRACES)).first()
         if in_events:
-            tables.events.replace(erasure.anonymised(tables.events.read(), people))
+            tables.events.purge(people, erasure.anonymised)
         if in_members:
-            tables.members.replace(erasure.without_people(tables.members.read(), people))
+            tables.members.purge(people, erasure.without_people)
         if in_pages:
             theirs = items.join(people, "profile_id").groupBy("run_date", "response_id")
             places = scratch.write(theirs.agg(F.collect_list("item_no").alias("item_nos")))

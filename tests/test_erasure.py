@@ -75,9 +75,12 @@ def test_a_purge_that_is_stopped_at_each_table_ends_whole(spark, data_dir, targe
 def test_named_people_are_purged_again_when_they_come_back(spark, data_dir, target):
     receipt = erased_profiles_purge(spark, data_dir, target=target, profile_ids=["gone", "unknown"])
     assert rows(receipt) == [("gone", 3, 2, 2), ("unknown", 0, 0, 0)]
+    clean_files = data_files(target)
     PersonalTables(spark, target).members.append(Account(spark, data_dir).members)
     receipt = erased_profiles_purge(spark, data_dir, target=target, profile_ids=[])
     assert rows(receipt) == [("gone", 3, 4, 2), ("unknown", 0, 0, 0)]
+    assert rows(PersonalTables(spark, target).members.read()) == [("A", "stays")] * 4
+    assert clean_files < data_files(target)
 
 
 def test_pages_that_were_parsed_before_a_purge_do_not_bring_people_back(spark, data_dir, target):
