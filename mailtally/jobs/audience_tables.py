@@ -7,17 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.schemas import INPUTS
 from mailtally.storage.catalog import BucketedTable
 
-BUCKETS = 32
+PEOPLE_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS = 8
 
 
-class AudienceTables:
-    """The tables ``profiles`` and ``members`` in one folder.
+def buckets_for(people: int) -> int:
+    """A power of two, so that the number changes only when the audience has doubled."""
+    return max(1 << (people // PEOPLE_PER_BUCKET).bit_length(), FEWEST_BUCKETS)
+
 
-    A bucket is one task's work in every job that joins them, so aim at a million people in each.
-    """
+class AudienceTables:
+    """The tables ``profiles`` and ``members`` in one folder. A bucket is one task of a join."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, buckets: int = BUCKETS, read_only: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int = FEWEST_BUCKETS,
+        read_only: bool = False,
     ) -> None:
         self.profiles, self.members = (
             BucketedTable(spark, f"{folder}/{name}", INPUTS[name], "profile_id", buckets, read_only)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtally.jobs.audience_tables import BUCKETS, AudienceTables
+from mailtally.jobs.audience_tables import AudienceTables, buckets_for
 from mailtally.operators import audience, segments
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
@@ -60,15 +60,17 @@ def audience_tables_load(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
     changes_only: bool = False,
 ) -> DataFrame:
     """Store profiles and memberships in matching buckets, and count each segment's consents.
 
     ``Settings.audience_tables`` can then name ``target``. With ``changes_only``, the data folder
-    holds just the people who changed, each with all their memberships, and the others stay.
+    holds just the people who changed, each with all their memberships, and the others stay. A whole
+    load chooses the number of ``buckets`` by the size of the audience, unless it is given.
     """
     account = Account(spark, data_dir)
+    buckets = buckets or buckets_for(account.profiles.count())
     stored = AudienceTables(spark, target or scratch_path(spark, "audience"), buckets)
     load = stored.apply_changes if changes_only else stored.replace
     load(account.profiles, account.members)
