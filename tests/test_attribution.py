@@ -116,3 +116,13 @@ def test_blocks_that_take_turns_and_restart_match_brute_force(spark, monkeypatch
     paths += [[START, flow, WON] for flow in flows] * 1_000
     found = effects_by_solver(spark, paths)
     assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-11)
+
+
+def test_a_pass_that_lowers_no_residual_fails(monkeypatch):
+    monkeypatch.setattr(markov, "BLOCK_STATES", 1)
+    facts = {"block": [0, 0], "state": ["a", "b"], "entries": [1, 1], "wins": [1, 0]}
+    # The only direction's image is at right angles to both residuals.
+    vectors = {"solutions": [[0.0, 0.0]] * 2, "residuals": [[1.0, 1.0], [0.0, 0.0]]}
+    vectors |= dict.fromkeys(["directions", "images"], [[0.0], [1.0]])
+    with pytest.raises(ArithmeticError, match="stopped falling"):
+        markov._advance(pa.table({**facts, "scale": [1.0, 1.0], **vectors}))
