@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mailtally.llm.batches import bound_batches, text_slices
 from mailtally.llm.frames import Carried
-from mailtally.llm.kernels.arrays import owners, runs_of, text_bytes
+from mailtally.llm.kernels.arrays import from_bytes, offsets_of, owners, runs_of, text_bytes
 from mailtally.llm.kernels.dual_tree import Leaders, Level, hierarchy, search
 from mailtally.llm.text import decodable
 from mailtally.operators.shaping import stack
@@ -65,8 +65,9 @@ class Bm25:
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The terms of all texts, and how many each text has."""
     data, offsets = text_bytes(pc.ascii_lower(texts))
-    spans = runs_of(data, offsets, _IN_TERM.take(data))
-    return spans.strings(), np.diff(spans.first)
+    spans = runs_of(data, offsets, in_term := _IN_TERM[data])
+    terms = from_bytes(data[in_term], offsets_of(spans.ends - spans.starts), pa.string())
+    return terms, np.diff(spans.first)
 
 
 def _counted(text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
