@@ -39,7 +39,7 @@ def test_the_measures_match_brute_force(spark, data_dir):
 
 
 def test_the_shrunk_rates_match_a_plain_fit_by_moments(docs):
-    sizes, failures = np.array([2, 5, 20, 40, 60]), np.array([2, 0, 15, 4, 20])
+    sizes, failures = np.array([10, 15, 20, 40, 60]), np.array([6, 3, 12, 8, 20])
     given = [
         (n, prose(10 if n < failures[host] else 60, (host, n)), str(host))
         for host, size in enumerate(sizes)
@@ -48,6 +48,7 @@ def test_the_shrunk_rates_match_a_plain_fit_by_moments(docs):
     mean, sampling = np.mean(failures / sizes), np.mean(1 / sizes)
     spread = np.var(failures / sizes, ddof=1) / (mean * (1 - mean))
     strength = (1 - sampling) / (spread - sampling) - 1
+    assert 2 < strength < 1000, "beyond these limits the prior would be set and not fitted"
     found = [rate for _, rate in rows(host_verdicts(docs(given)), "host", "host_rate")]
     assert found == pytest.approx((failures + mean * strength) / (sizes + strength), abs=1e-8)
 
