@@ -44,6 +44,7 @@ def report_stream_audit(
     data_dir: str,
     settings: Settings = DEFAULTS,
     target: str | None = None,
+    files_per_batch: int | None = None,
     repair: bool = False,
 ) -> DataFrame:
     """Refresh the report, and check its running counters against the stream's saved state.
@@ -51,10 +52,10 @@ def report_stream_audit(
     With ``repair``, counters that have drifted are rebuilt and the day's report is written again.
     """
     target = target or scratch_path(spark, "report")
-    report_refresh_stream(spark, data_dir, settings, target)
+    report_refresh_stream(spark, data_dir, settings, target, files_per_batch)
     audit = report.audit_counters(report_table(spark, target), settings, repair)
     if repair:
-        report_refresh_stream(spark, data_dir, settings, target)
+        report_refresh_stream(spark, data_dir, settings, target, files_per_batch)
     return audit
 
 
