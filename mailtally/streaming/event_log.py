@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.dates import local_day
 from mailtally.functions.numbers import money_total
+from mailtally.jobs.compaction import MOST_WRITES, compact
 from mailtally.schemas import DATE, EVENTS, extended
 from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain
@@ -15,17 +16,19 @@ def arrival_log_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, extended(EVENTS, recorded_day=DATE), "recorded_day")
 
 
-def ingest_events(log: Table, events: DataFrame) -> None:
+def ingest_events(log: Table, events: DataFrame, most_writes: int = MOST_WRITES) -> None:
     """Append the events that the log lacks.
 
     The log is its own memory: a copy has the recording time of its original, so however late it
     comes, only the ids of that day need to be checked. A batch that comes again adds nothing.
+    In the end, the days to which more than ``most_writes`` batches have added files are rewritten.
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         log.append(log.lacking(batch, "event_id"))
 
     drain(events.withColumn("recorded_day", local_day("recorded_at")), apply, log)
+    compact(log, most_writes)
 
 
 def log_summary(log: DataFrame) -> DataFrame:
