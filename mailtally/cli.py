@@ -47,6 +47,10 @@ _JOB_OPTIONS = {
         "metavar": "MS",
         "help": "how soon a retry follows its failure (default: 1)",
     },
+    "look_back_days": {"type": int, "help": "how old a lost group's stand-in may be (default: 7)"},
+    "carry_forward_days": {"type": int, "help": "count lost groups as in a run at most this old"},
+    "most_writes": {"type": int, "help": "compact a day that more loads added to (default: 8)"},
+    "at_once": {"action": "store_true", "help": "store only the state after the last load"},
     "profile_ids": {"nargs": "+", "help": "the people to erase (default: those who vanished)"},
     "changes_only": {"action": "store_true", "help": "the input holds only people who changed"},
     "repair": {"action": "store_true", "help": "rebuild the counters that have drifted"},

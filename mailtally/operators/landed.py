@@ -78,7 +78,7 @@ def monthly_figures(aggregates: DataFrame, first_month: date) -> DataFrame:
     )
 
 
-def _in_scope(focus_message: str | None) -> Column:
+def in_scope(focus_message: str | None) -> Column:
     """Whether an aggregate row counts towards the counter that it was requested for.
 
     Orders are narrowed to attributed ones by the request itself, so all their rows count.
@@ -95,7 +95,7 @@ def _in_scope(focus_message: str | None) -> Column:
 
 def request_totals(aggregates: DataFrame, focus_message: str | None, *by: str) -> DataFrame:
     """The ``value`` that each run's series for a metric and request add up to."""
-    figures = F.when(_in_scope(focus_message), F.col("figures"))
+    figures = F.when(in_scope(focus_message), F.col("figures"))
     return (
         aggregates.withColumn("value", F.explode_outer(figures))
         .groupBy("run_date", "metric_id", "request", *by)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.jobs.ingest import quarantine_of, refuse_any
 from mailtally.jobs.report_table import merge_batch, open_report
-from mailtally.operators import completeness, landed
+from mailtally.operators import completeness, landed, retries, shortfall
 from mailtally.operators.report import report_rows
 from mailtally.operators.shaping import side_by_side, stack
+from mailtally.schemas import FETCH, TEXT, extended
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources import responses
 from mailtally.sources.account import Account
-from mailtally.storage.scratch import scratch_path, staged
+from mailtally.storage.scratch import checkpointed, scratch_path, staged
 
 _READERS = {
     "metric_pages": responses.named_items,
@@ -85,6 +86,56 @@ def _completeness(
     return completeness.run_completeness(found, subtotals["metric_pages"], lists)
 
 
+def _groups_and_stand_ins(
+    account: Account, run_days: Sequence[date] | None, look_back_days: int, retry_window: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The runs' group totals and what they lack. No run is read that is too old to stand in."""
+    source, ages = "aggregate_responses", range(look_back_days + 1)
+    recent = run_days and sorted({day - timedelta(age) for day in run_days for age in ages})
+    items = responses.accepted(responses.aggregate_items(account.responses(source, recent)))
+    groups = checkpointed(shortfall.group_totals(items, account.settings.focus_message))
+    checked = responses.whole_responses(account.responses(source, run_days), source)
+    outcomes = checked.withColumn("source", F.lit(source))
+    with staged(outcomes.to(extended(FETCH, source=TEXT, reason=TEXT))) as fetches:
+        lost = retries.failed_fetches(fetches, retry_window).where("lost")
+        return groups, checkpointed(shortfall.stand_ins(groups, lost, look_back_days))
+
+
+def _carried_forward(
+    account: Account,
+    run_days: Sequence[date] | None,
+    subtotals: Mapping[str, DataFrame],
+    days: int,
+    retry_window: timedelta,
+) -> Mapping[str, DataFrame]:
+    """The subtotals with stand-ins, at most so many ``days`` old, for the groups that were lost."""
+    if not days:
+        return subtotals
+    _, missing = _groups_and_stand_ins(account, run_days, days, retry_window)
+    requests = shortfall.mended(subtotals["aggregate_responses"], missing)
+    return {**subtotals, "aggregate_responses": requests}
+
+
+def landed_counter_shortfall(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    run_days: Sequence[date] | None = None,
+    look_back_days: int = shortfall.LOOK_BACK_DAYS,
+    retry_window: timedelta = retries.RETRY_WINDOW,
+) -> DataFrame:
+    """By how much lost aggregate responses have shrunk each run's event counters.
+
+    Where a request has lost a response, each group that it lacks is valued as in the latest run of
+    the ``look_back_days`` before that had it. ``mended_total`` is what the report counts when it is
+    told to carry such groups forward.
+    """
+    account = Account(spark, data_dir, replace(settings, strict=False))
+    metrics = _subtotals(account, run_days, "metric_pages")["metric_pages"]
+    groups, missing = _groups_and_stand_ins(account, run_days, look_back_days, retry_window)
+    return shortfall.by_counter(_runs(account, run_days), metrics, groups, missing)
+
+
 def landed_run_completeness(
     spark: SparkSession,
     data_dir: str,
@@ -105,10 +156,16 @@ def landed_event_counters(
     data_dir: str,
     settings: Settings = DEFAULTS,
     run_days: Sequence[date] | None = None,
+    carry_forward_days: int = 0,
+    retry_window: timedelta = retries.RETRY_WINDOW,
 ) -> DataFrame:
-    """Each run's thirteen event counters, added up from the platform's monthly series."""
+    """Each run's thirteen event counters, added up from the platform's monthly series.
+
+    Groups that were lost with a response count as in a run up to ``carry_forward_days`` earlier.
+    """
     account = Account(spark, data_dir, settings)
     subtotals = _subtotals(account, run_days, "metric_pages", "aggregate_responses")
+    subtotals = _carried_forward(account, run_days, subtotals, carry_forward_days, retry_window)
     counters = _event_counters(_runs(account, run_days), subtotals)
     return counters.unpivot("run_date", None, "counter", "total")
 
@@ -131,11 +188,16 @@ def landed_report_load(
     settings: Settings = DEFAULTS,
     target: str | None = None,
     run_days: Sequence[date] | None = None,
+    carry_forward_days: int = 0,
+    retry_window: timedelta = retries.RETRY_WINDOW,
 ) -> DataFrame:
     """Validate the landed answers, and merge each run's report into the stored table.
 
     Each body is parsed once, and only subtotals and faulty rows are kept. Strict mode refuses any
     fault, and any run that did not land whole, before it writes to the table.
+
+    With ``carry_forward_days``, groups that were lost with an aggregate response count as in a run
+    up to so many days earlier. Finding them takes two more passes over those responses.
     """
     account = Account(spark, data_dir, settings)
     passes = {source: _subtotals_and_faults(account, run_days, source) for source in _READERS}
@@ -149,6 +211,7 @@ def landed_report_load(
         if settings.strict:
             refuse_any(faulty)
         runs = _runs(account, run_days)
+        subtotals = _carried_forward(account, run_days, subtotals, carry_forward_days, retry_window)
         counters = [_event_counters(runs, subtotals), _audience_counters(runs, subtotals, settings)]
         if settings.strict:
             completeness.refuse_incomplete(_completeness(account, run_days, subtotals))
