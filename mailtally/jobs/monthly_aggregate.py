@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.errors import StorageError
@@ -53,16 +53,25 @@ def _parts(events: DataFrame, period: Period, loads: Sequence[date] | None) -> D
     return parts.withColumnRenamed("day", "month").select(*columns).sortWithinPartitions("load")
 
 
-def _with_share(stored: DataFrame, parts: DataFrame, words: DataFrame, load: date) -> DataFrame:
-    """The ``stored`` rows and any new ones, with the load's share counted anew."""
+def _sums() -> dict[str, Column]:
+    return {"events": total("events"), "people": total("people"), "value": money_total("value")}
+
+
+def _shares(parts: DataFrame, words: DataFrame) -> DataFrame:
+    """The events, new people and value that each ``load`` brings to each group."""
     pieces = [
-        stored.select(*GROUP, F.inline("shares")).where(F.col("load") != load),
         parts.selectExpr(*GROUP, "load", "events", "cast(value * events as decimal(28,2)) value"),
         words.select(*GROUP, "load", F.bit_count("own").alias("people")),
     ]
-    sums = {"events": total("events"), "people": total("people"), "value": money_total("value")}
-    shares = stack(pieces).groupBy(*GROUP, "load").agg(*(s.alias(n) for n, s in sums.items()))
-    return shares.groupBy(*GROUP).agg(
+    return stack(pieces).groupBy(*GROUP, "load").agg(*(s.alias(n) for n, s in _sums().items()))
+
+
+def _with_shares(stored: DataFrame, shares: DataFrame, loads: list[date]) -> DataFrame:
+    """The ``stored`` rows and any new ones, with the shares of these loads counted anew."""
+    own, sums = F.col("load").isin(loads), _sums()
+    others = stored.select(*GROUP, F.inline("shares")).where(~own)
+    by_group = others.unionByName(shares.where(own)).groupBy(*GROUP)
+    return by_group.agg(
         sums["events"].alias("event_count"),
         sums["people"].alias("unique_count"),
         sums["value"].alias("sum_value"),
@@ -72,12 +81,17 @@ def _with_share(stored: DataFrame, parts: DataFrame, words: DataFrame, load: dat
 
 
 def merge_loads(
-    aggregate: Table, events: DataFrame, period: Period, loads: Sequence[date] | None = None
+    aggregate: Table,
+    events: DataFrame,
+    period: Period,
+    loads: Sequence[date] | None = None,
+    at_once: bool = False,
 ) -> None:
     """Merge the loads of the months that hold the days ``loads``, or all, oldest first.
 
     The events are scanned once. A load that has gained no event since it was applied is passed
-    over, and months that a load does not touch stay as they are.
+    over, and months that a load does not touch stay as they are. A backlog that is merged
+    ``at_once`` gives the same table, but rewrites each month once instead of once per load.
     """
     notes = aggregate.notes
     if (earlier := notes.get("period", str(period))) != str(period):
@@ -94,8 +108,9 @@ def merge_loads(
         if not (pending := changed_days(sizes, applied)):
             return
         words = sets.add(parts.where(F.col("load").isin(pending) & has_person()), scratch)
-        for load in pending:
-            own, months = F.col("load") == load, touched[load]
-            applied[str(load)] = sizes[str(load)]
-            merged = _with_share(aggregate.read(months), parts.where(own), words.where(own), load)
+        shares = scratch.write(_shares(parts, words).where(F.col("load").isin(pending)))
+        for turn in [pending] if at_once else [[load] for load in pending]:
+            months = {month for load in turn for month in touched[load]}
+            applied |= {str(load): sizes[str(load)] for load in turn}
+            merged = _with_shares(aggregate.read(months), shares, turn)
             aggregate.replace(merged, months, applied=applied, period=str(period))

@@ -13,7 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from mailtally import vocabulary as v
 from mailtally.functions.numbers import percentage, total
+from mailtally.operators.catalog import MetricCatalog
+
+_RESPONSES = {
+    "mailed": v.RECEIVED,
+    "opened": v.OPENED,
+    "clicked": v.CLICKED,
+    "ordered": v.PLACED_ORDER,
+}
 
 
 def as_words(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,3 +84,33 @@ def exclusive_reach(words: DataFrame) -> DataFrame:
         .agg(size_of("bits").alias("people"), size_of("bits & ~shared").alias("exclusive_people"))
         .withColumn("exclusive_share", percentage("exclusive_people", "people"))
     )
+
+
+def recipient_response(words: DataFrame, catalog: MetricCatalog) -> DataFrame:
+    """The people whom each ``flow`` mailed in a ``month``, and what these very people did in it.
+
+    Opens and clicks count if they are of that flow, and orders whatever their flow. The ``silent``
+    did none of the three.
+    """
+
+    def people_of(metric: str) -> Column:
+        return F.zeroifnull(F.bit_or(F.when(F.col("metric_name") == metric, F.col("bits"))))
+
+    roles = "opener", "clicker", "buyer"
+    shares = {f"{role}_share": percentage(f"{role}s", "recipients") for role in roles}
+    return (
+        catalog.select(words, list(_RESPONSES.values()))
+        .groupBy("flow", "month", "word")
+        .agg(*(people_of(metric).alias(name) for name, metric in _RESPONSES.items()))
+        .withColumn("ordered", union_over("ordered", Window.partitionBy("month", "word")))
+        .where("mailed != 0")
+        .groupBy("flow", "month")
+        .agg(
+            size_of("mailed").alias("recipients"),
+            size_of("mailed & opened").alias("openers"),
+            size_of("mailed & clicked").alias("clickers"),
+            size_of("mailed & ordered").alias("buyers"),
+            size_of("mailed & ~(opened | clicked | ordered)").alias("silent"),
+        )
+        .withColumns(shares)
+    )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.jobs import event_loads
+from mailtally.jobs.compaction import MOST_WRITES, compact
 from mailtally.jobs.monthly_aggregate import merge_loads, monthly_aggregate_table
 from mailtally.jobs.people_sets import PeopleSets
 from mailtally.operators import bitmaps, event_quality
@@ -21,14 +22,19 @@ def event_log_load(
     data_dir: str,
     target: str | None = None,
     recorded_since: date | None = None,
+    most_writes: int = MOST_WRITES,
 ) -> DataFrame:
     """Load raw events into the cleaned log by day, which ``Settings.event_log`` can then name.
 
-    A nightly load passes ``recorded_since``, a UTC day, to skip what earlier loads took in.
+    A nightly load passes ``recorded_since``, a UTC day, to skip what earlier loads took in. A day
+    to which more than ``most_writes`` loads have added files is rewritten into few, ordered ones.
     """
     account = Account(spark, data_dir)
     event_log = event_loads.event_log_table(spark, target or scratch_path(spark, "event-log"))
+    has_earlier_loads = event_log.exists()
     event_loads.load_event_log(event_log, account.events, account.catalog, recorded_since)
+    if has_earlier_loads:
+        compact(event_log, most_writes)
     return event_log.read()
 
 
@@ -38,14 +44,16 @@ def monthly_aggregate_late_merge(
     settings: Settings = DEFAULTS,
     target: str | None = None,
     loads: Sequence[date] | None = None,
+    at_once: bool = False,
 ) -> DataFrame:
     """Merge loads into a stored monthly aggregate by flow, correcting months for late events.
 
     A load is all that was recorded in one month. ``loads`` names such months; by default all.
+    The table is brought up to date after each of them, unless they are merged ``at_once``.
     """
     events = Account(spark, data_dir, settings).events
     table = monthly_aggregate_table(spark, target or scratch_path(spark, "monthly"))
-    merge_loads(table, events, settings.period, loads)
+    merge_loads(table, events, settings.period, loads, at_once)
     return table.read().drop("shares")
 
 
@@ -57,7 +65,7 @@ def _stored_people(
     loads: Sequence[date] | None,
 ) -> DataFrame:
     target = target or scratch_path(spark, "monthly")
-    monthly_aggregate_late_merge(spark, data_dir, settings, target, loads)
+    monthly_aggregate_late_merge(spark, data_dir, settings, target, loads, at_once=True)
     return PeopleSets(monthly_aggregate_table(spark, target)).bitmaps.read()
 
 
@@ -89,6 +97,22 @@ def flow_exclusive_reach(
     return bitmaps.exclusive_reach(_stored_people(spark, data_dir, settings, target, loads))
 
 
+def recipient_response(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    target: str | None = None,
+    loads: Sequence[date] | None = None,
+) -> DataFrame:
+    """How many of the very people whom each flow mailed in a month opened, clicked or ordered.
+
+    The report divides counts of different people, so its rates can pass 100. These shares cannot.
+    It merges ``loads`` into the monthly aggregate at ``target``, and then intersects its bitmaps.
+    """
+    words = _stored_people(spark, data_dir, settings, target, loads)
+    return bitmaps.recipient_response(words, Account(spark, data_dir).catalog)
+
+
 def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and metric, how many events came twice, late or incomplete."""
     return event_quality.audit(Account(spark, data_dir).events)

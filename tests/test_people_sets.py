@@ -1,6 +1,7 @@
 """The person dictionary and the stored bitmaps behind exact counts of people."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,34 @@ def test_the_bitmaps_merge_across_months_and_flows(spark, stored):
     ]
 
 
+def test_a_backlog_merged_at_once_gives_the_same_table_in_one_swap(spark, stored, target):
+    data_dir, load_by_load, _ = stored
+    loads.monthly_aggregate_late_merge(spark, data_dir, target=target, at_once=True)
+    tables = [monthly_aggregate_table(spark, path) for path in (target, load_by_load)]
+    found, expected = ((rows(table.read()), table.notes) for table in tables)
+    assert found == expected
+    assert len(list(Path(target, "_replaced").iterdir())) == 1
+
+
+def test_only_a_flows_own_recipients_count_towards_its_response(spark, account):
+    def did(metric, people, flow, day="2024-01-10"):
+        return [event(metric, person, day, flow=flow) for person in people]
+
+    events = [
+        *did(v.RECEIVED, [*"abcdd", None], "welcome"),
+        *did(v.RECEIVED, "a", "sale"),
+        *did(v.OPENED, "aaxyz", "welcome"),
+        *did(v.OPENED, "d", "welcome", "2024-02-01"),
+        *did(v.CLICKED, "b", "welcome"),
+        *did(v.CLICKED, "d", "sale"),
+        *did(v.PLACED_ORDER, "acx", None),
+    ]
+    assert rows(loads.recipient_response(spark, account(email_events=events))) == [
+        ("sale", JANUARY, 1, 0, 0, 1, 0, 0.0, 0.0, 100.0),
+        ("welcome", JANUARY, 4, 1, 1, 2, 1, 25.0, 25.0, 50.0),
+    ]
+
+
 def test_running_totals_cross_slices(spark):
     given = spark.range(1000).selectExpr("id", "least(id % 10, 1) as key")
     many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
