@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import accumulate, starmap
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -75,6 +76,7 @@ _STRING = re.compile(
     re.ASCII,
 )
 _WORD_PART = "[A-Z]?[a-z]{4,24}|[A-Z]{4,24}"
+_END_CHARACTERS = 8
 
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -170,12 +172,33 @@ def find_secrets(text: str, meter: NoveltyMeter, sensitivity: Sensitivity) -> li
     return sorted([*starmap(measured, matches), *novel], key=lambda finding: finding.start)
 
 
-def _redacted(text: str, findings: list[Finding], mask: str) -> str:
+def _places(text: str, secrets: set[str]) -> Iterator[tuple[int, int]]:
+    """Every occurrence of the secrets, in one pass however many there are."""
+    if not secrets:
+        return
+    # Only their ends go into the automaton, so its size does not depend on their lengths.
+    beginnings, endings = {secret[:_END_CHARACTERS] for secret in secrets}, ahocorasick.Automaton()
+    for secret in secrets:
+        ending = secret[-_END_CHARACTERS:]
+        endings.add_word(ending, tuple({*endings.get(ending, ()), len(secret)}))
+    endings.make_automaton()
+    for last, lengths in endings.iter(text):
+        end = last + 1
+        for start in (end - length for length in lengths if length <= end):
+            beginning = text[start : min(start + _END_CHARACTERS, end)]
+            if beginning in beginnings and text[start:end] in secrets:
+                yield start, end
+
+
+def _redacted(text: str, findings: list[Finding], mask: str, shortest: int) -> str:
+    """The text without its findings, and without any copy of the long, incompressible ones."""
+    certain = (f for f in findings if f.incompressible and f.end - f.start >= shortest)
+    copies = _places(text, {text[finding.start : finding.end] for finding in certain})
     parts, at = [], 0
-    for finding in findings:
-        if finding.start >= at:
-            parts += [text[at : finding.start], mask]
-        at = max(at, finding.end)
+    for start, end in sorted({*copies, *((finding.start, finding.end) for finding in findings)}):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
     return "".join([*parts, text[at:]])
 
 
@@ -218,6 +241,9 @@ def scan_secrets(
     of the patterns are always reported, even where they compress or kinds overlap. An
     incompressible candidate is added as ``novel`` unless a match covers it.
 
+    An incompressible secret of a candidate's length is masked wherever else it stands in its text,
+    also where nothing marks the place as sensitive. Such copies are not listed in ``secrets``.
+
     Texts are scanned whole, however long. A null text has no secrets and stays null, and an empty
     one stays empty. Repeated rows get the same result, and no rows give no rows. Other columns are
     carried along, unless a result has their name.
@@ -234,7 +260,8 @@ def scan_secrets(
         for place in np.flatnonzero(pc.match_substring_regex(texts, worth_a_look)):
             text = texts[place].as_py()
             if found := find_secrets(text, state["meter"], sensitivity):
-                redacted[place], secrets[place] = _redacted(text, found, mask), found
+                secrets[place] = found
+                redacted[place] = _redacted(text, found, mask, sensitivity.shortest)
         columns = pa.array(redacted, pa.string()), pa.array(secrets, pa.list_(_FINDING))
         return pa.StructArray.from_arrays(columns, ["redacted_text", "secrets"])
 

@@ -15,6 +15,7 @@ from mailtally.llm.secret_scan import (
     COMMON_IDENTIFIERS,
     NOVEL,
     Sensitivity,
+    _places,
     find_secrets,
     learn_identifiers,
     scan_secrets,
@@ -161,3 +162,23 @@ def test_secrets_are_masked_even_at_the_end_of_a_long_text(docs):
     redacted = [None, "clean", "\U0001f600 token=[SECRET]!", f"{long} bearer [SECRET]"]
     scanned = scan_secrets(docs(enumerate(texts)))
     assert rows(scanned, "doc_id", "redacted_text") == list(enumerate(redacted))
+
+
+def test_a_secret_is_masked_at_its_unmarked_places_too_but_a_name_is_not(docs):
+    template = "api_key = {0}\n" + "\U0001f600 step\n" * 100 + "mysql -p{1} && curl h.test/{1}/list"
+    secret, name = drawn("copied"), "default_access_configuration"
+    texts = [template.format(value, value) for value in (secret, name)]
+    scanned = scan_secrets(docs(enumerate(texts)))
+    assert rows(scanned.selectExpr("doc_id", "size(secrets)", "redacted_text")) == [
+        (0, 1, template.format("[SECRET]", "[SECRET]")),
+        (1, 1, template.format("[SECRET]", name)),
+    ]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_places_of_secrets_equal_a_search_at_every_position(seed):
+    chance, text = random.Random(seed), drawn(seed, 600, "aaab\U0001f600")
+    starts = [0, len(text) - 3, *chance.sample(range(len(text)), 30)]
+    secrets = {text[start : start + chance.randint(1, 24)] for start in starts} | {"c" + text}
+    plain = {(n, n + len(s)) for s in secrets for n in range(len(text)) if text.startswith(s, n)}
+    assert set(_places(text, secrets)) == plain
