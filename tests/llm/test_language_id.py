@@ -1,8 +1,9 @@
 """Language identification."""
 
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,39 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(docs):
     assert found == [("x", pytest.approx(x / (x + y), rel=1e-5))]
 
 
+def test_close_languages_of_unequal_size_are_scored_as_by_plain_hashed_naive_bayes(docs):
+    def buckets(text):
+        padded = f"  {text.lower()}  ".replace("\n", " ")
+        for at in range(len(padded) - 2):
+            state = 1
+            for char in padded[at : at + 3]:
+                state = (state + ord(char)) * 0x9E3779B1 % 2**32
+                yield state >> 15
+                state ^= state >> 15
+
+    def spoken(language, length):
+        return "a" + "".join(chance.choices(letters[language], k=length))
+
+    chance = random.Random(5)
+    letters = {"x": "aabC \xe9\n", "y": "abbc \xc9", "z": "ABcc \xe9\u732b"}
+    lessons = [(n, spoken(own, 80), None, own) for n, own in enumerate("xxxyyz" * 10)]
+    texts = [spoken(language, chance.randrange(12)) for language in "xyz" * 50]
+    priors, counts = Counter(language for *_, language in lessons), defaultdict(Counter)
+    for _, text, _, language in lessons:
+        counts[language].update(buckets(text))
+
+    judged = identify_languages(docs(enumerate(texts)), fit_language_model(docs(lessons)))
+    assert len(found := rows(judged, "text", "lang_pred", "score")) == len(texts)
+    for text, predicted, score in found:
+        joint = {
+            language: priors[language]
+            * math.prod(0.99 * own[bucket] / own.total() + 0.01 / 2**17 for bucket in buckets(text))
+            for language, own in counts.items()
+        }
+        assert predicted == max(joint, key=joint.get)
+        assert score == pytest.approx(joint[predicted] / sum(joint.values()), rel=1e-4)
+
+
 def test_a_tie_goes_to_the_first_language_and_no_lesson_to_none(docs):
     twins = docs([(1, "same", None, "b"), (2, "same", None, "a")])
     tied = identify_languages(twins, fit_language_model(twins))

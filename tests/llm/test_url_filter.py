@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,29 @@ def test_the_scores_match_plain_witten_bell_models(spark, judged, small_dir):
         assert score == pytest.approx(sum(ratios) / len(ratios), abs=1e-8)
 
 
+def test_the_probabilities_follow_from_the_held_out_scores_by_bayes_rule(pages):
+    chance, letters = random.Random(4), {"allow": "aabcd", "block": "abcdd"}
+    kinds = ["allow"] * 300 + ["block"] * 150
+    paths = ["".join(chance.choices(letters[kind], k=chance.randint(8, 60))) for kind in kinds]
+    urls = {f"s://a.{ending}/{path}" for kind, path in zip(kinds, paths) for ending in (kind, "x")}
+    result = judge_urls(pages(sorted(urls)), [UrlRule(kind, kind) for kind in letters])
+    found = rows(result, "host", "path", "log_ratio", "block_probability")
+
+    held_out = defaultdict(list)
+    for host, path, score, _ in found:
+        if zlib.crc32((host + path).encode()) % 5 == 0:
+            held_out[host.removeprefix("a.")].append(score)
+    means = {kind: fmean(held_out[kind]) for kind in letters}
+    variance = fmean((score - means[kind]) ** 2 for kind in letters for score in held_out[kind])
+    for *_, score, probability in found:
+        allow, block = (
+            kinds.count(kind) * math.exp(-((score - means[kind]) ** 2) / (2 * variance))
+            for kind in letters
+        )
+        assert probability == pytest.approx(block / (allow + block), abs=1e-5)
+    assert sum(0.05 < probability < 0.95 for *_, probability in found) > 20
+
+
 def test_rules_worked_by_hand(pages):
     ruled = {
         "S://WWW.Example.COM/en/A?x": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
