@@ -31,6 +31,7 @@ BLOCKS_AT_ONCE = 64
 
 _TOLERANCE = 1e-14
 _DIRECTIONS_KEPT = 512
+_DIRECTIONS_CARRIED = 256
 _ROUNDING = 1e-12
 
 _RESULTS = ("state", "entries", "removal_effect")
@@ -65,6 +66,15 @@ def _new_directions(residuals: np.ndarray, directions: np.ndarray) -> np.ndarray
     return trials
 
 
+def _restarted(directions: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blends of the directions that ``M`` shrinks most, and their images.
+
+    These belong to loops that journeys hardly leave, and would take longest to find again.
+    """
+    blends = np.linalg.svd(images, full_matrices=False).Vh[::-1][:_DIRECTIONS_CARRIED].T
+    return directions @ blends, images @ blends
+
+
 def _advance(block: pa.Table) -> pa.Table:
     """Improve a block's solutions along its directions, and choose the ``trials`` to add to them.
 
@@ -96,6 +106,9 @@ def _advance(block: pa.Table) -> pa.Table:
         if (left >= earlier)[unsolved].all():
             raise ArithmeticError(f"the solver's residuals stopped falling at {left.max():.3g}")
         trials = _new_directions(residuals[:, unsolved], directions)
+        if trials.shape[1] > _DIRECTIONS_KEPT - directions.shape[1]:
+            directions, images = _restarted(directions, images)
+            trials = _new_directions(residuals[:, unsolved], directions)
         if not 0 < trials.shape[1] <= _DIRECTIONS_KEPT - directions.shape[1]:
             directions, images = directions[:, :0], images[:, :0]
             trials = _new_directions(residuals[:, unsolved], directions)

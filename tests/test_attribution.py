@@ -1,7 +1,7 @@
 """Removal effects, held against solving the chain once for every removed flow."""
 
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from random import Random
 
 import numpy as np
@@ -107,10 +107,12 @@ def test_a_task_gets_one_row_per_flow_however_many_moves_there_are(spark, monkey
     assert max(sizes) <= len(flows)
 
 
-def test_blocks_that_take_turns_and_restart_match_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize(("kept", "carried"), [(21, 256), (30, 9)])
+def test_blocks_that_take_turns_and_restart_match_brute_force(spark, monkeypatch, kept, carried):
     monkeypatch.setattr(markov, "BLOCK_STATES", 20)
     monkeypatch.setattr(markov, "BLOCKS_AT_ONCE", 1)
-    monkeypatch.setattr(markov, "_DIRECTIONS_KEPT", 21)
+    monkeypatch.setattr(markov, "_DIRECTIONS_KEPT", kept)
+    monkeypatch.setattr(markov, "_DIRECTIONS_CARRIED", carried)
     flows = [f"flow {number:02}" for number in range(40)]
     paths = [[START, flows[n], flows[n + 20], flows[n], (WON, LOST)[n % 2]] for n in range(20)]
     paths += [[START, flow, WON] for flow in flows] * 1_000
@@ -118,6 +120,32 @@ def test_blocks_that_take_turns_and_restart_match_brute_force(spark, monkeypatch
     assert found == pytest.approx(effects_by_brute_force(paths), abs=1e-11)
 
 
+def test_directions_carried_over_restarts_save_passes_on_long_journeys(monkeypatch):
+    size = 80
+    # Journeys wander along a line of flows, and one step in a hundred ends them.
+    matrix = 200 * np.eye(size) - 99 * (np.eye(size, k=1) + np.eye(size, k=-1))
+    wins, inverse = np.arange(size) % 2, np.linalg.inv(matrix)
+    facts = {"block": [0] * size, "state": [f"{n:02}" for n in range(size)], "wins": wins}
+    facts |= {"entries": [200] * size, "scale": [200**-0.5] * size}
+    monkeypatch.setattr(markov, "BLOCK_STATES", 4)
+    monkeypatch.setattr(markov, "_DIRECTIONS_KEPT", 40)
+
+    def passes(carried):
+        monkeypatch.setattr(markov, "_DIRECTIONS_CARRIED", carried)
+        vectors = [np.empty((size, 0))] * 4
+        for made in count():
+            lists = dict(zip(markov._VECTORS, map(markov._lists, vectors)))
+            block = markov._advance(pa.table(facts | lists))
+            if not block["removal_effect"].null_count:
+                exact = inverse @ wins / inverse.diagonal() / wins.sum()
+                assert block["removal_effect"].to_pylist() == pytest.approx(exact[:4], abs=1e-11)
+                return made
+            *kept, directions, images, trials = (markov._matrix(block[n]) for n in markov._VECTORS)
+            vectors = *kept, np.c_[directions, trials], np.c_[images, matrix / 200 @ trials]
+
+    assert passes(carried=20) < passes(carried=0) / 2
+
+
 def test_a_pass_that_lowers_no_residual_fails(monkeypatch):
     monkeypatch.setattr(markov, "BLOCK_STATES", 1)
     facts = {"block": [0, 0], "state": ["a", "b"], "entries": [1, 1], "wins": [1, 0]}
