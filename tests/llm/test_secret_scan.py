@@ -57,7 +57,7 @@ def novel(text, meter=NoveltyMeter(COMMON_IDENTIFIERS)):
 def base_spans(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, lowered) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, lowered) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
@@ -87,6 +87,13 @@ def test_the_patterns_equal_brute_force_on_crafted_texts(spark, corpus):
     assert all(any(row[column] for row in found) for column in (1, 2, 3))
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, corpus):
+    texts = ["\U0001f600 Password: 'hunter22'", "token=short", "0" * 23 + "api_key=" + "f" * 24]
+    spans = ["assign:2:21", "", "hex:0:24,assign:23:55,hex:31:55"]
+    found = rows(secret_scan(spark, corpus(enumerate(texts))), "doc_id", "spans", "base_sha256")
+    assert found == [(n, own, sha256(own.encode()).hexdigest()) for n, own in enumerate(spans)]
+
+
 @pytest.fixture(scope="module")
 def modules():
     files = sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))
