@@ -7,6 +7,8 @@ label. Events of the forecast period itself only fill the columns that show what
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,7 @@ from mailtally.functions.numbers import money_total, total
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.engagement import order_value
 from mailtally.operators.events import has_person, is_metric, once
+from mailtally.operators.skew import spread_by, tasks_for
 from mailtally.settings import Period
 from mailtally.storage.scratch import cached, checkpointed
 
@@ -51,7 +54,7 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
 
     It holds their activity up to the cut, that of the last horizon before it (``recent_``) and that
     of the horizon after it (``next_``). An event's ``age`` is the number of whole horizons between
-    it and cut 0, and -1 within ``ahead``.
+    it and cut 0, and -1 within ``ahead``. A larger log makes more tasks, not larger ones.
     """
     kinds = [*ACTIVITIES, OTHER]
     kind = F.coalesce(
@@ -59,16 +62,20 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
         F.lit(kinds.index(OTHER)),
     )
     days_before = F.datediff(F.lit(ahead.start), local_day("event_time", ahead.zone)) - 1
-    horizons_before = F.floor(days_before / ahead.day_count)
+    horizons_before = F.floor(days_before / ahead.day_count).alias("age")
     timely = events.where(has_person() & (F.col("event_time") < ahead.ends_at))
     # There is a cut before every horizon that has events; the calendar bounds their number.
-    ages = [age for (age,) in timely.select(horizons_before).distinct().collect() if age >= 0]
-    cuts = sorted({0, *(age + 1 for age in ages)})
-    known = catalog.label(timely)
+    sizes = F.count("*").alias("events"), F.approx_count_distinct("profile_id").alias("people")
+    horizons = timely.groupBy(horizons_before).agg(*sizes).collect()
+    cuts = sorted({0, *(horizon.age + 1 for horizon in horizons if horizon.age >= 0)})
+    known = catalog.label(timely).select(
+        "event_id", "profile_id", horizons_before, kind.alias("kind"), order_value()
+    )
+    spread = spread_by(known, "profile_id", "event_id", sum(h.events for h in horizons))
     paid = F.when(F.col("value") > 0, F.col("value"))
     per_horizon = (
-        once(known, "profile_id", horizons_before.alias("age"), kind.alias("kind"), order_value())
-        .groupBy("profile_id", "age")
+        once(spread, "profile_id", "salt", "age", "kind", "value")
+        .groupBy("profile_id", "salt", "age")
         .agg(
             *(F.count_if(F.col("kind") == index).alias(k) for index, k in enumerate(kinds)),
             F.sum("value").alias("spend"),
@@ -82,9 +89,10 @@ def person_snapshots(events: DataFrame, catalog: MetricCatalog, ahead: Period) -
     def summed(when: str, column: str) -> Column:
         return (money_total if column in ("spend", "paid") else total)(column, when)
 
-    # A person has one row per horizon, and these move before the cuts multiply them.
+    # A person has one row per horizon and salt, and these move before the cuts multiply them.
+    multiplied = sum(h.people * bisect_right(cuts, h.age + 1) for h in horizons)
     return checkpointed(
-        per_horizon.repartition("profile_id")
+        per_horizon.repartition(tasks_for(events.sparkSession, multiplied), "profile_id")
         .withColumn("cut", F.explode(F.lit(cuts)))
         .where(f"{before} or {following}")
         .groupBy("profile_id", "cut")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.shaping import stack
@@ -21,6 +21,8 @@ FEW_KEYS = 1_000
 BUCKETS_PER_TASK = 16
 # Rows that fit a task with ease are not worth splitting.
 MIN_ROWS_PER_SALT = 20_000
+# Spark sizes tasks by compressed bytes, but narrow rows take many times that in a hash table.
+ROWS_PER_TASK = 500_000
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, few: int = FEW_KEYS) -> DataFrame:
@@ -96,6 +98,32 @@ def salted_join(
     return rows.join(lookup, on, how).drop("salt")
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep the cores busy, and to give each at most ``ROWS_PER_TASK`` rows."""
+    busy = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_SALT)
+    return max(1, busy, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def spread_by(rows: DataFrame, key: str, identity: str, row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows into tasks of bounded size, by ``key`` and a new ``salt``.
+
+    Grouping by both then needs no other shuffle. The salt cuts only hot keys into pieces, and it
+    is the same for rows that share their ``identity``, so copies still meet.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    bucket = F.pmod(F.xxhash64(key), BUCKETS_PER_TASK * tasks).alias("key_bucket")
+    census = rows.select(bucket, F.lit(1).alias("key_rows"))
+    marked, salts = rows, F.lit(1)
+    if row_count > ROWS_PER_TASK and (hot := _pieces_of_hot_buckets(census, tasks)):
+        pieces = pa.table({"key_bucket": list(hot), "salts": list(hot.values())})
+        known = F.broadcast(spark.createDataFrame(pieces))
+        marked = rows.select("*", bucket).join(known, "key_bucket", "left")
+        salts = F.coalesce("salts", salts)
+    salted = marked.select(*rows.columns, F.pmod(F.xxhash64(identity), salts).alias("salt"))
+    return salted.repartition(tasks, key, "salt")
+
+
 def with_latest_before(
     events: DataFrame,
     key: str,

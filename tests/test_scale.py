@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
 from mailtally.jobs.monthly_aggregate import merge_loads, monthly_aggregate_table
+from mailtally.models import propensity
 from mailtally.operators import counters, crawls, segments, skew, timeline
 from mailtally.operators.catalog import MetricCatalog
 from mailtally.operators.events import merge_id_words, with_id_bit
@@ -15,6 +16,7 @@ from mailtally.plans.definitions import definition
 from mailtally.plans.registry import JOBS
 from mailtally.settings import DEFAULTS
 from mailtally.sources.account import Account
+from tests.accounts import event
 from tests.comparing import assert_same, physical_plan, run_sql
 
 
@@ -129,6 +131,32 @@ def test_lost_shuffle_outputs_are_computed_again_alike(spark, awkward_dir, monke
     assert set(result.collect()) == before
 
 
+def test_rows_are_spread_in_bounded_tasks_and_copies_of_a_hot_key_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 40_000)
+    single = spark.range(300_000).selectExpr("id", "if(id % 2 = 0, 7, id % 50000) as key")
+    spread = skew.spread_by(single.union(single), "key", "id", 600_000)
+    placed = spread.withColumn("task", F.spark_partition_id())
+    assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 3 * 40_000
+    assert placed.count() == 2 * placed.distinct().count() == 600_000
+
+
+def test_more_events_make_more_snapshot_tasks_with_the_same_result(spark, account, monkeypatch):
+    people = [*(f"p{number}" for number in range(300)), *["scanner"] * 300]
+    events = [event(v.PLACED_ORDER, p, f"2024-0{n}-15", "5.00") for p in people for n in (2, 3, 4)]
+    shop = Account(spark, account(email_events=events + events[::7]))
+    snapshots = partial(
+        propensity.person_snapshots, shop.events, shop.catalog, DEFAULTS.forecast_period
+    )
+    whole = snapshots()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 1)
+    monkeypatch.setattr(propensity, "checkpointed", lambda rows: rows)
+    in_pieces = snapshots()
+    sizes = in_pieces.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 100
+    assert_same(in_pieces, whole)
+
+
 def test_a_very_long_crawl_is_walked_in_few_passes(spark):
     length = 70_000
     pages = spark.range(length).selectExpr(
