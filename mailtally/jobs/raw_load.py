@@ -90,7 +90,7 @@ def _not_loaded(described: DataFrame, ledger: DataFrame) -> DataFrame:
 def _read(files: RawFiles, wanted: DataFrame) -> DataFrame:
     """The wanted files with their bodies, each parsed once. Only bad ones keep their bytes too."""
     body = F.make_valid_utf8(F.col("content").cast("string"))
-    checked = with_outcome(files.contents().join(wanted, "path").withColumn("body", body))
+    checked = with_outcome(files.with_content(wanted).withColumn("body", body))
     return checked.withColumns(
         {
             "body_bytes": F.length("content"),
@@ -114,11 +114,11 @@ def _load_batch(
     store: LandedStore, raw_dir: str, drops: list[str], from_paths: bool, strict: bool, seen: dict
 ) -> None:
     spark = store.ledger.spark
-    files = RawFiles(spark, raw_dir, drops)
-    described = files.described_by_path() if from_paths else files.described_by_log()
     with configured(spark, _SMALL_FILES), Scratch() as scratch:
-        new = scratch.write(_not_loaded(described, store.ledger.read()))
-        read = scratch.write(_read(files, new.where(F.isnull("reason"))))
+        files = RawFiles(spark, raw_dir, drops, scratch)
+        described = files.described_by_path() if from_paths else files.described_by_log()
+        new = scratch.write(_not_loaded(scratch.write(described), store.ledger.read()))
+        read = scratch.write(_read(files, new.where(F.isnull("reason"))), "source")
         strays, bad = (rows.where(F.isnotnull("reason")) for rows in (new, read))
         if strict:
             refuse_any(stack([strays, bad]))

@@ -9,6 +9,8 @@ in one of two ways:
   table's columns but ``body``, and ``file``, the body's path from the log's folder;
 - by its path, as in ``run_date=2024-04-29/segment_id=S1/17.json``. Values are percent-encoded, the
   name is the ``response_id``, and ``fetched_at`` is by default the file's modification time.
+
+On a mounted file system, tasks list and read the files. Any other is left to Spark's file source.
 """
 
 from __future__ import annotations
@@ -20,15 +22,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.schemas import FETCH, INSTANT, LANDED_TABLES, TEXT, extended
+from mailtally.storage import mounted
 from mailtally.storage.files import Contents, Location, input_files
+from mailtally.storage.scratch import Scratch
 
 _LOG = ".log"
+# Up to so many logs are opened by name; more are found by listing their drops again.
+_NAMED_LOGS = 1_000
+# Spark would read these characters in a path as a pattern.
+_PATTERN_SIGN = re.compile(r"[][{}*?\\]")
+# The names that Spark's listings leave out.
+_HIDDEN = r"/\.|(/_[^/=]*|\._COPYING_)(/|$)"
 
 
 def _unescaped(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _path(root: Location, uri: Column | str) -> Column:
+    absolute = _unescaped(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
+    return F.substr(absolute, F.lit(len(root.absolute_path()) + 2)).alias("path")
+
+
+def _folders(root: Location, drops: Sequence[str]) -> list[str]:
+    return [_PATTERN_SIGN.sub(r"\\\g<0>", f"{root.path}/{drop}") for drop in drops]
+
+
 def drops_in(
     spark: SparkSession, raw_dir: str, named: Sequence[str] | None = None
 ) -> dict[str, Contents]:
@@ -41,57 +60,98 @@ def drops_in(
         folder = root / source
         if named is not None:
             paths += [f"{source}/{name}" for name in set(named) & set(folder.names())]
-        elif folder.contents().folders:
+        elif folder.has_folders():
             paths += [f"{source}/{name}" for name in folder.names()]
         else:
             paths.append(source)
+    if root.is_mounted():
+        return mounted.contents_of(spark, root.absolute_path(), paths)
     return {path: (root / path).contents() for path in paths}
 
 
-class RawFiles:
-    """The files of some drops, listed once. Each is known by its ``path`` from ``raw_dir``."""
+class _MountedFiles:
+    """Files that tasks list, and of which they open only the wanted ones."""
+
+    def __init__(
+        self, spark: SparkSession, root: Location, drops: Sequence[str], scratch: Scratch
+    ) -> None:
+        self._root = root.absolute_path()
+        shown = ~F.col("is_folder") & ~F.col("path").rlike(_HIDDEN)
+        self.listed = scratch.write(mounted.entries(spark, self._root, drops).where(shown))
 
-    def __init__(self, spark: SparkSession, raw_dir: str, drops: Sequence[str]) -> None:
-        self._spark, self._root = spark, Location(spark, raw_dir)
-        # Spark would read these characters as a pattern.
-        self._folders = [re.sub(r"[][{}*?\\]", r"\\\g<0>", (self._root / d).path) for d in drops]
-        self._scan = spark.read.load(self._folders, "binaryFile", recursiveFileLookup=True)
+    def times(self) -> DataFrame:
+        modified = F.timestamp_millis("modified").alias("modified")
+        return self.listed.where(F.col("size") > 0).select("path", modified)
 
-    def _path(self, uri: Column | str) -> Column:
-        absolute = _unescaped(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""))
-        return F.substr(absolute, F.lit(len(self._root.absolute_path()) + 2)).alias("path")
+    def with_content(self, wanted: DataFrame) -> DataFrame:
+        dealt = wanted.repartition(mounted.reading_tasks(self.listed), "path")
+        return mounted.with_content(dealt, self._root)
 
-    def contents(self) -> DataFrame:
-        """Every file but the logs: its ``path``, when it was ``modified``, and its ``content``.
 
-        Spark's scan passes over files without a byte, so those are taken from its listing.
-        """
-        read = self._scan.where(~F.col("_metadata.file_name").endswith(_LOG)).select(
-            self._path("_metadata.file_path"),
+class _ScannedFiles:
+    """Files that Spark's file source lists and reads. Its scan passes over those without a byte."""
+
+    def __init__(self, spark: SparkSession, root: Location, drops: Sequence[str]) -> None:
+        scan = spark.read.load(_folders(root, drops), "binaryFile", recursiveFileLookup=True)
+        self.listed = input_files(scan).select(_path(root, "uri"))
+        self._bodies = scan.where(~F.col("_metadata.file_name").endswith(_LOG)).select(
+            _path(root, "_metadata.file_path"),
             F.col("_metadata.file_modification_time").alias("modified"),
             "content",
         )
-        listed = input_files(self._scan).select(self._path("uri"))
-        empty = listed.where(~F.col("path").endswith(_LOG)).join(read, "path", "left_anti")
-        return read.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+    def times(self) -> DataFrame:
+        return self._bodies.drop("content")
+
+    def with_content(self, wanted: DataFrame) -> DataFrame:
+        empty = wanted.join(self._bodies, "path", "left_anti").withColumn("content", F.lit(b""))
+        return self._bodies.drop("modified").join(wanted, "path").unionByName(empty)
+
+
+class RawFiles:
+    """The files of some drops, listed once. Each is known by its ``path`` from ``raw_dir``."""
+
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, drops: Sequence[str], scratch: Scratch
+    ) -> None:
+        self._spark, self._root, self._drops = spark, Location(spark, raw_dir), drops
+        if self._root.is_mounted():
+            self._files = _MountedFiles(spark, self._root, drops, scratch)
+        else:
+            self._files = _ScannedFiles(spark, self._root, drops)
+
+    def _present(self) -> DataFrame:
+        bodies = self._files.listed.where(~F.col("path").endswith(_LOG))
+        return bodies.select("path", F.lit(True).alias("present"))
+
+    def _log_places(self) -> list[str]:
+        """The logs by name, which spares listing the bodies again, or else their drops."""
+        logs = self._files.listed.select("path").where(F.col("path").endswith(_LOG)).orderBy("path")
+        named = [f"{self._root.path}/{path}" for (path,) in logs.take(_NAMED_LOGS + 1)]
+        if 0 < len(named) <= _NAMED_LOGS and not any(map(_PATTERN_SIGN.search, named)):
+            return named
+        return _folders(self._root, self._drops)
+
+    def with_content(self, wanted: DataFrame) -> DataFrame:
+        """Add to each row the ``content`` of the present file at its ``path``."""
+        return self._files.with_content(wanted)
 
     def described_by_log(self) -> DataFrame:
         """Each ``path`` that is logged or ``present``, with the columns of ``FETCH``."""
         lines = self._spark.read.json(
-            self._folders,
+            self._log_places(),
             extended(FETCH, file=TEXT),
             mode="DROPMALFORMED",
             pathGlobFilter=f"*{_LOG}",
             recursiveFileLookup=True,
         )
-        folder = F.regexp_replace(self._path("_metadata.file_path"), "[^/]*$", "")
+        folder = F.regexp_replace(_path(self._root, "_metadata.file_path"), "[^/]*$", "")
         logged = (
             lines.where(F.col("file").isNotNull())
             .groupBy(F.concat(folder, "file").alias("path"))
             .agg(F.max(F.struct(*FETCH.names)).alias("fetch"))
         )
-        present = self.contents().select("path", F.lit(True).alias("present"))
-        return present.join(logged, "path", "full").select("path", "present", "fetch.*")
+        return self._present().join(logged, "path", "full").select("path", "present", "fetch.*")
 
     def described_by_path(self) -> DataFrame:
         """The same from the paths. An empty file takes the time of the newest one in its folder."""
@@ -105,7 +165,8 @@ class RawFiles:
             "by_fields": F.array_remove(F.split(stated("by_fields"), ","), ""),
             "fetched_at": F.coalesce(stated("fetched_at").try_cast(INSTANT), "modified", "newest"),
         }
-        files = self.contents().withColumn("folder", F.regexp_replace("path", "[^/]*$", ""))
+        files = self._present().join(self._files.times(), "path", "left")
+        files = files.withColumn("folder", F.regexp_replace("path", "[^/]*$", ""))
         newest = files.groupBy("folder").agg(F.max("modified").alias("newest"))
         columns = (texts[f.name].try_cast(f.dataType).alias(f.name) for f in FETCH)
-        return files.join(newest, "folder").select("path", F.lit(True).alias("present"), *columns)
+        return files.join(newest, "folder").select("path", "present", *columns)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from copy import copy
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -10,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.errors import StorageError
 
+_URIS_PER_TASK = 4_000
+_FIRST_ENTRIES = 100
+
 
 def input_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that ``scan`` has listed, without handing each one to Python."""
+    """The ``uri`` of every file that ``scan`` has listed, without handing each one to Python.
+
+    They are dealt out to tasks. Expressions on a local table would be worked out while planning,
+    row by row in one thread, and again for each use.
+    """
     spark = scan.sparkSession
     sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
-    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    converters = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters")
+    listed = converters.asJava(sequences.unsafeWrapArray(scan._jdf.inputFiles()))
+    uris = spark._jsc.parallelize(listed, len(listed) // _URIS_PER_TASK + 1).rdd()
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
@@ -50,6 +61,18 @@ class Location:
     def is_folder(self) -> bool:
         return self.file_system.isDirectory(self.hadoop_path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a path of the operating system, which any program can open."""
+        return self.file_system.getUri().getScheme() == "file"
+
+    def has_folders(self) -> bool:
+        """Whether there is a folder in this one. Mostly its first entries tell, without a walk."""
+        if self.is_mounted() and self.is_folder():
+            with os.scandir(self.absolute_path()) as entries:
+                return any(entry.is_dir() for entry in entries)
+        first = islice(self.file_system.listStatus(self.hadoop_path), _FIRST_ENTRIES)
+        return any(entry.isDirectory() for entry in first) or self.contents().folders > 0
+
     def uri(self) -> str:
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
