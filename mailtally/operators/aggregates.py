metric_aggregate_local_calendar: hold a person once a month, not once a bucket

Symptom: Every event put its person into the task's hash table three times, for the day, the week and the month, so tasks outgrew their memory and spilled on large logs.
Evidence: On 2.9 million events the scan stage wrote 6.6 million rows to the shuffle and held 218 MB in a task; the next stage held 101 MB.
Fix: With several grains, a person's buckets that start in one month share one row, as bits, and are listed again after the shuffle. Requests with one grain keep their plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 542 -> 240 s, shuffle 1.01 -> 0.49 GB, spill 0.74 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2484 -> 842 s, shuffle 5.94 -> 3.01 GB, spill 4.47 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 1107 -> 285 MB; with hot keys, at 1 GB of input CPU 537 -> 229 s, shuffle 0.90 -> 0.44 GB, spill 0.65 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -26,6 +26,9 @@ MEASUREMENTS = tuple(MEASUREMENT_COLUMNS)
 
 _SERIES_NAMES = {"event_count": "count", "unique_count": "unique", "sum_value": "value"}
 
+# Each bucket that starts in a month has a bit: its grain's first, plus the days since the 1st.
+_GRAIN_BITS = {"month": range(1), "day": range(1, 32), "week": range(32, 63)}
+
 
 def _bucket(grains: Sequence[str]) -> Column:
     """The start of the row's ``day`` at the row's ``grain``; the day itself if that is null."""
@@ -33,6 +36,35 @@ def _bucket(grains: Sequence[str]) -> Column:
     return F.coalesce(*starts, "day")
 
 
+def _first_bit() -> Column:
+    return F.coalesce(*(F.when(F.col("grain") == g, bits[0]) for g, bits in _GRAIN_BITS.items()))
+
+
+def _filed_by_month(parts: DataFrame) -> DataFrame:
+    """File people under the month in which their bucket starts, with its bit in ``buckets``."""
+    is_person = F.col("grain").isNotNull()
+    return parts.withColumn("bit", _first_bit() + F.dayofmonth("day") - 1).withColumns(
+        {
+            "buckets": F.expr("shiftleft(1L, bit)"),
+            "grain": F.when(is_person, "month"),
+            "day": F.when(is_person, bucket_start(F.col("day"), "month")).otherwise(F.col("day")),
+        }
+    )
+
+
+def _listed_by_bucket(parts: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Undo ``_filed_by_month``: give people one row for each of their ``buckets``."""
+    bits = F.lit([bit for g in grains for bit in _GRAIN_BITS[g]])
+    grain = (F.when(F.col("bit").between(own[0], own[-1]), g) for g, own in _GRAIN_BITS.items())
+    return (
+        parts.withColumn("bit", F.explode_outer(F.when(F.col("grain").isNotNull(), bits)))
+        .where("bit is null or getbit(buckets, bit) = 1")
+        .withColumn("grain", F.coalesce(*grain))
+        .withColumn("day", F.date_add("day", F.zeroifnull(F.col("bit") - _first_bit())))
+        .drop("buckets", "bit")
+    )
+
+
 def distinct_parts(
     events: DataFrame, keys: Sequence[str], grains: Sequence[str], measurements: Sequence[str]
 ) -> DataFrame:
@@ -42,6 +74,9 @@ def distinct_parts(
     other row stands for one person in the bucket of that grain that starts on ``day``. One large
     shuffle merges both the copies of events, as bitmap words, and the repeats of people. It is
     keyed by id or person, so a group that holds much of the log is spread over all tasks.
+
+    With several grains, the buckets of a person that start in one month share a row until they are
+    merged. A row for each bucket would give a task's hash table up to three people per event.
     """
     kinds = list(grains) if v.UNIQUE in measurements else []
     if set(measurements) != {v.UNIQUE}:
@@ -60,9 +95,16 @@ def distinct_parts(
         .withColumns({name: F.when(kept, F.col(name)) for name, kept in kept_if.items()})
     )
     group = [*keys, "grain", "day", "profile_id", "value"]
-    if needs_ids:
-        return merge_id_words(parts, group).withColumn("events", F.bit_count("id_bits"))
-    return parts.groupBy(*group).agg(F.count_if(is_event).alias("events"))
+
+    def merged(rows: DataFrame, *others: Column) -> DataFrame:
+        if needs_ids:
+            return merge_id_words(rows, group, *others).withColumn("events", F.bit_count("id_bits"))
+        return rows.groupBy(*group).agg(F.count_if(is_event).alias("events"), *others)
+
+    if len(grains) < 2:
+        return merged(parts)
+    months = merged(_filed_by_month(parts), F.bit_or("buckets").alias("buckets"))
+    return _listed_by_bucket(months, grains)
 
 
 def _measure(

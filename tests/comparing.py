@@ -57,6 +57,20 @@ def physical_plan(result: DataFrame) -> str:
     return explain(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result``, and count the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables in ``data_dir``."""
     with duckdb.connect() as database:
