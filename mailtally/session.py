@@ -32,6 +32,12 @@ def build_session(name: str = "mailtally", extra: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map={**TUNING, **(extra or {})}).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """The value of a setting such as ``64m``, in bytes."""
+    utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utils.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a block."""

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from mailtally.errors import StorageError
 from mailtally.storage.files import Location
+from mailtally.storage.layout import aligned
 
 Partitions = Collection[date | int | None]
 
@@ -132,14 +133,22 @@ class Table:
         kept = self.read(touched).join(rows, list(keys), "left_anti")
         self.replace(kept.unionByName(rows), touched)
 
-    def lacking(self, rows: DataFrame, key: str, among: Column | str = "true") -> DataFrame:
+    def lacking(
+        self, rows: DataFrame, key: str, among: Column | str = "true", laid_out: bool = False
+    ) -> DataFrame:
         """One copy of each row that meets ``among`` and whose key is not stored yet.
 
         Copies are alike, so only stored rows that share their partition and condition are read.
+        With ``laid_out``, the result comes partition by partition and needs no ``rebalance``. That
+        takes one more pass over ``rows``, and spares a large load the second of its two shuffles.
         """
         rows = rows.where(among)
         stored = self.read(self._partitions_to_compare(rows)).where(among)
-        return rows.dropDuplicates([key]).join(stored, key, "left_anti")
+        if laid_out and (sides := aligned(rows, stored, self.partition_by, key)):
+            rows, stored, on = sides
+            return rows.dropDuplicates(on).join(stored, on, "left_anti").drop("task")
+        fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti")
+        return fresh.hint("rebalance", self.partition_by) if laid_out else fresh
 
     def _partitions_to_compare(self, rows: DataFrame) -> Partitions | None:
         return self.partitions_of(rows) if self.partition_by and self.exists() else None

@@ -11,9 +11,10 @@ from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain
 
 
-def arrival_log_table(spark: SparkSession, path: str) -> Table:
+def arrival_log_table(spark: SparkSession, path: str, rebalance: bool = True) -> Table:
     """Unchanged events, laid out by the day on which the platform recorded them."""
-    return Table(spark, path, extended(EVENTS, recorded_day=DATE), "recorded_day")
+    schema = extended(EVENTS, recorded_day=DATE)
+    return Table(spark, path, schema, "recorded_day", rebalance=rebalance)
 
 
 def ingest_events(log: Table, events: DataFrame, most_writes: int = MOST_WRITES) -> None:
@@ -23,9 +24,10 @@ def ingest_events(log: Table, events: DataFrame, most_writes: int = MOST_WRITES)
     comes, only the ids of that day need to be checked. A batch that comes again adds nothing.
     In the end, the days to which more than ``most_writes`` batches have added files are rewritten.
     """
+    unshuffled = arrival_log_table(log.spark, log.folder.path, rebalance=False)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        log.append(log.lacking(batch, "event_id"))
+        unshuffled.append(log.lacking(batch, "event_id", laid_out=True))
 
     drain(events.withColumn("recorded_day", local_day("recorded_at")), apply, log)
     compact(log, most_writes)
