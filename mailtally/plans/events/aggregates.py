metric_aggregate_local_calendar: bound the size of its tasks

Symptom: With Spark's default split and partition sizes, a task put millions of narrow rows into its hash table and spilled on large logs.
Evidence: Spark sizes tasks by compressed bytes: on 2.9 million events, six tasks that read 45 MB of shuffle between them held up to 84 MB each, and the default gives one task 64 MB to read.
Fix: The aggregate runs in splits of at most 32 MB and partitions of about 16 MB, whose number grows with the input. Its small result is kept in the scratch folder, so a cluster needs spark.checkpoint.dir.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 542 -> 240 s, shuffle 1.01 -> 0.49 GB, spill 0.74 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 2484 -> 842 s, shuffle 5.94 -> 3.01 GB, spill 4.47 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 51 -> 7 s, peak JVM execution memory of a task 1107 -> 285 MB; with hot keys, at 1 GB of input CPU 537 -> 229 s, shuffle 0.90 -> 0.44 GB, spill 0.65 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.functions.dates import GRAINS
 from mailtally.operators import aggregates
 from mailtally.operators.requests import REPORT_REQUESTS, Request, request_series
+from mailtally.session import small_tasks
 from mailtally.settings import DEFAULTS, Settings
 from mailtally.sources.account import Account
+from mailtally.storage.scratch import checkpointed
 
 
 def metric_aggregate_by_message(
@@ -62,9 +64,14 @@ def metric_aggregate_local_calendar(
     settings: Settings = DEFAULTS,
     grains: Sequence[str] = GRAINS,
 ) -> DataFrame:
-    """Every metric's events, people and value by day, week and month of the shop's time zone."""
+    """Every metric's events, people and value by day, week and month of the shop's time zone.
+
+    A task holds a row for each person and month that it sees. Spark sizes tasks only when a plan
+    runs, so the result is computed here, in small ones, and kept in the scratch folder.
+    """
     events = Account(spark, data_dir, settings).events
-    return aggregates.calendar_aggregate(events, settings.zone, grains)
+    with small_tasks(events):
+        return checkpointed(aggregates.calendar_aggregate(events, settings.zone, grains))
 
 
 def unique_overcount(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNING = {
     "spark.ui.enabled": "false",
@@ -26,6 +27,15 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The most compressed bytes for a task that keeps its rows in a hash table, where they take many
+# times that room. Both are a quarter of Spark's default.
+SMALL_SPLIT_BYTES = 32 << 20
+SMALL_PARTITION_BYTES = 16 << 20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(name: str = "mailtally", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; ``extra`` settings win over the tuning above."""
@@ -52,3 +62,20 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             elif value != settings[name]:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(table: DataFrame) -> Iterator[None]:
+    """Scan and shuffle in tasks of bounded size for the length of a block.
+
+    The number of shuffle partitions grows with the files of ``table``. Where the session asks for
+    smaller tasks or more partitions, its own settings hold.
+    """
+    spark = table.sparkSession
+    split = min(SMALL_SPLIT_BYTES, byte_setting(spark, _SPLIT_SIZE))
+    partition = min(SMALL_PARTITION_BYTES, byte_setting(spark, _PARTITION_SIZE))
+    usual = int(spark.conf.get(_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with configured(spark, {_SPLIT_SIZE: str(split), _PARTITION_SIZE: str(partition)}):
+        needed = math.ceil(table.rdd.getNumPartitions() * split / SMALL_PARTITION_BYTES)
+        with configured(spark, {_PARTITIONS: str(needed)} if needed > usual else {}):
+            yield

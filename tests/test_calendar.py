@@ -6,11 +6,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from mailtally import session
 from mailtally import vocabulary as v
 from mailtally.functions.dates import GRAINS
-from mailtally.operators.aggregates import calendar_aggregate
+from mailtally.operators import aggregates
+from mailtally.operators.aggregates import calendar_aggregate, distinct_parts
 from mailtally.operators.events import free_of_copies
 from mailtally.plans.definitions import definition
+from mailtally.plans.events.aggregates import metric_aggregate_local_calendar
 from mailtally.sources.account import Account
 from tests.accounts import event
 from tests.comparing import assert_same, rows, run_sql, shuffled_rows
@@ -31,6 +34,31 @@ def test_a_person_is_shuffled_once_a_month_and_not_once_a_bucket(spark):
     assert rows(measured, "unique_count") == [(500,)] * (31 + 5 + 1)
 
 
+def test_more_events_do_not_make_larger_tasks(spark, account, monkeypatch):
+    largest = []
+
+    def measured_parts(*request):
+        parts = distinct_parts(*request)
+        largest.append(parts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return parts
+
+    monkeypatch.setattr(aggregates, "distinct_parts", measured_parts)
+    monkeypatch.setattr(session, "SMALL_SPLIT_BYTES", 16_000)
+    monkeypatch.setattr(session, "SMALL_PARTITION_BYTES", 8_000)
+    one_partition = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session.configured(spark, one_partition):
+        settings = spark.conf.getAll
+        for people in (2_000, 10_000):
+            events = [event(v.OPENED, f"p{n}", "2024-01-05") for n in range(people)]
+            measured = metric_aggregate_local_calendar(spark, account(email_events=events))
+            assert rows(measured, "event_count", "unique_count") == [(people, people)] * 3
+        assert spark.conf.getAll == settings
+    assert largest[1] < 2 * largest[0]
+
+
 @pytest.mark.parametrize("grains", [GRAINS, *combinations(GRAINS, 2)])
 def test_weeks_across_months_and_odd_rows_count_as_in_plain_sql(spark, account, grains):
     # Two months have a Monday as their 31st, one as its 1st, and one lies before 1970.
@@ -48,6 +76,7 @@ def test_weeks_across_months_and_odd_rows_count_as_in_plain_sql(spark, account,
         run_sql(definition("metric_aggregate_local_calendar"), data_dir)
     ).where(F.col("grain").isin(*grains))
 
+    assert_same(metric_aggregate_local_calendar(spark, data_dir, grains=grains), expected)
     raw = Account(spark, data_dir).events
     assert_same(calendar_aggregate(raw, ZONE, grains), expected)
     assert_same(calendar_aggregate(free_of_copies(raw.distinct()), ZONE, grains), expected)
