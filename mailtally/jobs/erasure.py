@@ -29,11 +29,21 @@ _UNPURGED = "response_id bigint, reason string, run_date date"
 class RowsOfPeople(Table):
     """An unpartitioned table with a ``profile_id``."""
 
-    def purge(self, people: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Put ``change(rows, people)`` in the place of the files that hold any of ``people``."""
-        placed = self.read().select("profile_id", "_metadata.file_name")
-        holding = placed.distinct().join(people, "profile_id", "left_semi")
-        files = [name for (name,) in holding.select("file_name").distinct().collect()]
+    def locate(self, people: DataFrame) -> DataFrame:
+        """The ``row_count`` of each of ``people`` in each ``file_name`` that holds them."""
+        file_name = F.col("_metadata.file_name") if self._entries() else F.lit("")
+        placed = self.read().select("profile_id", file_name.alias("file_name"))
+        counted = placed.groupBy("profile_id", "file_name").agg(F.count("*").alias("row_count"))
+        return counted.join(people, "profile_id", "left_semi")
+
+    def purge(
+        self,
+        people: DataFrame,
+        located: DataFrame,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Put ``change(rows, people)`` in the place of the files where they were ``located``."""
+        files = [name for (name,) in located.select("file_name").distinct().collect()]
         rows = self.spark.read.schema(self.schema).parquet(*((self.folder / f).path for f in files))
         stage = self._stage(change(rows, people))
         self._swap_in(stage, (self.folder / stage).names(), files, {})
@@ -63,9 +73,9 @@ class PersonalTables:
             if not table.exists():
                 table.replace(account.read(name))
 
-    def traces_of(self, people: DataFrame, items: DataFrame | None = None) -> DataFrame:
-        """What the tables hold of each person; ``items`` are those of the pages, if at hand."""
-        items = listed_people(self.pages.read()) if items is None else items
+    def traces_of(self, people: DataFrame) -> DataFrame:
+        """What the tables hold of each person, read afresh."""
+        items = listed_people(self.pages.read())
         return erasure.traces(people, self.events.read(), self.members.read(), items)
 
     def receipt(self) -> DataFrame:
@@ -78,7 +88,8 @@ def purge(tables: PersonalTables, erased: DataFrame) -> None:
     """Remove the people in the column ``profile_id``, and those of earlier purges, and check it.
 
     Only the files and the runs of pages that hold one of them are rewritten. Each table takes its
-    new files in one swap, which a restart completes.
+    new files in one swap, which a restart completes. One search of each table gives both the
+    receipts and the places to rewrite. The final check does not rely on it, and reads everything.
     """
     number, receipts = tables.unpurged.notes.get("purges", 0), tables.receipts.read()
     has_traces = F.greatest(*TRACES) > 0
@@ -86,8 +97,11 @@ def purge(tables: PersonalTables, erased: DataFrame) -> None:
         everyone = erased.select("profile_id").union(receipts.select("profile_id"))
         people = scratch.write(everyone.dropna().distinct())
         columns = "response_id", "item_no", "profile_id", "reason", "run_date"
-        items = scratch.write(listed_people(tables.pages.read()).select(*columns))
-        found = scratch.write(tables.traces_of(people, items))
+        listed = listed_people(tables.pages.read()).select(*columns)
+        items = scratch.write(erasure.affected_items(listed, people))
+        events = scratch.write(tables.events.locate(people))
+        members = scratch.write(tables.members.locate(people))
+        found = scratch.write(erasure.traces(people, events, members, items))
 
         unseen = found.where(~has_traces).join(receipts, "profile_id", "left_anti")
         due = found.where(has_traces).unionByName(unseen).withColumn("purge", F.lit(number))
@@ -95,11 +109,11 @@ def purge(tables: PersonalTables, erased: DataFrame) -> None:
 
         in_events, in_members, in_pages = found.agg(*map(total, TRACES)).first()
         if in_events:
-            tables.events.purge(people, erasure.anonymised)
+            tables.events.purge(people, events, erasure.anonymised)
         if in_members:
-            tables.members.purge(people, erasure.without_people)
+            tables.members.purge(people, members, erasure.without_people)
         if in_pages:
-            theirs = items.join(people, "profile_id").groupBy("run_date", "response_id")
+            theirs = items.where("item_no > 0").groupBy("run_date", "response_id")
             places = scratch.write(theirs.agg(F.collect_list("item_no").alias("item_nos")))
             runs = tables.pages.partitions_of(places)
             purged = erasure.without_items(tables.pages.read(runs), places.drop("run_date"))

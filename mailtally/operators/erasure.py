@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions.documents import without_entries
 from mailtally.functions.numbers import total
 from mailtally.operators.events import has_person
 from mailtally.operators.shaping import stack
-from mailtally.operators.skew import salted_join
+from mailtally.operators.skew import fits_broadcast, salted_join
 
 TRACES = ("event_rows", "member_rows", "page_items")
 
@@ -28,10 +28,17 @@ def vanished(
     return known.where(has_person()).distinct().join(profiles, "profile_id", "left_anti")
 
 
+def _row_count(rows: DataFrame) -> Column:
+    return F.sum("row_count") if "row_count" in rows.columns else F.count("*")
+
+
 def traces(people: DataFrame, events: DataFrame, members: DataFrame, items: DataFrame) -> DataFrame:
-    """For each of ``people``, how many rows and page items hold their id, copies included."""
+    """For each of ``people``, how many rows and page items hold their id, copies included.
+
+    In a table with a column ``row_count``, each row stands for so many.
+    """
     counted = (
-        rows.groupBy("profile_id").agg(F.count("*").alias(name))
+        rows.groupBy("profile_id").agg(_row_count(rows).alias(name))
         for name, rows in zip(TRACES, (events, members, items))
     )
     theirs = (counts.join(people, "profile_id", "left_semi") for counts in counted)
@@ -39,8 +46,17 @@ def traces(people: DataFrame, events: DataFrame, members: DataFrame, items: Data
     return stack([people, *theirs]).groupBy("profile_id").agg(*sums)
 
 
+def affected_items(items: DataFrame, people: DataFrame) -> DataFrame:
+    """The page items of ``people``, and the bad pages, which may hold anyone."""
+    marked = items.join(people.withColumn("erased", F.lit(True)), "profile_id", "left")
+    return marked.where("erased or item_no = 0").select(items.columns)
+
+
 def _marked(rows: DataFrame, people: DataFrame) -> DataFrame:
-    return salted_join(rows, people.withColumn("erased", F.lit(True)), ["profile_id"], "left")
+    marks = people.withColumn("erased", F.lit(True))
+    # A broadcast join leaves the rows where they are, so they need no search for hot keys.
+    census = rows.limit(0) if fits_broadcast(marks) else rows
+    return salted_join(rows, marks, ["profile_id"], "left", census)
 
 
 def anonymised(events: DataFrame, people: DataFrame) -> DataFrame:

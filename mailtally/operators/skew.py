@@ -33,6 +33,12 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, key: str, few: int = FEW_KEYS)
     return rows.where(F.col(key).isin([value for (value,) in found]))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` is so small that Spark will broadcast it in a join without being asked."""
+    most = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= most
+
+
 def _pieces_of_hot_buckets(buckets: DataFrame, tasks: int) -> dict[int, int]:
     """Into how many pieces each hot bucket must be cut; at most two per task can be hot."""
     everything = Observation()

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.schemas import INPUTS
 
@@ -71,6 +73,22 @@ def shuffled_rows(result: DataFrame) -> int:
     return written(result._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job``, and count the rows that all its scans read."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    # In a long session, Spark soon forgets the stages that it skipped.
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables in ``data_dir``."""
     with duckdb.connect() as database:

@@ -1,19 +1,21 @@
 """Purging erased people. All people and pages, the broken ones too, are made up for the tests."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from mailtally import vocabulary as v
 from mailtally.errors import StorageError
-from mailtally.jobs.erasure import PersonalTables
-from mailtally.operators import erasure
+from mailtally.jobs.erasure import PersonalTables, purge
+from mailtally.operators import erasure, skew
 from mailtally.plans.audience.people import erased_profiles_purge
 from mailtally.plans.landed.stores import landed_profile_fields
+from mailtally.session import configured
 from mailtally.sources.account import Account
 from tests.accounts import event, page, person, response
-from tests.comparing import data_files, rows
+from tests.comparing import data_files, rows, rows_read
 from tests.faults import Stopped, stops_after_commits
 
 STAYS = person("stays", v.SUBSCRIBED, title='a\n"b" \U0001f600', scores=[1.5, 1e-30, 2**70, None])
@@ -97,3 +99,43 @@ def test_a_purge_that_leaves_a_trace_fails(spark, data_dir, target, monkeypatch)
     monkeypatch.setattr(erasure, "without_items", lambda pages, places: pages)
     with pytest.raises(StorageError, match="1 erased people are still"):
         erased_profiles_purge(spark, data_dir, target=target)
+
+
+def test_a_purge_reads_rows_only_to_search_rewrite_and_check_them(spark, account, target):
+    names = ["gone", *(f"p{n}" for n in range(999))]
+    data_dir = account(
+        email_events=[event(v.OPENED, name, "2024-01-05") for name in names],
+        segment_members=[{"segment_id": "A", "profile_id": name} for name in names],
+        profile_pages=[response(page(*({"id": name} for name in names)))],
+    )
+    tables = PersonalTables(spark, target)
+    tables.take_over(Account(spark, data_dir))
+    read = rows_read(spark, lambda: purge(tables, spark.sql("select 'gone' as profile_id")))
+    assert read // len(names) == 2 * 3
+    assert rows(tables.receipt()) == [("gone", 1, 1, 1)]
+
+
+def test_too_many_people_to_broadcast_are_purged_alike_and_hot_ones_salted(
+    spark, account, target, monkeypatch, caplog
+):
+    names = ["stays"] * 50 + [None] * 50 + ["gone"] * 50 + [""]
+    data_dir = account(
+        email_events=[event(v.OPENED, name, None) for name in names] * 2,
+        profile_pages=[response(page(GONE, *OTHERS, GONE)), response(BAD_PAGE), response(None)],
+    )
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 10)
+    erased = ["gone", "gone", "", None]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with caplog.at_level("INFO", skew.log.name):
+            receipt = erased_profiles_purge(spark, data_dir, target=target, profile_ids=erased)
+    assert "salting" in caplog.text
+    assert rows(receipt) == [("", 2, 0, 0), ("gone", 100, 0, 2)]
+    tables = PersonalTables(spark, target)
+    assert Counter(rows(tables.events.read(), "profile_id")) == {("stays",): 100, (None,): 202}
+    assert rows(tables.unpurged.read(), "reason") == [("empty",), ("malformed",)]
+
+
+def test_tables_that_do_not_exist_yet_hold_nobody(spark, target):
+    tables = PersonalTables(spark, target)
+    purge(tables, spark.sql("select 'gone' as profile_id"))
+    assert rows(tables.receipt()) == [("gone", 0, 0, 0)]
