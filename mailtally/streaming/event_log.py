@@ -10,6 +10,24 @@ from mailtally.schemas import DATE, EVENTS, extended
 from mailtally.storage.table import Table
 from mailtally.streaming.runner import drain
 
+# A shuffle compresses the runs of bytes that a row shares with earlier ones. These runs are longest
+# with the labels side by side, those with few values first, and the times and the id at the end.
+_SHUFFLE_ORDER = (
+    "recorded_day",
+    "profile_id",
+    "metric_id",
+    "bounce_type",
+    "attributed_flow",
+    "attributed_message",
+    "flow",
+    "message",
+    "value",
+    "conversion_count",
+    "event_time",
+    "recorded_at",
+    "event_id",
+)
+
 
 def arrival_log_table(spark: SparkSession, path: str, rebalance: bool = True) -> Table:
     """Unchanged events, laid out by the day on which the platform recorded them."""
@@ -27,7 +45,7 @@ def ingest_events(log: Table, events: DataFrame, most_writes: int = MOST_WRITES)
     unshuffled = arrival_log_table(log.spark, log.folder.path, rebalance=False)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        unshuffled.append(log.lacking(batch, "event_id", laid_out=True))
+        unshuffled.append(log.lacking(batch.select(*_SHUFFLE_ORDER), "event_id", laid_out=True))
 
     drain(events.withColumn("recorded_day", local_day("recorded_at")), apply, log)
     compact(log, most_writes)

@@ -61,11 +61,19 @@ def physical_plan(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> int:
     """Compute ``result``, and count the rows that its shuffles wrote."""
+    return _shuffled(result, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute ``result``, and count the compressed bytes that its shuffles wrote."""
+    return _shuffled(result, "shuffleBytesWritten")
+
+
+def _shuffled(result: DataFrame, metric: str) -> int:
     def written(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own, children = node.metrics().get(metric), node.children()
         below = sum(written(children.apply(place)) for place in range(children.size()))
         return below + (own.get().value() if own.isDefined() else 0)
 

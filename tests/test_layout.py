@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtally import vocabulary as v
+from mailtally.functions.dates import local_day
 from mailtally.plans.streams.refreshes import stream_event_ingest
 from mailtally.session import configured
+from mailtally.sources.account import Account
 from mailtally.storage import layout
 from mailtally.storage.table import Table
+from mailtally.streaming.event_log import arrival_log_table
 from tests.accounts import add_file, event
-from tests.comparing import data_files, rows, shuffled_rows
+from tests.comparing import assert_same, data_files, rows, shuffled_bytes, shuffled_rows
 
 SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "48k"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -44,6 +47,35 @@ def test_arriving_events_are_shuffled_once(spark, account, target, monkeypatch):
     assert rows(summary) == [(date(2024, 1, n), "M04", 300, Decimal("300.00")) for n in (10, 11)]
 
 
+def test_events_take_fewer_shuffled_bytes_than_in_their_declared_order(
+    spark, small_dir, target, monkeypatch
+):
+    events = Account(spark, small_dir).events.withColumn("recorded_day", local_day("recorded_at"))
+    declared = arrival_log_table(spark, target).lacking(events, "event_id", laid_out=True)
+    shuffled, write = [], Table._write
+
+    def measured_write(table, staged, *place):
+        shuffled.append(shuffled_bytes(staged))
+        write(table, staged, *place)
+
+    monkeypatch.setattr(Table, "_write", measured_write)
+    stream_event_ingest(spark, small_dir, target)
+    assert 0 < sum(shuffled) < 0.95 * shuffled_bytes(declared)
+
+
+def test_odd_events_are_stored_unchanged_and_in_their_declared_order(spark, account, target):
+    labels = {"message": "m", "attributed_message": "am", "flow": "f", "attributed_flow": "af"}
+    events = [
+        event(v.PLACED_ORDER, "p1", "2024-01-05", "9.50", conversion_count=2, **labels),
+        event(v.BOUNCED, "", "2024-01-06", message="", bounce_type="Hard"),
+        event(v.OPENED, None, None),
+    ]
+    data_dir = account(email_events=events * 2)
+    stream_event_ingest(spark, data_dir, target)
+    stored = spark.read.parquet(target).drop("recorded_day")
+    assert_same(stored, Account(spark, data_dir).events.distinct())
+
+
 @pytest.mark.parametrize(
     "columns",
     [
